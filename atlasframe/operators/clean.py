@@ -158,4 +158,4 @@ def validate_points(df: DataFrame, lat: str = "lat", lon: str = "lon", value: st
 
 def clean_stations(stations: DataFrame) -> DataFrame:
     """Valid stations; exact copies of a station row count once."""
-    return validate_points(stations).dropDuplicates(["station_id"])
+    return validate_points(stations).distinct()

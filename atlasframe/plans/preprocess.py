@@ -9,6 +9,8 @@ after the session.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -138,6 +140,11 @@ def master_join_match_rate(spark: SparkSession, tables_dir: str, year: int = DEF
     return enrich.join_match_rate(master(spark, tables_dir, year).drop("geometry"))
 
 
+def run_key(*parts: object) -> str:
+    """Short stable folder name for a run over given inputs, so runs over other inputs never mix."""
+    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12]
+
+
 #: Steps of a full preprocessing run in order: (stored table, builder).
 def _steps(year: int):
     return [
@@ -161,7 +168,7 @@ def full_preprocessing_run(spark: SparkSession, tables_dir: str, year: int = DEF
     stored inputs, not the raw tables.  Returns one row per step with its
     status and row count.
     """
-    root = out_dir or output_dir(spark)
+    root = out_dir or f"{output_dir(spark)}/preprocessing/{run_key(tables_dir, year)}"
     report = []
     for name, build in _steps(year):
         path = stored_path(spark, name, root)
@@ -180,3 +187,35 @@ def full_preprocessing_run(spark: SparkSession, tables_dir: str, year: int = DEF
         rows = spark.read.parquet(path).count()
         report.append((name, path, status, rows))
     return spark.createDataFrame(report, "step string, path string, status string, rows bigint")
+
+
+#: Columns the master table must carry for the analyses.
+MASTER_REQUIRED = ("geometry", "iso_a3", "country_name", "co2_per_capita", "pop_final", "area_km2")
+#: Fewest master rows accepted.
+MASTER_MIN_ROWS = 150
+#: Plausible range of a station's mean temperature, °C.
+TEMP_RANGE = (-80.0, 60.0)
+
+
+def quality_checks(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per data-quality rule with its violation count; each table is scanned once."""
+    m = master(spark, tables_dir, year)
+    missing = sum(1 for c in MASTER_REQUIRED if c not in m.columns)
+    master_rows = m.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("master_rows").alias("rule"), F.when(F.col("n") >= MASTER_MIN_ROWS, 0).otherwise(1).alias("violations"))
+
+    def bad_coords(lat: str = "lat", lon: str = "lon"):
+        return (F.col(lat).isNull() | ~F.col(lat).between(-90.0, 90.0)
+                | F.col(lon).isNull() | ~F.col(lon).between(-180.0, 180.0))
+
+    ap = airports_with_degrees(spark, tables_dir).agg(F.count_if(bad_coords()).alias("v")).select(
+        F.lit("airport_coords").alias("rule"), F.col("v").alias("violations"))
+    st = stations(spark, tables_dir).agg(
+        F.count_if(bad_coords()).alias("coords"),
+        F.count_if(~F.col("mean_temp_c").between(*TEMP_RANGE)).alias("temp"))
+    st_rows = st.select(F.explode(F.array(
+        F.struct(F.lit("station_coords").alias("rule"), F.col("coords").alias("violations")),
+        F.struct(F.lit("station_temp").alias("rule"), F.col("temp").alias("violations")))).alias("r")).select("r.*")
+    cols = spark.createDataFrame([("master_columns", missing)], "rule string, violations bigint")
+    out = master_rows.unionByName(cols).unionByName(ap).unionByName(st_rows)
+    return out.select("rule", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
