@@ -199,3 +199,100 @@ def flow_network_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
         write_report_csv(df, path)
         rows.append((name, path, spark.read.option("header", "true").csv(path).count()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+_FLOWS_CTE = f"""{preprocess.CLEAN_AIRPORTS_CTE},
+centers AS (
+    SELECT country, avg(lat) AS lat, avg(lon) AS lon, count(*) AS n_airports
+    FROM clean_airports WHERE country IS NOT NULL GROUP BY country
+),
+pairs AS (
+    SELECT least(src_country, dst_country) AS country_a, greatest(src_country, dst_country) AS country_b,
+           count(*) AS num_routes
+    FROM geocoded
+    WHERE src_country IS NOT NULL AND dst_country IS NOT NULL AND src_country <> dst_country
+    GROUP BY 1, 2
+),
+country_flows AS (
+    SELECT p.country_a, p.country_b, CAST(p.num_routes AS BIGINT) AS num_routes,
+           ca.lat AS lat_a, ca.lon AS lon_a, cb.lat AS lat_b, cb.lon AS lon_b
+    FROM pairs p JOIN centers ca ON ca.country = p.country_a JOIN centers cb ON cb.country = p.country_b
+)"""
+
+MEAN_CENTER_SQL = f"WITH {_FLOWS_CTE}\nSELECT country, lat, lon, CAST(n_airports AS BIGINT) AS n_airports FROM centers"
+
+COUNTRY_FLOWS_SQL = f"""WITH {_FLOWS_CTE}
+SELECT * FROM country_flows ORDER BY num_routes DESC, country_a, country_b"""
+
+NODE_PAIR_FLOWS_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE}
+SELECT least(src_iata, dst_iata) AS code_a, greatest(src_iata, dst_iata) AS code_b,
+       CAST(count(*) AS BIGINT) AS num_routes
+FROM geocoded GROUP BY 1, 2"""
+
+DIRECTED_COUNTRY_TRAFFIC_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+intl AS (SELECT src_country, dst_country FROM geocoded
+         WHERE src_country IS NOT NULL AND dst_country IS NOT NULL AND src_country <> dst_country),
+outb AS (SELECT src_country AS country, count(*) AS n FROM intl GROUP BY 1),
+inb AS (SELECT dst_country AS country, count(*) AS n FROM intl GROUP BY 1)
+SELECT coalesce(i.country, o.country) AS country, CAST(coalesce(i.n, 0) AS BIGINT) AS inbound,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS outbound, CAST(coalesce(i.n, 0) - coalesce(o.n, 0) AS BIGINT) AS net
+FROM inb i FULL OUTER JOIN outb o ON i.country = o.country"""
+
+TOP_INFLOW_OUTFLOW_SQL = f"""WITH {_FLOWS_CTE},
+sides AS (
+    SELECT 'inflow' AS side, country_b AS country, sum(num_routes) AS routes FROM country_flows GROUP BY 2
+    UNION ALL
+    SELECT 'outflow' AS side, country_a AS country, sum(num_routes) AS routes FROM country_flows GROUP BY 2
+),
+ranked AS (
+    SELECT side, CAST(row_number() OVER (PARTITION BY side ORDER BY routes DESC, country) AS INTEGER) AS rank,
+           country, CAST(routes AS BIGINT) AS routes
+    FROM sides
+)
+SELECT * FROM ranked WHERE rank <= {SIDE_COUNTRIES}"""
+
+TOP_FLOWS_SQL = f"""WITH {_FLOWS_CTE}
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY num_routes DESC, country_a, country_b) AS INTEGER) AS rank, *
+    FROM country_flows)
+WHERE rank <= {MAP_FLOWS} ORDER BY rank"""
+
+FLOW_WIDTH_SQL = f"""WITH {_FLOWS_CTE},
+bounds AS (SELECT min(num_routes) AS vmin, max(num_routes) AS vmax FROM country_flows)
+SELECT country_a, country_b, num_routes,
+       CASE WHEN vmax = vmin THEN 0.3 ELSE 0.3 + (num_routes - vmin) / (vmax - vmin) * (6.0 - 0.3) END AS width
+FROM country_flows, bounds"""
+
+TOP_AIRPORTS_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE}
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_routes DESC, airport_id) AS INTEGER) AS rank,
+           airport_id, iata, name, country, lat, lon, total_routes
+    FROM airport_degrees)
+WHERE rank <= 300 ORDER BY rank"""
+
+SCALE_SYMBOLS_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+v AS (SELECT airport_id, total_routes, greatest(coalesce(CAST(total_routes AS DOUBLE), 0), 0) AS v
+      FROM airport_degrees),
+b AS (SELECT min(v) AS lo_v, max(v) AS hi_v FROM v)
+SELECT airport_id, total_routes, 10 + (v - lo_v) / (hi_v - lo_v + 1e-9) * (2000 - 10) AS size FROM v, b"""
+
+SCALE_BY_MAX_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+m AS (SELECT max(total_routes) AS mx FROM airport_degrees)
+SELECT airport_id, CASE WHEN mx = 0 THEN 3.0 ELSE 3 + 25 * total_routes / mx END AS radius
+FROM airport_degrees, m"""
+
+ROLLUP_ROUTES_TO_COUNTRIES_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+per_country AS (SELECT country, sum(total_routes) AS routes FROM airport_degrees GROUP BY country),
+world AS ({preprocess.CLEAN_WORLD_COUNTRIES_SQL})
+SELECT w.feature_id, w.country_name, CAST(p.routes AS BIGINT) AS total_routes
+FROM world w LEFT JOIN per_country p ON p.country = w.country_name"""
+
+LEGEND_SIZES_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+top AS (SELECT total_routes FROM airport_degrees ORDER BY total_routes DESC, airport_id LIMIT 300),
+b AS (SELECT min(total_routes) AS lo_v, max(total_routes) AS hi_v FROM top),
+vals AS (SELECT CAST(unnest([100, 500, 1000]) AS DOUBLE) AS value)
+SELECT value, 5 + (value - lo_v) / (hi_v - lo_v + 1e-9) * (1500 - 5) AS size FROM vals, b"""

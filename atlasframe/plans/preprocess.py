@@ -219,3 +219,89 @@ def quality_checks(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEA
     cols = spark.createDataFrame([("master_columns", missing)], "rule string, violations bigint")
     out = master_rows.unionByName(cols).unionByName(ap).unionByName(st_rows)
     return out.select("rule", F.col("violations").cast("bigint"), (F.col("violations") == 0).alias("passed"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# Each statement states independently what the matching job returns; the
+# tests compare the jobs with them.
+# ---------------------------------------------------------------------------
+
+#: Plain decimal text, as accepted for airport coordinates.
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+#: Common table expressions shared by the airport and route statements.
+CLEAN_AIRPORTS_CTE = rf"""
+clean_airports AS (
+    SELECT airport_id, name, city, country, iata,
+           TRY_CAST(trim(lat, ' ') AS DOUBLE) AS lat, TRY_CAST(trim(lon, ' ') AS DOUBLE) AS lon
+    FROM airports
+    WHERE iata IS NOT NULL AND iata <> ''
+      AND regexp_full_match(trim(lat, ' '), '{_DECIMAL_RE}')
+      AND regexp_full_match(trim(lon, ' '), '{_DECIMAL_RE}')
+),
+counted_routes AS (
+    SELECT * FROM air_routes
+    WHERE src_iata IS NOT NULL AND dst_iata IS NOT NULL AND src_iata <> '\N' AND dst_iata <> '\N'
+),
+airport_lookup AS (
+    SELECT iata, lat, lon, country FROM (
+        SELECT *, row_number() OVER (PARTITION BY iata ORDER BY airport_id) AS pick FROM clean_airports)
+    WHERE pick = 1
+),
+geocoded AS (
+    SELECT r.*, s.lat AS src_lat, s.lon AS src_lon, s.country AS src_country,
+           d.lat AS dst_lat, d.lon AS dst_lon, d.country AS dst_country
+    FROM counted_routes r
+    JOIN airport_lookup s ON s.iata = r.src_iata
+    JOIN airport_lookup d ON d.iata = r.dst_iata
+),
+airport_degrees AS (
+    SELECT a.airport_id, a.name, a.city, a.country, a.iata, a.lat, a.lon,
+           CAST(coalesce(dep.n, 0) AS BIGINT) AS departures, CAST(coalesce(arr.n, 0) AS BIGINT) AS arrivals,
+           CAST(coalesce(dep.n, 0) + coalesce(arr.n, 0) AS BIGINT) AS total_routes
+    FROM clean_airports a
+    LEFT JOIN (SELECT src_iata AS code, count(*) AS n FROM counted_routes GROUP BY src_iata) dep ON dep.code = a.iata
+    LEFT JOIN (SELECT dst_iata AS code, count(*) AS n FROM counted_routes GROUP BY dst_iata) arr ON arr.code = a.iata
+)"""
+
+AIRPORTS_WITH_DEGREES_SQL = f"WITH {CLEAN_AIRPORTS_CTE}\nSELECT * FROM airport_degrees"
+
+GEOCODED_ROUTES_SQL = f"""WITH {CLEAN_AIRPORTS_CTE}
+SELECT airline, airline_id, src_iata, src_id, dst_iata, dst_id, codeshare, stops, equipment,
+       src_lat, src_lon, src_country, dst_lat, dst_lon, dst_country
+FROM geocoded"""
+
+CLEAN_STATIONS_SQL = """
+SELECT DISTINCT station_id, city, country, lat, lon, mean_temp_c FROM weather_stations
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND mean_temp_c IS NOT NULL
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"""
+
+CLEAN_WORLD_COUNTRIES_SQL = """
+WITH one AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feature_id) AS copy FROM countries) WHERE copy = 1
+),
+patched AS (
+    SELECT feature_id, name AS country_name,
+           CASE name WHEN 'France' THEN 'FRA' WHEN 'Norway' THEN 'NOR' WHEN 'Kosovo' THEN 'XKX'
+                     WHEN 'Somaliland' THEN 'SOM' ELSE iso_a3 END AS iso_a3,
+           iso_a2, continent, pop_est, gdp_md, subregion, geometry
+    FROM one
+)
+SELECT * FROM patched WHERE iso_a3 IS NOT NULL AND iso_a3 <> '-99'"""
+
+EMISSIONS_YEAR_SNAPSHOT_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM emission_panel
+    WHERE year = 2020 AND iso_code IS NOT NULL AND iso_code <> '' AND NOT starts_with(iso_code, 'OWID')
+)
+SELECT iso_code AS iso_a3, country, year, co2 AS co2_total,
+       CASE WHEN co2_per_capita IS NULL AND co2 IS NOT NULL AND population IS NOT NULL
+            THEN CASE WHEN population = 0 THEN NULL ELSE co2 * 1e6 / population END
+            ELSE co2_per_capita END AS co2_per_capita,
+       methane, nitrous_oxide, total_ghg, population, gdp, energy_per_capita, share_global_co2, cumulative_co2
+FROM kept"""
+
+POPULATION_YEAR_SNAPSHOT_SQL = """
+SELECT country_code AS iso_a3, CAST(value AS DOUBLE) AS population FROM population_panel
+WHERE year = 2020 AND country_code IS NOT NULL AND value IS NOT NULL"""

@@ -25,8 +25,24 @@ FILES_PER_TRIGGER = 1
 
 
 def route_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    return (spark.readStream.schema(AIR_ROUTES).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+    """Route records as a file stream with the declared schema.
+
+    ``path`` is a folder that route files land in, or a single Parquet file;
+    a single file is watched through its folder with a name filter, since a
+    file stream source always lists a folder.
+    """
+    reader = spark.readStream.schema(AIR_ROUTES).option("maxFilesPerTrigger", files_per_trigger)
+    if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def pair_counts(routes: DataFrame, lookup: DataFrame) -> DataFrame:

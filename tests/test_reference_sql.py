@@ -1,0 +1,37 @@
+"""Jobs against independent SQL statements of what they return, over the smallest tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from atlasframe.plans import classification, flow_analysis, layers, preprocess
+from tests.compare import assert_same
+
+CASES = [
+    ("airports_with_degrees", preprocess.airports_with_degrees, preprocess.AIRPORTS_WITH_DEGREES_SQL),
+    ("geocoded_routes", preprocess.geocoded_routes, preprocess.GEOCODED_ROUTES_SQL),
+    ("clean_stations", preprocess.stations, preprocess.CLEAN_STATIONS_SQL),
+    ("clean_world_countries", preprocess.world_countries, preprocess.CLEAN_WORLD_COUNTRIES_SQL),
+    ("emissions_year_snapshot", preprocess.emissions, preprocess.EMISSIONS_YEAR_SNAPSHOT_SQL),
+    ("population_year_snapshot", lambda s, d: preprocess.population(s, d)[0],
+     preprocess.POPULATION_YEAR_SNAPSHOT_SQL),
+    ("mean_center", flow_analysis.mean_center, flow_analysis.MEAN_CENTER_SQL),
+    ("country_flows", flow_analysis.country_flows, flow_analysis.COUNTRY_FLOWS_SQL),
+    ("node_pair_flows", flow_analysis.node_pair_flows, flow_analysis.NODE_PAIR_FLOWS_SQL),
+    ("directed_country_traffic", flow_analysis.directed_country_traffic,
+     flow_analysis.DIRECTED_COUNTRY_TRAFFIC_SQL),
+    ("top_inflow_outflow", flow_analysis.top_inflow_outflow, flow_analysis.TOP_INFLOW_OUTFLOW_SQL),
+    ("top_flows", flow_analysis.top_flows, flow_analysis.TOP_FLOWS_SQL),
+    ("flow_width", flow_analysis.flow_width, flow_analysis.FLOW_WIDTH_SQL),
+    ("top_airports", flow_analysis.top_airports, flow_analysis.TOP_AIRPORTS_SQL),
+    ("scale_symbols", flow_analysis.scale_symbols, flow_analysis.SCALE_SYMBOLS_SQL),
+    ("scale_by_max", flow_analysis.scale_by_max, flow_analysis.SCALE_BY_MAX_SQL),
+    ("rollup_routes_to_countries", flow_analysis.rollup_routes_to_countries,
+     flow_analysis.ROLLUP_ROUTES_TO_COUNTRIES_SQL),
+    ("legend_sizes", flow_analysis.legend_sizes, flow_analysis.LEGEND_SIZES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, tables, duck, name, job, sql):
+    assert_same(job(spark, tables), duck.execute(sql))
