@@ -37,6 +37,19 @@ def project_geometry(geometry: Column, crs: str | None) -> Column:
     return map_vertices(geometry, vertex)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once and bound to a lambda variable.
+
+    Nested array expressions are not de-duplicated by the optimizer, so a
+    term used several times is bound here instead of being repeated.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _zero_moments() -> Column:
+    return F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+
+
 def _ring_moments(ring: Column) -> Column:
     """``STRUCT<a, mx, my>``: signed shoelace area and first moments of one ring.
 
@@ -45,35 +58,38 @@ def _ring_moments(ring: Column) -> Column:
     origin (projected metres); the moments are shifted back afterwards.
     """
     n = F.size(ring)
-    x0, y0 = F.get(ring, 0)["x"], F.get(ring, 0)["y"]
-
-    def step(acc: Column, i: Column) -> Column:
-        j = F.when(i + 1 == n, F.lit(0)).otherwise(i + 1)
-        xi, yi = F.get(ring, i)["x"] - x0, F.get(ring, i)["y"] - y0
-        xj, yj = F.get(ring, j)["x"] - x0, F.get(ring, j)["y"] - y0
-        c = xi * yj - xj * yi
-        return F.struct((acc["a"] + c).alias("a"),
-                        (acc["mx"] + (xi + xj) * c).alias("mx"),
-                        (acc["my"] + (yi + yj) * c).alias("my"))
-
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    sums = F.aggregate(F.sequence(F.lit(0), n - 1), zero, step)
-    return F.when(n >= 3, F.struct(
-        (sums["a"] / 2).alias("a"),
-        (sums["mx"] / 6 + x0 * sums["a"] / 2).alias("mx"),
-        (sums["my"] / 6 + y0 * sums["a"] / 2).alias("my"),
-    )).otherwise(zero)
+
+    def moments(x0: Column, y0: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            a, b = F.get(ring, i), F.get(ring, F.when(i + 1 == n, F.lit(0)).otherwise(i + 1))
+            return let(F.struct((a["x"] - x0).alias("xi"), (a["y"] - y0).alias("yi"),
+                                (b["x"] - x0).alias("xj"), (b["y"] - y0).alias("yj")),
+                       lambda e: let(e["xi"] * e["yj"] - e["xj"] * e["yi"], lambda c: F.struct(
+                           (acc["a"] + c).alias("a"),
+                           (acc["mx"] + (e["xi"] + e["xj"]) * c).alias("mx"),
+                           (acc["my"] + (e["yi"] + e["yj"]) * c).alias("my"))))
+
+        return F.aggregate(F.sequence(F.lit(0), n - 1), _zero_moments(), step, lambda s: F.struct(
+            (s["a"] / 2).alias("a"),
+            (s["mx"] / 6 + x0 * s["a"] / 2).alias("mx"),
+            (s["my"] / 6 + y0 * s["a"] / 2).alias("my")))
+
+    first = F.get(ring, 0)
+    return F.when(n >= 3, let(first, lambda v: moments(v["x"], v["y"]))).otherwise(_zero_moments())
 
 
 def ring_signed_area(ring: Column) -> Column:
     return _ring_moments(ring)["a"]
 
 
+def _shell_sign(k: Column) -> Column:
+    return F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+
+
 def polygon_area(geometry: Column) -> Column:
     """Planar area: per part the shell adds |A| and each hole subtracts |A|; parts add."""
     def part_area(part: Column) -> Column:
-        signed = F.transform(part, lambda ring, k: F.when(k == 0, F.abs(ring_signed_area(ring)))
-                             .otherwise(-F.abs(ring_signed_area(ring))))
+        signed = F.transform(part, lambda ring, k: F.abs(ring_signed_area(ring)) * _shell_sign(k))
         return F.aggregate(signed, F.lit(0.0), lambda acc, v: acc + v)
 
     return F.aggregate(F.transform(geometry, part_area), F.lit(0.0), lambda acc, v: acc + v)
@@ -84,24 +100,21 @@ def polygon_centroid(geometry: Column) -> Column:
 
     Each ring's area and moments are first made positive-oriented, then shells
     weigh +1 and holes −1, so the winding of the input does not matter.
+    Callers should put the struct in a column before taking ``x`` and ``y``.
     """
     def ring_terms(ring: Column, k: Column) -> Column:
-        m = _ring_moments(ring)
-        sign = F.when(m["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * \
-            F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((m["a"] * sign).alias("a"), (m["mx"] * sign).alias("mx"),
-                        (m["my"] * sign).alias("my"))
-
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+        return let(_ring_moments(ring), lambda m: let(
+            F.when(m["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * _shell_sign(k),
+            lambda sign: F.struct((m["a"] * sign).alias("a"), (m["mx"] * sign).alias("mx"),
+                                  (m["my"] * sign).alias("my"))))
 
     def add(acc: Column, t: Column) -> Column:
         return F.struct((acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"),
                         (acc["my"] + t["my"]).alias("my"))
 
-    per_part = F.transform(geometry, lambda part: F.aggregate(F.transform(part, ring_terms), zero, add))
-    total = F.aggregate(per_part, zero, add)
-    return F.when(total["a"] != 0, F.struct((total["mx"] / total["a"]).alias("x"),
-                                            (total["my"] / total["a"]).alias("y")))
+    per_part = F.transform(geometry, lambda part: F.aggregate(F.transform(part, ring_terms), _zero_moments(), add))
+    return F.aggregate(per_part, _zero_moments(), add, lambda t: F.when(
+        t["a"] != 0, F.struct((t["mx"] / t["a"]).alias("x"), (t["my"] / t["a"]).alias("y"))))
 
 
 def circle_ring(cx: Column, cy: Column, radius: float, segments: int) -> Column:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasframe.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,7 +38,12 @@ def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) ->
     """
     keys = list(by)
     counts = value_counts(df, value, keys)
-    ranged = counts.repartitionByRange(_partitions(df), *keys, "v").withColumn("pid", F.spark_partition_id())
+    # Range partitioning samples the data to choose its bounds, so two
+    # evaluations may cut differently; the partition ids are therefore
+    # written once to the checkpoint folder and every branch reads that copy.
+    checkpoint_dir(df.sparkSession)
+    ranged = (counts.repartitionByRange(_partitions(df), *keys, "v")
+              .withColumn("pid", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn("cum", F.sum("c").over(Window.partitionBy("pid", *keys).orderBy("v")))
     per_part = ranged.groupBy("pid", *keys).agg(F.sum("c").alias("pc"))
     order = Window.partitionBy(*keys).orderBy("pid")

@@ -23,7 +23,7 @@ PERMUTATIONS = 999
 #: Seed of the permutation draws.
 SEED = 42
 #: Centred values above which they are not shipped to every task for the permutation test.
-MAX_SHIPPED_VALUES = 50_000_000
+MAX_SHIPPED_VALUES = 20_000_000
 #: Cluster labels by scatter quadrant 1–4 (high-high, low-high, low-low, high-low).
 CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
 NOT_SIGNIFICANT = "Not significant"
@@ -132,10 +132,6 @@ def local_moran(lagged: DataFrame, key: str = "zone_id") -> DataFrame:
             .select(key, li.alias("local_i"), quadrant(F.col("z"), F.col("lag")).alias("quadrant"), "is_island"))
 
 
-def _zone_rng(seed: int, zone: int) -> np.random.Generator:
-    return np.random.default_rng([seed, int(zone) & 0xFFFFFFFFFFFFFFFF])
-
-
 def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_id",
                         permutations: int = PERMUTATIONS, seed: int = SEED,
                         max_values: int = MAX_SHIPPED_VALUES) -> DataFrame:
@@ -144,8 +140,14 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
     For zone i with k neighbours each permutation draws k of the other n − 1
     centred values without replacement and recomputes Iᵢ with row-standard
     weights; ``p_sim = (min(L, P − L) + 1) / (P + 1)``, L the draws with a
-    simulated I at least the observed one.  Each zone's draws come from a
-    generator seeded by ``(seed, zone)``.
+    simulated I at least the observed one.
+
+    As in the usual conditional randomisation, one table of draws (P rows of
+    ``max k`` distinct positions among n − 1, from a generator seeded by
+    ``seed``) serves every zone: zone i takes the first k positions of each
+    row and skips its own.  Every task rebuilds the same table, so results do
+    not depend on partitioning.  The centred values (one double per zone) are
+    shipped to the tasks after a size check.
     """
     spark = lagged.sparkSession
     n = lagged.count()
@@ -157,21 +159,24 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
     shipped = spark.sparkContext.broadcast((keys, zs))
     degree = weights.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
     zones = lagged.join(degree, key, "left").select(key, "z", "lag", F.coalesce("k", F.lit(0)).alias("k"))
+    max_k = int(zones.agg(F.max("k")).first()[0] or 0)
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         all_keys, all_z = shipped.value
         zz = float((all_z * all_z).sum())
         m = len(all_z)
+        width = min(max_k, max(m - 1, 0))
+        rng = np.random.default_rng(seed)
+        table = (np.stack([rng.choice(m - 1, size=width, replace=False) for _ in range(permutations)])
+                 if width > 0 else np.zeros((permutations, 0), dtype=np.int64))
         for pdf in batches:
             out = np.full(len(pdf), np.nan)
             for row, (zone, z_i, lag_i, k) in enumerate(zip(pdf[key], pdf["z"], pdf["lag"], pdf["k"])):
-                k = int(k)
-                if k == 0 or m < 2:
+                k = min(int(k), width)
+                if k == 0:
                     continue
                 own = int(np.searchsorted(all_keys, zone))
-                rng = _zone_rng(seed, zone)
-                draws = np.stack([rng.choice(m - 1, size=min(k, m - 1), replace=False)
-                                  for _ in range(permutations)])
+                draws = table[:, :k]
                 draws = draws + (draws >= own)
                 sim = (m - 1) * z_i * all_z[draws].mean(axis=1) / zz
                 observed = (m - 1) * z_i * lag_i / zz

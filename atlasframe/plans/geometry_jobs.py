@@ -79,7 +79,8 @@ def polygon_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def polygon_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = G.polygon_centroid(F.col("geometry"))
-    return zones(spark, tables_dir).select("zone_id", c["x"].alias("cx"), c["y"].alias("cy"))
+    return (zones(spark, tables_dir).select("zone_id", c.alias("c"))
+            .select("zone_id", F.col("c.x").alias("cx"), F.col("c.y").alias("cy")))
 
 
 def buffer_points(spark: SparkSession, tables_dir: str, radius: float = 4.0, segments: int = 64) -> DataFrame:

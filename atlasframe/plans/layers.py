@@ -62,7 +62,7 @@ def burden_layer(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 def metric_layer(spark: SparkSession, tables_dir: str, metrics: Sequence[str] = DASHBOARD_METRICS) -> DataFrame:
     """One row per master row and measure, flagged when the value is missing."""
-    master = preprocess.master(spark, tables_dir).select("feature_id", "iso_a3", "country_name", *metrics)
+    master = preprocess.master_measures(spark, tables_dir).select("feature_id", "iso_a3", "country_name", *metrics)
     long = master.unpivot(["feature_id", "iso_a3", "country_name"], list(metrics), "metric", "value")
     return long.withColumn("has_data", F.col("value").isNotNull())
 

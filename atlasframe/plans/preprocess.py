@@ -86,6 +86,13 @@ def master(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> Da
     return enriched.select(*enrich.MASTER_COLUMNS, "geometry")
 
 
+def master_measures(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Master rows with every joined emissions measure (not only the stored ones), without geometry."""
+    pop, _ = population(spark, tables_dir, year)
+    return enrich.enrich_regions(world_countries(spark, tables_dir), emissions(spark, tables_dir, year),
+                                 pop).drop("geometry")
+
+
 # ---------------------------------------------------------------------------
 # Jobs (store their table, return the result)
 # ---------------------------------------------------------------------------

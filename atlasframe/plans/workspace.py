@@ -1,4 +1,4 @@
-"""Where jobs store their tables and checkpoints.
+"""Where jobs store their tables.
 
 Stored tables go under ``atlasframe.output.dir`` when the session sets it,
 else under a folder inside the session's checkpoint directory, which on a
@@ -8,31 +8,14 @@ without a checkpoint directory gets a fresh private folder of its own.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
+from atlasframe.session import checkpoint_dir
 from atlasframe.sources.files import write_layer
 
 OUTPUT_CONF = "atlasframe.output.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set from ``spark.checkpoint.dir`` if needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="atlasframe-checkpoints-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    return sc.getCheckpointDir()
-
-
 def output_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:

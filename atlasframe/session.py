@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -19,3 +21,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "atlas
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` when not yet set.
+
+    On a cluster this must be storage every executor can reach, so a missing
+    setting is an error there; only a local session gets a private folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="atlasframe-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+    return sc.getCheckpointDir()
