@@ -9,7 +9,7 @@ classes are right-closed: a value equal to a break joins the lower class.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,10 @@ SCHEMES = ("quantiles", "equal_interval", "natural_breaks", "maximum_breaks", "j
 FISHER_JENKS_MAX_DISTINCT = 2_000_000
 #: Rounds after which an iterative scheme that has not settled is an error.
 MAX_ROUNDS = 1000
+#: Distinct values up to which an iterative scheme runs all its rounds inside one task.  Each
+#: round is a pass over the distinct values; in one task a round costs microseconds instead of
+#: a distributed job.  Above it every round is a distributed aggregation.
+ITERATE_IN_TASK_MAX_DISTINCT = 2_000_000
 
 
 def class_of(value: Column, breaks: Sequence[float]) -> Column:
@@ -101,7 +105,73 @@ def _nearest(value: Column, centres: Sequence[float]) -> Column:
     return F.size(F.filter(idx, lambda j: F.abs(value - F.get(c, j)) < F.abs(value - F.get(c, j - 1))))
 
 
-def breaks_natural(df: DataFrame, value: str, k: int = 5) -> list[float]:
+def _nearest_np(v: np.ndarray, centres: Sequence[float]) -> np.ndarray:
+    """NumPy twin of :func:`_nearest`: nearest ascending centre, ties to the lower one."""
+    c = np.asarray(centres, float)
+    out = np.zeros(len(v), dtype=np.int64)
+    for j in range(1, len(c)):
+        out += (np.abs(v - c[j]) < np.abs(v - c[j - 1])).astype(np.int64)
+    return out
+
+
+def _class_of_np(v: np.ndarray, breaks: Sequence[float]) -> np.ndarray:
+    return np.searchsorted(np.asarray(breaks, float), v, side="left")
+
+
+def natural_breaks_rounds(v: np.ndarray, c: np.ndarray, start: Sequence[float]) -> list[float]:
+    """Lloyd's rounds over sorted distinct values ``v`` with counts ``c`` from the classes of ``start``."""
+    cls = _class_of_np(v, start)
+    previous = None
+    for _ in range(MAX_ROUNDS):
+        ids = np.unique(cls)
+        n = np.array([c[cls == k].sum() for k in ids])
+        if previous is not None and len(n) == len(previous) and np.array_equal(n, previous):
+            return [float(v[cls == k].max()) for k in ids]
+        previous = n
+        centres = [float((v[cls == k] * c[cls == k]).sum() / c[cls == k].sum()) for k in ids]
+        cls = _nearest_np(v, centres)
+    raise RuntimeError("natural breaks did not settle")
+
+
+def jenks_caspall_rounds(v: np.ndarray, c: np.ndarray, start: Sequence[float]) -> list[float]:
+    """Jenks–Caspall rounds over sorted distinct values ``v`` with counts ``c``."""
+    end = np.cumsum(c)
+    begin = end - c
+    cls = _class_of_np(v, start)
+    previous = None
+
+    def at(rank: int) -> float:
+        return float(v[np.searchsorted(end, rank, side="right")])
+
+    for _ in range(MAX_ROUNDS):
+        ids = np.unique(cls)
+        spans = [(int(begin[cls == k].min()), int(end[cls == k].max())) for k in ids]
+        sizes = [e - b for b, e in spans]
+        if sizes == previous:
+            return [float(v[cls == k].max()) for k in ids]
+        previous = sizes
+        medians = [(at(b + (e - b - 1) // 2) + at(b + (e - b) // 2)) / 2 for b, e in spans]
+        cls = _nearest_np(v, medians)
+    raise RuntimeError("Jenks-Caspall classes did not settle")
+
+
+def _rounds_in_one_task(counts: DataFrame, start: Sequence[float],
+                        rounds: Callable[[np.ndarray, np.ndarray, Sequence[float]], list[float]]) -> list[float]:
+    """Run an iterative scheme over the distinct ``(v, c)`` table inside one task."""
+    start = [float(b) for b in start]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("v")
+        out = rounds(pdf["v"].to_numpy(float), pdf["c"].to_numpy(float), start)
+        return pd.DataFrame({"i": np.arange(len(out)), "b": np.asarray(out, float)})
+
+    rows = (counts.groupBy(F.lit(0).alias("g")).applyInPandas(lambda pdf: solve(pdf), "i long, b double")
+            .orderBy("i").collect())
+    return [r["b"] for r in rows]
+
+
+def breaks_natural(df: DataFrame, value: str, k: int = 5,
+                   in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT) -> list[float]:
     """One-dimensional k-means (Lloyd's rounds) started from the quantile classes.
 
     Each round is one aggregation over the distinct values: class means, then
@@ -112,7 +182,12 @@ def breaks_natural(df: DataFrame, value: str, k: int = 5) -> list[float]:
     """
     counts = value_counts(df, value).persist()
     try:
-        cls = class_of(F.col("v"), breaks_quantiles(df, value, k))
+        start = breaks_quantiles(df, value, k)
+        if not start:
+            return []
+        if counts.count() <= in_task_max:
+            return _rounds_in_one_task(counts, start, natural_breaks_rounds)
+        cls = class_of(F.col("v"), start)
         previous = None
         for _ in range(MAX_ROUNDS):
             summary = _class_summary(counts, cls)
@@ -126,16 +201,23 @@ def breaks_natural(df: DataFrame, value: str, k: int = 5) -> list[float]:
         counts.unpersist()
 
 
-def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5) -> list[float]:
+def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5,
+                         in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT) -> list[float]:
     """Jenks–Caspall: from the quantile classes, move values to the nearest class median until stable.
 
     The ranked distinct values are kept in memory across rounds; a class is a
     contiguous rank interval, so its median is the value at one or two ranks,
     found with a filter.  Ties go to the lower class; empty classes disappear.
     """
+    start = breaks_quantiles(df, value, k)
+    if not start:
+        return []
+    counts = value_counts(df, value)
+    if counts.count() <= in_task_max:
+        return _rounds_in_one_task(counts, start, jenks_caspall_rounds)
     rv = ranked_values(df, value).select("v", "c", "start", "end").persist()
     try:
-        cls = class_of(F.col("v"), breaks_quantiles(df, value, k))
+        cls = class_of(F.col("v"), start)
         previous = None
         for _ in range(MAX_ROUNDS):
             spans = (rv.withColumn("k", cls).groupBy("k")

@@ -147,3 +147,78 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "zone_id", scale.floor_missing(F.col("pop_est")).alias("pop_filled"),
         F.coalesce(F.col("gdp_md"), F.col("_m")).alias("gdp_filled"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+#: Positive zone populations, one value per distinct zone.
+_ZONE_VALUES_CTE = """
+zone_values AS (
+    SELECT pop_est AS v FROM (SELECT DISTINCT zone_id, pop_est FROM zone_features) WHERE pop_est > 0
+)"""
+
+
+def _classes_sql(breaks_cte: str) -> str:
+    """Count per right-closed class from a CTE ``breaks(b)`` of ascending distinct upper bounds."""
+    return f"""WITH {_ZONE_VALUES_CTE},
+{breaks_cte},
+ordered AS (SELECT CAST(row_number() OVER (ORDER BY b) - 1 AS INTEGER) AS class_id, b FROM (SELECT DISTINCT b FROM breaks)),
+bounds AS (SELECT class_id, b, lag(b) OVER (ORDER BY class_id) AS prev FROM ordered)
+SELECT class_id, b AS upper_bound,
+       CAST((SELECT count(*) FROM zone_values WHERE v <= b AND (prev IS NULL OR v > prev)) AS BIGINT) AS count
+FROM bounds ORDER BY class_id"""
+
+
+BREAKS_QUANTILES_SQL = _classes_sql("""breaks AS (
+    SELECT unnest(quantile_cont(v, [0.2, 0.4, 0.6, 0.8, 1.0])) AS b FROM zone_values
+)""")
+
+BREAKS_EQUAL_INTERVAL_SQL = f"""WITH {_ZONE_VALUES_CTE},
+mm AS (SELECT min(v) AS lo, max(v) AS hi FROM zone_values),
+breaks AS (
+    SELECT CAST(i AS INTEGER) - 1 AS class_id,
+           CASE WHEN i = 5 THEN hi ELSE lo + i * (hi - lo) / 5 END AS upper_bound
+    FROM mm, range(1, 6) t(i)
+)
+SELECT class_id, upper_bound,
+       CAST((SELECT count(*) FROM zone_values
+             WHERE (class_id = 0 AND v <= upper_bound)
+                OR (class_id > 0 AND v <= upper_bound AND v > (SELECT lo + class_id * (hi - lo) / 5 FROM mm)))
+            AS BIGINT) AS count
+FROM breaks ORDER BY class_id"""
+
+BREAKS_MAXIMUM_SQL = _classes_sql("""gaps AS (
+    SELECT v, lead(v) OVER (ORDER BY v) AS nv FROM (SELECT DISTINCT v FROM zone_values)
+),
+breaks AS (
+    SELECT b FROM (SELECT (v + nv) / 2 AS b FROM gaps WHERE nv IS NOT NULL ORDER BY nv - v DESC, v LIMIT 4)
+    UNION ALL SELECT max(v) FROM zone_values
+)""")
+
+CLASSIFY_ROWS_SQL = """
+WITH zones AS (SELECT DISTINCT zone_id, pop_est FROM zone_features),
+valued AS (SELECT zone_id, CASE WHEN pop_est > 0 THEN pop_est END AS value FROM zones),
+breaks AS (
+    SELECT list_distinct(quantile_cont(value, [0.2, 0.4, 0.6, 0.8, 1.0])) AS bs FROM valued WHERE value IS NOT NULL
+),
+classed AS (
+    SELECT zone_id, value,
+           CASE WHEN value IS NOT NULL THEN CAST(len(list_filter(bs, lambda b: b < value)) AS INTEGER) END AS class_id
+    FROM valued, breaks
+)
+SELECT zone_id, value, class_id,
+       CASE WHEN class_id IS NULL THEN 'No data' ELSE 'Class ' || CAST(class_id + 1 AS VARCHAR) END AS label
+FROM classed"""
+
+MINMAX_NORMALIZE_SQL = """
+WITH zones AS (SELECT DISTINCT zone_id, pop_est FROM zone_features),
+mm AS (SELECT min(pop_est) AS lo, max(pop_est) AS hi FROM zones)
+SELECT zone_id, (pop_est - lo) / (hi - lo + 1e-9) AS t FROM zones, mm"""
+
+FILL_MISSING_SQL = """
+WITH zones AS (SELECT DISTINCT zone_id, pop_est, gdp_md FROM zone_features),
+m AS (SELECT avg(gdp_md) AS mean_gdp FROM zones)
+SELECT zone_id, greatest(coalesce(pop_est, 0), 0) AS pop_filled, coalesce(gdp_md, mean_gdp) AS gdp_filled
+FROM zones, m"""

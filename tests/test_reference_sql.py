@@ -35,3 +35,18 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, tables, duck, name, job, sql):
     assert_same(job(spark, tables), duck.execute(sql))
+
+
+CLASSIFICATION_CASES = [
+    ("breaks_quantiles", classification.breaks_quantiles, classification.BREAKS_QUANTILES_SQL),
+    ("breaks_equal_interval", classification.breaks_equal_interval, classification.BREAKS_EQUAL_INTERVAL_SQL),
+    ("breaks_maximum", classification.breaks_maximum, classification.BREAKS_MAXIMUM_SQL),
+    ("classify_rows", classification.classify_rows, classification.CLASSIFY_ROWS_SQL),
+    ("minmax_normalize", classification.minmax_normalize, classification.MINMAX_NORMALIZE_SQL),
+    ("fill_missing", classification.fill_missing, classification.FILL_MISSING_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CLASSIFICATION_CASES, ids=[c[0] for c in CLASSIFICATION_CASES])
+def test_classification_matches_sql(spark, tables, duck, name, job, sql):
+    assert_same(job(spark, tables), duck.execute(sql))
