@@ -85,3 +85,75 @@ def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     per_zone = _clusters(lagged, weights).join(
         repaired.select("zone_id", "self_intersects", "n_fixes"), "zone_id")
     return store(spark, per_zone.join(lagged.select("zone_id", "z", "lag"), "zone_id"), "moran_zones", root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+_WEIGHTS_CTE = """
+zones AS (
+    SELECT DISTINCT zone_id, pop_est AS y, geometry FROM zone_features
+    WHERE pop_est IS NOT NULL AND geometry IS NOT NULL
+),
+zone_vertices AS (
+    SELECT DISTINCT zone_id, v.x AS x, v.y AS y
+    FROM (SELECT zone_id, unnest(flatten(flatten(geometry))) AS v FROM zones)
+),
+neighbors AS (
+    SELECT DISTINCT a.zone_id, b.zone_id AS neighbor_id
+    FROM zone_vertices a JOIN zone_vertices b ON a.x = b.x AND a.y = b.y AND a.zone_id <> b.zone_id
+),
+weights AS (
+    SELECT zone_id, neighbor_id, 1.0 / count(*) OVER (PARTITION BY zone_id) AS weight FROM neighbors
+),
+centred AS (SELECT zone_id, y - avg(y) OVER () AS z FROM zones),
+lags AS (
+    SELECT w.zone_id, sum(w.weight * c.z) AS lag FROM weights w JOIN centred c ON c.zone_id = w.neighbor_id
+    GROUP BY w.zone_id
+),
+scatter AS (
+    SELECT c.zone_id, c.z, coalesce(l.lag, 0.0) AS lag, l.lag IS NULL AS is_island
+    FROM centred c LEFT JOIN lags l USING (zone_id)
+)"""
+
+QUEEN_NEIGHBORS_SQL = f"WITH {_WEIGHTS_CTE}\nSELECT zone_id, neighbor_id FROM neighbors"
+
+ROW_STANDARDIZE_SQL = f"WITH {_WEIGHTS_CTE}\nSELECT zone_id, neighbor_id, weight FROM weights"
+
+SPATIAL_LAG_SQL = f"""WITH {_WEIGHTS_CTE}
+SELECT zone_id, z, lag, (SELECT regr_slope(lag, z) FROM scatter) AS slope, is_island FROM scatter"""
+
+LOCAL_MORAN_SQL = f"""WITH {_WEIGHTS_CTE},
+m AS (SELECT count(*) AS n, sum(z * z) AS zz FROM scatter)
+SELECT zone_id, (n - 1) * z * lag / zz AS local_i,
+       CAST(CASE WHEN z > 0 AND lag > 0 THEN 1 WHEN z <= 0 AND lag > 0 THEN 2
+                 WHEN z <= 0 AND lag <= 0 THEN 3 ELSE 4 END AS INTEGER) AS quadrant,
+       is_island
+FROM scatter, m"""
+
+GLOBAL_MORAN_SQL = f"""WITH {_WEIGHTS_CTE},
+sums AS (SELECT count(*) AS n, sum(z * lag) AS zl, sum(z * z) AS zz FROM scatter),
+s0 AS (SELECT sum(weight) AS s0 FROM weights),
+s1 AS (
+    SELECT sum(power(coalesce(a.weight, 0) + coalesce(b.weight, 0), 2)) / 2 AS s1
+    FROM weights a FULL OUTER JOIN weights b ON a.zone_id = b.neighbor_id AND a.neighbor_id = b.zone_id
+),
+node_sums AS (
+    SELECT node, sum(w) AS s FROM (
+        SELECT zone_id AS node, weight AS w FROM weights UNION ALL SELECT neighbor_id AS node, weight AS w FROM weights)
+    GROUP BY node
+),
+s2 AS (SELECT sum(s * s) AS s2 FROM node_sums),
+stats AS (
+    SELECT n, n / s0 * zl / zz AS moran_i, -1.0 / (n - 1) AS expected_i,
+           (n * n * s1 - n * s2 + 3 * s0 * s0) / ((n * n - 1.0) * s0 * s0) - 1.0 / ((n - 1.0) * (n - 1.0)) AS variance
+    FROM sums, s0, s1, s2
+),
+scored AS (SELECT *, (moran_i - expected_i) / sqrt(variance) AS z_score FROM stats)
+SELECT CAST(n AS BIGINT) AS n, moran_i, expected_i, variance, z_score, p_value, p_value < 0.05 AS significant
+FROM (SELECT *, -- erfc(|z|/√2) by the same Chebyshev fit the job uses
+    (SELECT t * exp(-x * x - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418
+    + t * (-0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223
+    + t * 0.17087277))))))))) FROM (SELECT abs(z_score) / sqrt(2) AS x, 1.0 / (1.0 + 0.5 * abs(z_score) / sqrt(2)) AS t))
+    AS p_value FROM scored)"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 
 def canonical(v, digits: int):
-    """Plain Python value: floats rounded to ``digits`` significant digits, NaN as None, structs as dicts."""
+    """Plain Python value: floats to ``digits`` significant digits (below 1e-6 as 0), NaN as None, structs as tuples."""
     if v is None:
         return None
     if isinstance(v, Row):
@@ -22,6 +22,8 @@ def canonical(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1e-6:
+            return 0.0
         return float(f"{v:.{digits}g}") + 0.0
     return v
 

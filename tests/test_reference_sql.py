@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atlasframe.plans import classification, flow_analysis, layers, preprocess
+from atlasframe.plans import autocorrelation, classification, flow_analysis, geometry_jobs, layers, preprocess
 from tests.compare import assert_same
 
 CASES = [
@@ -50,3 +50,21 @@ CLASSIFICATION_CASES = [
 @pytest.mark.parametrize("name,job,sql", CLASSIFICATION_CASES, ids=[c[0] for c in CLASSIFICATION_CASES])
 def test_classification_matches_sql(spark, tables, duck, name, job, sql):
     assert_same(job(spark, tables), duck.execute(sql))
+
+
+SPATIAL_CASES = [
+    ("polygon_area", geometry_jobs.polygon_area, geometry_jobs.POLYGON_AREA_SQL),
+    ("polygon_centroid", geometry_jobs.polygon_centroid, geometry_jobs.POLYGON_CENTROID_SQL),
+    ("make_points", geometry_jobs.make_points, geometry_jobs.MAKE_POINTS_SQL),
+    ("project_mercator", geometry_jobs.project_mercator, geometry_jobs.PROJECT_MERCATOR_SQL),
+    ("queen_neighbors", autocorrelation.queen_neighbors, autocorrelation.QUEEN_NEIGHBORS_SQL),
+    ("row_standardize", autocorrelation.row_standardize, autocorrelation.ROW_STANDARDIZE_SQL),
+    ("spatial_lag", autocorrelation.spatial_lag, autocorrelation.SPATIAL_LAG_SQL),
+    ("local_moran", autocorrelation.local_moran, autocorrelation.LOCAL_MORAN_SQL),
+    ("global_moran", autocorrelation.global_moran, autocorrelation.GLOBAL_MORAN_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SPATIAL_CASES, ids=[c[0] for c in SPATIAL_CASES])
+def test_spatial_matches_sql(spark, tables, duck, name, job, sql):
+    assert_same(job(spark, tables), duck.execute(sql), digits=8)
