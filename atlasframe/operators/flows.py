@@ -47,8 +47,27 @@ def repeated_codes(airports: DataFrame, code: str = "iata", key: str = "airport_
             .filter(F.col("n_airports") > 1))
 
 
+#: Rows up to which a code lookup is broadcast to every task instead of shuffled with the routes.
+BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is one cheap job over the lookup; beyond the bound the join is
+    a shuffle join whose skewed partitions AQE splits.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def geocode_edges(routes: DataFrame, lookup: DataFrame, src: str = "src_iata", dst: str = "dst_iata") -> DataFrame:
-    """Add lat, lon and country of both endpoints; drop routes with an unknown endpoint."""
+    """Add lat, lon and country of both endpoints; drop routes with an unknown endpoint.
+
+    A hub code can carry a large share of all routes, so a shuffle join on the
+    code would put that share in one task; the lookup has one row per code
+    and is broadcast after a size check, which keeps the routes where they are.
+    """
+    lookup = sized_broadcast(lookup)
     s = lookup.select(F.col("code").alias("_s"), F.col("lat").alias("src_lat"),
                       F.col("lon").alias("src_lon"), F.col("country").alias("src_country"))
     d = lookup.select(F.col("code").alias("_d"), F.col("lat").alias("dst_lat"),

@@ -177,3 +177,40 @@ def risk_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_countries"), F.avg("temp").alias("mean_temp"),
                  F.avg("density").alias("mean_density"))
             .select("risk_class", F.col("n_countries").cast("bigint"), "mean_temp", "mean_density"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+TIME_SLICES_SQL = """
+SELECT CAST(year AS VARCHAR) AS frame, iso_code, country, co2_per_capita FROM (
+    SELECT DISTINCT * FROM emission_panel
+    WHERE year IN (1990, 1995, 2000, 2005, 2010, 2015, 2020)
+      AND iso_code IS NOT NULL AND iso_code <> '' AND NOT starts_with(iso_code, 'OWID')
+      AND co2_per_capita IS NOT NULL)"""
+
+COLUMN_COVERAGE_SQL = """
+WITH long AS (
+    UNPIVOT (SELECT count(*) AS total, count(co2) AS co2, count(co2_per_capita) AS co2_per_capita,
+                    count(methane) AS methane, count(nitrous_oxide) AS nitrous_oxide, count(total_ghg) AS total_ghg,
+                    count(population) AS population, count(gdp) AS gdp, count(energy_per_capita) AS energy_per_capita,
+                    count(share_global_co2) AS share_global_co2, count(cumulative_co2) AS cumulative_co2
+             FROM emission_panel)
+    ON co2, co2_per_capita, methane, nitrous_oxide, total_ghg, population, gdp, energy_per_capita,
+       share_global_co2, cumulative_co2
+    INTO NAME column_name VALUE non_null
+)
+SELECT column_name, CAST(non_null AS BIGINT) AS non_null, CAST(total AS BIGINT) AS total,
+       non_null / total AS share, non_null > 100 AS enough
+FROM long"""
+
+DESCRIBE_MEASURES_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL}),
+long AS (
+    SELECT 'mean_temp_c' AS column_name, mean_temp_c AS v FROM clean
+    UNION ALL SELECT 'lat', lat FROM clean
+    UNION ALL SELECT 'lon', lon FROM clean
+)
+SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY column_name"""

@@ -68,3 +68,15 @@ SPATIAL_CASES = [
 @pytest.mark.parametrize("name,job,sql", SPATIAL_CASES, ids=[c[0] for c in SPATIAL_CASES])
 def test_spatial_matches_sql(spark, tables, duck, name, job, sql):
     assert_same(job(spark, tables), duck.execute(sql), digits=8)
+
+
+LAYER_CASES = [
+    ("time_slices", layers.time_slices, layers.TIME_SLICES_SQL),
+    ("column_coverage", layers.column_coverage, layers.COLUMN_COVERAGE_SQL),
+    ("describe_measures", layers.describe_measures, layers.DESCRIBE_MEASURES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LAYER_CASES, ids=[c[0] for c in LAYER_CASES])
+def test_layer_matches_sql(spark, tables, duck, name, job, sql):
+    assert_same(job(spark, tables), duck.execute(sql))
