@@ -160,11 +160,14 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, fraction: float =
 
     A seeded sample of source airports each runs one shortest-path search;
     the dependency sums are scaled up by n / sources.  Busy links are short
-    here (``length = 'inverse'``), which suits routing questions.
+    here (``length = 'inverse'``), which suits routing questions.  Each code
+    is drawn by a uniform number hashed from (code, seed), so the sample does
+    not depend on how rows are partitioned.
     """
     edges = airport_graph(spark, tables_dir).persist()
     nodes = edges.select(F.col("src").alias("source")).distinct()
-    sources = nodes.sample(fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.col("source"), F.lit(seed)).cast("double") / 2.0 ** 64 + 0.5
+    sources = nodes.filter(draw < fraction)
     out = network.betweenness(edges, length, sources=sources, scale_to_all=True)
     return out.withColumnRenamed("country", "code")
 
