@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atlasframe.operators import classify as C
 from atlasframe.operators import scale
 from atlasframe.operators.enrich import area_km2
+from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
 from atlasframe.sources.files import write_report_csv
 from atlasframe.sources.tables import read_table
@@ -222,3 +223,34 @@ WITH zones AS (SELECT DISTINCT zone_id, pop_est, gdp_md FROM zone_features),
 m AS (SELECT avg(gdp_md) AS mean_gdp FROM zones)
 SELECT zone_id, greatest(coalesce(pop_est, 0), 0) AS pop_filled, coalesce(gdp_md, mean_gdp) AS gdp_filled
 FROM zones, m"""
+
+BIVARIATE_CLASSES_SQL = """
+WITH zones AS (
+    SELECT zone_id, greatest(coalesce(pop_est, 0), 0) AS a, greatest(coalesce(gdp_md, 0), 0) AS b
+    FROM (SELECT DISTINCT zone_id, pop_est, gdp_md FROM zone_features)
+),
+breaks AS (
+    SELECT list_distinct(quantile_cont(a, [1 / 3, 2 / 3, 1.0])) AS ba,
+           list_distinct(quantile_cont(b, [1 / 3, 2 / 3, 1.0])) AS bb FROM zones
+),
+classed AS (
+    SELECT zone_id, CAST(len(list_filter(ba, lambda x: x < a)) AS INTEGER) AS class_a,
+           CAST(len(list_filter(bb, lambda x: x < b)) AS INTEGER) AS class_b
+    FROM zones, breaks
+)
+SELECT zone_id, class_a, class_b, class_a + 3 * class_b AS combined FROM classed"""
+
+CAPPED_COLOR_SCALE_SQL = f"""WITH {preprocess.ZONE_VERTICES_CTE},
+{preprocess.ring_terms_sql(preprocess.EASE_X_SQL, preprocess.EASE_Y_SQL)},
+areas AS (
+    SELECT zone_id, sum(abs(a2) / 2 * CASE WHEN ri = 1 THEN 1 ELSE -1 END) / 1e6 AS area FROM ring_terms GROUP BY zone_id
+),
+dens AS (
+    SELECT z.zone_id,
+           CASE WHEN z.pop_est >= 0 AND a.area <> 0 THEN z.pop_est / a.area END AS density
+    FROM (SELECT DISTINCT zone_id, pop_est, geometry FROM zone_features) z LEFT JOIN areas a USING (zone_id)
+),
+cap AS (SELECT quantile_cont(density, 0.95) AS cap FROM dens WHERE density IS NOT NULL)
+SELECT zone_id, density,
+       CASE WHEN density IS NULL THEN NULL WHEN cap = 0 THEN 0.0 ELSE least(greatest(density / cap, 0.0), 1.0) END AS ramp
+FROM dens, cap"""

@@ -115,50 +115,16 @@ def projection_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
 
-#: Every vertex of every distinct zone with its part, ring and vertex position.
-_ZONE_VERTICES_CTE = """
-zones AS (SELECT DISTINCT zone_id, geometry FROM zone_features),
-parts AS (SELECT zone_id, generate_subscripts(geometry, 1) AS pi, unnest(geometry) AS part FROM zones),
-rings AS (SELECT zone_id, pi, generate_subscripts(part, 1) AS ri, unnest(part) AS ring FROM parts),
-vertices AS (SELECT zone_id, pi, ri, generate_subscripts(ring, 1) AS vi, unnest(ring) AS pt FROM rings)"""
-
-
-def _ring_terms_sql(x: str, y: str) -> str:
-    """Per ring: shoelace sum ``a2`` (twice the signed area) and first-moment sums, closed implicitly."""
-    return f"""
-placed AS (SELECT zone_id, pi, ri, vi, {x} AS x, {y} AS y FROM vertices),
-edges AS (
-    SELECT zone_id, pi, ri, x, y,
-           coalesce(lead(x) OVER w, first_value(x) OVER w) AS nx,
-           coalesce(lead(y) OVER w, first_value(y) OVER w) AS ny
-    FROM placed
-    WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-),
-ring_terms AS (
-    SELECT zone_id, pi, ri, sum(x * ny - nx * y) AS a2,
-           sum((x + nx) * (x * ny - nx * y)) AS mx6, sum((y + ny) * (x * ny - nx * y)) AS my6
-    FROM edges GROUP BY zone_id, pi, ri
-)"""
-
-
-#: EPSG:6933 in SQL: x = a·k·λ, y = a·q(φ)/(2k), k = m(30°) on the WGS84 ellipsoid.
-_E2 = "(0.0066943799901413165)"
-_K30 = f"(cos(radians(30)) / sqrt(1 - {_E2} * sin(radians(30)) * sin(radians(30))))"
-_EASE_X = f"6378137.0 * {_K30} * radians(pt.x)"
-_EASE_Y = (f"6378137.0 * ((1 - {_E2}) * (sin(radians(pt.y)) / (1 - {_E2} * sin(radians(pt.y)) * sin(radians(pt.y)))"
-           f" - ln((1 - sqrt({_E2}) * sin(radians(pt.y))) / (1 + sqrt({_E2}) * sin(radians(pt.y))))"
-           f" / (2 * sqrt({_E2})))) / (2 * {_K30})")
-
-POLYGON_AREA_SQL = f"""WITH {_ZONE_VERTICES_CTE},
-{_ring_terms_sql(_EASE_X, _EASE_Y)},
+POLYGON_AREA_SQL = f"""WITH {preprocess.ZONE_VERTICES_CTE},
+{preprocess.ring_terms_sql(preprocess.EASE_X_SQL, preprocess.EASE_Y_SQL)},
 areas AS (
     SELECT zone_id, sum(abs(a2) / 2 * CASE WHEN ri = 1 THEN 1 ELSE -1 END) AS area FROM ring_terms GROUP BY zone_id
 )
 SELECT z.zone_id, CASE WHEN z.geometry IS NOT NULL THEN coalesce(a.area, 0) / 1e6 END AS area_km2
 FROM zones z LEFT JOIN areas a USING (zone_id)"""
 
-POLYGON_CENTROID_SQL = f"""WITH {_ZONE_VERTICES_CTE},
-{_ring_terms_sql("pt.x", "pt.y")},
+POLYGON_CENTROID_SQL = f"""WITH {preprocess.ZONE_VERTICES_CTE},
+{preprocess.ring_terms_sql("pt.x", "pt.y")},
 signed AS (
     SELECT zone_id, sign(a2) * CASE WHEN ri = 1 THEN 1 ELSE -1 END AS s, a2, mx6, my6 FROM ring_terms
 ),

@@ -214,3 +214,35 @@ long AS (
 SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM long GROUP BY column_name"""
+
+ANIMATION_FRAMES_SQL = f"""WITH slices AS ({TIME_SLICES_SQL}),
+vmax AS (SELECT quantile_cont(co2_per_capita, 0.95) AS vmax FROM slices),
+breaks AS (
+    SELECT frame, list_distinct(quantile_cont(co2_per_capita, [0.2, 0.4, 0.6, 0.8, 1.0])) AS bs
+    FROM slices GROUP BY frame
+)
+SELECT s.frame, s.iso_code, s.co2_per_capita,
+       CASE WHEN vmax.vmax IS NULL OR vmax.vmax = 0 THEN 0.0
+            ELSE least(greatest(s.co2_per_capita / vmax.vmax, 0.0), 1.0) END AS ramp,
+       CAST(len(list_filter(b.bs, lambda x: x < s.co2_per_capita)) AS INTEGER) AS class_id
+FROM slices s JOIN breaks b USING (frame), vmax"""
+
+BURDEN_LAYER_SQL = f"""WITH master AS ({preprocess.MASTER_WORLD_TABLE_SQL}),
+indexed AS (
+    SELECT feature_id, iso_a3,
+           100 * (1 - CASE WHEN gdp_per_capita > 50000 THEN 50000 ELSE gdp_per_capita END / 50000) AS burden_index
+    FROM master
+),
+breaks AS (
+    SELECT list_distinct(quantile_cont(burden_index, [0.2, 0.4, 0.6, 0.8, 1.0])) AS bs
+    FROM indexed WHERE burden_index IS NOT NULL
+),
+classed AS (
+    SELECT feature_id, iso_a3, burden_index,
+           CASE WHEN burden_index IS NOT NULL
+                THEN CAST(len(list_filter(bs, lambda x: x < burden_index)) AS INTEGER) END AS class_id
+    FROM indexed, breaks
+)
+SELECT feature_id, iso_a3, burden_index, class_id,
+       CASE WHEN class_id IS NULL THEN 'No data' ELSE 'Class ' || CAST(class_id + 1 AS VARCHAR) END AS label
+FROM classed"""

@@ -312,3 +312,74 @@ FROM kept"""
 POPULATION_YEAR_SNAPSHOT_SQL = """
 SELECT country_code AS iso_a3, CAST(value AS DOUBLE) AS population FROM population_panel
 WHERE year = 2020 AND country_code IS NOT NULL AND value IS NOT NULL"""
+
+
+def vertices_cte(source: str) -> str:
+    """Vertices of ``source`` (a query giving ``zone_id, geometry``) with part, ring and vertex positions."""
+    return f"""
+zones AS ({source}),
+parts AS (SELECT zone_id, generate_subscripts(geometry, 1) AS pi, unnest(geometry) AS part FROM zones),
+rings AS (SELECT zone_id, pi, generate_subscripts(part, 1) AS ri, unnest(part) AS ring FROM parts),
+vertices AS (SELECT zone_id, pi, ri, generate_subscripts(ring, 1) AS vi, unnest(ring) AS pt FROM rings)"""
+
+
+ZONE_VERTICES_CTE = vertices_cte("SELECT DISTINCT zone_id, geometry FROM zone_features")
+
+
+def ring_terms_sql(x: str, y: str) -> str:
+    """Per ring: shoelace sum ``a2`` (twice the signed area) and first-moment sums, closed implicitly."""
+    return f"""
+placed AS (SELECT zone_id, pi, ri, vi, {x} AS x, {y} AS y FROM vertices),
+edges AS (
+    SELECT zone_id, pi, ri, x, y,
+           coalesce(lead(x) OVER w, first_value(x) OVER w) AS nx,
+           coalesce(lead(y) OVER w, first_value(y) OVER w) AS ny
+    FROM placed
+    WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+ring_terms AS (
+    SELECT zone_id, pi, ri, sum(x * ny - nx * y) AS a2,
+           sum((x + nx) * (x * ny - nx * y)) AS mx6, sum((y + ny) * (x * ny - nx * y)) AS my6
+    FROM edges GROUP BY zone_id, pi, ri
+)"""
+
+
+#: EPSG:6933 in SQL: x = a·k·λ, y = a·q(φ)/(2k), k = m(30°) on the WGS84 ellipsoid.
+_E2 = "(0.0066943799901413165)"
+_K30 = f"(cos(radians(30)) / sqrt(1 - {_E2} * sin(radians(30)) * sin(radians(30))))"
+EASE_X_SQL = f"6378137.0 * {_K30} * radians(pt.x)"
+EASE_Y_SQL = (f"6378137.0 * ((1 - {_E2}) * (sin(radians(pt.y)) / (1 - {_E2} * sin(radians(pt.y)) * sin(radians(pt.y)))"
+           f" - ln((1 - sqrt({_E2}) * sin(radians(pt.y))) / (1 + sqrt({_E2}) * sin(radians(pt.y))))"
+           f" / (2 * sqrt({_E2})))) / (2 * {_K30})")
+
+
+MASTER_WORLD_TABLE_SQL = f"""WITH world AS ({CLEAN_WORLD_COUNTRIES_SQL}),
+em AS ({EMISSIONS_YEAR_SNAPSHOT_SQL}),
+pop AS ({POPULATION_YEAR_SNAPSHOT_SQL}),
+{vertices_cte("SELECT feature_id AS zone_id, geometry FROM world")},
+{ring_terms_sql(EASE_X_SQL, EASE_Y_SQL)},
+areas AS (
+    SELECT zone_id, sum(abs(a2) / 2 * CASE WHEN ri = 1 THEN 1 ELSE -1 END) / 1e6 AS area_km2
+    FROM ring_terms GROUP BY zone_id
+),
+joined AS (
+    SELECT w.feature_id, w.country_name, w.iso_a3, w.continent, w.pop_est, w.gdp_md, e.country, e.co2_total,
+           e.co2_per_capita, e.population, e.gdp, p.population AS population_wb,
+           coalesce(p.population, e.population) AS pop_final, coalesce(a.area_km2, 0) AS area_km2
+    FROM world w
+    LEFT JOIN em e ON e.iso_a3 = w.iso_a3
+    LEFT JOIN pop p ON p.iso_a3 = w.iso_a3
+    LEFT JOIN areas a ON a.zone_id = w.feature_id
+)
+SELECT feature_id, country_name, iso_a3, continent, pop_est, gdp_md, country, co2_total, co2_per_capita,
+       population, gdp, population_wb, pop_final,
+       co2_total * 1e6 / nullif(pop_final, 0) AS co2_per_million, gdp / nullif(pop_final, 0) AS gdp_per_capita,
+       area_km2, pop_final / nullif(area_km2, 0) AS pop_density
+FROM joined"""
+
+MASTER_JOIN_MATCH_RATE_SQL = f"""WITH master AS ({MASTER_WORLD_TABLE_SQL})
+SELECT 'emissions' AS step, CAST(count(co2_total) AS BIGINT) AS matched, CAST(count(*) AS BIGINT) AS total,
+       count(co2_total) / count(*) AS match_rate FROM master
+UNION ALL
+SELECT 'population', CAST(count(population_wb) AS BIGINT), CAST(count(*) AS BIGINT),
+       count(population_wb) / count(*) FROM master"""

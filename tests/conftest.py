@@ -36,9 +36,13 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables() -> str:
-    return data_dir("sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables(request) -> str:
+    """The smallest tables, and a copy of them with extra nulls, repeated rows and repeated keys."""
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,8 @@ CASES = [
     ("airports_with_degrees", preprocess.airports_with_degrees, preprocess.AIRPORTS_WITH_DEGREES_SQL),
     ("geocoded_routes", preprocess.geocoded_routes, preprocess.GEOCODED_ROUTES_SQL),
     ("clean_stations", preprocess.stations, preprocess.CLEAN_STATIONS_SQL),
+    ("master_world_table", lambda s, d: preprocess.master(s, d).drop("geometry"), preprocess.MASTER_WORLD_TABLE_SQL),
+    ("master_join_match_rate", preprocess.master_join_match_rate, preprocess.MASTER_JOIN_MATCH_RATE_SQL),
     ("clean_world_countries", preprocess.world_countries, preprocess.CLEAN_WORLD_COUNTRIES_SQL),
     ("emissions_year_snapshot", preprocess.emissions, preprocess.EMISSIONS_YEAR_SNAPSHOT_SQL),
     ("population_year_snapshot", lambda s, d: preprocess.population(s, d)[0],
@@ -44,6 +46,8 @@ CLASSIFICATION_CASES = [
     ("classify_rows", classification.classify_rows, classification.CLASSIFY_ROWS_SQL),
     ("minmax_normalize", classification.minmax_normalize, classification.MINMAX_NORMALIZE_SQL),
     ("fill_missing", classification.fill_missing, classification.FILL_MISSING_SQL),
+    ("bivariate_classes", classification.bivariate_classes, classification.BIVARIATE_CLASSES_SQL),
+    ("capped_color_scale", classification.capped_color_scale, classification.CAPPED_COLOR_SCALE_SQL),
 ]
 
 
@@ -74,6 +78,8 @@ LAYER_CASES = [
     ("time_slices", layers.time_slices, layers.TIME_SLICES_SQL),
     ("column_coverage", layers.column_coverage, layers.COLUMN_COVERAGE_SQL),
     ("describe_measures", layers.describe_measures, layers.DESCRIBE_MEASURES_SQL),
+    ("animation_frames", layers.animation_frames, layers.ANIMATION_FRAMES_SQL),
+    ("burden_layer", layers.burden_layer, layers.BURDEN_LAYER_SQL),
 ]
 
 
