@@ -299,3 +299,56 @@ top AS (SELECT total_routes FROM airport_degrees ORDER BY total_routes DESC, air
 b AS (SELECT min(total_routes) AS lo_v, max(total_routes) AS hi_v FROM top),
 vals AS (SELECT CAST(unnest([100, 500, 1000]) AS DOUBLE) AS value)
 SELECT value, 5 + (value - lo_v) / (hi_v - lo_v + 1e-9) * (1500 - 5) AS size FROM vals, b"""
+
+
+def _sized_top_sql(k: int, hi: int) -> str:
+    x, y = preprocess.robinson_sql("lon", "lat")
+    return f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+top AS (
+    SELECT * FROM (
+        SELECT CAST(row_number() OVER (ORDER BY total_routes DESC, airport_id) AS INTEGER) AS rank, *
+        FROM airport_degrees)
+    WHERE rank <= {k}
+),
+b AS (SELECT min(total_routes) AS lo_v, max(total_routes) AS hi_v FROM top),
+sized AS (
+    SELECT top.*, {x} AS x, {y} AS y, 5 + (total_routes - lo_v) / (hi_v - lo_v + 1e-9) * ({hi} - 5) AS size
+    FROM top, b
+)"""
+
+
+SYMBOL_LAYER_SQL = _sized_top_sql(300, 1500) + """
+SELECT rank, airport_id, x, y, size, name || ' (' || iata || '): ' || format('{:,}', total_routes) || ' routes' AS tooltip
+FROM sized"""
+
+URBAN_SERVICES_LAYER_SQL = _sized_top_sql(500, 1200) + "\nSELECT rank, airport_id, country, x, y, size FROM sized"
+
+_XA, _YA = preprocess.robinson_sql("lon_a", "lat_a")
+_XB, _YB = preprocess.robinson_sql("lon_b", "lat_b")
+
+FLOW_LAYER_SQL = f"""WITH {_FLOWS_CTE},
+top AS (
+    SELECT * FROM (
+        SELECT CAST(row_number() OVER (ORDER BY num_routes DESC, country_a, country_b) AS INTEGER) AS rank, *
+        FROM country_flows)
+    WHERE rank <= {MAP_FLOWS}
+),
+b AS (SELECT min(num_routes) AS lo_v, max(num_routes) AS hi_v FROM top)
+SELECT rank, country_a, country_b, num_routes, {_XA} AS x_a, {_YA} AS y_a, {_XB} AS x_b, {_YB} AS y_b,
+       0.5 + 7.5 * (num_routes - lo_v) / (hi_v - lo_v + 1e-9) AS width
+FROM top, b"""
+
+STREAMING_COUNTRY_FLOWS_SQL = f"""WITH {_FLOWS_CTE}
+SELECT country_a, country_b, num_routes FROM country_flows"""
+
+_GRAPH_CTE = f"""{_FLOWS_CTE},
+top AS (SELECT * FROM country_flows ORDER BY num_routes DESC, country_a, country_b LIMIT {GRAPH_FLOWS}),
+graph AS (
+    SELECT country_a AS src, country_b AS dst, CAST(num_routes AS DOUBLE) AS weight FROM top
+    UNION ALL
+    SELECT country_b AS src, country_a AS dst, CAST(num_routes AS DOUBLE) AS weight FROM top
+)"""
+
+FLOW_GRAPH_SQL = f"WITH {_GRAPH_CTE}\nSELECT src, dst, weight FROM graph"
+
+WEIGHTED_DEGREE_SQL = f"WITH {_GRAPH_CTE}\nSELECT src AS country, sum(weight) AS weighted_degree FROM graph GROUP BY src"

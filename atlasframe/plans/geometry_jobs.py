@@ -144,3 +144,20 @@ PROJECT_MERCATOR_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL})
 SELECT station_id, 6378137.0 * radians(lon) AS x,
        CASE WHEN abs(lat) < 90 THEN 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) END AS y
 FROM clean"""
+
+_RX, _RY = preprocess.robinson_sql("lon", "lat")
+
+PROJECT_ROBINSON_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL})
+SELECT station_id, {_RX} AS x, {_RY} AS y FROM clean"""
+
+PROJECT_EQUAL_AREA_SQL = f"""
+SELECT zone_id, list_transform(geometry, lambda part: list_transform(part, lambda ring: list_transform(ring,
+           lambda pt: {{'x': {preprocess.EASE_X_SQL}, 'y': {preprocess.EASE_Y_SQL}}}))) AS geometry
+FROM (SELECT DISTINCT zone_id, geometry FROM zone_features)"""
+
+BUFFER_POINTS_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL})
+SELECT station_id,
+       [[list_transform(range(0, 65), lambda k: {{'x': lon + 4.0 * cos(CASE WHEN k = 64 THEN 0 ELSE k END * (2 * pi() / 64)),
+                                                 'y': lat + 4.0 * sin(CASE WHEN k = 64 THEN 0 ELSE k END * (2 * pi() / 64))}})]]
+           AS geometry
+FROM clean"""

@@ -246,3 +246,15 @@ classed AS (
 SELECT feature_id, iso_a3, burden_index, class_id,
        CASE WHEN class_id IS NULL THEN 'No data' ELSE 'Class ' || CAST(class_id + 1 AS VARCHAR) END AS label
 FROM classed"""
+
+_RX, _RY = preprocess.robinson_sql("lon", "lat")
+
+STATION_LAYER_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL})
+SELECT station_id, {_RX} AS x, {_RY} AS y, mean_temp_c,
+       least(greatest((mean_temp_c + 15) / 50, 0.0), 1.0) AS ramp
+FROM clean"""
+
+METRIC_LAYER_SQL = f"""WITH master AS ({preprocess.master_sql(", total_ghg, energy_per_capita")})
+""" + "\nUNION ALL\n".join(
+    f"SELECT feature_id, iso_a3, country_name, '{m}' AS metric, {m} AS value, {m} IS NOT NULL AS has_data FROM master"
+    for m in DASHBOARD_METRICS)

@@ -353,7 +353,9 @@ EASE_Y_SQL = (f"6378137.0 * ((1 - {_E2}) * (sin(radians(pt.y)) / (1 - {_E2} * si
            f" / (2 * sqrt({_E2})))) / (2 * {_K30})")
 
 
-MASTER_WORLD_TABLE_SQL = f"""WITH world AS ({CLEAN_WORLD_COUNTRIES_SQL}),
+def master_sql(extra: str = "") -> str:
+    """The master table in SQL; ``extra`` appends further emissions columns (``", total_ghg"``)."""
+    return f"""WITH world AS ({CLEAN_WORLD_COUNTRIES_SQL}),
 em AS ({EMISSIONS_YEAR_SNAPSHOT_SQL}),
 pop AS ({POPULATION_YEAR_SNAPSHOT_SQL}),
 {vertices_cte("SELECT feature_id AS zone_id, geometry FROM world")},
@@ -365,7 +367,8 @@ areas AS (
 joined AS (
     SELECT w.feature_id, w.country_name, w.iso_a3, w.continent, w.pop_est, w.gdp_md, e.country, e.co2_total,
            e.co2_per_capita, e.population, e.gdp, p.population AS population_wb,
-           coalesce(p.population, e.population) AS pop_final, coalesce(a.area_km2, 0) AS area_km2
+           coalesce(p.population, e.population) AS pop_final, coalesce(a.area_km2, 0) AS area_km2,
+           e.total_ghg, e.energy_per_capita
     FROM world w
     LEFT JOIN em e ON e.iso_a3 = w.iso_a3
     LEFT JOIN pop p ON p.iso_a3 = w.iso_a3
@@ -374,12 +377,36 @@ joined AS (
 SELECT feature_id, country_name, iso_a3, continent, pop_est, gdp_md, country, co2_total, co2_per_capita,
        population, gdp, population_wb, pop_final,
        co2_total * 1e6 / nullif(pop_final, 0) AS co2_per_million, gdp / nullif(pop_final, 0) AS gdp_per_capita,
-       area_km2, pop_final / nullif(area_km2, 0) AS pop_density
+       area_km2, pop_final / nullif(area_km2, 0) AS pop_density{extra}
 FROM joined"""
 
+
+MASTER_WORLD_TABLE_SQL = master_sql()
+
 MASTER_JOIN_MATCH_RATE_SQL = f"""WITH master AS ({MASTER_WORLD_TABLE_SQL})
 SELECT 'emissions' AS step, CAST(count(co2_total) AS BIGINT) AS matched, CAST(count(*) AS BIGINT) AS total,
        count(co2_total) / count(*) AS match_rate FROM master
 UNION ALL
 SELECT 'population', CAST(count(population_wb) AS BIGINT), CAST(count(*) AS BIGINT),
        count(population_wb) / count(*) FROM master"""
+
+
+#: Robinson table in SQL: X and Y at 0°, 5°, …, 90° of latitude, as listed by the projection's author.
+_ROBINSON_X_SQL = ("[1.0, 0.9986, 0.9954, 0.99, 0.9822, 0.973, 0.96, 0.9427, 0.9216, 0.8962, 0.8679, 0.835, "
+                   "0.7986, 0.7597, 0.7186, 0.6732, 0.6213, 0.5722, 0.5322]")
+_ROBINSON_Y_SQL = ("[0.0, 0.062, 0.124, 0.186, 0.248, 0.31, 0.372, 0.434, 0.4958, 0.5571, 0.6176, 0.6769, "
+                   "0.7346, 0.7903, 0.8435, 0.8936, 0.9394, 0.9761, 1.0]")
+
+
+def robinson_sql(lon: str, lat: str) -> tuple[str, str]:
+    """Robinson x and y (metres) of SQL expressions ``lon`` and ``lat`` (degrees), linear between nodes."""
+    i = f"least(CAST(floor(abs({lat}) / 5) AS INTEGER), 17)"
+    frac = f"((abs({lat}) - {i} * 5) / 5)"
+
+    def interp(table: str) -> str:
+        return f"({table}[{i} + 1] + ({table}[{i} + 2] - {table}[{i} + 1]) * {frac})"
+
+    lam = f"radians(CASE WHEN abs({lon}) > 180 THEN ((({lon} + 180) % 360 + 360) % 360) - 180 ELSE {lon} END)"
+    x = f"({interp(_ROBINSON_X_SQL)} * {lam} * (0.8487 * 6378137.0))"
+    y = f"({interp(_ROBINSON_Y_SQL)} * sign({lat}) * (1.3523 * 6378137.0))"
+    return x, y

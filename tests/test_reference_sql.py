@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from atlasframe.plans import autocorrelation, classification, flow_analysis, geometry_jobs, layers, preprocess
+from atlasframe.plans import (autocorrelation, classification, flow_analysis, geometry_jobs, layers, preprocess,
+                              surfaces)
+from atlasframe.streaming import flows as streaming_flows
 from tests.compare import assert_same
 
 CASES = [
@@ -31,6 +33,12 @@ CASES = [
     ("rollup_routes_to_countries", flow_analysis.rollup_routes_to_countries,
      flow_analysis.ROLLUP_ROUTES_TO_COUNTRIES_SQL),
     ("legend_sizes", flow_analysis.legend_sizes, flow_analysis.LEGEND_SIZES_SQL),
+    ("symbol_layer", flow_analysis.symbol_layer, flow_analysis.SYMBOL_LAYER_SQL),
+    ("urban_services_layer", flow_analysis.urban_services_layer, flow_analysis.URBAN_SERVICES_LAYER_SQL),
+    ("flow_layer", flow_analysis.flow_layer, flow_analysis.FLOW_LAYER_SQL),
+    ("flow_graph", flow_analysis.flow_graph, flow_analysis.FLOW_GRAPH_SQL),
+    ("weighted_degree", flow_analysis.weighted_degree, flow_analysis.WEIGHTED_DEGREE_SQL),
+    ("streaming_country_flows", streaming_flows.streaming_country_flows, flow_analysis.STREAMING_COUNTRY_FLOWS_SQL),
 ]
 
 
@@ -61,6 +69,11 @@ SPATIAL_CASES = [
     ("polygon_centroid", geometry_jobs.polygon_centroid, geometry_jobs.POLYGON_CENTROID_SQL),
     ("make_points", geometry_jobs.make_points, geometry_jobs.MAKE_POINTS_SQL),
     ("project_mercator", geometry_jobs.project_mercator, geometry_jobs.PROJECT_MERCATOR_SQL),
+    ("project_robinson", geometry_jobs.project_robinson, geometry_jobs.PROJECT_ROBINSON_SQL),
+    ("station_layer", layers.station_layer, layers.STATION_LAYER_SQL),
+    ("project_equal_area", geometry_jobs.project_equal_area, geometry_jobs.PROJECT_EQUAL_AREA_SQL),
+    ("buffer_points", geometry_jobs.buffer_points, geometry_jobs.BUFFER_POINTS_SQL),
+    ("idw_interpolate", surfaces.idw_interpolate, surfaces.IDW_INTERPOLATE_SQL),
     ("queen_neighbors", autocorrelation.queen_neighbors, autocorrelation.QUEEN_NEIGHBORS_SQL),
     ("row_standardize", autocorrelation.row_standardize, autocorrelation.ROW_STANDARDIZE_SQL),
     ("spatial_lag", autocorrelation.spatial_lag, autocorrelation.SPATIAL_LAG_SQL),
@@ -80,6 +93,7 @@ LAYER_CASES = [
     ("describe_measures", layers.describe_measures, layers.DESCRIBE_MEASURES_SQL),
     ("animation_frames", layers.animation_frames, layers.ANIMATION_FRAMES_SQL),
     ("burden_layer", layers.burden_layer, layers.BURDEN_LAYER_SQL),
+    ("metric_layer", layers.metric_layer, layers.METRIC_LAYER_SQL),
 ]
 
 
