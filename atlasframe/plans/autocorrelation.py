@@ -78,7 +78,7 @@ def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     global row are stored; the per-zone table is returned.
     """
     root = out_dir or output_dir(spark)
-    repaired = geo_ops.clean_polygons(analysed_zones(spark, tables_dir))
+    repaired = geo_ops.clean_polygons(analysed_zones(spark, tables_dir), key="zone_id")
     weights = store(spark, spatial.row_standardize(spatial.queen_neighbors(repaired)), "moran_weights", root)
     lagged = store(spark, spatial.spatial_lag(repaired.select("zone_id", "y"), weights), "moran_lag", root)
     store(spark, spatial.global_moran(lagged, weights), "moran_global", root)

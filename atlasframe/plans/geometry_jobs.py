@@ -89,7 +89,7 @@ def buffer_points(spark: SparkSession, tables_dir: str, radius: float = 4.0, seg
 
 
 def clean_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = ops.clean_polygons(zones(spark, tables_dir).select("zone_id", "geometry"))
+    cleaned = ops.clean_polygons(zones(spark, tables_dir).select("zone_id", "geometry"), key="zone_id")
     return cleaned.select("zone_id", "geometry", "self_intersects", "n_fixes")
 
 
@@ -111,6 +111,36 @@ def projection_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+#: Projections whose distortion the indicatrix lattice shows, and its centres (degrees).
+TISSOT_PROJECTIONS = ("robinson", "albers_equal_area", "lambert_conformal_conic")
+TISSOT_LONS = tuple(range(-150, 151, 30))
+TISSOT_LATS = tuple(range(-60, 61, 30))
+
+
+def tissot_grid(spark: SparkSession, radius: float = 4.0, segments: int = 64,
+                projections: tuple[str, ...] = TISSOT_PROJECTIONS) -> DataFrame:
+    """Equal circles on a 30° lattice in each projection, with their projected over true area.
+
+    Each circle is a planar ring of ``radius`` degrees around a lattice centre;
+    ``area_ratio`` is its planar area in the projection divided by its area on
+    the equal-area grid, so 1 means no areal distortion.  One row per
+    projection and centre, with the projected ring for drawing.
+    """
+    centres = spark.createDataFrame([(float(x), float(y)) for y in TISSOT_LATS for x in TISSOT_LONS],
+                                    "lon double, lat double")
+    circles = ops.buffer_points(centres, radius, segments)
+    true_area = G.polygon_area(G.project_geometry(F.col("geometry"), "EPSG:6933"))
+    rows = [circles.select(F.lit(name).alias("projection"), "lon", "lat",
+                           G.project_geometry(F.col("geometry"), name).alias("projected"),
+                           true_area.alias("true_area"))
+            for name in projections]
+    stacked = rows[0]
+    for r in rows[1:]:
+        stacked = stacked.unionByName(r)
+    return stacked.select("projection", "lon", "lat", F.col("projected").alias("geometry"),
+                          (G.polygon_area(F.col("projected")) / F.col("true_area")).alias("area_ratio"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------

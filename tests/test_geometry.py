@@ -108,3 +108,36 @@ def test_clean_polygons_repairs_rings(spark):
     assert fixed[0] == fixed[-1] and len(fixed) == 5
     assert out[2]["self_intersects"] is False
     assert 3 not in out
+
+
+def test_tissot_grid_area_ratios(spark):
+    from atlasframe.plans.geometry_jobs import tissot_grid
+
+    rows = tissot_grid(spark).collect()
+    assert len(rows) == 3 * 11 * 5
+    albers = [r["area_ratio"] for r in rows if r["projection"] == "albers_equal_area"]
+    assert all(v == pytest.approx(1.0, rel=2e-3) for v in albers)
+    lambert = {(r["lon"], r["lat"]): r["area_ratio"] for r in rows if r["projection"] == "lambert_conformal_conic"}
+    assert lambert[(0.0, 60.0)] > lambert[(0.0, 30.0)]
+
+
+def test_long_rings_tested_by_cell_join_agree_with_pairwise(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for fid in range(30):
+        # Made-up star-shaped rings; jittered radii make some of them cross themselves.
+        n = int(rng.integers(5, 40))
+        ang = np.sort(rng.uniform(0, 2 * np.pi, n))
+        if fid % 3 == 0:
+            ang = rng.permutation(ang)
+        rad = rng.uniform(1, 3, n)
+        pts = [(float(r * np.cos(a)), float(r * np.sin(a))) for r, a in zip(rad, ang)]
+        rows.append((fid, [[ring(*pts, pts[0])]]))
+    df = spark.createDataFrame(rows, f"zone_id long, geometry {GEOM}")
+    pairwise = {r["zone_id"]: r["self_intersects"] for r in ops.clean_polygons(df).collect()}
+    joined = {r["zone_id"]: r["self_intersects"]
+              for r in ops.clean_polygons(df, key="zone_id", pairwise_max_edges=3).collect()}
+    assert pairwise == joined
+    assert any(pairwise.values()) and not all(pairwise.values())
