@@ -27,6 +27,8 @@ MAX_SHIPPED_VALUES = 20_000_000
 #: Cluster labels by scatter quadrant 1–4 (high-high, low-high, low-low, high-low).
 CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
 NOT_SIGNIFICANT = "Not significant"
+#: Relative tolerance under which a simulated local I counts as equal to the observed one.
+TIE_TOLERANCE = 1e-9
 
 
 def vertices(df: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
@@ -180,7 +182,9 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
                 draws = draws + (draws >= own)
                 sim = (m - 1) * z_i * all_z[draws].mean(axis=1) / zz
                 observed = (m - 1) * z_i * lag_i / zz
-                larger = int((sim >= observed).sum())
+                # A draw equal to the observed value up to rounding counts as at least as large, so
+                # ties do not flip with the summation order of the lag.
+                larger = int((sim >= observed - TIE_TOLERANCE * max(1.0, abs(observed))).sum())
                 out[row] = (min(larger, permutations - larger) + 1) / (permutations + 1)
             yield pd.DataFrame({key: pdf[key].to_numpy(np.int64), "p_sim": out})
 

@@ -327,20 +327,30 @@ ZONE_VERTICES_CTE = vertices_cte("SELECT DISTINCT zone_id, geometry FROM zone_fe
 
 
 def ring_terms_sql(x: str, y: str) -> str:
-    """Per ring: shoelace sum ``a2`` (twice the signed area) and first-moment sums, closed implicitly."""
+    """Per ring: shoelace sum ``a2`` (twice the signed area) and first-moment sums ``mx6``, ``my6``.
+
+    Rings close implicitly.  Coordinates are taken relative to the ring's
+    first vertex before the cross products (exact zero for degenerate rings
+    far from the origin) and the moments are shifted back afterwards.
+    """
     return f"""
 placed AS (SELECT zone_id, pi, ri, vi, {x} AS x, {y} AS y FROM vertices),
 edges AS (
-    SELECT zone_id, pi, ri, x, y,
-           coalesce(lead(x) OVER w, first_value(x) OVER w) AS nx,
-           coalesce(lead(y) OVER w, first_value(y) OVER w) AS ny
-    FROM placed
-    WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    SELECT zone_id, pi, ri, x0, y0, x - x0 AS rx, y - y0 AS ry, nx - x0 AS rnx, ny - y0 AS rny FROM (
+        SELECT zone_id, pi, ri, x, y, first_value(x) OVER w AS x0, first_value(y) OVER w AS y0,
+               coalesce(lead(x) OVER w, first_value(x) OVER w) AS nx,
+               coalesce(lead(y) OVER w, first_value(y) OVER w) AS ny
+        FROM placed
+        WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
 ),
-ring_terms AS (
-    SELECT zone_id, pi, ri, sum(x * ny - nx * y) AS a2,
-           sum((x + nx) * (x * ny - nx * y)) AS mx6, sum((y + ny) * (x * ny - nx * y)) AS my6
+ring_sums AS (
+    SELECT zone_id, pi, ri, any_value(x0) AS x0, any_value(y0) AS y0, sum(rx * rny - rnx * ry) AS a2,
+           sum((rx + rnx) * (rx * rny - rnx * ry)) AS rmx6, sum((ry + rny) * (rx * rny - rnx * ry)) AS rmy6
     FROM edges GROUP BY zone_id, pi, ri
+),
+ring_terms AS (
+    SELECT zone_id, pi, ri, a2, rmx6 + 3 * x0 * a2 AS mx6, rmy6 + 3 * y0 * a2 AS my6 FROM ring_sums
 )"""
 
 

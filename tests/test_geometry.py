@@ -141,3 +141,23 @@ def test_long_rings_tested_by_cell_join_agree_with_pairwise(spark):
               for r in ops.clean_polygons(df, key="zone_id", pairwise_max_edges=3).collect()}
     assert pairwise == joined
     assert any(pairwise.values()) and not all(pairwise.values())
+
+
+@pytest.mark.parametrize("crs,lon,lat,x,y,tol", [
+    ("albers_equal_area", -75, 35, 1885428.39, -70816.0, 2.0),
+    ("lambert_conformal_conic", -75, 35, 1894366.82, -222000.0, 2.0),
+    ("winkel_tripel", 180, 0, 16396891.17, None, 0.01),
+    ("winkel_tripel", 0, 90, None, 10018754.0, 1.0),
+    ("mollweide", 180, 0, 18040095.70, None, 0.01),
+    ("mollweide", 0, 90, None, 9020047.0, 1.0),
+    ("eckert4", 180, 0, 16921202.92, None, 0.01),
+    ("eckert4", 0, 90, None, 8460601.0, 1.0),
+    ("EPSG:6933", 180, 0, 17367530.45, None, 0.01),
+    ("EPSG:6933", 0, 90, None, 7342230.14, 0.01),
+])
+def test_projection_known_values(spark, crs, lon, lat, x, y, tol):
+    (gx, gy), = project(spark, crs, [(lon, lat)])
+    if x is not None:
+        assert gx == pytest.approx(x, abs=tol)
+    if y is not None:
+        assert gy == pytest.approx(y, abs=tol)

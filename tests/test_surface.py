@@ -55,3 +55,66 @@ def test_blur_keeps_a_constant(spark):
 def test_gaussian_weights_sum_to_one():
     w = S.gaussian_weights(2.0)
     assert len(w) == 17 and sum(w) == pytest.approx(1.0)
+
+
+def test_blur_of_unit_impulse(spark):
+    res = 20
+    grid = S.regular_grid(spark, res).withColumn(
+        "value", F.when((F.col("ix") == 20) & (F.col("iy") == 10), 1.0).otherwise(0.0))
+    centre = S.gaussian_smooth(grid, sigma=2.0, res=res).filter("ix = 20 AND iy = 10").first()["value"]
+    assert centre == pytest.approx(0.039790, abs=1e-6)
+
+
+def _brute_segments(values, xs, ys, level):
+    """Marching squares over a small dense grid, written directly from the definition."""
+    out = {}
+    ny, nx = values.shape
+    for iy in range(ny - 1):
+        for ix in range(nx - 1):
+            c = [(ix, iy), (ix + 1, iy), (ix + 1, iy + 1), (ix, iy + 1)]
+            v = [values[j, i] for i, j in c]
+            if any(np.isnan(v)):
+                continue
+            up = [t >= level for t in v]
+            pts = []
+            for a, b in ((0, 1), (1, 2), (2, 3), (3, 0)):
+                if up[a] != up[b]:
+                    t = (level - v[a]) / (v[b] - v[a])
+                    (ia, ja), (ib, jb) = c[a], c[b]
+                    pts.append((xs[ia] + t * (xs[ib] - xs[ia]), ys[ja] + t * (ys[jb] - ys[ja])))
+                else:
+                    pts.append(None)
+            got = [p for p in pts if p is not None]
+            if len(got) == 2:
+                out[(ix, iy, 0)] = (got[0], got[1])
+            elif len(got) == 4:
+                mean_up = sum(v) / 4 >= level
+                if up[1] != mean_up:
+                    out[(ix, iy, 0)], out[(ix, iy, 1)] = (pts[0], pts[1]), (pts[2], pts[3])
+                else:
+                    out[(ix, iy, 0)], out[(ix, iy, 1)] = (pts[0], pts[3]), (pts[1], pts[2])
+    return out
+
+
+def test_contour_lines_match_definition(spark):
+    res = 6
+    xs, ys = S.grid_axes(res)
+    gx, gy = np.meshgrid(xs, ys)
+    # A made-up surface with saddles, and one blank node.
+    vals = np.sin(gx / 40.0) * np.cos(gy / 25.0) * 10
+    vals[2, 3] = np.nan
+    rows = [(int(i), int(j), float(xs[i]), float(ys[j]), None if np.isnan(vals[j, i]) else float(vals[j, i]))
+            for j in range(len(ys)) for i in range(len(xs))]
+    grid = spark.createDataFrame(rows, "ix int, iy int, x double, y double, value double")
+    for level in (-2.5, 0.0, 2.5):
+        got = {(r["ix"], r["iy"], r["seg"]): ((r["x1"], r["y1"]), (r["x2"], r["y2"]))
+               for r in S.contour_lines(grid, [level]).collect()}
+        want = _brute_segments(vals, xs, ys, level)
+        assert got.keys() == want.keys()
+        for k in want:
+            assert np.allclose(np.array(got[k]), np.array(want[k]))
+
+
+def test_round_levels():
+    assert S.round_step_levels(-3.2, 27.9, 15) == [-5.0, -2.5, 0.0, 2.5, 5.0, 7.5, 10.0, 12.5, 15.0, 17.5, 20.0,
+                                                   22.5, 25.0, 27.5, 30.0]
