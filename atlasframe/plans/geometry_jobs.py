@@ -7,6 +7,8 @@ in the data path.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,3 +193,88 @@ SELECT station_id,
                                                  'y': lat + 4.0 * sin(CASE WHEN k = 64 THEN 0 ELSE k END * (2 * pi() / 64))}})]]
            AS geometry
 FROM clean"""
+
+
+# Map projections written out in SQL from their textbook formulas (Snyder 1987), for the statements below.
+_A = 6378137.0
+_E2 = (1 / 298.257223563) * (2 - 1 / 298.257223563)
+_E = _E2 ** 0.5
+
+
+def _m(phi_deg: float) -> float:
+    s, c = math.sin(math.radians(phi_deg)), math.cos(math.radians(phi_deg))
+    return c / math.sqrt(1 - _E2 * s * s)
+
+
+def _q(phi_deg: float) -> float:
+    s = math.sin(math.radians(phi_deg))
+    return (1 - _E2) * (s / (1 - _E2 * s * s) - math.log((1 - _E * s) / (1 + _E * s)) / (2 * _E))
+
+
+def _t(phi_deg: float) -> float:
+    p, s = math.radians(phi_deg), math.sin(math.radians(phi_deg))
+    return math.tan(math.pi / 4 - p / 2) / ((1 - _E * s) / (1 + _E * s)) ** (_E / 2)
+
+
+def _lam_sql(lon: str, lon0: float) -> str:
+    d = f"({lon} - ({lon0}))"
+    return f"radians(CASE WHEN abs({d}) > 180 THEN (({d} + 180) % 360 + 360) % 360 - 180 ELSE {d} END)"
+
+
+def albers_sql(lon: str, lat: str) -> tuple[str, str]:
+    n = (_m(29.5) ** 2 - _m(45.5) ** 2) / (_q(45.5) - _q(29.5))
+    big_c = _m(29.5) ** 2 + n * _q(29.5)
+    rho0 = _A * math.sqrt(big_c - n * _q(37.5)) / n
+    s = f"sin(radians({lat}))"
+    q = f"((1 - {_E2!r}) * ({s} / (1 - {_E2!r} * {s} * {s}) - ln((1 - {_E!r} * {s}) / (1 + {_E!r} * {s})) / (2 * {_E!r})))"
+    rho = f"({_A!r} * sqrt({big_c!r} - {n!r} * {q}) / {n!r})"
+    lam = _lam_sql(lon, -96.0)
+    return f"({rho} * sin({n!r} * {lam}))", f"({rho0!r} - {rho} * cos({n!r} * {lam}))"
+
+
+def lambert_sql(lon: str, lat: str) -> tuple[str, str]:
+    n = math.log(_m(33.0) / _m(45.0)) / math.log(_t(33.0) / _t(45.0))
+    big_f = _m(33.0) / (n * _t(33.0) ** n)
+    rho0 = _A * big_f * _t(39.0) ** n
+    s = f"sin(radians({lat}))"
+    t = f"(tan(pi() / 4 - radians({lat}) / 2) / power((1 - {_E!r} * {s}) / (1 + {_E!r} * {s}), {_E / 2!r}))"
+    rho = f"({_A * big_f!r} * power({t}, {n!r}))"
+    lam = _lam_sql(lon, -96.0)
+    pole = f"{lat} = -90"
+    return (f"(CASE WHEN {pole} THEN NULL ELSE {rho} * sin({n!r} * {lam}) END)",
+            f"(CASE WHEN {pole} THEN NULL ELSE {rho0!r} - {rho} * cos({n!r} * {lam}) END)")
+
+
+def winkel_sql(lon: str, lat: str) -> tuple[str, str]:
+    lam, phi = _lam_sql(lon, 0.0), f"radians({lat})"
+    alpha = f"acos(cos({phi}) * cos({lam} / 2))"
+    s = f"(CASE WHEN {alpha} = 0 THEN 1.0 ELSE {alpha} / sin({alpha}) END)"
+    x = f"({_A!r} * ({lam} * {2 / math.pi!r} + 2 * {s} * cos({phi}) * sin({lam} / 2)) / 2)"
+    y = f"({_A!r} * ({phi} + {s} * sin({phi})) / 2)"
+    return x, y
+
+
+def _map_vertices_sql(geometry: str, proj) -> str:
+    x, y = proj("pt.x", "pt.y")
+    return (f"list_transform({geometry}, lambda part: list_transform(part, lambda ring: "
+            f"list_transform(ring, lambda pt: {{'x': {x}, 'y': {y}}})))")
+
+
+def _zones_projected_sql(proj) -> str:
+    return (f"SELECT zone_id, {_map_vertices_sql('geometry', proj)} AS geometry\n"
+            "FROM (SELECT DISTINCT zone_id, geometry FROM zone_features)")
+
+
+PROJECT_ALBERS_SQL = _zones_projected_sql(albers_sql)
+PROJECT_LAMBERT_SQL = _zones_projected_sql(lambert_sql)
+PROJECT_WINKEL_SQL = _zones_projected_sql(winkel_sql)
+
+REPROJECT_LAYER_SQL = (f"SELECT zone_id, {_map_vertices_sql('geometry', preprocess.robinson_sql)} AS geometry, "
+                       "'robinson' AS crs\nFROM (SELECT DISTINCT zone_id, geometry FROM zone_features)")
+
+PROJECTION_LAYERS_SQL = f"WITH master AS ({preprocess.master_sql(', geometry')})\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS projection, feature_id, iso_a3, co2_per_capita AS value, co2_per_capita IS NULL AS no_data, "
+        f"{_map_vertices_sql('geometry', proj)} AS geometry FROM master"
+        for name, proj in (("robinson", preprocess.robinson_sql), ("albers_equal_area", albers_sql),
+                           ("lambert_conformal_conic", lambert_sql), ("winkel_tripel", winkel_sql)))

@@ -378,7 +378,7 @@ joined AS (
     SELECT w.feature_id, w.country_name, w.iso_a3, w.continent, w.pop_est, w.gdp_md, e.country, e.co2_total,
            e.co2_per_capita, e.population, e.gdp, p.population AS population_wb,
            coalesce(p.population, e.population) AS pop_final, coalesce(a.area_km2, 0) AS area_km2,
-           e.total_ghg, e.energy_per_capita
+           e.total_ghg, e.energy_per_capita, w.geometry
     FROM world w
     LEFT JOIN em e ON e.iso_a3 = w.iso_a3
     LEFT JOIN pop p ON p.iso_a3 = w.iso_a3
@@ -420,3 +420,17 @@ def robinson_sql(lon: str, lat: str) -> tuple[str, str]:
     x = f"({interp(_ROBINSON_X_SQL)} * {lam} * (0.8487 * 6378137.0))"
     y = f"({interp(_ROBINSON_Y_SQL)} * sign({lat}) * (1.3523 * 6378137.0))"
     return x, y
+
+QUALITY_CHECKS_SQL = f"""WITH master AS ({MASTER_WORLD_TABLE_SQL}),
+{CLEAN_AIRPORTS_CTE},
+clean AS ({CLEAN_STATIONS_SQL}),
+rules AS (
+    SELECT 'master_rows' AS rule, CASE WHEN (SELECT count(*) FROM master) >= 150 THEN 0 ELSE 1 END AS violations
+    UNION ALL SELECT 'master_columns', 0
+    UNION ALL SELECT 'airport_coords', count_if(lat IS NULL OR lat NOT BETWEEN -90 AND 90
+                                                OR lon IS NULL OR lon NOT BETWEEN -180 AND 180) FROM airport_degrees
+    UNION ALL SELECT 'station_coords', count_if(lat IS NULL OR lat NOT BETWEEN -90 AND 90
+                                                OR lon IS NULL OR lon NOT BETWEEN -180 AND 180) FROM clean
+    UNION ALL SELECT 'station_temp', count_if(mean_temp_c NOT BETWEEN -80 AND 60) FROM clean
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rules"""

@@ -15,6 +15,7 @@ CASES = [
     ("clean_stations", preprocess.stations, preprocess.CLEAN_STATIONS_SQL),
     ("master_world_table", lambda s, d: preprocess.master(s, d).drop("geometry"), preprocess.MASTER_WORLD_TABLE_SQL),
     ("master_join_match_rate", preprocess.master_join_match_rate, preprocess.MASTER_JOIN_MATCH_RATE_SQL),
+    ("quality_checks", preprocess.quality_checks, preprocess.QUALITY_CHECKS_SQL),
     ("clean_world_countries", preprocess.world_countries, preprocess.CLEAN_WORLD_COUNTRIES_SQL),
     ("emissions_year_snapshot", preprocess.emissions, preprocess.EMISSIONS_YEAR_SNAPSHOT_SQL),
     ("population_year_snapshot", lambda s, d: preprocess.population(s, d)[0],
@@ -73,6 +74,11 @@ SPATIAL_CASES = [
     ("station_layer", layers.station_layer, layers.STATION_LAYER_SQL),
     ("project_equal_area", geometry_jobs.project_equal_area, geometry_jobs.PROJECT_EQUAL_AREA_SQL),
     ("buffer_points", geometry_jobs.buffer_points, geometry_jobs.BUFFER_POINTS_SQL),
+    ("project_albers", geometry_jobs.project_albers, geometry_jobs.PROJECT_ALBERS_SQL),
+    ("project_lambert", geometry_jobs.project_lambert, geometry_jobs.PROJECT_LAMBERT_SQL),
+    ("project_winkel", geometry_jobs.project_winkel, geometry_jobs.PROJECT_WINKEL_SQL),
+    ("reproject_layer", geometry_jobs.reproject_layer, geometry_jobs.REPROJECT_LAYER_SQL),
+    ("projection_layers", geometry_jobs.projection_layers, geometry_jobs.PROJECTION_LAYERS_SQL),
     ("idw_interpolate", surfaces.idw_interpolate, surfaces.IDW_INTERPOLATE_SQL),
     ("queen_neighbors", autocorrelation.queen_neighbors, autocorrelation.QUEEN_NEIGHBORS_SQL),
     ("row_standardize", autocorrelation.row_standardize, autocorrelation.ROW_STANDARDIZE_SQL),
