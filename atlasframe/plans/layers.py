@@ -258,3 +258,41 @@ METRIC_LAYER_SQL = f"""WITH master AS ({preprocess.master_sql(", total_ghg, ener
 """ + "\nUNION ALL\n".join(
     f"SELECT feature_id, iso_a3, country_name, '{m}' AS metric, {m} AS value, {m} IS NOT NULL AS has_data FROM master"
     for m in DASHBOARD_METRICS)
+
+_PX, _PY = preprocess.robinson_sql("pt.x", "pt.y")
+
+CIRCLE_CARTOGRAM_SQL = f"""WITH master AS ({preprocess.master_sql(", geometry")}),
+kept AS (SELECT * FROM master WHERE co2_per_capita IS NOT NULL AND pop_final > 0),
+{preprocess.vertices_cte("SELECT DISTINCT feature_id AS zone_id, geometry FROM kept")},
+{preprocess.ring_terms_sql(_PX, _PY)},
+signed AS (SELECT zone_id, sign(a2) * CASE WHEN ri = 1 THEN 1 ELSE -1 END AS s, a2, mx6, my6 FROM ring_terms),
+totals AS (
+    SELECT zone_id, sum(s * a2 / 2) AS a, sum(s * mx6 / 6) AS mx, sum(s * my6 / 6) AS my FROM signed GROUP BY zone_id
+),
+bounds AS (
+    SELECT min(greatest(pop_final, 0)) AS lo, max(greatest(pop_final, 0)) AS hi,
+           quantile_cont(co2_per_capita, 0.95) AS cap FROM kept
+),
+last AS (SELECT pop_final AS lp, feature_id AS lf FROM kept ORDER BY pop_final DESC, feature_id LIMIT 1 OFFSET 9),
+labelled_cut AS (
+    SELECT coalesce((SELECT lp FROM last), (SELECT min(pop_final) FROM kept)) AS lp,
+           coalesce((SELECT lf FROM last), (SELECT max(feature_id) FROM kept)) AS lf
+)
+SELECT k.feature_id, k.iso_a3, CASE WHEN t.a <> 0 THEN t.mx / t.a END AS cx, CASE WHEN t.a <> 0 THEN t.my / t.a END AS cy,
+       5 + (greatest(k.pop_final, 0) - lo) / (hi - lo + 1e-9) * (3000 - 5) AS size,
+       CASE WHEN cap = 0 THEN 0.0 ELSE least(greatest(k.co2_per_capita / cap, 0.0), 1.0) END AS color,
+       k.pop_final > lp OR (k.pop_final = lp AND k.feature_id <= lf) AS labelled
+FROM kept k LEFT JOIN totals t ON t.zone_id = k.feature_id, bounds, labelled_cut"""
+
+CHOROPLETH_LAYER_SQL = f"""WITH master AS ({preprocess.master_sql(", geometry")}),
+breaks AS (
+    SELECT list_distinct(quantile_cont(co2_per_capita, [0.2, 0.4, 0.6, 0.8, 1.0])) AS bs
+    FROM master WHERE co2_per_capita IS NOT NULL
+)
+SELECT feature_id, iso_a3, co2_per_capita AS value,
+       CASE WHEN co2_per_capita IS NOT NULL
+            THEN CAST(len(list_filter(bs, lambda b: b < co2_per_capita)) AS INTEGER) END AS class_id,
+       co2_per_capita IS NULL AS no_data,
+       list_transform(geometry, lambda part: list_transform(part, lambda ring: list_transform(ring,
+           lambda pt: {{'x': {_PX}, 'y': {_PY}}}))) AS geometry
+FROM master, breaks"""

@@ -100,6 +100,8 @@ LAYER_CASES = [
     ("animation_frames", layers.animation_frames, layers.ANIMATION_FRAMES_SQL),
     ("burden_layer", layers.burden_layer, layers.BURDEN_LAYER_SQL),
     ("metric_layer", layers.metric_layer, layers.METRIC_LAYER_SQL),
+    ("circle_cartogram", layers.circle_cartogram, layers.CIRCLE_CARTOGRAM_SQL),
+    ("choropleth_layer", layers.choropleth_layer, layers.CHOROPLETH_LAYER_SQL),
 ]
 
 
