@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pytest
@@ -81,3 +82,30 @@ def test_natural_breaks_is_a_fixed_point(spark):
 def test_unknown_scheme_raises(spark):
     with pytest.raises(ValueError):
         C.breaks_for(frame(spark, SAMPLE), "v", "head_tail", 3)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_natural_breaks_no_worse_than_quantiles(spark, seed):
+    rng = np.random.default_rng(seed)
+    values = [float(x) for x in rng.gamma(2.0, 50.0, size=400).round(0)]
+    df = frame(spark, values)
+    natural = C.breaks_natural(df, "v", 5)
+    quant = C.breaks_quantiles(df, "v", 5)
+    assert _sse(values, natural) <= _sse(values, quant) + 1e-6
+    assert natural[-1] == max(values)
+
+
+def test_approx_quantile_ranks_within_error(spark, tables):
+    from atlasframe.plans import classification
+
+    rows = classification.approx_quantile_breaks(spark, tables).orderBy("class_id").collect()
+    values = sorted(r["v"] for r in classification.positive_values(spark, tables).collect())
+    n = len(values)
+    assert rows[-1]["upper_bound"] == values[-1]
+    assert sum(r["count"] for r in rows) == n
+    for i, r in enumerate(rows[:-1], start=1):
+        b = r["upper_bound"]
+        assert b in values
+        lo, hi = values.index(b) + 1, n - values[::-1].index(b)
+        target = math.ceil(n * i / 5)
+        assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1

@@ -83,3 +83,19 @@ def test_eigenvector_matches_numpy_and_both_ways_agree(spark):
     for v in nodes:
         assert local[v] == pytest.approx(principal[idx[v]], abs=1e-4)
         assert spread[v] == pytest.approx(local[v], abs=1e-9)
+
+
+def small_graph(spark):
+    pairs = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("a", "c", 5.0), ("c", "d", 2.0)],
+                                  "country_a string, country_b string, num_routes double")
+    return network.flow_graph(pairs)
+
+
+def test_known_betweenness(spark):
+    got = {r["country"]: r["betweenness"] for r in network.betweenness(small_graph(spark)).collect()}
+    assert got == pytest.approx({"a": 0.0, "b": 2 / 3, "c": 2 / 3, "d": 0.0})
+
+
+def test_known_eigenvector(spark):
+    got = {r["country"]: r["eigenvector"] for r in network.eigenvector_centrality(small_graph(spark)).collect()}
+    assert got == pytest.approx({"a": 0.64330, "b": 0.23312, "c": 0.68829, "d": 0.24100}, abs=1e-5)
