@@ -112,3 +112,20 @@ def grouped_percentile_arrays(df: DataFrame, value: str | Column, fractions: Seq
     p = exact_percentiles(df, value, fractions, by)
     return p.groupBy(*by).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))),
                                           lambda s: s["value"]).alias("values"))
+
+
+def key_positions(df: DataFrame, key: str) -> DataFrame:
+    """``(key, pos)``: each distinct key's 0-based position in ascending key order.
+
+    The keys are range partitioned (partition ids stored once, as in
+    :func:`ranked_values`), numbered inside each partition, and shifted by
+    the sizes of the partitions before them: a table of one row per partition.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.select(key).distinct().repartitionByRange(_partitions(df), key)
+              .withColumn("pid", F.spark_partition_id()).checkpoint())
+    local = ranged.withColumn("r", F.row_number().over(Window.partitionBy("pid").orderBy(key)) - 1)
+    sizes = ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("pc"))
+    offsets = sizes.withColumn("off", F.coalesce(F.sum("pc").over(
+        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("pid", "off")
+    return local.join(F.broadcast(offsets), "pid").select(key, (F.col("off") + F.col("r")).cast("long").alias("pos"))

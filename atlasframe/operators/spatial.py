@@ -3,9 +3,11 @@
 Contiguity is an equi-join on exact vertex coordinates, so it is a shuffle on
 ``(x, y)`` with no all-pairs comparison of polygons.  Weights, lags and the
 Moran sums are joins and aggregations over the weights table.  The
-permutation test runs per zone in vectorised batches with the centred values
-shipped to every task after a size check; draws are seeded from the zone
-key, so results do not depend on how rows are partitioned.
+permutation test runs per zone in vectorised batches; one seeded table of
+draws serves every zone, and only the centred values at drawn positions (a
+number bounded by the permutations and the largest neighbour count, not by
+the number of zones) are fetched and shipped to the tasks, so results do not
+depend on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atlasframe.operators.quantiles import key_positions
+
 #: Permutations of the conditional randomisation test.
 PERMUTATIONS = 999
 #: Seed of the permutation draws.
 SEED = 42
-#: Centred values above which they are not shipped to every task for the permutation test.
-MAX_SHIPPED_VALUES = 20_000_000
+#: Drawn positions (permutations × largest neighbour count) above which the permutation test refuses to run.
+MAX_DRAWN_POSITIONS = 10_000_000
 #: Cluster labels by scatter quadrant 1–4 (high-high, low-high, low-low, high-low).
 CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
 NOT_SIGNIFICANT = "Not significant"
@@ -136,7 +140,7 @@ def local_moran(lagged: DataFrame, key: str = "zone_id") -> DataFrame:
 
 def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_id",
                         permutations: int = PERMUTATIONS, seed: int = SEED,
-                        max_values: int = MAX_SHIPPED_VALUES) -> DataFrame:
+                        max_drawn: int = MAX_DRAWN_POSITIONS) -> DataFrame:
     """``(key, p_sim)``: pseudo p-values from conditional permutations; null for islands.
 
     For zone i with k neighbours each permutation draws k of the other n − 1
@@ -147,41 +151,44 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
     As in the usual conditional randomisation, one table of draws (P rows of
     ``max k`` distinct positions among n − 1, from a generator seeded by
     ``seed``) serves every zone: zone i takes the first k positions of each
-    row and skips its own.  Every task rebuilds the same table, so results do
-    not depend on partitioning.  The centred values (one double per zone) are
-    shipped to the tasks after a size check.
+    row and skips its own position in key order.  Only the centred values at
+    drawn positions are needed, at most 2·P·max k of them whatever the number
+    of zones; they are fetched by a join and shipped to the tasks.  Results
+    do not depend on partitioning.
     """
     spark = lagged.sparkSession
-    n = lagged.count()
-    if n > max_values:
-        raise ValueError(f"{n} zones exceed the {max_values} values shipped for the permutation test")
-    ordered = lagged.select(key, "z").orderBy(key).toPandas()
-    keys = ordered[key].to_numpy(np.int64)
-    zs = ordered["z"].to_numpy(float)
-    shipped = spark.sparkContext.broadcast((keys, zs))
     degree = weights.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
-    zones = lagged.join(degree, key, "left").select(key, "z", "lag", F.coalesce("k", F.lit(0)).alias("k"))
-    max_k = int(zones.agg(F.max("k")).first()[0] or 0)
+    positions = key_positions(lagged, key)
+    zones = (lagged.join(degree, key, "left").join(positions, key)
+             .select(key, "pos", "z", "lag", F.coalesce("k", F.lit(0)).alias("k"))).persist()
+    summary = zones.agg(F.count(F.lit(1)).alias("m"), F.sum(F.col("z") * F.col("z")).alias("zz"),
+                        F.max("k").alias("max_k")).first()
+    m, zz = int(summary["m"]), float(summary["zz"] or 0.0)
+    width = min(int(summary["max_k"] or 0), max(m - 1, 0))
+    if permutations * width > max_drawn:
+        raise ValueError(f"{permutations} permutations of up to {width} neighbours exceed {max_drawn} draws")
+    rng = np.random.default_rng(seed)
+    table = (np.stack([rng.choice(m - 1, size=width, replace=False) for _ in range(permutations)])
+             if width > 0 else np.zeros((permutations, 0), dtype=np.int64))
+    needed = np.unique(np.concatenate([table.ravel(), table.ravel() + 1]))
+    needed = needed[needed < m]
+    wanted = spark.createDataFrame([(int(p),) for p in needed], "pos long")
+    fetched = zones.join(F.broadcast(wanted), "pos").select("pos", "z").orderBy("pos").toPandas()
+    shipped = spark.sparkContext.broadcast(
+        (table, fetched["pos"].to_numpy(np.int64), fetched["z"].to_numpy(float), zz, m))
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        all_keys, all_z = shipped.value
-        zz = float((all_z * all_z).sum())
-        m = len(all_z)
-        width = min(max_k, max(m - 1, 0))
-        rng = np.random.default_rng(seed)
-        table = (np.stack([rng.choice(m - 1, size=width, replace=False) for _ in range(permutations)])
-                 if width > 0 else np.zeros((permutations, 0), dtype=np.int64))
+        draws_all, at, z_at, total, count = shipped.value
         for pdf in batches:
             out = np.full(len(pdf), np.nan)
-            for row, (zone, z_i, lag_i, k) in enumerate(zip(pdf[key], pdf["z"], pdf["lag"], pdf["k"])):
-                k = min(int(k), width)
-                if k == 0:
+            for row, (own, z_i, lag_i, k) in enumerate(zip(pdf["pos"], pdf["z"], pdf["lag"], pdf["k"])):
+                k = min(int(k), draws_all.shape[1])
+                if k == 0 or total == 0:
                     continue
-                own = int(np.searchsorted(all_keys, zone))
-                draws = table[:, :k]
-                draws = draws + (draws >= own)
-                sim = (m - 1) * z_i * all_z[draws].mean(axis=1) / zz
-                observed = (m - 1) * z_i * lag_i / zz
+                draws = draws_all[:, :k]
+                picked = z_at[np.searchsorted(at, np.where(draws >= own, draws + 1, draws))]
+                sim = (count - 1) * z_i * picked.mean(axis=1) / total
+                observed = (count - 1) * z_i * lag_i / total
                 # A draw equal to the observed value up to rounding counts as at least as large, so
                 # ties do not flip with the summation order of the lag.
                 larger = int((sim >= observed - TIE_TOLERANCE * max(1.0, abs(observed))).sum())

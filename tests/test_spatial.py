@@ -65,3 +65,26 @@ def test_permutation_pvalues_independent_of_partitioning(spark, moran):
     b = {r[0]: r[1] for r in spatial.local_moran_pvalues(lagged.repartition(5), weights, permutations=99).collect()}
     assert a == b
     assert all(0 < p <= 0.5 for p in a.values())
+
+
+def test_permutation_pvalues_match_direct_computation(moran):
+    import numpy as np
+
+    _, weights, lagged = moran
+    p = 99
+    got = {r[0]: r[1] for r in spatial.local_moran_pvalues(lagged, weights, permutations=p, seed=7).collect()}
+    rows = sorted((r["zone_id"], r["z"], r["lag"]) for r in lagged.collect())
+    k = {}
+    for r in weights.collect():
+        k[r["zone_id"]] = k.get(r["zone_id"], 0) + 1
+    z = np.array([t[1] for t in rows])
+    m, zz = len(z), float((z * z).sum())
+    width = max(k.values())
+    rng = np.random.default_rng(7)
+    table = np.stack([rng.choice(m - 1, size=width, replace=False) for _ in range(p)])
+    for own, (zone, z_i, lag_i) in enumerate(rows):
+        others = np.delete(z, own)
+        sim = (m - 1) * z_i * others[table[:, :k[zone]]].mean(axis=1) / zz
+        obs = (m - 1) * z_i * lag_i / zz
+        larger = int((sim >= obs - 1e-9 * max(1.0, abs(obs))).sum())
+        assert got[zone] == pytest.approx((min(larger, p - larger) + 1) / (p + 1))
