@@ -278,3 +278,27 @@ PROJECTION_LAYERS_SQL = f"WITH master AS ({preprocess.master_sql(', geometry')})
         f"{_map_vertices_sql('geometry', proj)} AS geometry FROM master"
         for name, proj in (("robinson", preprocess.robinson_sql), ("albers_equal_area", albers_sql),
                            ("lambert_conformal_conic", lambert_sql), ("winkel_tripel", winkel_sql)))
+
+
+def _newton_theta_sql(lat: str, f: str, df: str, rhs: str) -> str:
+    """θ solving f(θ) = rhs by 100 Newton steps from φ, ±π/2 at the poles (``th`` names θ in f and df)."""
+    step = f"CASE WHEN {df} = 0 THEN th ELSE th - ({f} - {rhs}) / ({df}) END"
+    return (f"(CASE WHEN {lat} >= 90 THEN pi() / 2 WHEN {lat} <= -90 THEN -pi() / 2 "
+            f"ELSE list_reduce(range(0, 100), lambda th, i: {step}, radians({lat})) END)")
+
+
+_MOLL_THETA = _newton_theta_sql("lat", "2 * th + sin(2 * th)", "2 + 2 * cos(2 * th)", "pi() * sin(radians(lat))")
+_ECK_THETA = _newton_theta_sql("lat", "th + sin(th) * cos(th) + 2 * sin(th)", "1 + cos(2 * th) + 2 * cos(th)",
+                               "(2 + pi() / 2) * sin(radians(lat))")
+
+PROJECT_MOLLWEIDE_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL}),
+solved AS (SELECT station_id, lon, {_MOLL_THETA} AS theta FROM clean)
+SELECT station_id, 2 * sqrt(2) / pi() * 6378137.0 * {_lam_sql("lon", 0.0)} * cos(theta) AS x,
+       sqrt(2) * 6378137.0 * sin(theta) AS y
+FROM solved"""
+
+PROJECT_ECKERT4_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL}),
+solved AS (SELECT station_id, lon, {_ECK_THETA} AS theta FROM clean)
+SELECT station_id, 2 * 6378137.0 * {_lam_sql("lon", 0.0)} * (1 + cos(theta)) / sqrt(pi() * (4 + pi())) AS x,
+       2 * 6378137.0 * sqrt(pi() / (4 + pi())) * sin(theta) AS y
+FROM solved"""

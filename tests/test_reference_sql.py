@@ -71,6 +71,8 @@ SPATIAL_CASES = [
     ("make_points", geometry_jobs.make_points, geometry_jobs.MAKE_POINTS_SQL),
     ("project_mercator", geometry_jobs.project_mercator, geometry_jobs.PROJECT_MERCATOR_SQL),
     ("project_robinson", geometry_jobs.project_robinson, geometry_jobs.PROJECT_ROBINSON_SQL),
+    ("project_mollweide", geometry_jobs.project_mollweide, geometry_jobs.PROJECT_MOLLWEIDE_SQL),
+    ("project_eckert4", geometry_jobs.project_eckert4, geometry_jobs.PROJECT_ECKERT4_SQL),
     ("station_layer", layers.station_layer, layers.STATION_LAYER_SQL),
     ("project_equal_area", geometry_jobs.project_equal_area, geometry_jobs.PROJECT_EQUAL_AREA_SQL),
     ("buffer_points", geometry_jobs.buffer_points, geometry_jobs.BUFFER_POINTS_SQL),
