@@ -302,3 +302,62 @@ solved AS (SELECT station_id, lon, {_ECK_THETA} AS theta FROM clean)
 SELECT station_id, 2 * 6378137.0 * {_lam_sql("lon", 0.0)} * (1 + cos(theta)) / sqrt(pi() * (4 + pi())) AS x,
        2 * 6378137.0 * sqrt(pi() / (4 + pi())) * sin(theta) AS y
 FROM solved"""
+
+
+def _orient_sql(a: str, b: str, c: str) -> str:
+    return f"(({b}.x - {a}.x) * ({c}.y - {a}.y) - ({b}.y - {a}.y) * ({c}.x - {a}.x))"
+
+
+def _within_sql(a: str, b: str, p: str) -> str:
+    return (f"({p}.x >= least({a}.x, {b}.x) AND {p}.x <= greatest({a}.x, {b}.x) "
+            f"AND {p}.y >= least({a}.y, {b}.y) AND {p}.y <= greatest({a}.y, {b}.y))")
+
+
+def _touch_sql(a: str, b: str, c: str, d: str) -> str:
+    o1, o2, o3, o4 = _orient_sql(a, b, c), _orient_sql(a, b, d), _orient_sql(c, d, a), _orient_sql(c, d, b)
+    proper = f"((({o1} > 0 AND {o2} < 0) OR ({o1} < 0 AND {o2} > 0)) AND (({o3} > 0 AND {o4} < 0) OR ({o3} < 0 AND {o4} > 0)))"
+    return (f"({proper} OR ({o1} = 0 AND {_within_sql(a, b, c)}) OR ({o2} = 0 AND {_within_sql(a, b, d)}) "
+            f"OR ({o3} = 0 AND {_within_sql(c, d, a)}) OR ({o4} = 0 AND {_within_sql(c, d, b)}))")
+
+
+_SELF_TOUCH_SQL = ("len(list_filter(range(1, len(r)), lambda i: len(list_filter(range(1, len(r)), lambda j: "
+                   "j > i + 1 AND NOT (i = 1 AND j = len(r) - 1) AND "
+                   f"{_touch_sql('r[i]', 'r[i + 1]', 'r[j]', 'r[j + 1]')})) > 0)) > 0")
+
+CLEAN_POLYGONS_SQL = f"""WITH zones AS (SELECT DISTINCT zone_id, geometry FROM zone_features WHERE geometry IS NOT NULL),
+parts AS (SELECT zone_id, generate_subscripts(geometry, 1) AS pi, unnest(geometry) AS part FROM zones),
+rings AS (SELECT zone_id, pi, generate_subscripts(part, 1) AS ri, unnest(part) AS ring FROM parts),
+deduped AS (
+    SELECT zone_id, pi, ri, len(ring) AS n0,
+           list_filter(ring, lambda v, i: i = 1 OR v <> ring[i - 1]) AS d FROM rings
+),
+closed AS (
+    SELECT zone_id, pi, ri, n0 - len(d) AS dropped, len(d) > 0 AND d[len(d)] <> d[1] AS closes,
+           CASE WHEN len(d) > 0 AND d[len(d)] <> d[1] THEN list_append(d, d[1]) ELSE d END AS c
+    FROM deduped
+),
+measured AS (
+    SELECT *, len(c) >= 4 AS keep,
+           list_sum(list_transform(range(1, len(c) + 1), lambda i:
+               (c[i].x - c[1].x) * (c[i % len(c) + 1].y - c[1].y) - (c[i % len(c) + 1].x - c[1].x) * (c[i].y - c[1].y)))
+               AS a2
+    FROM closed
+),
+oriented AS (
+    SELECT zone_id, pi, ri, keep, flip, CASE WHEN flip THEN list_reverse(c) ELSE c END AS r,
+           dropped + CAST(closes AS INTEGER) + CAST(NOT keep AS INTEGER) + CAST(flip AS INTEGER) AS fixes
+    FROM (SELECT *, keep AND CASE WHEN ri = 1 THEN a2 < 0 ELSE a2 > 0 END AS flip FROM measured)
+),
+flagged AS (SELECT *, keep AND {_SELF_TOUCH_SQL} AS touches FROM oriented),
+part_rows AS (
+    SELECT zone_id, pi, bool_or(ri = 1 AND keep) AS shell_kept, sum(fixes) AS fixes, bool_or(touches) AS touches,
+           list(r ORDER BY ri) FILTER (WHERE keep) AS rings
+    FROM flagged GROUP BY zone_id, pi
+),
+zone_rows AS (
+    SELECT zone_id, list(rings ORDER BY pi) FILTER (WHERE shell_kept) AS geometry,
+           bool_or(touches AND shell_kept) AS self_intersects, CAST(sum(fixes) AS BIGINT) AS n_fixes
+    FROM part_rows GROUP BY zone_id
+)
+SELECT zone_id, geometry, coalesce(self_intersects, false) AS self_intersects, n_fixes
+FROM zone_rows WHERE geometry IS NOT NULL AND len(geometry) > 0"""

@@ -81,6 +81,7 @@ SPATIAL_CASES = [
     ("project_winkel", geometry_jobs.project_winkel, geometry_jobs.PROJECT_WINKEL_SQL),
     ("reproject_layer", geometry_jobs.reproject_layer, geometry_jobs.REPROJECT_LAYER_SQL),
     ("projection_layers", geometry_jobs.projection_layers, geometry_jobs.PROJECTION_LAYERS_SQL),
+    ("clean_polygons", geometry_jobs.clean_polygons, geometry_jobs.CLEAN_POLYGONS_SQL),
     ("idw_interpolate", surfaces.idw_interpolate, surfaces.IDW_INTERPOLATE_SQL),
     ("queen_neighbors", autocorrelation.queen_neighbors, autocorrelation.QUEEN_NEIGHBORS_SQL),
     ("row_standardize", autocorrelation.row_standardize, autocorrelation.ROW_STANDARDIZE_SQL),
