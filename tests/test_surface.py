@@ -118,3 +118,31 @@ def test_contour_lines_match_definition(spark):
 def test_round_levels():
     assert S.round_step_levels(-3.2, 27.9, 15) == [-5.0, -2.5, 0.0, 2.5, 5.0, 7.5, 10.0, 12.5, 15.0, 17.5, 20.0,
                                                    22.5, 25.0, 27.5, 30.0]
+
+
+@pytest.mark.parametrize("smoothing", [10.0, 0.5])
+def test_spline_solver_matches_bordered_system(smoothing):
+    rng = np.random.default_rng(3)
+    n = 400
+    # Made-up stations, two of them at the same place.
+    px, py = rng.uniform(-180, 180, n), rng.uniform(-90, 90, n)
+    px[7], py[7] = px[8], py[8]
+    pv = np.cos(px / 40) * 8 + py / 9
+    w, c = S.solve_thin_plate(px, py, pv, smoothing)
+    p = np.column_stack([np.ones(n), px, py])
+    lhs = np.zeros((n + 3, n + 3))
+    lhs[:n, :n] = S._tps((px[:, None] - px[None, :]) ** 2 + (py[:, None] - py[None, :]) ** 2) + smoothing * np.eye(n)
+    lhs[:n, n:], lhs[n:, :n] = p, p.T
+    sol = np.linalg.solve(lhs, np.concatenate([pv, np.zeros(3)]))
+    assert np.allclose(w, sol[:n], rtol=1e-7, atol=1e-9)
+    assert np.allclose(c, sol[n:], rtol=1e-7, atol=1e-7)
+    assert np.allclose(p.T @ w, 0, atol=1e-8)
+
+
+def test_spline_known_answer(spark):
+    st = spark.createDataFrame([("a", 0.0, 0.0, 10.0), ("b", 2.0, 0.0, 20.0), ("c", 0.0, 2.0, 30.0),
+                                ("d", 2.0, 2.0, 60.0)], "station_id string, lon double, lat double, mean_temp_c double")
+    model = S.fit_thin_plate(st, 10.0)
+    targets = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 1.0), (3, 1.0, 0.0)], "k int, x double, y double")
+    got = {r["k"]: r["value"] for r in S.evaluate_spline_points(model, targets, "k").collect()}
+    assert got == pytest.approx({1: 6.085367, 2: 30.0, 3: 15.0}, abs=1e-6)
