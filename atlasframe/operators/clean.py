@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: Country names whose ISO key is patched before keys of '-99' are dropped.
 ISO_PATCHES = {"France": "FRA", "Norway": "NOR", "Kosovo": "XKX", "Somaliland": "SOM"}
-#: Marker the boundary and survey files use for a missing value.
+#: Marker the boundary and statistics files use for a missing value.
 MISSING_MARKER = "-99"
 #: Prefix of the emissions panel's aggregate (non-country) codes.
 AGGREGATE_PREFIX = "OWID"

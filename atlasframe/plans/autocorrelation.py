@@ -88,7 +88,7 @@ def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
 
 _WEIGHTS_CTE = """

@@ -151,7 +151,7 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
 
 #: Positive zone populations, one value per distinct zone.

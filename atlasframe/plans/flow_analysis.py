@@ -205,7 +205,7 @@ def flow_network_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
 
 _FLOWS_CTE = f"""{preprocess.CLEAN_AIRPORTS_CTE},

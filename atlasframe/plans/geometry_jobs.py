@@ -144,7 +144,7 @@ def tissot_grid(spark: SparkSession, radius: float = 4.0, segments: int = 64,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
 
 POLYGON_AREA_SQL = f"""WITH {preprocess.ZONE_VERTICES_CTE},

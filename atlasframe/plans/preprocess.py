@@ -229,7 +229,7 @@ def quality_checks(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEA
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered as views by name).
+# The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # Each statement states independently what the matching job returns; the
 # tests compare the jobs with them.
 # ---------------------------------------------------------------------------

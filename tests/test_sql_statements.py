@@ -1,4 +1,4 @@
-"""Jobs against independent SQL statements of what they return, over the smallest tables."""
+"""Jobs against independent SQL statements of what they return, over the smallest tables and the odd copy."""
 
 from __future__ import annotations
 
