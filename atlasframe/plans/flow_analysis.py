@@ -352,3 +352,26 @@ graph AS (
 FLOW_GRAPH_SQL = f"WITH {_GRAPH_CTE}\nSELECT src, dst, weight FROM graph"
 
 WEIGHTED_DEGREE_SQL = f"WITH {_GRAPH_CTE}\nSELECT src AS country, sum(weight) AS weighted_degree FROM graph GROUP BY src"
+
+EIGENVECTOR_CENTRALITY_SQL = f"""WITH RECURSIVE {_GRAPH_CTE},
+idx AS (SELECT node, CAST(row_number() OVER (ORDER BY node) AS INTEGER) AS i FROM (SELECT DISTINCT src AS node FROM graph)),
+edges AS (
+    SELECT list({{'s': a.i, 'd': b.i, 'w': g.weight}}) AS es
+    FROM graph g JOIN idx a ON a.node = g.src JOIN idx b ON b.node = g.dst
+),
+size AS (SELECT CAST(count(*) AS INTEGER) AS n FROM idx),
+power(it, x, change) AS (
+    SELECT 0, list_transform(range(1, n + 1), lambda i: 1.0 / n), 1e300 FROM size
+    UNION ALL
+    SELECT it + 1, nx, list_sum(list_transform(range(1, len(nx) + 1), lambda i: abs(nx[i] - x[i])))
+    FROM (
+        SELECT it, x, list_transform(y, lambda v: v / sqrt(list_sum(list_transform(y, lambda u: u * u)))) AS nx
+        FROM (
+            SELECT it, x, list_transform(range(1, len(x) + 1), lambda i: x[i] + coalesce(list_sum(
+                list_transform(list_filter(es, lambda e: e.d = i), lambda e: e.w * x[e.s])), 0)) AS y
+            FROM power, edges, size
+            WHERE change >= n * 1e-6 AND it < 500
+        )
+    )
+)
+SELECT node AS country, (SELECT x FROM power ORDER BY it DESC LIMIT 1)[i] AS eigenvector FROM idx"""

@@ -39,6 +39,7 @@ CASES = [
     ("flow_layer", flow_analysis.flow_layer, flow_analysis.FLOW_LAYER_SQL),
     ("flow_graph", flow_analysis.flow_graph, flow_analysis.FLOW_GRAPH_SQL),
     ("weighted_degree", flow_analysis.weighted_degree, flow_analysis.WEIGHTED_DEGREE_SQL),
+    ("eigenvector_centrality", flow_analysis.eigenvector_centrality, flow_analysis.EIGENVECTOR_CENTRALITY_SQL),
     ("streaming_country_flows", streaming_flows.streaming_country_flows, flow_analysis.STREAMING_COUNTRY_FLOWS_SQL),
 ]
 
