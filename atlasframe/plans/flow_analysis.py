@@ -131,6 +131,32 @@ def legend_sizes(spark: SparkSession, tables_dir: str, values: Sequence[float] =
     return scale.legend_sizes(spark, values, vmin, vmax, 5, 1500)
 
 
+#: Airport pairs drawn on the dashboard's route map.
+DASHBOARD_PAIRS = 30
+
+
+def airport_flow_layer(spark: SparkSession, tables_dir: str, n: int = DASHBOARD_PAIRS) -> DataFrame:
+    """The busiest airport pairs with both endpoints, a width by share of the maximum, and a tooltip.
+
+    Pairs are unordered code pairs of geocoded routes (domestic and self
+    pairs included), cut to the ``n`` busiest (ties by codes); endpoints come
+    from the clean airport of each code (smallest id for a shared code);
+    ``width = 0.5 + 4·num_routes / max`` over the cut, as the dashboard draws
+    its route lines.
+    """
+    pairs = node_pair_flows(spark, tables_dir)
+    top = flows.ranked_top(pairs, n, [F.col("num_routes").desc(), F.col("code_a"), F.col("code_b")])
+    lookup = flows.airport_lookup(preprocess.airports(spark, tables_dir))
+    a = lookup.select(F.col("code").alias("code_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    b = lookup.select(F.col("code").alias("code_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
+    placed = top.join(F.broadcast(a), "code_a").join(F.broadcast(b), "code_b")
+    _, hi = scale.min_max(top, "num_routes")
+    width = F.lit(0.5) + F.col("num_routes") / float(hi) * 4 if hi else F.lit(0.5)
+    tooltip = F.format_string("%s - %s: %d routes", F.col("code_a"), F.col("code_b"), F.col("num_routes"))
+    return placed.select(F.col("rank").cast("int"), "code_a", "code_b", "num_routes", "lat_a", "lon_a",
+                         "lat_b", "lon_b", width.alias("width"), tooltip.alias("tooltip"))
+
+
 # ---------------------------------------------------------------------------
 # Network
 # ---------------------------------------------------------------------------
@@ -375,3 +401,21 @@ power(it, x, change) AS (
     )
 )
 SELECT node AS country, (SELECT x FROM power ORDER BY it DESC LIMIT 1)[i] AS eigenvector FROM idx"""
+
+AIRPORT_FLOW_LAYER_SQL = f"""WITH {preprocess.CLEAN_AIRPORTS_CTE},
+pairs AS (
+    SELECT least(src_iata, dst_iata) AS code_a, greatest(src_iata, dst_iata) AS code_b,
+           CAST(count(*) AS BIGINT) AS num_routes
+    FROM geocoded GROUP BY 1, 2
+),
+top AS (
+    SELECT * FROM (
+        SELECT CAST(row_number() OVER (ORDER BY num_routes DESC, code_a, code_b) AS INTEGER) AS rank, *
+        FROM pairs)
+    WHERE rank <= {DASHBOARD_PAIRS}
+),
+m AS (SELECT max(num_routes) AS mx FROM top)
+SELECT rank, code_a, code_b, num_routes, a.lat AS lat_a, a.lon AS lon_a, b.lat AS lat_b, b.lon AS lon_b,
+       0.5 + num_routes / mx * 4 AS width,
+       code_a || ' - ' || code_b || ': ' || CAST(num_routes AS VARCHAR) || ' routes' AS tooltip
+FROM top JOIN airport_lookup a ON a.iata = code_a JOIN airport_lookup b ON b.iata = code_b, m"""

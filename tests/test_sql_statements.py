@@ -37,6 +37,7 @@ CASES = [
     ("symbol_layer", flow_analysis.symbol_layer, flow_analysis.SYMBOL_LAYER_SQL),
     ("urban_services_layer", flow_analysis.urban_services_layer, flow_analysis.URBAN_SERVICES_LAYER_SQL),
     ("flow_layer", flow_analysis.flow_layer, flow_analysis.FLOW_LAYER_SQL),
+    ("airport_flow_layer", flow_analysis.airport_flow_layer, flow_analysis.AIRPORT_FLOW_LAYER_SQL),
     ("flow_graph", flow_analysis.flow_graph, flow_analysis.FLOW_GRAPH_SQL),
     ("weighted_degree", flow_analysis.weighted_degree, flow_analysis.WEIGHTED_DEGREE_SQL),
     ("eigenvector_centrality", flow_analysis.eigenvector_centrality, flow_analysis.EIGENVECTOR_CENTRALITY_SQL),
