@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from atlasframe.functions import geometry as G
 from atlasframe.functions.projections import projector
 from atlasframe.operators import classify as C
-from atlasframe.operators import clean, scale
+from atlasframe.operators import clean, flows, scale
 from atlasframe.operators.quantiles import exact_percentiles, percentile_list
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
@@ -179,6 +179,35 @@ def risk_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("risk_class", F.col("n_countries").cast("bigint"), "mean_temp", "mean_density"))
 
 
+#: Rows listed per side of the area-versus-emissions ranking, and hottest stations labelled on the map.
+RANKED_COUNTRIES = 5
+HOTTEST_STATIONS = 5
+
+
+def area_emissions_ranking(spark: SparkSession, tables_dir: str, k: int = RANKED_COUNTRIES) -> DataFrame:
+    """The largest countries by area next to the largest per-capita emitters, showing how area biases a map.
+
+    One row per side (``area`` over all master rows, ``co2_per_capita`` over
+    rows with a value) and rank 1…k; ties by feature id.  Areas are compared
+    to the square metre (six decimals of km²), so cells of one size tie.
+    """
+    master = preprocess.master_measures(spark, tables_dir).select(
+        "feature_id", "country_name", "area_km2", "co2_per_capita", "pop_final").persist()
+    cols = ["feature_id", "country_name", "area_km2", "co2_per_capita", "pop_final"]
+    by_area = flows.ranked_top(master, k, [F.round("area_km2", 6).desc(), F.col("feature_id")])
+    by_co2 = flows.ranked_top(master.filter(F.col("co2_per_capita").isNotNull()), k,
+                              [F.col("co2_per_capita").desc(), F.col("feature_id")])
+    return (by_area.select(F.lit("area").alias("side"), F.col("rank").cast("int"), *cols)
+            .unionByName(by_co2.select(F.lit("co2_per_capita").alias("side"), F.col("rank").cast("int"), *cols)))
+
+
+def hottest_stations(spark: SparkSession, tables_dir: str, k: int = HOTTEST_STATIONS) -> DataFrame:
+    """The clean stations with the highest mean temperature, labelled on the station map; ties by id."""
+    st = preprocess.stations(spark, tables_dir)
+    top = flows.ranked_top(st, k, [F.col("mean_temp_c").desc(), F.col("station_id")])
+    return top.select(F.col("rank").cast("int"), "station_id", "city", "country", "lat", "lon", "mean_temp_c")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------
@@ -296,3 +325,24 @@ SELECT feature_id, iso_a3, co2_per_capita AS value,
        list_transform(geometry, lambda part: list_transform(part, lambda ring: list_transform(ring,
            lambda pt: {{'x': {_PX}, 'y': {_PY}}}))) AS geometry
 FROM master, breaks"""
+
+AREA_EMISSIONS_RANKING_SQL = f"""WITH master AS ({preprocess.MASTER_WORLD_TABLE_SQL}),
+by_area AS (
+    SELECT 'area' AS side, CAST(row_number() OVER (ORDER BY round(area_km2, 6) DESC, feature_id) AS INTEGER) AS rank, *
+    FROM master
+),
+by_co2 AS (
+    SELECT 'co2_per_capita' AS side,
+           CAST(row_number() OVER (ORDER BY co2_per_capita DESC, feature_id) AS INTEGER) AS rank, *
+    FROM master WHERE co2_per_capita IS NOT NULL
+)
+SELECT side, rank, feature_id, country_name, area_km2, co2_per_capita, pop_final FROM by_area WHERE rank <= 5
+UNION ALL
+SELECT side, rank, feature_id, country_name, area_km2, co2_per_capita, pop_final FROM by_co2 WHERE rank <= 5"""
+
+HOTTEST_STATIONS_SQL = f"""WITH clean AS ({preprocess.CLEAN_STATIONS_SQL})
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY mean_temp_c DESC, station_id) AS INTEGER) AS rank,
+           station_id, city, country, lat, lon, mean_temp_c
+    FROM clean)
+WHERE rank <= 5"""

@@ -105,6 +105,8 @@ LAYER_CASES = [
     ("animation_frames", layers.animation_frames, layers.ANIMATION_FRAMES_SQL),
     ("burden_layer", layers.burden_layer, layers.BURDEN_LAYER_SQL),
     ("metric_layer", layers.metric_layer, layers.METRIC_LAYER_SQL),
+    ("area_emissions_ranking", layers.area_emissions_ranking, layers.AREA_EMISSIONS_RANKING_SQL),
+    ("hottest_stations", layers.hottest_stations, layers.HOTTEST_STATIONS_SQL),
     ("circle_cartogram", layers.circle_cartogram, layers.CIRCLE_CARTOGRAM_SQL),
     ("choropleth_layer", layers.choropleth_layer, layers.CHOROPLETH_LAYER_SQL),
 ]
