@@ -23,10 +23,12 @@ def analysed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def queen_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered pairs of zones that share at least one vertex."""
     return spatial.queen_neighbors(analysed_zones(spark, tables_dir))
 
 
 def row_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queen weights scaled so that each zone's neighbours share weight one."""
     return spatial.row_standardize(queen_neighbors(spark, tables_dir))
 
 
@@ -38,20 +40,24 @@ def _lagged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def spatial_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moran scatter data: centred value, neighbour mean and the fitted slope per zone."""
     return _lagged(spark, tables_dir)[0]
 
 
 def global_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global Moran's I of zone population with its normal-approximation test."""
     lagged, weights = _lagged(spark, tables_dir)
     return spatial.global_moran(lagged, weights)
 
 
 def local_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local Moran's I and scatter quadrant per zone."""
     return spatial.local_moran(_lagged(spark, tables_dir)[0])
 
 
 def local_moran_pvalues(spark: SparkSession, tables_dir: str, permutations: int = spatial.PERMUTATIONS,
                         seed: int = spatial.SEED) -> DataFrame:
+    """Pseudo p-values of local Moran's I from conditional permutations."""
     lagged, weights = _lagged(spark, tables_dir)
     p = spatial.local_moran_pvalues(lagged, weights, permutations=permutations, seed=seed)
     return p.join(lagged.select("zone_id", "is_island"), "zone_id")
@@ -66,6 +72,7 @@ def _clusters(lagged: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def lisa_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LISA cluster label per zone where its local statistic is significant."""
     lagged, weights = _lagged(spark, tables_dir)
     return _clusters(lagged, weights).select("zone_id", "quadrant", "p_sim", "cluster", "is_island")
 

@@ -42,26 +42,32 @@ def _breaks_table(spark: SparkSession, tables_dir: str, scheme: str, k: int) ->
 
 
 def breaks_quantiles(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Equal-count class upper bounds of zone population with the count per class."""
     return _breaks_table(spark, tables_dir, "quantiles", k)
 
 
 def breaks_equal_interval(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Equal-width class upper bounds of zone population with the count per class."""
     return _breaks_table(spark, tables_dir, "equal_interval", k)
 
 
 def breaks_natural(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Natural-breaks (one-dimensional k-means) classes of zone population."""
     return _breaks_table(spark, tables_dir, "natural_breaks", k)
 
 
 def breaks_jenks_caspall(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Jenks-Caspall classes of zone population: values move to the nearest class median."""
     return _breaks_table(spark, tables_dir, "jenks_caspall", k)
 
 
 def breaks_fisher_jenks(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Least-squares optimal (Fisher-Jenks) classes of zone population."""
     return _breaks_table(spark, tables_dir, "fisher_jenks", k)
 
 
 def breaks_maximum(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Maximum-breaks classes of zone population: cuts in the widest gaps."""
     return _breaks_table(spark, tables_dir, "maximum_breaks", k)
 
 
@@ -128,6 +134,7 @@ def bivariate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minmax_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone population rescaled to 0…1 by its minimum and maximum."""
     z = zones(spark, tables_dir).select("zone_id", "pop_est")
     return scale.minmax_normalize(z, "pop_est").select("zone_id", "t")
 

@@ -46,20 +46,24 @@ def country_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def node_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route counts per unordered airport code pair, domestic and self pairs included."""
     pairs = flows.unordered_pair_counts(preprocess.geocoded_routes(spark, tables_dir), "src_iata", "dst_iata",
                                         ("code_a", "code_b"))
     return pairs.select("code_a", "code_b", F.col("num_routes").cast("bigint"))
 
 
 def top_inflow_outflow(spark: SparkSession, tables_dir: str, k: int = SIDE_COUNTRIES) -> DataFrame:
+    """Top countries by the second and first country of alphabetically ordered pairs (not direction)."""
     return flows.top_inflow_outflow(country_flows(spark, tables_dir), k)
 
 
 def directed_country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbound and outbound international routes per country by true route direction."""
     return flows.directed_traffic(preprocess.geocoded_routes(spark, tables_dir))
 
 
 def top_flows(spark: SparkSession, tables_dir: str, n: int = MAP_FLOWS) -> DataFrame:
+    """The ``n`` busiest country pairs with their centres, ranked; ties by country names."""
     return flows.top_flows(country_flows(spark, tables_dir), n).withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -74,6 +78,7 @@ def flow_layer(spark: SparkSession, tables_dir: str, n: int = MAP_FLOWS) -> Data
 
 
 def flow_width(spark: SparkSession, tables_dir: str, min_lw: float = 0.3, max_lw: float = 6.0) -> DataFrame:
+    """Line width per country pair, linear in its route count between ``min_lw`` and ``max_lw``."""
     pairs = country_flows(spark, tables_dir)
     lo, hi = scale.min_max(pairs, "num_routes")
     return pairs.select("country_a", "country_b", "num_routes",
@@ -81,26 +86,31 @@ def flow_width(spark: SparkSession, tables_dir: str, min_lw: float = 0.3, max_lw
 
 
 def top_airports(spark: SparkSession, tables_dir: str, k: int = 300) -> DataFrame:
+    """The ``k`` clean airports with most routes, ranked; ties by airport id."""
     top = flows.top_airports(preprocess.airports_with_degrees(spark, tables_dir), k)
     return top.withColumn("rank", F.col("rank").cast("int"))
 
 
 def rollup_routes_to_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport routes summed per country name and attached to the country polygons."""
     return flows.rollup_to_regions(preprocess.airports_with_degrees(spark, tables_dir),
                                    preprocess.world_countries(spark, tables_dir))
 
 
 def mean_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean position and number of clean airports per country."""
     return centers(spark, tables_dir).select("country", "lat", "lon", F.col("n_airports").cast("bigint"))
 
 
 def scale_symbols(spark: SparkSession, tables_dir: str, lo: float = 10, hi: float = 2000,
                   method: str = "area") -> DataFrame:
+    """Proportional symbol size per clean airport from its total routes, by area or by radius."""
     airports = preprocess.airports_with_degrees(spark, tables_dir).select("airport_id", "total_routes")
     return scale.scale_symbols(airports, "total_routes", lo, hi, method)
 
 
 def scale_by_max(spark: SparkSession, tables_dir: str, a: float = 3, b: float = 25) -> DataFrame:
+    """Marker radius per clean airport: an offset plus a share of the largest total."""
     airports = preprocess.airports_with_degrees(spark, tables_dir).select("airport_id", "total_routes")
     return scale.scale_by_max(airports, "total_routes", a, b).select("airport_id", "radius")
 
@@ -114,6 +124,7 @@ def _sized_top(spark: SparkSession, tables_dir: str, k: int, lo: float, hi: floa
 
 
 def symbol_layer(spark: SparkSession, tables_dir: str, k: int = 300) -> DataFrame:
+    """The top airports in Robinson with sizes scaled within the cut and a tooltip."""
     sized = _sized_top(spark, tables_dir, k, 5, 1500)
     tooltip = F.concat(F.col("name"), F.lit(" ("), F.col("iata"), F.lit("): "),
                        F.format_number(F.col("total_routes"), 0), F.lit(" routes"))
@@ -121,6 +132,7 @@ def symbol_layer(spark: SparkSession, tables_dir: str, k: int = 300) -> DataFram
 
 
 def urban_services_layer(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
+    """The 500 busiest airports in Robinson with sizes, for the urban services map."""
     return _sized_top(spark, tables_dir, k, 5, 1200).select("rank", "airport_id", "country", "x", "y", "size")
 
 
@@ -163,14 +175,17 @@ def airport_flow_layer(spark: SparkSession, tables_dir: str, n: int = DASHBOARD_
 
 
 def flow_graph(spark: SparkSession, tables_dir: str, n: int = GRAPH_FLOWS) -> DataFrame:
+    """Undirected graph of the busiest country pairs as edges listed in both directions."""
     return network.flow_graph(top_flows(spark, tables_dir, n))
 
 
 def weighted_degree(spark: SparkSession, tables_dir: str, n: int = GRAPH_FLOWS) -> DataFrame:
+    """Sum of incident edge weights per country of the flow graph."""
     return network.weighted_degree(flow_graph(spark, tables_dir, n))
 
 
 def betweenness(spark: SparkSession, tables_dir: str, length: str = "weight", n: int = GRAPH_FLOWS) -> DataFrame:
+    """Normalised shortest-path betweenness per country; route counts are edge lengths by default."""
     return network.betweenness(flow_graph(spark, tables_dir, n), length)
 
 
@@ -199,11 +214,13 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def eigenvector_centrality(spark: SparkSession, tables_dir: str, n: int = GRAPH_FLOWS) -> DataFrame:
+    """Eigenvector centrality of the weighted flow graph by power iteration with (A + I)."""
     return network.eigenvector_centrality(flow_graph(spark, tables_dir, n))
 
 
 def network_summary(spark: SparkSession, tables_dir: str, top: int = SUMMARY_COUNTRIES,
                     n: int = GRAPH_FLOWS) -> DataFrame:
+    """The countries with the highest weighted degree with their three centralities."""
     graph = flow_graph(spark, tables_dir, n).persist()
     joined = (network.weighted_degree(graph)
               .join(network.betweenness(graph), "country", "left")

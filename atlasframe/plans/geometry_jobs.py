@@ -35,18 +35,22 @@ def project_stations(spark: SparkSession, tables_dir: str, crs: str) -> DataFram
 
 
 def project_robinson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robinson x and y in metres of every clean station."""
     return project_stations(spark, tables_dir, "robinson")
 
 
 def project_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spherical web Mercator x and y of every clean station."""
     return project_stations(spark, tables_dir, "web_mercator")
 
 
 def project_mollweide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mollweide x and y of every clean station."""
     return project_stations(spark, tables_dir, "mollweide")
 
 
 def project_eckert4(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eckert IV x and y of every clean station."""
     return project_stations(spark, tables_dir, "eckert4")
 
 
@@ -60,37 +64,45 @@ def project_zones(spark: SparkSession, tables_dir: str, crs: str) -> DataFrame:
 
 
 def project_albers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone polygon vertex in the Albers equal-area conic."""
     return project_zones(spark, tables_dir, "albers_equal_area")
 
 
 def project_lambert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone polygon vertex in the Lambert conformal conic."""
     return project_zones(spark, tables_dir, "lambert_conformal_conic")
 
 
 def project_winkel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone polygon vertex in the Winkel Tripel projection."""
     return project_zones(spark, tables_dir, "winkel_tripel")
 
 
 def project_equal_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone polygon vertex on the cylindrical equal-area grid used for areas."""
     return project_zones(spark, tables_dir, "EPSG:6933")
 
 
 def polygon_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area in km² of every zone on the equal-area grid; holes subtract, parts add."""
     return zones(spark, tables_dir).select("zone_id", area_km2(F.col("geometry")).alias("area_km2"))
 
 
 def polygon_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-weighted planar centroid of every zone in degrees."""
     c = G.polygon_centroid(F.col("geometry"))
     return (zones(spark, tables_dir).select("zone_id", c.alias("c"))
             .select("zone_id", F.col("c.x").alias("cx"), F.col("c.y").alias("cy")))
 
 
 def buffer_points(spark: SparkSession, tables_dir: str, radius: float = 4.0, segments: int = 64) -> DataFrame:
+    """A planar circle of fixed radius in degrees around every clean station."""
     return ops.buffer_points(preprocess.stations(spark, tables_dir), radius, segments).select(
         "station_id", "geometry")
 
 
 def clean_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone rings repaired for contiguity, with a self-intersection flag and a count of fixes."""
     cleaned = ops.clean_polygons(zones(spark, tables_dir).select("zone_id", "geometry"), key="zone_id")
     return cleaned.select("zone_id", "geometry", "self_intersects", "n_fixes")
 

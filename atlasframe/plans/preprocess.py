@@ -99,11 +99,13 @@ def master_measures(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YE
 
 
 def clean_world_countries_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned country layer: one row per feature, patched ISO keys, no '-99' keys."""
     return store(spark, world_countries(spark, tables_dir), "world_countries", out_dir)
 
 
 def emissions_year_snapshot_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                                 out_dir: str | None = None) -> DataFrame:
+    """Store the emissions rows of one year: aggregates dropped, keys renamed, per-capita values filled."""
     return store(spark, emissions(spark, tables_dir, year), f"emissions_{year}", out_dir)
 
 
@@ -118,6 +120,7 @@ def population_year_snapshot_job(spark: SparkSession, tables_dir: str, year: int
 
 
 def airports_with_degrees_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store clean airports with departures, arrivals and total routes per airport code."""
     return store(spark, airports_with_degrees(spark, tables_dir), "airports_clean", out_dir)
 
 
@@ -132,6 +135,7 @@ def geocoded_routes_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def clean_stations_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the validated stations: complete values inside the coordinate ranges, copies once."""
     return store(spark, stations(spark, tables_dir), "temperature_stations", out_dir)
 
 
@@ -144,6 +148,7 @@ def master_world_table_job(spark: SparkSession, tables_dir: str, year: int = DEF
 
 
 def master_join_match_rate(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Share of master rows that found emissions and population figures, one row per join."""
     return enrich.join_match_rate(master(spark, tables_dir, year).drop("geometry"))
 
 
