@@ -436,3 +436,57 @@ SELECT rank, code_a, code_b, num_routes, a.lat AS lat_a, a.lon AS lon_a, b.lat A
        0.5 + num_routes / mx * 4 AS width,
        code_a || ' - ' || code_b || ': ' || CAST(num_routes AS VARCHAR) || ' routes' AS tooltip
 FROM top JOIN airport_lookup a ON a.iata = code_a JOIN airport_lookup b ON b.iata = code_b, m"""
+
+#: Betweenness of the flow graph in SQL: shortest distances by Floyd-Warshall over matrices held as lists,
+#: shortest-path counts σ by relaxing along the shortest-path DAG, then Σ σ(s,v)σ(v,t)/σ(s,t) over pairs.
+BETWEENNESS_SQL = f"""WITH RECURSIVE {_GRAPH_CTE},
+idx AS (SELECT node, CAST(row_number() OVER (ORDER BY node) AS INTEGER) AS i FROM (SELECT DISTINCT src AS node FROM graph)),
+size AS (SELECT CAST(count(*) AS INTEGER) AS n FROM idx),
+out_edges AS (
+    SELECT a.i AS s, list({{'t': b.i, 'w': g.weight}}) AS es
+    FROM graph g JOIN idx a ON a.node = g.src JOIN idx b ON b.node = g.dst GROUP BY a.i
+),
+wm AS (
+    SELECT list(r ORDER BY s) AS m FROM (
+        SELECT s, list_transform(range(1, n + 1), lambda j: coalesce(list_filter(es, lambda e: e.t = j)[1].w,
+               CASE WHEN j = s THEN 0.0 ELSE CAST('inf' AS DOUBLE) END)) AS r
+        FROM out_edges, size)
+),
+fw(k, d) AS (
+    SELECT 0, m FROM wm
+    UNION ALL
+    SELECT k + 1, list_transform(range(1, n + 1), lambda i: list_transform(range(1, n + 1), lambda j:
+               least(d[i][j], d[i][k + 1] + d[k + 1][j])))
+    FROM fw, size WHERE k < n
+),
+dist AS (SELECT d FROM fw ORDER BY k DESC LIMIT 1),
+paths(it, c) AS (
+    SELECT 0, list_transform(range(1, n + 1), lambda s: list_transform(range(1, n + 1), lambda t:
+               CASE WHEN s = t THEN 1.0 ELSE 0.0 END)) FROM size
+    UNION ALL
+    SELECT it + 1, list_transform(range(1, n + 1), lambda s: list_transform(range(1, n + 1), lambda t:
+               CASE WHEN s = t THEN 1.0 ELSE coalesce(list_sum(list_transform(list_filter(range(1, n + 1),
+                   lambda v: v <> t AND m[v][t] < CAST('inf' AS DOUBLE) AND d[s][v] + m[v][t] = d[s][t]),
+                   lambda v: c[s][v])), 0.0) END))
+    FROM paths, dist, wm, size WHERE it < n
+),
+sigma AS (SELECT c FROM paths ORDER BY it DESC LIMIT 1),
+scores AS (
+    SELECT v, list_sum(list_transform(range(1, n + 1), lambda s: coalesce(list_sum(list_transform(
+               list_filter(range(1, n + 1), lambda t: s < t AND s <> v AND t <> v
+                   AND d[s][t] < CAST('inf' AS DOUBLE) AND d[s][v] + d[v][t] = d[s][t]),
+               lambda t: c[s][v] * c[v][t] / c[s][t])), 0.0))) AS raw
+    FROM range(1, (SELECT n FROM size) + 1) r(v), dist, sigma, size
+)
+SELECT node AS country,
+       CASE WHEN n >= 3 THEN coalesce(raw, 0.0) * 2.0 / ((n - 1) * (n - 2)) ELSE 0.0 END AS betweenness
+FROM idx JOIN scores ON scores.v = idx.i, size"""
+
+NETWORK_SUMMARY_SQL = f"""WITH degree AS ({WEIGHTED_DEGREE_SQL}),
+btw AS ({BETWEENNESS_SQL}),
+eig AS ({EIGENVECTOR_CENTRALITY_SQL})
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY d.weighted_degree DESC, d.country) AS INTEGER) AS rank, d.country,
+           d.weighted_degree, b.betweenness, e.eigenvector
+    FROM degree d LEFT JOIN btw b USING (country) LEFT JOIN eig e USING (country))
+WHERE rank <= {SUMMARY_COUNTRIES}"""

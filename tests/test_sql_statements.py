@@ -41,6 +41,8 @@ CASES = [
     ("flow_graph", flow_analysis.flow_graph, flow_analysis.FLOW_GRAPH_SQL),
     ("weighted_degree", flow_analysis.weighted_degree, flow_analysis.WEIGHTED_DEGREE_SQL),
     ("eigenvector_centrality", flow_analysis.eigenvector_centrality, flow_analysis.EIGENVECTOR_CENTRALITY_SQL),
+    ("betweenness", flow_analysis.betweenness, flow_analysis.BETWEENNESS_SQL),
+    ("network_summary", flow_analysis.network_summary, flow_analysis.NETWORK_SUMMARY_SQL),
     ("streaming_country_flows", streaming_flows.streaming_country_flows, flow_analysis.STREAMING_COUNTRY_FLOWS_SQL),
 ]
 
