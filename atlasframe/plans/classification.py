@@ -261,3 +261,34 @@ cap AS (SELECT quantile_cont(density, 0.95) AS cap FROM dens WHERE density IS NO
 SELECT zone_id, density,
        CASE WHEN density IS NULL THEN NULL WHEN cap = 0 THEN 0.0 ELSE least(greatest(density / cap, 0.0), 1.0) END AS ramp
 FROM dens, cap"""
+
+#: Jenks-Caspall in SQL: the sorted values as one list, class ids as a parallel list, one recursion step per
+#: round (class medians from contiguous index ranges, then every value to its nearest median) until the
+#: class sizes stop changing.
+BREAKS_JENKS_CASPALL_SQL = f"""WITH RECURSIVE {_ZONE_VALUES_CTE},
+sorted AS (SELECT list(v ORDER BY v) AS vs, list_distinct(quantile_cont(v, [0.2, 0.4, 0.6, 0.8, 1.0])) AS bs
+           FROM zone_values),
+rounds(it, cls, sizes, prev) AS (
+    SELECT 0, cl, list_transform(list_sort(list_distinct(cl)), lambda c: len(list_filter(cl, lambda x: x = c))),
+           CAST(NULL AS BIGINT[])
+    FROM (SELECT list_transform(vs, lambda v: len(list_filter(bs, lambda b: b < v))) AS cl FROM sorted)
+    UNION ALL
+    SELECT it + 1, ncl, list_transform(list_sort(list_distinct(ncl)), lambda c: len(list_filter(ncl, lambda x: x = c))),
+           sizes
+    FROM (
+        SELECT it, sizes, list_transform(vs, lambda v: len(list_filter(range(2, len(meds) + 1),
+                   lambda j: abs(v - meds[j]) < abs(v - meds[j - 1])))) AS ncl
+        FROM (
+            SELECT it, sizes, vs, list_transform(list_sort(list_distinct(cls)), lambda c:
+                       (vs[list_position(cls, c) + (len(list_filter(cls, lambda x: x = c)) - 1) // 2]
+                        + vs[list_position(cls, c) + len(list_filter(cls, lambda x: x = c)) // 2]) / 2) AS meds
+            FROM rounds, sorted
+            WHERE (prev IS NULL OR sizes <> prev) AND it < 1000
+        )
+    )
+),
+final AS (SELECT cls FROM rounds ORDER BY it DESC LIMIT 1),
+pairs AS (SELECT unnest(vs) AS v, unnest(cls) AS c FROM sorted, final)
+SELECT CAST(row_number() OVER (ORDER BY c) - 1 AS INTEGER) AS class_id, max(v) AS upper_bound,
+       CAST(count(*) AS BIGINT) AS count
+FROM pairs GROUP BY c ORDER BY c"""
