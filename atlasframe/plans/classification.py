@@ -292,3 +292,53 @@ pairs AS (SELECT unnest(vs) AS v, unnest(cls) AS c FROM sorted, final)
 SELECT CAST(row_number() OVER (ORDER BY c) - 1 AS INTEGER) AS class_id, max(v) AS upper_bound,
        CAST(count(*) AS BIGINT) AS count
 FROM pairs GROUP BY c ORDER BY c"""
+
+
+def _fisher_jenks_sql(k: int) -> str:
+    """Least-squares classes by the suffix dynamic programme over distinct values, one CTE per number of
+    classes, then a walk from the smallest value taking the earliest end that stays optimal (within rounding)."""
+    layers = ["best1 AS (SELECT s, cost AS b FROM spans, size WHERE e = m)"]
+    for j in range(2, k + 1):
+        layers.append(f"""best{j} AS (
+    SELECT p.s, min(p.cost + nb.b) AS b FROM spans p JOIN best{j - 1} nb ON nb.s = p.e + 1 GROUP BY p.s
+)""")
+    best_union = "\n    UNION ALL ".join(f"SELECT {j} AS j, s, b FROM best{j}" for j in range(1, k + 1))
+    return f"""WITH RECURSIVE {_ZONE_VALUES_CTE},
+distinct_values AS (SELECT v, CAST(count(*) AS DOUBLE) AS c FROM zone_values GROUP BY v),
+centred AS (
+    SELECT CAST(row_number() OVER (ORDER BY v) AS BIGINT) AS i, v, c,
+           v - (SELECT sum(v * c) / sum(c) FROM distinct_values) AS x
+    FROM distinct_values
+),
+prefix AS (
+    SELECT i, v, c, sum(c) OVER w AS cw, sum(c * x) OVER w AS cs, sum(c * x * x) OVER w AS cq FROM centred
+    WINDOW w AS (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    UNION ALL SELECT CAST(0 AS BIGINT), NULL, 0.0, 0.0, 0.0, 0.0
+),
+size AS (
+    SELECT max(i) AS m, least({k}, max(i)) AS kk, greatest(max_by(cq, i), 1.0) * 1e-12 AS tol FROM prefix
+),
+spans AS (
+    SELECT a.i + 1 AS s, b.i AS e,
+           greatest((b.cq - a.cq) - (b.cs - a.cs) * (b.cs - a.cs) / (b.cw - a.cw), 0.0) AS cost
+    FROM prefix a JOIN prefix b ON b.i > a.i
+),
+{",".join(layers)},
+best AS ({best_union}),
+walk(j, s, e) AS (
+    SELECT 0, CAST(1 AS BIGINT), CAST(0 AS BIGINT)
+    UNION ALL
+    SELECT w.j + 1, w.e + 1,
+           CASE WHEN kk - w.j = 1 THEN m ELSE (
+               SELECT min(p.e) FROM spans p JOIN best nb ON nb.j = kk - w.j - 1 AND nb.s = p.e + 1
+               WHERE p.s = w.e + 1
+                 AND p.cost + nb.b <= (SELECT b FROM best WHERE best.j = kk - w.j AND best.s = w.e + 1) + tol) END
+    FROM walk w, size WHERE w.j < kk
+),
+classes AS (SELECT j - 1 AS class_id, s, e FROM walk WHERE j > 0)
+SELECT CAST(class_id AS INTEGER) AS class_id, (SELECT v FROM prefix WHERE prefix.i = e) AS upper_bound,
+       CAST((SELECT sum(c) FROM prefix WHERE prefix.i BETWEEN s AND e) AS BIGINT) AS count
+FROM classes ORDER BY class_id"""
+
+
+BREAKS_FISHER_JENKS_SQL = _fisher_jenks_sql(DEFAULT_K)

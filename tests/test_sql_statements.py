@@ -57,6 +57,7 @@ CLASSIFICATION_CASES = [
     ("breaks_equal_interval", classification.breaks_equal_interval, classification.BREAKS_EQUAL_INTERVAL_SQL),
     ("breaks_maximum", classification.breaks_maximum, classification.BREAKS_MAXIMUM_SQL),
     ("breaks_jenks_caspall", classification.breaks_jenks_caspall, classification.BREAKS_JENKS_CASPALL_SQL),
+    ("breaks_fisher_jenks", classification.breaks_fisher_jenks, classification.BREAKS_FISHER_JENKS_SQL),
     ("classify_rows", classification.classify_rows, classification.CLASSIFY_ROWS_SQL),
     ("minmax_normalize", classification.minmax_normalize, classification.MINMAX_NORMALIZE_SQL),
     ("fill_missing", classification.fill_missing, classification.FILL_MISSING_SQL),
