@@ -41,9 +41,12 @@ def airport_lookup(airports: DataFrame, code: str = "iata", key: str = "airport_
 
 
 def repeated_codes(airports: DataFrame, code: str = "iata", key: str = "airport_id") -> DataFrame:
-    """Codes shared by more than one airport, with how many and which ids."""
-    return (airports.groupBy(code).agg(F.count(F.lit(1)).alias("n_airports"),
-                                       F.array_sort(F.collect_set(key)).alias("airport_ids"))
+    """Codes shared by more than one airport: how many, the id the lookup keeps and the largest id.
+
+    The state per code is a count and two ids, however many airports share it.
+    """
+    return (airports.groupBy(code).agg(F.count(F.lit(1)).alias("n_airports"), F.min(key).alias("kept_airport_id"),
+                                       F.max(key).alias("max_airport_id"))
             .filter(F.col("n_airports") > 1))
 
 

@@ -66,7 +66,8 @@ def test_lookup_prefers_smallest_id_for_shared_code(spark):
                                      "airport_id long, iata string, lat double, lon double, country string")
     got = {r["code"]: r["country"] for r in flows.airport_lookup(airports).collect()}
     assert got == {"X": "Q", "Y": "R"}
-    assert [r["iata"] for r in flows.repeated_codes(airports).collect()] == ["X"]
+    assert [(r["iata"], r["n_airports"], r["kept_airport_id"]) for r in flows.repeated_codes(airports).collect()] == \
+        [("X", 2, 1)]
 
 
 def test_flow_width_known_answer(spark):
