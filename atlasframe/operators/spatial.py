@@ -33,6 +33,8 @@ CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
 NOT_SIGNIFICANT = "Not significant"
 #: Relative tolerance under which a simulated local I counts as equal to the observed one.
 TIE_TOLERANCE = 1e-9
+#: Zones whose permutations are evaluated together in one array operation.
+ZONES_PER_BLOCK = 64
 
 
 def vertices(df: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
@@ -181,18 +183,26 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
         draws_all, at, z_at, total, count = shipped.value
         for pdf in batches:
             out = np.full(len(pdf), np.nan)
-            for row, (own, z_i, lag_i, k) in enumerate(zip(pdf["pos"], pdf["z"], pdf["lag"], pdf["k"])):
-                k = min(int(k), draws_all.shape[1])
+            own = pdf["pos"].to_numpy(np.int64)
+            z_i = pdf["z"].to_numpy(float)
+            lag_i = pdf["lag"].to_numpy(float)
+            ks = np.minimum(pdf["k"].to_numpy(np.int64), draws_all.shape[1])
+            for k in np.unique(ks):
                 if k == 0 or total == 0:
                     continue
-                draws = draws_all[:, :k]
-                picked = z_at[np.searchsorted(at, np.where(draws >= own, draws + 1, draws))]
-                sim = (count - 1) * z_i * picked.mean(axis=1) / total
-                observed = (count - 1) * z_i * lag_i / total
-                # A draw equal to the observed value up to rounding counts as at least as large, so
-                # ties do not flip with the summation order of the lag.
-                larger = int((sim >= observed - TIE_TOLERANCE * max(1.0, abs(observed))).sum())
-                out[row] = (min(larger, permutations - larger) + 1) / (permutations + 1)
+                draws = draws_all[None, :, :k]
+                rows = np.nonzero(ks == k)[0]
+                # Zones with the same number of neighbours are done together, a block at a time.
+                for start in range(0, len(rows), ZONES_PER_BLOCK):
+                    r = rows[start:start + ZONES_PER_BLOCK]
+                    picked = z_at[np.searchsorted(at, np.where(draws >= own[r, None, None], draws + 1, draws))]
+                    sim = (count - 1) * z_i[r, None] * picked.mean(axis=2) / total
+                    observed = (count - 1) * z_i[r] * lag_i[r] / total
+                    # A draw equal to the observed value up to rounding counts as at least as large, so
+                    # ties do not flip with the summation order of the lag.
+                    floor = observed - TIE_TOLERANCE * np.maximum(1.0, np.abs(observed))
+                    larger = (sim >= floor[:, None]).sum(axis=1)
+                    out[r] = (np.minimum(larger, permutations - larger) + 1) / (permutations + 1)
             yield pd.DataFrame({key: pdf[key].to_numpy(np.int64), "p_sim": out})
 
     spread = zones.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
