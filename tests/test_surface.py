@@ -146,3 +146,29 @@ def test_spline_known_answer(spark):
     targets = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 1.0), (3, 1.0, 0.0)], "k int, x double, y double")
     got = {r["k"]: r["value"] for r in S.evaluate_spline_points(model, targets, "k").collect()}
     assert got == pytest.approx({1: 6.085367, 2: 30.0, 3: 15.0}, abs=1e-6)
+
+
+def test_idw_within_radius_matches_brute_force(spark):
+    st = stations(spark, n=60, seed=9, field=lambda x, y: np.cos(x / 50) * 12 + y / 20)
+    pdf = st.toPandas()
+    radius, res = 30.0, 10
+    got = {(r["ix"], r["iy"]): r["value"] for r in S.idw_within_radius(st, radius, res=res).collect()}
+    xs, ys = S.grid_axes(res)
+    assert len(got) == 2 * res * res
+    for (ix, iy), v in got.items():
+        d2 = (xs[ix] - pdf["lon"].to_numpy()) ** 2 + (ys[iy] - pdf["lat"].to_numpy()) ** 2
+        near = d2 <= radius * radius
+        if not near.any():
+            assert v is None
+            continue
+        w = 1 / np.maximum(d2[near], 1e-20)
+        assert v == pytest.approx(float((w * pdf["mean_temp_c"].to_numpy()[near]).sum() / w.sum()), rel=1e-9)
+
+
+def test_idw_within_a_radius_covering_everything_equals_idw(spark):
+    st = stations(spark, n=30, seed=4)
+    full = {(r["ix"], r["iy"]): r["value"] for r in S.idw_interpolate(st, res=4).collect()}
+    near = {(r["ix"], r["iy"]): r["value"] for r in S.idw_within_radius(st, 500.0, res=4).collect()}
+    assert near.keys() == full.keys()
+    for k in full:
+        assert near[k] == pytest.approx(full[k], rel=1e-9)
