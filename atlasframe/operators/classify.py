@@ -249,7 +249,7 @@ def fisher_jenks_split(values: np.ndarray, counts: np.ndarray, k: int) -> list[i
     the earliest optimal class end at each step gives the lexicographically
     smallest break list among equal optima.  The optimal first-class end is
     monotone in the start index, so each layer is solved by divide and
-    conquer in O(m log m).
+    conquer in O(m log m), one vectorised pass per recursion depth.
     """
     m = len(values)
     k = min(k, m)
@@ -275,19 +275,34 @@ def fisher_jenks_split(values: np.ndarray, counts: np.ndarray, k: int) -> list[i
         cur = np.full(m, np.inf)
         arg = np.full(m, -1)
         prev = best[j - 1]
-        stack = [(0, m - j, 0, m - j)]
-        while stack:
-            lo, hi, elo, ehi = stack.pop()
-            if lo > hi:
-                continue
-            s = (lo + hi) // 2
-            a, b = max(s, elo), min(m - j, ehi)
-            es = np.arange(a, b + 1)
-            tot = cost(s, es) + prev[es + 1]
-            i = int(np.argmax(tot <= tot.min() + tol))
-            cur[s], arg[s] = tot[i], es[i]
-            stack.append((lo, s - 1, elo, es[i]))
-            stack.append((s + 1, hi, es[i], ehi))
+        # Divide and conquer, one recursion depth at a time: every open interval of starts is split at
+        # its middle start, whose candidate ends (between the bounds its neighbours allow) are scored
+        # together in one vectorised pass.
+        lo, hi = np.array([0]), np.array([m - j])
+        elo, ehi = np.array([0]), np.array([m - j])
+        while len(lo):
+            mid = (lo + hi) // 2
+            a = np.maximum(mid, elo)
+            b = np.minimum(m - j, ehi)
+            n_cand = b - a + 1
+            seg_start = np.concatenate([[0], np.cumsum(n_cand)[:-1]])
+            owner = np.repeat(np.arange(len(mid)), n_cand)
+            es = a[owner] + (np.arange(int(n_cand.sum())) - seg_start[owner])
+            s_of = mid[owner]
+            w = cw[es + 1] - cw[s_of]
+            t = cs[es + 1] - cs[s_of]
+            tot = np.maximum(cq[es + 1] - cq[s_of] - t * t / w, 0.0) + prev[es + 1]
+            seg_min = np.minimum.reduceat(tot, seg_start)
+            first = np.where(tot <= seg_min[owner] + tol, np.arange(len(tot)), len(tot))
+            pick = np.minimum.reduceat(first, seg_start)
+            cur[mid], arg[mid] = tot[pick], es[pick]
+            best_e = es[pick]
+            left = mid - 1 >= lo
+            right = mid + 1 <= hi
+            lo, hi, elo, ehi = (np.concatenate([lo[left], (mid + 1)[right]]),
+                                np.concatenate([(mid - 1)[left], hi[right]]),
+                                np.concatenate([elo[left], best_e[right]]),
+                                np.concatenate([best_e[left], ehi[right]]))
         best.append(cur)
         ends.append(arg)
     out, s = [], 0
