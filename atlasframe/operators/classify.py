@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasframe.operators.quantiles import exact_percentiles, ranked_values, value_counts
@@ -404,6 +404,37 @@ def class_fit(df: DataFrame, value: str, breaks: Sequence[float]) -> dict[str, f
     return {"adcm": row["adcm"] or 0.0, "sse": row["sse"] or 0.0, "sst": sst or 0.0}
 
 
+def class_fits(df: DataFrame, value: str, breaks: dict[str, Sequence[float]]) -> dict[str, dict[str, float]]:
+    """ADCM, within-class and total squared deviations of several break lists in one pass.
+
+    Each value is listed once per scheme with its class there; the class
+    medians of all schemes come from one distributed order statistic keyed by
+    (scheme, class), and the sums from one aggregation, so the cost does not
+    grow with a job per scheme.
+    """
+    names = list(breaks)
+    v = F.col(value).cast("double")
+    listed = (df.select(v.alias("v")).filter(F.col("v").isNotNull())
+              .select("v", F.posexplode(F.array(*[class_of(F.col("v"), breaks[n]) for n in names]))
+                      .alias("scheme", "k")))
+    med = exact_percentiles(listed, "v", [0.5], by=["scheme", "k"]).select("scheme", "k", F.col("value").alias("med"))
+    stats = listed.groupBy("scheme", "k").agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
+    per_class = (listed.join(med, ["scheme", "k"]).join(stats, ["scheme", "k"])
+                 .groupBy("scheme", "k", "n", "mean")
+                 .agg(F.sum(F.abs(F.col("v") - F.col("med"))).alias("adcm"),
+                      F.sum((F.col("v") - F.col("mean")) ** 2).alias("sse")))
+    # Total squared deviation from the overall mean, from the class sums: Σ sse_c + n_c (mean_c − mean)².
+    overall = F.sum(F.col("n") * F.col("mean")).over(Window.partitionBy("scheme")) / \
+        F.sum("n").over(Window.partitionBy("scheme"))
+    rows = (per_class.withColumn("between", F.col("n") * (F.col("mean") - overall) ** 2)
+            .groupBy("scheme").agg(F.sum("adcm").alias("adcm"), F.sum("sse").alias("sse"),
+                                   (F.sum("sse") + F.sum("between")).alias("sst"))
+            .collect())
+    got = {names[r["scheme"]]: {"adcm": r["adcm"] or 0.0, "sse": r["sse"] or 0.0, "sst": r["sst"] or 0.0}
+           for r in rows}
+    return {n: got.get(n, {"adcm": 0.0, "sse": 0.0, "sst": 0.0}) for n in names}
+
+
 def bounded_ramp(value: Column, lo: float | Column, hi: float | Column) -> Column:
     """Position of ``value`` on a ramp from ``lo`` to ``hi``, clamped to [0, 1]; null stays null."""
     t = (value - lo) / (F.lit(hi) - lo if not isinstance(hi, Column) else hi - lo)

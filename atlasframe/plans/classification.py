@@ -107,14 +107,16 @@ def compare_classifications(spark: SparkSession, tables_dir: str, k: int = DEFAU
                             out_dir: str | None = None) -> DataFrame:
     """Breaks, ADCM, ADCM gain over maximum breaks, and GVF per scheme, also written as CSV."""
     values = positive_values(spark, tables_dir).select("v").persist()
-    baseline = C.class_fit(values, "v", C.breaks_maximum(values, "v", k))["adcm"]
+    breaks = {scheme: C.breaks_for(values, "v", scheme, k) for scheme in COMPARED_SCHEMES}
+    breaks["maximum_breaks"] = C.breaks_maximum(values, "v", k)
+    fits = C.class_fits(values, "v", breaks)
+    baseline = fits["maximum_breaks"]["adcm"]
     rows = []
     for scheme in COMPARED_SCHEMES:
-        breaks = C.breaks_for(values, "v", scheme, k)
-        fit = C.class_fit(values, "v", breaks)
+        fit = fits[scheme]
         gain = None if scheme == "equal_interval" or not baseline else 1 - fit["adcm"] / baseline
         gvf = 1 - fit["sse"] / fit["sst"] if fit["sst"] else None
-        rows.append((scheme, k, ", ".join(f"{b:.2f}" for b in breaks), _round(fit["adcm"], 3),
+        rows.append((scheme, k, ", ".join(f"{b:.2f}" for b in breaks[scheme]), _round(fit["adcm"], 3),
                      _round(gain, 3), _round(gvf, 3)))
     report = spark.createDataFrame(
         rows, "scheme string, k int, breaks string, adcm double, adcm_gain double, gvf double")
