@@ -390,20 +390,6 @@ def grouped_quantile_classes(df: DataFrame, value: str, by: Sequence[str], k: in
 # ---------------------------------------------------------------------------
 
 
-def class_fit(df: DataFrame, value: str, breaks: Sequence[float]) -> dict[str, float]:
-    """ADCM (Σ|v − class median|), within-class and total squared deviations."""
-    cls = class_of(F.col(value), breaks)
-    with_cls = df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull()).withColumn("k", cls)
-    med = exact_percentiles(with_cls, "v", [0.5], by=["k"]).select("k", F.col("value").alias("med"))
-    stats = with_cls.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
-    joined = with_cls.join(med, "k").join(stats, "k")
-    row = joined.agg(F.sum(F.abs(F.col("v") - F.col("med"))).alias("adcm"),
-                     F.sum((F.col("v") - F.col("mean")) ** 2).alias("sse")).first()
-    mean = with_cls.agg(F.avg("v")).first()[0]
-    sst = with_cls.agg(F.sum((F.col("v") - F.lit(mean)) ** 2)).first()[0]
-    return {"adcm": row["adcm"] or 0.0, "sse": row["sse"] or 0.0, "sst": sst or 0.0}
-
-
 def class_fits(df: DataFrame, value: str, breaks: dict[str, Sequence[float]]) -> dict[str, dict[str, float]]:
     """ADCM, within-class and total squared deviations of several break lists in one pass.
 

@@ -109,3 +109,17 @@ def test_approx_quantile_ranks_within_error(spark, tables):
         lo, hi = values.index(b) + 1, n - values[::-1].index(b)
         target = math.ceil(n * i / 5)
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_class_fits_match_direct_sums(spark):
+    rng = np.random.default_rng(12)
+    values = [float(x) for x in rng.integers(1, 200, size=150)]
+    breaks = {"a": [50.0, 120.0, 199.0], "b": C.breaks_quantiles(frame(spark, values), "v", 4)}
+    fits = C.class_fits(frame(spark, values), "v", breaks)
+    v = np.array(values)
+    for name, bs in breaks.items():
+        cls = np.searchsorted(np.asarray(bs), v, side="left")
+        adcm = sum(np.abs(v[cls == c] - np.median(v[cls == c])).sum() for c in np.unique(cls))
+        assert fits[name]["adcm"] == pytest.approx(adcm)
+        assert fits[name]["sse"] == pytest.approx(_sse(values, bs))
+        assert fits[name]["sst"] == pytest.approx(((v - v.mean()) ** 2).sum())
