@@ -171,7 +171,8 @@ def _rounds_in_one_task(counts: DataFrame, start: Sequence[float],
 
 
 def breaks_natural(df: DataFrame, value: str, k: int = 5,
-                   in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT) -> list[float]:
+                   in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT,
+                   start: Sequence[float] | None = None) -> list[float]:
     """One-dimensional k-means (Lloyd's rounds) started from the quantile classes.
 
     Each round is one aggregation over the distinct values: class means, then
@@ -182,7 +183,7 @@ def breaks_natural(df: DataFrame, value: str, k: int = 5,
     """
     counts = value_counts(df, value).persist()
     try:
-        start = breaks_quantiles(df, value, k)
+        start = breaks_quantiles(df, value, k) if start is None else list(start)
         if not start:
             return []
         if counts.count() <= in_task_max:
@@ -202,14 +203,15 @@ def breaks_natural(df: DataFrame, value: str, k: int = 5,
 
 
 def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5,
-                         in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT) -> list[float]:
+                         in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT,
+                         start: Sequence[float] | None = None) -> list[float]:
     """Jenks–Caspall: from the quantile classes, move values to the nearest class median until stable.
 
     The ranked distinct values are kept in memory across rounds; a class is a
     contiguous rank interval, so its median is the value at one or two ranks,
     found with a filter.  Ties go to the lower class; empty classes disappear.
     """
-    start = breaks_quantiles(df, value, k)
+    start = breaks_quantiles(df, value, k) if start is None else list(start)
     if not start:
         return []
     counts = value_counts(df, value)

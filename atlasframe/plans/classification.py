@@ -107,7 +107,10 @@ def compare_classifications(spark: SparkSession, tables_dir: str, k: int = DEFAU
                             out_dir: str | None = None) -> DataFrame:
     """Breaks, ADCM, ADCM gain over maximum breaks, and GVF per scheme, also written as CSV."""
     values = positive_values(spark, tables_dir).select("v").persist()
-    breaks = {scheme: C.breaks_for(values, "v", scheme, k) for scheme in COMPARED_SCHEMES}
+    quantiles = C.breaks_quantiles(values, "v", k)
+    breaks = {"quantiles": quantiles, "equal_interval": C.breaks_equal_interval(values, "v", k),
+              "natural_breaks": C.breaks_natural(values, "v", k, start=quantiles),
+              "jenks_caspall": C.breaks_jenks_caspall(values, "v", k, start=quantiles)}
     breaks["maximum_breaks"] = C.breaks_maximum(values, "v", k)
     fits = C.class_fits(values, "v", breaks)
     baseline = fits["maximum_breaks"]["adcm"]
