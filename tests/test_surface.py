@@ -172,3 +172,30 @@ def test_idw_within_a_radius_covering_everything_equals_idw(spark):
     assert near.keys() == full.keys()
     for k in full:
         assert near[k] == pytest.approx(full[k], rel=1e-9)
+
+
+def test_contour_bands_match_definition(spark):
+    res = 8
+    xs, ys = S.grid_axes(res)
+    gx, gy = np.meshgrid(xs, ys)
+    # A made-up surface with one blank node.
+    vals = gx / 20.0 + gy / 15.0
+    vals[3, 4] = np.nan
+    rows = [(int(i), int(j), float(xs[i]), float(ys[j]), None if np.isnan(vals[j, i]) else float(vals[j, i]))
+            for j in range(len(ys)) for i in range(len(xs))]
+    grid = spark.createDataFrame(rows, "ix int, iy int, x double, y double, value double")
+    levels = S.contour_levels(grid)
+    got = {r["band"]: r for r in S.contour_bands(grid, levels).collect()}
+    v = vals.ravel()
+    x, y = gx.ravel(), gy.ravel()
+    keep = ~np.isnan(v)
+    band = np.minimum(np.searchsorted(levels, v[keep], side="right") - 1, len(levels) - 2)
+    for b in np.unique(band):
+        sel = band == b
+        r = got[int(b)]
+        assert r["n_nodes"] == int(sel.sum())
+        assert (r["lower"], r["upper"]) == (levels[b], levels[b + 1])
+        assert (r["min_x"], r["max_x"]) == (x[keep][sel].min(), x[keep][sel].max())
+        assert (r["min_y"], r["max_y"]) == (y[keep][sel].min(), y[keep][sel].max())
+    assert len(got) == len(np.unique(band))
+    assert levels[0] <= np.nanmin(vals) and levels[-1] >= np.nanmax(vals) and len(levels) - 1 <= 15
