@@ -199,3 +199,12 @@ def test_contour_bands_match_definition(spark):
         assert (r["min_y"], r["max_y"]) == (y[keep][sel].min(), y[keep][sel].max())
     assert len(got) == len(np.unique(band))
     assert levels[0] <= np.nanmin(vals) and levels[-1] >= np.nanmax(vals) and len(levels) - 1 <= 15
+
+
+def test_mask_blanks_only_the_edge_columns(spark):
+    res = 5
+    grid = S.regular_grid(spark, res).withColumn("value", F.lit(1.0))
+    rows = S.mask_grid(grid).collect()
+    assert len(rows) == 2 * res * res
+    blank = {(r["ix"], r["iy"]) for r in rows if r["value"] is None}
+    assert blank == {(ix, iy) for ix in (0, 2 * res - 1) for iy in range(res)}
