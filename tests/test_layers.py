@@ -39,3 +39,22 @@ def test_risk_layer_matches_definition(spark, tables):
         assert got[c][0] == want[c][0]
         assert got[c][1] == pytest.approx(want[c][1], rel=1e-9)
         assert got[c][2] == pytest.approx(want[c][2], rel=1e-9)
+
+
+def test_geojson_export_round_trips_exactly(spark, tables):
+    import json
+    import tempfile
+
+    lines = [json.loads(r["feature"]) for r in
+             layers.geojson_export(spark, tables, out_dir=tempfile.mkdtemp(prefix="atlasframe-geojson-")).collect()]
+    master = preprocess.master(spark, tables).select("feature_id", "iso_a3", "country_name", "co2_per_capita",
+                                                     "geometry").collect()
+
+    def key(props):
+        return (props["feature_id"], props["iso_a3"], props["country_name"], props["co2_per_capita"])
+
+    got = sorted((key(f["properties"]), json.dumps(f["geometry"]["coordinates"])) for f in lines)
+    want = sorted((key(r.asDict()), json.dumps([[[[v["x"], v["y"]] for v in ring] for ring in part]
+                                                for part in r["geometry"]])) for r in master)
+    assert all(f["type"] == "Feature" and f["geometry"]["type"] == "MultiPolygon" for f in lines)
+    assert got == want
