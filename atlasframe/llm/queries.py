@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasframe.llm import byte_bpe, exact_dedup, source_mix
+from atlasframe.llm import byte_bpe, exact_dedup, simhash, source_mix
 from atlasframe.llm.storage import table
 
 
@@ -16,6 +16,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near copies."""
+    groups = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, and when it reads them."""
     return source_mix.mix(table(spark, tables_dir, "documents"))
