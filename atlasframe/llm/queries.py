@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasframe.llm import byte_bpe, exact_dedup, simhash, source_mix
+from atlasframe.llm import byte_bpe, exact_dedup, personal_data, simhash, source_mix, url_filter
 from atlasframe.llm.storage import table
 
 
@@ -16,6 +16,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Host and path starts with their verdicts, and names that spam hosts go by.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+SPAM_NAMES = ("casino-win", "free-bets", "cheap-pills", "ads-track")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL with the rule that fits it and whether it may be used."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), URL_RULES, spam_names=SPAM_NAMES)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    kinds = F.transform("checked", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{kind}")
+              for number, kind in enumerate(("email", "ip", "card", "phone"))]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text("checked"), 256).alias("base_sha256"),
+                        personal_data.span_text("spans").alias("spans"))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near copies."""
     groups = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
