@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasframe.llm import byte_bpe, exact_dedup, personal_data, simhash, source_mix, url_filter
+from atlasframe.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, personal_data, simhash, source_mix,
+                             token_counts, toxicity, url_filter)
 from atlasframe.llm.storage import table
 
 
@@ -16,6 +17,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def unigram_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document under the vocabulary of 32,000 pieces, read as a unigram model."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed part of the documents, by id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; documents of the held-out fifth are never learnt from."""
+    docs = table(spark, tables_dir, "documents")
+    model = language_id.train(docs.where(_fold(5) != 0))
+    judged = language_id.identify(docs, model)
+    return judged.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> dict[str, float]:
+    """Learnt from the labelled documents outside the held-out third."""
+    labels = table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & (_fold(3) != 1)).select("doc_id", "toxic")
+    return toxicity.train(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+#: Documents that score at least this much count as toxic.
+TOXIC = 0.7
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is; labels of the held-out third are never learnt from."""
+    score = toxicity.toxicity(F.col("text"), toxicity_model(spark, tables_dir))
+    scored = table(spark, tables_dir, "documents").select("doc_id", (_fold(3) == 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
 #: Host and path starts with their verdicts, and names that spam hosts go by.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SPAM_NAMES = ("casino-win", "free-bets", "cheap-pills", "ads-track")
@@ -42,6 +78,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies and its group."""
+    return embedding_dedup.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, and when it reads them."""
     return source_mix.mix(table(spark, tables_dir, "documents"))
