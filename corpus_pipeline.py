@@ -41,10 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as the mix reads it; documents without words are not read."""
     read = source_mix.mix(docs).groupBy(F.col("doc_id").alias("read_id")).agg(F.first("positions").alias("positions"))
-    placed = docs.join(read, docs["doc_id"].eqNullSafe(read["read_id"])).withColumn("position", F.explode("positions"))
+    whole = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("doc"))  # columns may have any name
+    placed = whole.join(read, F.col("doc.doc_id").eqNullSafe(F.col("read_id"))).withColumn("position", F.explode("positions"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = placed.repartitionByRange(partitions, "position", "read_id").sortWithinPartitions("position", "read_id")
-    return ordered.select(*(docs[name] for name in docs.columns))
+    return ordered.select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
