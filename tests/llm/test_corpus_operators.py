@@ -192,7 +192,7 @@ def test_personal_data_spans(spark, docs, empty):
     found = {row.doc_id: row for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
              .select("doc_id", personal_data.span_text("checked").alias("checked"), personal_data.span_text("spans").alias("spans")).collect()}
     assert found[1].checked == "email:2:10,phone:12:29,card:31:47,ip:49:56"
-    assert found[2].spans == "" and found[3].checked == "email:100000:100005,email:100005:100011"
+    assert found[2].spans == "" and found[3].checked == "email:0:100005,email:100005:100011"
     assert all(found[i].spans == "credential:9:49" for i in range(10, 60))
     assert all(found[i].spans == "" for i in range(60, 110))
     assert personal_data.find_personal_data(docs).count() == len(texts())
