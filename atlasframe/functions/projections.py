@@ -234,9 +234,3 @@ def projector(name: str | None) -> Projector:
     if key not in CRS_ALIASES:
         raise ValueError(f"unknown coordinate system {name!r}; known: {sorted(CRS_ALIASES)}")
     return CRS_ALIASES[key]()
-
-
-def project_point(lon: Column, lat: Column, crs: str) -> Column:
-    """``STRUCT<x, y>`` of a point projected to ``crs``."""
-    x, y = projector(crs)(lon, lat)
-    return F.struct(x.alias("x"), y.alias("y"))

@@ -49,10 +49,6 @@ def _merge(breaks: Sequence[float]) -> list[float]:
     return out
 
 
-def _positive(df: DataFrame, value: str) -> DataFrame:
-    return df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-
-
 # ---------------------------------------------------------------------------
 # Schemes: each returns a Python list of upper bounds
 # ---------------------------------------------------------------------------
@@ -421,9 +417,3 @@ def class_fits(df: DataFrame, value: str, breaks: dict[str, Sequence[float]]) ->
     got = {names[r["scheme"]]: {"adcm": r["adcm"] or 0.0, "sse": r["sse"] or 0.0, "sst": r["sst"] or 0.0}
            for r in rows}
     return {n: got.get(n, {"adcm": 0.0, "sse": 0.0, "sst": 0.0}) for n in names}
-
-
-def bounded_ramp(value: Column, lo: float | Column, hi: float | Column) -> Column:
-    """Position of ``value`` on a ramp from ``lo`` to ``hi``, clamped to [0, 1]; null stays null."""
-    t = (value - lo) / (F.lit(hi) - lo if not isinstance(hi, Column) else hi - lo)
-    return F.when(value.isNotNull(), F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)))

@@ -129,8 +129,8 @@ def population_from_emissions(emissions: DataFrame) -> DataFrame:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Trimmed text parsed as a plain decimal number, else null ('12,5', 'n/a', '' give null)."""
-    t = F.trim(text)
+    """Text without surrounding white space of any kind parsed as a plain decimal number, else null ('12,5', 'n/a', '' give null)."""
+    t = F.regexp_extract(text, r"^\s*(.*?)\s*$", 1)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 

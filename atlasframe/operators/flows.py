@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasframe.session import checkpoint_dir
+
 
 def node_degrees(routes: DataFrame, src: str = "src_iata", dst: str = "dst_iata") -> DataFrame:
     """Departures and arrivals per code in one aggregation: each route is one row per end."""
@@ -55,12 +57,16 @@ BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else stored once.
 
-    The count is one cheap job over the lookup; beyond the bound the join is
-    a shuffle join whose skewed partitions AQE splits.
+    The count is one cheap job over the lookup.  Beyond the bound the join is a
+    shuffle join; AQE can split a hub's partition only if both sides are shuffled
+    for the join itself, which a stored table is and an aggregation on the join key is not.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def geocode_edges(routes: DataFrame, lookup: DataFrame, src: str = "src_iata", dst: str = "dst_iata") -> DataFrame:

@@ -57,17 +57,6 @@ def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) ->
                          (F.col("off") + F.col("cum")).alias("end"), "n")
 
 
-def values_at_ranks(ranked: DataFrame, ranks: Column, by: Sequence[str] = ()) -> DataFrame:
-    """``(by…, r, v)``: the value at each rank of the array column ``ranks``.
-
-    ``ranks`` may depend on the group (e.g. on ``n``); each distinct value row
-    emits only the wanted ranks it covers, so no join is needed.
-    """
-    hits = ranked.select(*by, "v", F.explode(F.filter(ranks, lambda r: (r >= F.col("start")) & (r < F.col("end"))))
-                         .alias("r"))
-    return hits.select(*by, "r", "v")
-
-
 def exact_percentiles(df: DataFrame, value: str | Column, fractions: Sequence[float],
                       by: Sequence[str] = (), ranked: DataFrame | None = None) -> DataFrame:
     """Linear-interpolation percentiles ``(by…, i, fraction, value)``, i indexing ``fractions``.
@@ -106,14 +95,6 @@ def percentile_list(df: DataFrame, value: str | Column, fractions: Sequence[floa
     return out
 
 
-def grouped_percentile_arrays(df: DataFrame, value: str | Column, fractions: Sequence[float],
-                              by: Sequence[str]) -> DataFrame:
-    """``(by…, values ARRAY<DOUBLE>)`` with the percentiles in the order of ``fractions``."""
-    p = exact_percentiles(df, value, fractions, by)
-    return p.groupBy(*by).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))),
-                                          lambda s: s["value"]).alias("values"))
-
-
 def key_positions(df: DataFrame, key: str) -> DataFrame:
     """``(key, pos)``: each distinct key's 0-based position in ascending key order.
 

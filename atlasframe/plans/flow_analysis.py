@@ -161,7 +161,7 @@ def airport_flow_layer(spark: SparkSession, tables_dir: str, n: int = DASHBOARD_
     lookup = flows.airport_lookup(preprocess.airports(spark, tables_dir))
     a = lookup.select(F.col("code").alias("code_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     b = lookup.select(F.col("code").alias("code_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
-    placed = top.join(F.broadcast(a), "code_a").join(F.broadcast(b), "code_b")
+    placed = b.join(F.broadcast(a.join(F.broadcast(top), "code_a")), "code_b")  # the cut pairs are few, the airports may not be
     _, hi = scale.min_max(top, "num_routes")
     width = F.lit(0.5) + F.col("num_routes") / float(hi) * 4 if hi else F.lit(0.5)
     tooltip = F.format_string("%s - %s: %d routes", F.col("code_a"), F.col("code_b"), F.col("num_routes"))

@@ -8,6 +8,8 @@ without a checkpoint directory gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atlasframe.session import checkpoint_dir
@@ -29,5 +31,10 @@ def store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = N
     return write_layer(df, f"{root}/{name}")
 
 
+def step_dir(spark: SparkSession) -> str:
+    """A new folder for one call's intermediate tables, which results that are read later still need."""
+    return f"{output_dir(spark)}/steps/{uuid.uuid4().hex}"
+
+
 def stored_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     return f"{out_dir or output_dir(spark)}/{name}"

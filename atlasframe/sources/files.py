@@ -118,7 +118,3 @@ def write_layer(df: DataFrame, path: str) -> DataFrame:
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Write a small report table as CSV with a header row, in a single part file."""
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
-
-
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    df.select(column).write.mode("overwrite").text(path)

@@ -17,21 +17,21 @@ from pyspark.sql import functions as F
 
 from atlasframe.operators import clean, flows
 from atlasframe.plans import preprocess
-from atlasframe.plans.workspace import checkpoint_dir, output_dir
+from atlasframe.plans.workspace import output_dir
 from atlasframe.sources.tables import AIR_ROUTES, table_path
 
-#: Files taken per micro-batch.
-FILES_PER_TRIGGER = 1
 
-
-def route_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def route_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Route records as a file stream with the declared schema.
 
     ``path`` is a folder that route files land in, or a single Parquet file;
     a single file is watched through its folder with a name filter, since a
-    file stream source always lists a folder.
+    file stream source always lists a folder.  All new files make one micro-batch
+    unless ``files_per_trigger`` sets a limit.
     """
-    reader = spark.readStream.schema(AIR_ROUTES).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(AIR_ROUTES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -73,11 +73,14 @@ def start_country_flows(spark: SparkSession, routes_path: str, airports_tables_d
 
 
 def streaming_country_flows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Consume the route table as a stream until it is exhausted and return the stored counts."""
+    """Consume the route table as a stream until it is exhausted and return the stored counts.
+
+    The stream's progress lies beside its table, so a run into another folder counts everything afresh.
+    """
     routes_path = table_path(tables_dir, "air_routes")
     key = preprocess.run_key(routes_path)
     out = f"{out_dir or output_dir(spark)}/streaming_country_flows/{key}"
-    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/country_flows/{key}"
+    checkpoint = f"{out}-progress"
     query = start_country_flows(spark, routes_path, tables_dir, out, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(out)

@@ -80,3 +80,8 @@ def test_scale_symbols_known_answer(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 10.0), (3, 100.0), (4, 1000.0)], "id int, v double")
     got = [r["size"] for r in scale.scale_symbols(df, "v", 10, 1000, "area").orderBy("id").collect()]
     assert got == pytest.approx([10, 18.918919, 108.108108, 1000], abs=1e-5)
+
+
+def test_coordinates_lose_white_space_of_any_kind(spark):
+    rows = spark.createDataFrame([("\t12.5 \n",), (" -3",), ("12,5",), ("",)], "text string")
+    assert [r[0] for r in rows.select(clean.parse_decimal(F.col("text"))).collect()] == [12.5, -3.0, None, None]

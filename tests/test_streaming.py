@@ -33,6 +33,12 @@ def test_restart_neither_loses_nor_double_counts(spark, tables):
     assert sum(partial.values()) < sum(whole.values())
 
 
+def test_a_second_output_folder_gets_full_counts(spark, tables):
+    folders = [tempfile.mkdtemp(prefix="atlasframe-stream-") for _ in range(2)]
+    first, second = (counts(streaming_flows.streaming_country_flows(spark, tables, folder)) for folder in folders)
+    assert first == second and first
+
+
 def test_full_preprocessing_resumes(spark, tables):
     from atlasframe.plans import preprocess
 

@@ -208,3 +208,11 @@ def test_mask_blanks_only_the_edge_columns(spark):
     assert len(rows) == 2 * res * res
     blank = {(r["ix"], r["iy"]) for r in rows if r["value"] is None}
     assert blank == {(ix, iy) for ix in (0, 2 * res - 1) for iy in range(res)}
+
+
+def test_tiled_spline_returns_every_node_with_stations_in_one_hemisphere(spark):
+    rows = [(float(-170 + 9 * i % 160), float(-80 + 13 * i % 160), float(i % 30)) for i in range(120)]
+    stations = spark.createDataFrame(rows, "lon double, lat double, mean_temp_c double")
+    nodes = S.tiled_spline_interpolate(stations, 20).collect()
+    assert len({(n.ix, n.iy) for n in nodes}) == len(nodes) == 2 * 20 * 20
+    assert all(n.value is not None for n in nodes)
