@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 WIDTH = 1 << 14
 #: Sampled documents of each language, on average.
-SAMPLE = 1500
+SAMPLE = 1000
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
@@ -118,7 +118,9 @@ def train(known: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", l
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches]).sort_values(["text", "lang"])
-        vectors = np.array([np.append(vector(text, idf), 1.0) for text in rows["text"]]).reshape(-1, WIDTH + 1)
+        vectors = np.ones((len(rows), WIDTH + 1), np.float32)  # the last column is the intercept's
+        for place, text in enumerate(rows["text"]):
+            vectors[place, :-1] = vector(text, idf)
         classes = np.array([languages.index(lang) for lang in rows["lang"]], int)
         held_back = np.arange(len(rows)) % 5 == 0
         weights = follow_the_leader(vectors[~held_back], classes[~held_back], len(languages))
