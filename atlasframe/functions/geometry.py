@@ -125,3 +125,31 @@ def circle_ring(cx: Column, cy: Column, radius: float, segments: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(segments)), lambda k: F.struct(
         (cx + F.cos(F.when(k == segments, 0).otherwise(k) * step) * radius).alias("x"),
         (cy + F.sin(F.when(k == segments, 0).otherwise(k) * step) * radius).alias("y")))
+
+
+def _ring_place(ring: Column, x: Column, y: Column) -> Column:
+    """Where a point lies: 1 inside the ring by the even-odd rule, 0 on its edge, -1 outside."""
+    n = F.size(ring)
+
+    def step(acc: Column, i: Column) -> Column:
+        a, b = F.get(ring, i), F.get(ring, F.when(i + 1 == n, F.lit(0)).otherwise(i + 1))
+
+        def judge(e: Column) -> Column:
+            turn = (e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"])
+            on_edge = ((turn == 0) & x.between(F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]))
+                       & y.between(F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])))
+            crossed = ((e["ay"] > y) != (e["by"] > y)) & ((turn > 0) == (e["by"] > e["ay"]))
+            return (F.when((acc == 0) | on_edge, F.lit(0)).when(crossed, -acc).otherwise(acc))
+
+        return let(F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")), judge)
+
+    return F.when(n >= 1, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(-1), step)).otherwise(F.lit(-1))
+
+
+def polygon_contains(geometry: Column, x: Column, y: Column) -> Column:
+    """Whether some part holds the point: in its shell or on the edge, and not strictly inside a hole."""
+    def part_holds(part: Column) -> Column:
+        holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
+        return (_ring_place(F.get(part, 0), x, y) >= 0) & ~F.exists(holes, lambda hole: _ring_place(hole, x, y) > 0)
+
+    return F.exists(F.filter(geometry, lambda part: F.size(part) > 0), part_holds)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasframe.operators.quantiles import key_positions
+from atlasframe.session import written_once
 
 #: Permutations of the conditional randomisation test.
 PERMUTATIONS = 999
@@ -88,15 +89,10 @@ def spatial_lag(values: DataFrame, weights: DataFrame, key: str = "zone_id", val
     return rows.crossJoin(F.broadcast(slope)).select(key, "z", "lag", "slope", "is_island")
 
 
-def erfc(x: Column) -> Column:
-    """Complementary error function for x ≥ 0 (Numerical Recipes' Chebyshev fit, relative error < 1.2e-7)."""
-    t = 1.0 / (1.0 + 0.5 * x)
-    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        poly = poly * t + c
-    return t * F.exp(-x * x + poly)
+@F.pandas_udf("double")
+def erfc(x: pd.Series) -> pd.Series:
+    """Complementary error function, for result tables of a few rows."""
+    return x.map(math.erfc, na_action="ignore").astype(float)
 
 
 def global_moran(lagged: DataFrame, weights: DataFrame, key: str = "zone_id",
@@ -162,7 +158,7 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
     degree = weights.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
     positions = key_positions(lagged, key)
     zones = (lagged.join(degree, key, "left").join(positions, key)
-             .select(key, "pos", "z", "lag", F.coalesce("k", F.lit(0)).alias("k"))).persist()
+             .select(key, "pos", "z", "lag", F.coalesce("k", F.lit(0)).alias("k"))).transform(written_once)
     summary = zones.agg(F.count(F.lit(1)).alias("m"), F.sum(F.col("z") * F.col("z")).alias("zz"),
                         F.max("k").alias("max_k")).first()
     m, zz = int(summary["m"]), float(summary["zz"] or 0.0)

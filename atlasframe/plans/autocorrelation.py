@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from atlasframe.operators import geometry as geo_ops
 from atlasframe.operators import spatial
-from atlasframe.plans.classification import zones
 from atlasframe.plans.workspace import output_dir, store
+from atlasframe.session import written_once
+from atlasframe.sources.tables import read_table
 
 
 def analysed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(zone_id, y, geometry)`` for zones with both a population and a geometry."""
-    return (zones(spark, tables_dir).filter(F.col("pop_est").isNotNull() & F.col("geometry").isNotNull())
+    """``(zone_id, y, geometry)`` for zones with both a population and a geometry; copies of a zone stay."""
+    return (read_table(spark, tables_dir, "zone_features")
+            .filter(F.col("pop_est").isNotNull() & F.col("geometry").isNotNull())
             .select("zone_id", F.col("pop_est").alias("y"), "geometry"))
 
 
@@ -34,8 +36,8 @@ def row_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lagged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     z = analysed_zones(spark, tables_dir)
-    weights = spatial.row_standardize(spatial.queen_neighbors(z)).persist()
-    lagged = spatial.spatial_lag(z.select("zone_id", "y"), weights).persist()
+    weights = spatial.row_standardize(spatial.queen_neighbors(z)).transform(written_once)
+    lagged = spatial.spatial_lag(z.select("zone_id", "y").dropDuplicates(["zone_id"]), weights).transform(written_once)
     return lagged, weights
 
 
@@ -85,7 +87,7 @@ def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     global row are stored; the per-zone table is returned.
     """
     root = out_dir or output_dir(spark)
-    repaired = geo_ops.clean_polygons(analysed_zones(spark, tables_dir), key="zone_id")
+    repaired = geo_ops.clean_polygons(analysed_zones(spark, tables_dir).dropDuplicates(["zone_id"]), key="zone_id")
     weights = store(spark, spatial.row_standardize(spatial.queen_neighbors(repaired)), "moran_weights", root)
     lagged = store(spark, spatial.spatial_lag(repaired.select("zone_id", "y"), weights), "moran_lag", root)
     store(spark, spatial.global_moran(lagged, weights), "moran_global", root)
@@ -159,8 +161,6 @@ stats AS (
 ),
 scored AS (SELECT *, (moran_i - expected_i) / sqrt(variance) AS z_score FROM stats)
 SELECT CAST(n AS BIGINT) AS n, moran_i, expected_i, variance, z_score, p_value, p_value < 0.05 AS significant
-FROM (SELECT *, -- erfc(|z|/√2) by the same Chebyshev fit the job uses
-    (SELECT t * exp(-x * x - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418
-    + t * (-0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223
-    + t * 0.17087277))))))))) FROM (SELECT abs(z_score) / sqrt(2) AS x, 1.0 / (1.0 + 0.5 * abs(z_score) / sqrt(2)) AS t))
+FROM (SELECT *, -- erfc(|z|/√2) is the mean of exp(-z²/(2·sin²θ)) over θ from 0 to π/2
+    (SELECT avg(exp(-z_score * z_score / 2 / power(sin((i + 0.5) * pi() / 20000), 2))) FROM range(10000) t(i))
     AS p_value FROM scored)"""

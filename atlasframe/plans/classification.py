@@ -16,6 +16,7 @@ from atlasframe.operators import scale
 from atlasframe.operators.enrich import area_km2
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
+from atlasframe.session import written_once
 from atlasframe.sources.files import write_report_csv
 from atlasframe.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def positive_values(spark: SparkSession, tables_dir: str, column: str = "pop_est
 
 
 def _breaks_table(spark: SparkSession, tables_dir: str, scheme: str, k: int) -> DataFrame:
-    values = positive_values(spark, tables_dir).persist()
+    values = positive_values(spark, tables_dir).transform(written_once)
     breaks = C.breaks_for(values, "v", scheme, k)
     return C.class_table(values, "v", breaks)
 
@@ -79,7 +80,7 @@ def approx_quantile_breaks(spark: SparkSession, tables_dir: str, k: int = DEFAUL
     sketches merge, so the cost is one pass with no sort.  Counts per class
     are exact for the returned bounds.
     """
-    values = positive_values(spark, tables_dir).persist()
+    values = positive_values(spark, tables_dir).transform(written_once)
     probs = [i / k for i in range(1, k)]
     approx = values.approxQuantile("v", probs, rel_error) if probs else []
     hi = values.agg(F.max("v")).first()[0]
@@ -93,7 +94,7 @@ def classify_rows(spark: SparkSession, tables_dir: str, scheme: str = "quantiles
     if scheme not in C.SCHEMES:
         raise ValueError(f"unknown classification scheme {scheme!r}; known: {C.SCHEMES}")
     z = zones(spark, tables_dir).select(
-        "zone_id", F.when(F.col("pop_est") > 0, F.col("pop_est")).alias("value")).persist()
+        "zone_id", F.when(F.col("pop_est") > 0, F.col("pop_est")).alias("value")).transform(written_once)
     breaks = C.breaks_for(z.filter(F.col("value").isNotNull()), "value", scheme, k)
     cls = C.class_of(F.col("value"), breaks)
     return z.select("zone_id", "value", cls.alias("class_id"), C.label_of(cls).alias("label"))
@@ -106,7 +107,7 @@ def _round(x: float | None, digits: int) -> float | None:
 def compare_classifications(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
                             out_dir: str | None = None) -> DataFrame:
     """Breaks, ADCM, ADCM gain over maximum breaks, and GVF per scheme, also written as CSV."""
-    values = positive_values(spark, tables_dir).select("v").persist()
+    values = positive_values(spark, tables_dir).select("v").transform(written_once)
     quantiles = C.breaks_quantiles(values, "v", k)
     breaks = {"quantiles": quantiles, "equal_interval": C.breaks_equal_interval(values, "v", k),
               "natural_breaks": C.breaks_natural(values, "v", k, start=quantiles),
@@ -124,7 +125,6 @@ def compare_classifications(spark: SparkSession, tables_dir: str, k: int = DEFAU
     report = spark.createDataFrame(
         rows, "scheme string, k int, breaks string, adcm double, adcm_gain double, gvf double")
     write_report_csv(report, f"{out_dir or output_dir(spark)}/classification_comparison")
-    values.unpersist()
     return report
 
 
@@ -132,7 +132,7 @@ def bivariate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tercile classes of population and GDP (missing or negative → 0) and their 3 × 3 combination."""
     z = zones(spark, tables_dir).select(
         "zone_id", scale.floor_missing(F.col("pop_est")).alias("a"),
-        scale.floor_missing(F.col("gdp_md")).alias("b")).persist()
+        scale.floor_missing(F.col("gdp_md")).alias("b")).transform(written_once)
     ca = C.class_of(F.col("a"), C.breaks_quantiles(z, "a", 3)).cast("int")
     cb = C.class_of(F.col("b"), C.breaks_quantiles(z, "b", 3)).cast("int")
     return z.select("zone_id", ca.alias("class_a"), cb.alias("class_b"), (ca + 3 * cb).alias("combined"))
@@ -148,7 +148,7 @@ def capped_color_scale(spark: SparkSession, tables_dir: str, fraction: float = 0
     """Zone density on a ramp from 0 to its 95th percentile, saturating above."""
     z = zones(spark, tables_dir).select("zone_id", "pop_est", area_km2(F.col("geometry")).alias("area"))
     density = F.when((F.col("pop_est") >= 0) & (F.col("area") != 0), F.col("pop_est") / F.col("area"))
-    dens = z.select("zone_id", density.alias("density")).persist()
+    dens = z.select("zone_id", density.alias("density")).transform(written_once)
     return scale.capped_ramp(dens, "density", fraction)
 
 

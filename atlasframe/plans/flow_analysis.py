@@ -18,6 +18,7 @@ from atlasframe.functions.projections import projector
 from atlasframe.operators import flows, network, scale
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
+from atlasframe.session import written_once
 from atlasframe.sources.files import write_report_csv
 
 #: Pairs drawn on the flow map, and edges of the centrality graph.
@@ -117,7 +118,7 @@ def scale_by_max(spark: SparkSession, tables_dir: str, a: float = 3, b: float =
 
 def _sized_top(spark: SparkSession, tables_dir: str, k: int, lo: float, hi: float) -> DataFrame:
     """Top k airports with Robinson x, y and a size scaled within the cut (bounds after the cut)."""
-    top = _robinson(top_airports(spark, tables_dir, k), "lon", "lat", "x", "y").persist()
+    top = _robinson(top_airports(spark, tables_dir, k), "lon", "lat", "x", "y").transform(written_once)
     vmin, vmax = scale.min_max(top, "total_routes")
     t = scale.normalized(F.col("total_routes").cast("double"), vmin, vmax)
     return top.withColumn("size", scale.size_from_t(t, lo, hi))
@@ -205,7 +206,7 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, fraction: float =
     is drawn by a uniform number hashed from (code, seed), so the sample does
     not depend on how rows are partitioned.
     """
-    edges = airport_graph(spark, tables_dir).persist()
+    edges = airport_graph(spark, tables_dir).transform(written_once)
     nodes = edges.select(F.col("src").alias("source")).distinct()
     draw = F.xxhash64(F.col("source"), F.lit(seed)).cast("double") / 2.0 ** 64 + 0.5
     sources = nodes.filter(draw < fraction)
@@ -221,7 +222,7 @@ def eigenvector_centrality(spark: SparkSession, tables_dir: str, n: int = GRAPH_
 def network_summary(spark: SparkSession, tables_dir: str, top: int = SUMMARY_COUNTRIES,
                     n: int = GRAPH_FLOWS) -> DataFrame:
     """The countries with the highest weighted degree with their three centralities."""
-    graph = flow_graph(spark, tables_dir, n).persist()
+    graph = flow_graph(spark, tables_dir, n).transform(written_once)
     joined = (network.weighted_degree(graph)
               .join(network.betweenness(graph), "country", "left")
               .join(network.eigenvector_centrality(graph), "country", "left"))

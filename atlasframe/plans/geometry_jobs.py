@@ -85,14 +85,15 @@ def project_equal_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def polygon_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area in km² of every zone on the equal-area grid; holes subtract, parts add."""
-    return zones(spark, tables_dir).select("zone_id", area_km2(F.col("geometry")).alias("area_km2"))
+    return (read_table(spark, tables_dir, "zone_features").select("zone_id", area_km2(F.col("geometry")).alias("area_km2"))
+            .dropDuplicates(["zone_id"]))  # copies agree; the narrow row is shuffled
 
 
 def polygon_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area-weighted planar centroid of every zone in degrees."""
     c = G.polygon_centroid(F.col("geometry"))
-    return (zones(spark, tables_dir).select("zone_id", c.alias("c"))
-            .select("zone_id", F.col("c.x").alias("cx"), F.col("c.y").alias("cy")))
+    return (read_table(spark, tables_dir, "zone_features").select("zone_id", c.alias("c"))
+            .select("zone_id", F.col("c.x").alias("cx"), F.col("c.y").alias("cy")).dropDuplicates(["zone_id"]))
 
 
 def buffer_points(spark: SparkSession, tables_dir: str, radius: float = 4.0, segments: int = 64) -> DataFrame:

@@ -19,7 +19,8 @@ from atlasframe.operators import classify as C
 from atlasframe.operators import clean, flows, scale
 from atlasframe.operators.quantiles import exact_percentiles, percentile_list
 from atlasframe.plans import preprocess
-from atlasframe.plans.workspace import output_dir
+from atlasframe.plans.workspace import new_version, output_dir, store
+from atlasframe.session import written_once
 from atlasframe.sources.files import feature_json
 from atlasframe.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def choropleth_layer(spark: SparkSession, tables_dir: str, scheme: str = "quanti
     if scheme not in C.SCHEMES:
         raise ValueError(f"unknown classification scheme {scheme!r}; known: {C.SCHEMES}")
     master = preprocess.master(spark, tables_dir).select(
-        "feature_id", "iso_a3", F.col("co2_per_capita").alias("value"), "geometry").persist()
+        "feature_id", "iso_a3", F.col("co2_per_capita").alias("value"), "geometry").transform(written_once)
     breaks = C.breaks_for(master.filter(F.col("value").isNotNull()), "value", scheme, k)
     return master.select("feature_id", "iso_a3", "value", C.class_of(F.col("value"), breaks).alias("class_id"),
                          F.col("value").isNull().alias("no_data"),
@@ -54,7 +55,7 @@ def burden_layer(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     g = F.col("gdp_per_capita")
     capped = F.when(g > BURDEN_INCOME_CAP, F.lit(BURDEN_INCOME_CAP)).otherwise(g)
     index = (1 - capped / BURDEN_INCOME_CAP) * 100
-    rows = preprocess.master(spark, tables_dir).select("feature_id", "iso_a3", index.alias("burden_index")).persist()
+    rows = preprocess.master(spark, tables_dir).select("feature_id", "iso_a3", index.alias("burden_index")).transform(written_once)
     breaks = C.breaks_quantiles(rows.filter(F.col("burden_index").isNotNull()), "burden_index", k)
     cls = C.class_of(F.col("burden_index"), breaks)
     return rows.select("feature_id", "iso_a3", "burden_index", cls.alias("class_id"), C.label_of(cls).alias("label"))
@@ -69,10 +70,10 @@ def metric_layer(spark: SparkSession, tables_dir: str, metrics: Sequence[str] =
 
 def geojson_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the master layer as one GeoJSON Feature per line into a text folder and read it back."""
-    path = f"{out_dir or output_dir(spark)}/master_world_geojson"
+    path = new_version(spark, "master_world_geojson", out_dir)
     lines = preprocess.master(spark, tables_dir).select(
         feature_json(["feature_id", "iso_a3", "country_name", "co2_per_capita"]).alias("feature"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "feature")
 
 
@@ -86,7 +87,7 @@ def time_slices(spark: SparkSession, tables_dir: str, years: Sequence[int] = FRA
 
 def animation_frames(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Quintile class within each frame and a colour ramp capped at the 95th percentile of all frames."""
-    slices = time_slices(spark, tables_dir).persist()
+    slices = time_slices(spark, tables_dir).transform(written_once)
     vmax = percentile_list(slices, "co2_per_capita", [0.95])[0]
     ramp = scale.clamp01(F.col("co2_per_capita") / F.lit(vmax)) if vmax else F.lit(0.0)
     classed = C.grouped_quantile_classes(slices, "co2_per_capita", ["frame"], k)
@@ -113,7 +114,7 @@ def describe_measures(spark: SparkSession, tables_dir: str,
     one distributed rank computation serve them all.
     """
     st = preprocess.stations(spark, tables_dir)
-    long = st.unpivot([], list(columns), "column_name", "v").filter(F.col("v").isNotNull()).persist()
+    long = st.unpivot([], list(columns), "column_name", "v").filter(F.col("v").isNotNull()).transform(written_once)
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
@@ -138,7 +139,7 @@ def circle_cartogram(spark: SparkSession, tables_dir: str, labelled: int = 10) -
             .filter(F.col("co2_per_capita").isNotNull() & (F.col("pop_final") > 0))
             .select("feature_id", "iso_a3", "pop_final", "co2_per_capita",
                     G.polygon_centroid(G.project_geometry(F.col("geometry"), "robinson")).alias("c"))
-            .persist())
+            .transform(written_once))
     sized = scale.scale_symbols(rows, "pop_final", 5, 3000, "area")
     colored = scale.capped_ramp(sized, "co2_per_capita", 0.95, out="color")
     top = rows.orderBy(F.col("pop_final").desc(), F.col("feature_id")).limit(labelled) \
@@ -165,11 +166,11 @@ def risk_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     temps = sample_at_centroids(spark, tables_dir).select("feature_id", "temp")
     rows = (preprocess.master(spark, tables_dir).select("feature_id", "pop_density")
             .join(temps, "feature_id", "left")
-            .select("temp", scale.floor_missing(F.col("pop_density")).alias("density")).persist())
+            .select("temp", scale.floor_missing(F.col("pop_density")).alias("density")).transform(written_once))
     t_lo, t_hi = scale.min_max(rows, "temp")
     d_lo, d_hi = scale.min_max(rows, "density")
     normed = rows.select("temp", "density", scale.normalized(F.col("temp"), t_lo, t_hi).alias("t_n"),
-                         scale.normalized(F.col("density"), d_lo, d_hi).alias("d_n")).persist()
+                         scale.normalized(F.col("density"), d_lo, d_hi).alias("d_n")).transform(written_once)
     temp_class = C.class_of(F.col("t_n"), C.breaks_quantiles(normed.filter(F.col("t_n").isNotNull()), "t_n", 3))
     pop_class = C.class_of(F.col("d_n"), C.breaks_quantiles(normed, "d_n", 3))
     classed = normed.select("temp", "density", (pop_class + 3 * temp_class).cast("int").alias("risk_class"))
@@ -192,7 +193,7 @@ def area_emissions_ranking(spark: SparkSession, tables_dir: str, k: int = RANKED
     to the square metre (six decimals of km²), so cells of one size tie.
     """
     master = preprocess.master_measures(spark, tables_dir).select(
-        "feature_id", "country_name", "area_km2", "co2_per_capita", "pop_final").persist()
+        "feature_id", "country_name", "area_km2", "co2_per_capita", "pop_final").transform(written_once)
     cols = ["feature_id", "country_name", "area_km2", "co2_per_capita", "pop_final"]
     by_area = flows.ranked_top(master, k, [F.round("area_km2", 6).desc(), F.col("feature_id")])
     by_co2 = flows.ranked_top(master.filter(F.col("co2_per_capita").isNotNull()), k,

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from atlasframe.operators import clean, enrich, flows
-from atlasframe.plans.workspace import output_dir, store, stored_path
-from atlasframe.sources.tables import read_table, table_exists, table_path
+from atlasframe.plans.workspace import newest_version, output_dir, step_dir, store, stored_table
+from atlasframe.sources import raw_files
+from atlasframe.sources.tables import read_table, table_exists, table_path, table_state
 
 DEFAULT_YEAR = 2020
 
@@ -170,37 +171,58 @@ def _steps(year: int):
     ]
 
 
+#: Raw tables that a full run reads.
+RUN_TABLES = ("countries", "emission_panel", "population_panel", "airports", "air_routes", "weather_stations")
+
+
 def full_preprocessing_run(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                            out_dir: str | None = None, resume: bool = True) -> DataFrame:
     """Run every cleaning and enrichment step in order, storing each table.
 
-    A step whose table was completely written by an earlier run (Spark's
-    ``_SUCCESS`` marker is present) is skipped when ``resume`` is set, so a run
-    stopped part-way continues where it stopped.  The master step reads the
-    stored inputs, not the raw tables.  Returns one row per step with its
-    status and row count.
+    A run's tables lie in a folder named by the year and the state of the raw
+    files, so changed files start a new run.  With ``resume``, a step that this
+    run has completely written before is kept and a run stopped part-way goes on
+    where it stopped; the master table is rebuilt whenever another step was.  It
+    reads the stored tables, not the raw ones.  Returns one row per step with
+    its folder, status and row count.
     """
-    root = out_dir or f"{output_dir(spark)}/preprocessing/{run_key(tables_dir, year)}"
+    inputs = [table_state(spark, tables_dir, name) for name in RUN_TABLES]
+    root = f"{out_dir or output_dir(spark) + '/preprocessing'}/{run_key(tables_dir, year, *inputs)}"
     report = []
     for name, build in _steps(year):
-        path = stored_path(spark, name, root)
-        if resume and table_exists(spark, f"{path}/_SUCCESS"):
+        path = newest_version(spark, name, root)
+        changed = any(status == "written" for _, _, status, _ in report)
+        if resume and path and not (name == "master_world" and changed):
             status = "kept"
         else:
             if name == "master_world":
-                pop = spark.read.parquet(stored_path(spark, f"population_{year}", root))
-                em = spark.read.parquet(stored_path(spark, f"emissions_{year}", root))
-                regions = spark.read.parquet(stored_path(spark, "world_countries", root))
+                regions, em, pop = (stored_table(spark, step, root)
+                                    for step in ("world_countries", f"emissions_{year}", f"population_{year}"))
                 df = enrich.enrich_regions(regions, em, pop).select(*enrich.MASTER_COLUMNS, "geometry")
             else:
                 df = build(spark, tables_dir)
             store(spark, df, name, root)
-            status = "written"
-        rows = spark.read.parquet(path).count()
-        report.append((name, path, status, rows))
+            path, status = newest_version(spark, name, root), "written"
+        report.append((name, path, status, spark.read.parquet(path).count()))
     return spark.createDataFrame(report, "step string, path string, status string, rows bigint")
 
 
+def master_from_raw_files(spark: SparkSession, files_dir: str, year: int = DEFAULT_YEAR,
+                          out_dir: str | None = None) -> DataFrame:
+    """Preprocess everything from the raw files: all cleaned tables and the master table, stored.
+
+    ``files_dir`` holds the files named in :data:`atlasframe.sources.raw_files.READERS`.
+    They are converted to Parquet once, because text formats can be neither pruned nor
+    filtered at the scan.  Returns the master table without geometry.
+    """
+    tables_dir = step_dir(spark)
+    for name in RUN_TABLES:
+        raw_files.read_raw(spark, files_dir, name).write.parquet(table_path(tables_dir, name))
+    steps = full_preprocessing_run(spark, tables_dir, year, out_dir)
+    path = steps.where("step = 'master_world'").first()["path"]
+    return spark.read.parquet(path).drop("geometry")
+
+
 #: Columns the master table must carry for the analyses.
 MASTER_REQUIRED = ("geometry", "iso_a3", "country_name", "co2_per_capita", "pop_final", "area_km2")
 #: Fewest master rows accepted.

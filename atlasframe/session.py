@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "atlasframe",
@@ -41,3 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     else:
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     return sc.getCheckpointDir()
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and return the table read back.
+
+    For intermediate results that several steps read: nothing stays in the
+    executors' memory afterwards, and a lost executor rereads files.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,6 +30,7 @@ def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
         .csv(path)
     )
 
@@ -43,10 +44,6 @@ def read_routes_file(spark: SparkSession, path: str) -> DataFrame:
     return read_positional_csv(spark, path, AIR_ROUTES)
 
 
-def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
-
-
 def _pairs_to_vertices(rings: Column) -> Column:
     return F.transform(rings, lambda ring: F.transform(
         ring, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y"))))

@@ -76,3 +76,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _listing(spark: SparkSession, path: str) -> list:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``; none if it does not exist."""
+    return [entry.getPath().toString() for entry in _listing(spark, path) if entry.isDirectory()]
+
+
+def table_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Names, sizes and times of a raw table's files: changes when the table does."""
+    files = _listing(spark, table_path(tables_dir, name))
+    return ",".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
