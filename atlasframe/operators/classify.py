@@ -373,14 +373,51 @@ def classify(df: DataFrame, value: str, scheme: str, k: int = 5, out: str = "cla
     return df.withColumn(out, class_of(F.col(value), breaks))
 
 
-def grouped_quantile_classes(df: DataFrame, value: str, by: Sequence[str], k: int = 5,
-                             out: str = "class_id") -> DataFrame:
-    """Quantile classes computed within each group (e.g. per year), joined back on the group key."""
-    p = exact_percentiles(df, value, [i / k for i in range(1, k + 1)], by)
-    per_group = p.groupBy(*by).agg(F.array_distinct(F.transform(
-        F.array_sort(F.collect_list(F.struct("i", "value"))), lambda s: s["value"])).alias("_breaks"))
-    return df.join(per_group, list(by), "left").withColumn(out, class_of_array(F.col(value), F.col("_breaks"))) \
-        .drop("_breaks")
+def _breaks_np(v: np.ndarray, c: np.ndarray, scheme: str, k: int) -> list[float]:
+    """Breaks of one small group's sorted distinct values ``v`` with counts ``c``."""
+    if scheme == "equal_interval":
+        return [*(float(v[0] + i * (v[-1] - v[0]) / k) for i in range(1, k)), float(v[-1])]
+    if scheme == "maximum_breaks":
+        gaps = np.diff(v)
+        widest = np.argsort(-gaps, kind="stable")[:max(k - 1, 0)]
+        return [*sorted(float(v[i] + v[i + 1]) / 2 for i in widest), float(v[-1])]
+    if scheme == "fisher_jenks":
+        return [float(v[i]) for i in fisher_jenks_split(v, c, k)]
+    start = _merge(np.quantile(np.repeat(v, c.astype(int)), [i / k for i in range(1, k + 1)]).tolist())
+    return {"natural_breaks": natural_breaks_rounds, "jenks_caspall": jenks_caspall_rounds}[scheme](v, c, start)
+
+
+def grouped_breaks(df: DataFrame, value: str, by: Sequence[str], scheme: str = "quantiles", k: int = 5) -> DataFrame:
+    """One row per group with its own ``breaks``, an array.
+
+    Quantiles are distributed order statistics, so groups may have any size.  The
+    other schemes solve each group's distinct values in one task: meant for many
+    groups of some hundred values, such as the countries of a year.
+    """
+    if scheme not in SCHEMES:
+        raise ValueError(f"unknown classification scheme {scheme!r}; known: {SCHEMES}")
+    keys = list(by)
+    if scheme == "quantiles":
+        p = exact_percentiles(df, value, [i / k for i in range(1, k + 1)], keys)
+        return p.groupBy(*keys).agg(F.array_distinct(F.transform(
+            F.array_sort(F.collect_list(F.struct("i", "value"))), lambda s: s["value"])).alias("breaks"))
+    counts = value_counts(df, value, keys)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("v")
+        found = _breaks_np(pdf["v"].to_numpy(float), pdf["c"].to_numpy(float), scheme, k)
+        return pdf[keys].head(1).assign(breaks=[found])
+
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
+    return counts.groupBy(*keys).applyInPandas(lambda pdf: solve(pdf), f"{types}, breaks array<double>")
+
+
+def grouped_classes(df: DataFrame, value: str, by: Sequence[str], scheme: str = "quantiles", k: int = 5,
+                    out: str = "class_id") -> DataFrame:
+    """Add classes computed within each group (e.g. per year), and ``upper_bound``, the break that closes the class."""
+    breaks = F.broadcast(grouped_breaks(df, value, by, scheme, k).withColumnRenamed("breaks", "_breaks"))
+    return (df.join(breaks, list(by), "left").withColumn(out, class_of_array(F.col(value), F.col("_breaks")))
+            .withColumn("upper_bound", F.get("_breaks", F.col(out))).drop("_breaks"))
 
 
 # ---------------------------------------------------------------------------

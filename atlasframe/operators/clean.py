@@ -97,13 +97,14 @@ EMISSION_MEASURES = ["co2_per_capita", "methane", "nitrous_oxide", "total_ghg",
                      "energy_per_capita", "share_global_co2", "cumulative_co2"]
 
 
-def emissions_snapshot(panel: DataFrame, year: int = 2020) -> DataFrame:
-    """Country rows of one year: aggregates dropped, keys renamed, per-capita values filled.
+def emissions_snapshot(panel: DataFrame, year: int | None = 2020) -> DataFrame:
+    """Country rows of one year, or of all years if it is None: aggregates dropped, keys renamed, per-capita values filled.
 
     Exact copies of a row count once; revisions of a key (same code and year,
     other values) are all kept.
     """
-    rows = panel.filter((F.col("year") == year) & real_country_codes(F.col("iso_code"))).distinct()
+    rows = panel.filter(real_country_codes(F.col("iso_code")))
+    rows = (rows if year is None else rows.filter(F.col("year") == year)).distinct()
     return rows.select(
         F.col("iso_code").alias("iso_a3"), "country", "year", F.col("co2").alias("co2_total"),
         impute_ratio(F.col("co2_per_capita"), F.col("co2"), F.col("population")).alias("co2_per_capita"),

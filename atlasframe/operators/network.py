@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -55,8 +56,23 @@ def _edge_arrays(edges: DataFrame, length: str) -> tuple[list[str], np.ndarray,
     return nodes, src, dst, lengths
 
 
-def _single_source_dependencies(s: int, adj: list[list[tuple[int, float]]]) -> np.ndarray:
-    """Brandes' dependency accumulation from source ``s`` with Dijkstra on edge lengths."""
+def _single_source_dependencies(s: int, adj: list[list[tuple[int, float]]], inverse_counts: bool = False) -> np.ndarray:
+    """Brandes' dependency accumulation from source ``s`` with Dijkstra on edge lengths.
+
+    With ``inverse_counts``, lengths are inverses of whole numbers, and paths whose
+    lengths agree but for rounding are compared as exact fractions.
+    """
+    known: dict[int, Fraction] = {s: Fraction(0)}
+
+    def exact(v: int) -> Fraction:
+        if v not in known:
+            u = preds[v][0]
+            known[v] = exact(u) + edge(u, v)
+        return known[v]
+
+    def edge(u: int, v: int) -> Fraction:
+        return Fraction(1, round(1 / next(length for w, length in adj[u] if w == v)))
+
     n = len(adj)
     dist = np.full(n, math.inf)
     sigma = np.zeros(n)
@@ -73,6 +89,11 @@ def _single_source_dependencies(s: int, adj: list[list[tuple[int, float]]]) -> n
         order.append(v)
         for u, length in adj[v]:
             nd = d + length
+            if inverse_counts and not done[u] and u != s and abs(nd - dist[u]) <= 1e-12 * nd:
+                known.pop(u, None)
+                longer = exact(v) + edge(v, u) - exact(u)
+                known.pop(u)
+                nd = dist[u] if longer == 0 else math.nextafter(dist[u], 0.0 if longer < 0 else math.inf)
             if nd < dist[u]:
                 dist[u], sigma[u], preds[u] = nd, sigma[v], [v]
                 heapq.heappush(heap, (nd, u))
@@ -88,14 +109,15 @@ def _single_source_dependencies(s: int, adj: list[list[tuple[int, float]]]) -> n
 
 
 def betweenness(edges: DataFrame, length: str = "weight", sources: DataFrame | None = None,
-                scale_to_all: bool = False) -> DataFrame:
+                scale_to_all: bool = False, exact: bool = False) -> DataFrame:
     """Normalised shortest-path betweenness ``(country, betweenness)`` of an undirected graph.
 
     ``length`` is ``weight`` (edge length = weight, so heavy links are long) or
     ``inverse`` (length = 1 / weight).  Each source's search runs in a task;
     their dependencies are summed by node.  With ``sources`` given, only those
     nodes start searches and, if ``scale_to_all``, the sum is scaled by
-    n / number of sources to estimate the full value.
+    n / number of sources to estimate the full value.  ``exact`` compares inverse
+    lengths as fractions, so that 1/3 + 1/6 ties with 1/2; weights must be whole numbers.
     """
     if length not in ("weight", "inverse"):
         raise ValueError("length must be 'weight' or 'inverse'")
@@ -121,7 +143,7 @@ def betweenness(edges: DataFrame, length: str = "weight", sources: DataFrame | N
             total = np.zeros(len(names))
             for s in pdf["source"]:
                 if s in idx:
-                    total += _single_source_dependencies(idx[s], graph)
+                    total += _single_source_dependencies(idx[s], graph, exact and length == "inverse")
             keep = total != 0
             yield pd.DataFrame({"country": np.array(names, dtype=object)[keep], "delta": total[keep]})
 

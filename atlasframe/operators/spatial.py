@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from atlasframe.operators.quantiles import key_positions
 from atlasframe.session import written_once
@@ -89,7 +90,7 @@ def spatial_lag(values: DataFrame, weights: DataFrame, key: str = "zone_id", val
     return rows.crossJoin(F.broadcast(slope)).select(key, "z", "lag", "slope", "is_island")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def erfc(x: pd.Series) -> pd.Series:
     """Complementary error function, for result tables of a few rows."""
     return x.map(math.erfc, na_action="ignore").astype(float)
@@ -117,11 +118,45 @@ def global_moran(lagged: DataFrame, weights: DataFrame, key: str = "zone_id",
                 / ((n * n - 1) * F.col("s0") * F.col("s0")) - expected * expected)
     out = stats.select(F.col("n").cast("bigint").alias("n"), moran_i.alias("moran_i"),
                        expected.alias("expected_i"), variance.alias("variance"))
-    out = out.withColumn("z_score", (F.col("moran_i") - F.col("expected_i")) / F.sqrt("variance"))
+    out = out.withColumn("z_score", F.try_divide(F.col("moran_i") - F.col("expected_i"), F.sqrt("variance")))
     out = out.withColumn("p_value", erfc(F.abs(F.col("z_score")) / math.sqrt(2.0)))
     return out.withColumn("significant", F.col("p_value") < 0.05)
 
 
+def yearly_moran(values: DataFrame, borders: DataFrame, year: str = "year", key: str = "feature_id",
+                 neighbor: str = "neighbor_id") -> DataFrame:
+    """Global Moran's I with its normal-approximation test, for each year on its own.
+
+    ``values`` has ``year``, ``key`` and ``value``; ``borders`` lists neighbours in
+    both directions.  Weights are row-standardised among the features that have a
+    value in the year.  As contiguity is mutual, the weight sums need only each
+    feature's number of neighbours.  What a zero divisor leaves undefined is null.
+    """
+    mean = F.broadcast(values.groupBy(year).agg(F.avg("value").alias("mean")))
+    z = values.join(mean, year).select(year, key, (F.col("value") - F.col("mean")).alias("z"))
+    other = z.select(year, F.col(key).alias(neighbor), F.col("z").alias("z_j"))
+    pairs = z.join(borders, key).join(other, [year, neighbor])
+    degree = written_once(pairs.groupBy(year, key).agg(F.count("*").alias("k")))
+    weighted = (pairs.join(degree, [year, key])
+                .join(degree.select(year, F.col(key).alias(neighbor), F.col("k").alias("k_j")), [year, neighbor]))
+    nodes = weighted.groupBy(year, key).agg(
+        F.first("z").alias("z"), F.avg("z_j").alias("lag"), F.sum(1 / F.col("k_j")).alias("column"),
+        (F.sum((1 / F.col("k") + 1 / F.col("k_j")) ** 2) / 2).alias("s1"))
+    sums = nodes.groupBy(year).agg(F.count("*").cast("double").alias("s0"), F.sum(F.col("z") * F.col("lag")).alias("zl"),
+                                   F.sum("s1").alias("s1"), F.sum((1 + F.col("column")) ** 2).alias("s2"))
+    spread = F.when(F.min("z") < F.max("z"), F.sum(F.col("z") * F.col("z"))).otherwise(F.lit(0.0))  # equal values: no rounding rest
+    rows = z.groupBy(year).agg(F.count("*").alias("n"), spread.alias("zz")).join(sums, year, "left")
+    n, s0 = F.col("n").cast("double"), F.col("s0")
+    rows = rows.withColumn("moran_i", F.try_divide(n * F.col("zl"), s0 * F.col("zz")))
+    rows = rows.withColumn("expected_i", F.try_divide(F.lit(-1.0), n - 1))
+    variance = (F.try_divide(n * n * F.col("s1") - n * F.col("s2") + 3 * s0 * s0, (n * n - 1) * s0 * s0)
+                - F.col("expected_i") * F.col("expected_i"))
+    rows = rows.withColumn("variance", variance)
+    score = F.when(F.col("variance") >= 1e-12, (F.col("moran_i") - F.col("expected_i")) / F.sqrt("variance"))
+    rows = rows.withColumn("z_score", score).withColumn("p_value", erfc(F.abs("z_score") / math.sqrt(2.0)))
+    return rows.select(year, "n", "moran_i", "expected_i", "z_score", "p_value", (F.col("p_value") < 0.05).alias("significant"))
+
+
 def quadrant(z: Column, lag: Column) -> Column:
     """1 high-high, 2 low-high, 3 low-low, 4 high-low; 'high' means strictly above 0."""
     return (F.when((z > 0) & (lag > 0), 1).when((z <= 0) & (lag > 0), 2)

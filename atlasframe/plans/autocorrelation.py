@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atlasframe.operators import geometry as geo_ops
 from atlasframe.operators import spatial
+from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir, store
 from atlasframe.session import written_once
 from atlasframe.sources.tables import read_table
@@ -79,6 +80,20 @@ def lisa_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clusters(lagged, weights).select("zone_id", "quadrant", "p_sim", "cluster", "is_island")
 
 
+def emissions_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global Moran's I of per-capita emissions among neighbouring countries, for every year of the panel.
+
+    A year's neighbours are only those with a value in that year.  Contiguity is
+    found once and filtered by year, and all years are summed together.
+    """
+    countries = preprocess.world_countries(spark, tables_dir).select("feature_id", "iso_a3", "geometry")
+    borders = spatial.queen_neighbors(countries, key="feature_id")
+    codes = (preprocess.emissions(spark, tables_dir, year=None).where(F.col("co2_per_capita").isNotNull())
+             .groupBy("iso_a3", "year").agg(F.avg("co2_per_capita").alias("value")))
+    values = countries.select("feature_id", "iso_a3").join(codes, "iso_a3").select("year", "feature_id", "value")
+    return spatial.yearly_moran(written_once(values), borders)
+
+
 def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole analysis: drop missing values, repair rings, weights, global and local statistics.
 

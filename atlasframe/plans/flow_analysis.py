@@ -196,6 +196,18 @@ def airport_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.flow_graph(pairs, "code_a", "code_b")
 
 
+def betweenness_inverse_weights(spark: SparkSession, tables_dir: str, top_n: int | None = None) -> DataFrame:
+    """Which countries connect the route network, with route counts read as edge lengths and as their inverses.
+
+    ``by_inverse`` takes busy links as short.  All country pairs count unless ``top_n`` cuts them.
+    """
+    pairs = country_flows(spark, tables_dir) if top_n is None else top_flows(spark, tables_dir, top_n)
+    graph = written_once(network.flow_graph(pairs))
+    by_count = network.betweenness(graph).withColumnRenamed("betweenness", "by_count")
+    by_inverse = network.betweenness(graph, "inverse", exact=True).withColumnRenamed("betweenness", "by_inverse")
+    return by_count.join(by_inverse, "country")
+
+
 def sampled_betweenness(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42,
                         length: str = "inverse") -> DataFrame:
     """Estimated betweenness of every airport of the whole route graph from sampled sources.

@@ -9,9 +9,11 @@ distributed aggregations and applied to the rows as literals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from atlasframe.functions import geometry as G
 from atlasframe.functions.projections import projector
@@ -21,7 +23,7 @@ from atlasframe.operators.quantiles import exact_percentiles, percentile_list
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import new_version, output_dir, store
 from atlasframe.session import written_once
-from atlasframe.sources.files import feature_json
+from atlasframe.sources.files import feature_json, read_geojson
 from atlasframe.sources.tables import read_table
 
 #: Years of the animation frames.
@@ -50,6 +52,45 @@ def choropleth_layer(spark: SparkSession, tables_dir: str, scheme: str = "quanti
                          G.project_geometry(F.col("geometry"), "robinson").alias("geometry"))
 
 
+def classify_by_year(spark: SparkSession, tables_dir: str, scheme: str = "quantiles", k: int = 5) -> DataFrame:
+    """Per-capita emissions of every country and year, in classes of their own for each year.
+
+    Rows are those of the yearly snapshots; revisions of a country's figure stay.
+    """
+    rows = written_once(preprocess.emissions(spark, tables_dir, year=None).select("year", "iso_a3", "country", "co2_per_capita"))
+    classed = C.grouped_classes(rows, "co2_per_capita", ["year"], scheme, k)
+    return classed.select("year", "iso_a3", "country", "co2_per_capita", F.col("class_id").cast("int"), "upper_bound",
+                          C.label_of(F.col("class_id")).alias("label"))
+
+
+def measure_choropleths(spark: SparkSession, tables_dir: str, measures: Sequence[str] = DASHBOARD_METRICS,
+                        scheme: str = "quantiles", k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Classes of any numeric country measures, each under its own breaks.
+
+    Stores a layer ``choropleth_<measure>`` with Robinson geometry for each
+    measure, and returns the classes of all of them without geometry.
+    """
+    master = preprocess.master_measures(spark, tables_dir, geometry=True)
+    numeric = {f.name for f in master.schema.fields if isinstance(f.dataType, NumericType)}
+    if unknown := [name for name in measures if name not in numeric]:
+        raise ValueError(f"no numeric measure {unknown}; known: {sorted(numeric)}")
+    keys = ["feature_id", "iso_a3", "country_name"]
+    rows = written_once(master.select(*keys, *dict.fromkeys(measures),
+                                      G.project_geometry(F.col("geometry"), "robinson").alias("_geometry")))
+    long = rows.select(*keys, F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                                  for m in measures))).alias("m")).select(*keys, "m.*")
+    breaks = {r["metric"]: r["breaks"] for r in C.grouped_breaks(long, "value", ["metric"], scheme, k).collect()}
+    layers = []
+    for measure in measures:
+        bounds, value = breaks.get(measure, []), F.col(measure).cast("double")
+        classed = (rows.select(*keys, F.lit(measure).alias("metric"), value.alias("value"),
+                               C.class_of(value, bounds).cast("int").alias("class_id"), F.col("_geometry").alias("geometry"))
+                   .withColumn("upper_bound", F.get(F.array(*map(F.lit, bounds)).cast("array<double>"), F.col("class_id")))
+                   .withColumn("label", C.label_of(F.col("class_id"))))
+        layers.append(store(spark, classed, f"choropleth_{measure}", out_dir))
+    return reduce(DataFrame.unionByName, layers).select(*keys, "metric", "value", "class_id", "upper_bound", "label")
+
+
 def burden_layer(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Quintiles of ``100·(1 − min(gdp per person, 50 000)/50 000)``; a missing income stays missing."""
     g = F.col("gdp_per_capita")
@@ -77,6 +118,26 @@ def geojson_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.text(path).withColumnRenamed("value", "feature")
 
 
+def geojson_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the exported master layer back from its GeoJSON lines and compare every row with the master table.
+
+    Returns one row per line; ``same`` tells whether the master has such a row,
+    as often as the files do.  Master rows that the files lack, or hold less often,
+    are stored as ``geojson_missing``.
+    """
+    properties = ["feature_id", "iso_a3", "country_name", "co2_per_capita"]
+    path = new_version(spark, "master_world_geojson", out_dir)
+    master = written_once(preprocess.master(spark, tables_dir).select(*properties, "geometry"))
+    master.select(feature_json(properties)).write.text(path)
+    lines = read_geojson(spark, path, master.select(*properties).schema, line_delimited=True, upper_case=False)
+    both = (lines.withColumn("written", F.lit(1)).withColumn("known", F.lit(0))
+            .unionByName(master.withColumn("written", F.lit(0)).withColumn("known", F.lit(1))))
+    counted = written_once(both.groupBy(*properties, "geometry").agg(F.sum("written").alias("written"), F.sum("known").alias("known")))
+    store(spark, counted.where("known > written"), "geojson_missing", out_dir)
+    repeated = counted.where("written > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("written").cast("int"))))
+    return repeated.select(*properties, "geometry", (F.col("written") == F.col("known")).alias("same"))
+
+
 def time_slices(spark: SparkSession, tables_dir: str, years: Sequence[int] = FRAME_YEARS) -> DataFrame:
     """Per-capita emissions of real countries in the frame years; exact copies count once."""
     panel = read_table(spark, tables_dir, "emission_panel")
@@ -90,7 +151,7 @@ def animation_frames(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     slices = time_slices(spark, tables_dir).transform(written_once)
     vmax = percentile_list(slices, "co2_per_capita", [0.95])[0]
     ramp = scale.clamp01(F.col("co2_per_capita") / F.lit(vmax)) if vmax else F.lit(0.0)
-    classed = C.grouped_quantile_classes(slices, "co2_per_capita", ["frame"], k)
+    classed = C.grouped_classes(slices, "co2_per_capita", ["frame"], "quantiles", k)
     return classed.select("frame", "iso_code", "co2_per_capita", ramp.alias("ramp"),
                           F.col("class_id").cast("int"))
 
@@ -347,3 +408,27 @@ SELECT * FROM (
            station_id, city, country, lat, lon, mean_temp_c
     FROM clean)
 WHERE rank <= 5"""
+
+CLASSIFY_BY_YEAR_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM emission_panel
+    WHERE iso_code IS NOT NULL AND iso_code <> '' AND NOT starts_with(iso_code, 'OWID')
+),
+filled AS (
+    SELECT year, iso_code AS iso_a3, country,
+           CASE WHEN co2_per_capita IS NULL AND population <> 0 THEN co2 * 1e6 / population
+                ELSE co2_per_capita END AS co2_per_capita
+    FROM kept
+),
+breaks AS (
+    SELECT year, list_sort(list_distinct(quantile_cont(co2_per_capita, [0.2, 0.4, 0.6, 0.8, 1.0]))) AS b
+    FROM filled GROUP BY year
+),
+classed AS (
+    SELECT f.*, b, CASE WHEN co2_per_capita IS NOT NULL
+                        THEN len(list_filter(b, lambda x: x < co2_per_capita)) END AS c
+    FROM filled f JOIN breaks USING (year)
+)
+SELECT year, iso_a3, country, co2_per_capita, CAST(c AS INTEGER) AS class_id, b[c + 1] AS upper_bound,
+       CASE WHEN c IS NULL THEN 'No data' ELSE 'Class ' || (c + 1) END AS label
+FROM classed"""

@@ -120,15 +120,17 @@ def service_access(spark: SparkSession, tables_dir: str) -> DataFrame:
         met = _in_cells(left, side, around=True).join(ports, ["i", "j", "k"]).withColumn("apart", F.sqrt(apart))
         if side < 2.0:  # farther airports may have nearer ones outside the cubes
             met = met.where(F.col("apart") <= side)
-        nearest = written_once(met.groupBy("zone_id").agg(F.min(F.struct("apart", "airport")).alias("best")))
+        nearest = written_once(met.groupBy("zone_id").agg(
+            F.min(F.struct(F.round("apart", 12).alias("near"), "airport", "apart")).alias("best")))
         answers.append(nearest)
         left = written_once(left.join(nearest.select("zone_id"), "zone_id", "left_anti"))
         side = min(2.0, side * 2)
     found = answers[0] if answers else zones.select("zone_id", F.lit(None).cast(
-        "struct<apart: double, airport: struct<airport_id: bigint, iata: string>>").alias("best")).limit(0)
+        "struct<near: double, airport: struct<airport_id: bigint, iata: string>, apart: double>").alias("best")).limit(0)
     for more in answers[1:]:
         found = found.unionByName(more)
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.col("best.apart") / 2))
+    half = F.col("best.apart") / 2
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.when(half > 1, 1.0).otherwise(half))
     return zones.select("zone_id").join(found, "zone_id", "left").select(
         "zone_id", F.col("best.airport.airport_id").alias("airport_id"), F.col("best.airport.iata").alias("iata"),
         distance.alias("distance_km"))

@@ -10,6 +10,7 @@ after the session.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from atlasframe.operators import clean, enrich, flows
 from atlasframe.plans.workspace import newest_version, output_dir, step_dir, store, stored_table
+from atlasframe.session import written_once
 from atlasframe.sources import raw_files
 from atlasframe.sources.tables import read_table, table_exists, table_path, table_state
 
@@ -31,7 +33,7 @@ def world_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_world_countries(read_table(spark, tables_dir, "countries"))
 
 
-def emissions(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def emissions(spark: SparkSession, tables_dir: str, year: int | None = DEFAULT_YEAR) -> DataFrame:
     return clean.emissions_snapshot(read_table(spark, tables_dir, "emission_panel"), year)
 
 
@@ -87,11 +89,12 @@ def master(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> Da
     return enriched.select(*enrich.MASTER_COLUMNS, "geometry")
 
 
-def master_measures(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Master rows with every joined emissions measure (not only the stored ones), without geometry."""
+def master_measures(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
+                    geometry: bool = False) -> DataFrame:
+    """Master rows with every joined emissions measure (not only the stored ones)."""
     pop, _ = population(spark, tables_dir, year)
-    return enrich.enrich_regions(world_countries(spark, tables_dir), emissions(spark, tables_dir, year),
-                                 pop).drop("geometry")
+    rows = enrich.enrich_regions(world_countries(spark, tables_dir), emissions(spark, tables_dir, year), pop)
+    return rows if geometry else rows.drop("geometry")
 
 
 # ---------------------------------------------------------------------------
@@ -153,6 +156,73 @@ def master_join_match_rate(spark: SparkSession, tables_dir: str, year: int = DEF
     return enrich.join_match_rate(master(spark, tables_dir, year).drop("geometry"))
 
 
+#: What can become of a raw row, in the order in which the rules apply.
+OUTCOMES = {
+    "countries": ("repeat", "no key", "kept"),
+    "airports": ("no code", "bad coordinates", "kept"),
+    "air_routes": ("no code", "unknown airport", "kept"),
+    "weather_stations": ("repeat", "missing value", "out of range", "kept"),
+}
+
+
+def _repeats(table: DataFrame, key: str) -> DataFrame:
+    """Mark all rows but the first of each key in ``repeat``; rows of a frequent key are not gathered."""
+    rows = written_once(table.withColumn("_row", F.monotonically_increasing_id()))
+    first = rows.groupBy(key).agg(F.min("_row").alias("_row")).select("_row", F.lit(False).alias("repeat"))
+    return rows.join(first, "_row", "left").withColumn("repeat", F.coalesce("repeat", F.lit(True))).drop("_row")
+
+
+def cleaning_outcomes(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The raw rows of each table with the ``outcome`` of cleaning them."""
+    countries = _repeats(read_table(spark, tables_dir, "countries"), "feature_id")
+    keyed = clean.patch_keys(countries.where("not repeat").select("feature_id", "iso_a3", "name"), "iso_a3", "name")
+    keyed = keyed.select(F.col("feature_id").alias("_keyed")).withColumn("has_key", F.lit(True))
+    countries = countries.join(keyed, F.col("feature_id").eqNullSafe(F.col("_keyed")), "left").withColumn(
+        "outcome", F.when(F.col("repeat"), "repeat").when(F.col("has_key"), "kept").otherwise("no key"))
+
+    parsed = [clean.parse_decimal(F.col(name)).isNotNull() for name in ("lat", "lon")]
+    ports = read_table(spark, tables_dir, "airports").withColumn(
+        "outcome", F.when(F.col("iata").isNull() | (F.col("iata") == ""), "no code")
+        .when(parsed[0] & parsed[1], "kept").otherwise("bad coordinates"))
+
+    codes = flows.sized_broadcast(flows.airport_lookup(airports(spark, tables_dir)).select("code"))
+    flights = read_table(spark, tables_dir, "air_routes")
+    for end in ("src", "dst"):
+        known = codes.select(F.col("code").alias(f"_{end}"))
+        flights = flights.join(known, F.col(f"{end}_iata") == F.col(f"_{end}"), "left")
+    has_codes = clean.known_code(F.col("src_iata")) & clean.known_code(F.col("dst_iata"))
+    flights = flights.withColumn("outcome", F.when(~has_codes, "no code").when(
+        F.col("_src").isNotNull() & F.col("_dst").isNotNull(), "kept").otherwise("unknown airport"))
+
+    measured = _repeats(read_table(spark, tables_dir, "weather_stations"), "station_id")
+    complete = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("mean_temp_c").isNotNull()
+    in_range = F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0)
+    measured = measured.withColumn("outcome", F.when(F.col("repeat"), "repeat").when(~complete, "missing value")
+                                   .when(in_range, "kept").otherwise("out of range"))
+    found = {"countries": countries, "airports": ports, "air_routes": flights, "weather_stations": measured}
+    return {name: rows.select(*read_table(spark, tables_dir, name).columns, "outcome") for name, rows in found.items()}
+
+
+def cleaning_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many raw rows of each table the cleaning keeps and drops, and why.
+
+    The dropped rows are stored as ``dropped_rows``: table, outcome and the row as JSON.
+    """
+    outcomes = cleaning_outcomes(spark, tables_dir)
+    dropped = [rows.where("outcome <> 'kept'").select(
+        F.lit(name).alias("table_name"), "outcome",
+        F.to_json(F.struct(*(c for c in rows.columns if c != "outcome")), {"ignoreNullFields": "false"}).alias("row"))
+        for name, rows in outcomes.items()]
+    store(spark, reduce(DataFrame.unionAll, dropped), "dropped_rows", out_dir)
+    ledgers = []
+    for name, rows in outcomes.items():
+        counts = rows.agg(*(F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES[name]), F.count("*").alias("_all"))
+        ledgers.append(counts.unpivot(["_all"], list(OUTCOMES[name]), "outcome", "n_rows").select(
+            F.lit(name).alias("table_name"), "outcome", F.col("n_rows").cast("bigint"),
+            F.try_divide("n_rows", "_all").alias("share")))
+    return reduce(DataFrame.unionAll, ledgers)
+
+
 def run_key(*parts: object) -> str:
     """Short stable folder name for a run over given inputs, so runs over other inputs never mix."""
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12]

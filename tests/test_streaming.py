@@ -48,5 +48,24 @@ def test_full_preprocessing_resumes(spark, tables):
     assert all(s == "written" for s, _ in first.values())
     assert all(s == "kept" for s, _ in again.values())
     assert {k: n for k, (_, n) in first.items()} == {k: n for k, (_, n) in again.items()}
-    master = spark.read.parquet(os.path.join(out, "master_world"))
+    report = preprocess.full_preprocessing_run(spark, tables, out_dir=out).collect()
+    master = spark.read.parquet(report[-1]["path"])
     assert master.filter(F.col("geometry").isNull()).count() == 0
+
+
+def test_changed_raw_tables_start_a_new_run(spark, tables):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from atlasframe.plans import preprocess
+
+    raw, out = (tempfile.mkdtemp(prefix="atlasframe-pre-") for _ in range(2))
+    for name in preprocess.RUN_TABLES:
+        shutil.copy(os.path.join(tables, f"{name}.parquet"), raw)
+    before = preprocess.full_preprocessing_run(spark, raw, out_dir=out).collect()
+    countries = pq.read_table(os.path.join(tables, "countries.parquet"))
+    pq.write_table(countries.slice(0, countries.num_rows // 2), os.path.join(raw, "countries.parquet"))
+    after = preprocess.full_preprocessing_run(spark, raw, out_dir=out).collect()
+    assert {r["status"] for r in after} == {"written"}
+    assert after[-1]["rows"] < before[-1]["rows"]
