@@ -10,6 +10,7 @@ classes are right-closed: a value equal to a break joins the lower class.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,17 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasframe.operators.quantiles import exact_percentiles, ranked_values, value_counts
+from atlasframe.session import written_once
 
 SCHEMES = ("quantiles", "equal_interval", "natural_breaks", "maximum_breaks", "jenks_caspall", "fisher_jenks")
 
 #: Distinct values above which the exact Fisher–Jenks programme refuses to run in one task.
 FISHER_JENKS_MAX_DISTINCT = 2_000_000
-#: Rounds after which an iterative scheme that has not settled is an error.
-MAX_ROUNDS = 1000
-#: Distinct values up to which an iterative scheme runs all its rounds inside one task.  Each
-#: round is a pass over the distinct values; in one task a round costs microseconds instead of
-#: a distributed job.  Above it every round is a distributed aggregation.
-ITERATE_IN_TASK_MAX_DISTINCT = 2_000_000
+#: Rows that a bucket of sorted values spans at least, and buckets at most, when class boundaries are moved.
+LEAST_BUCKET = 1024
+MOST_BUCKETS = 8192
 
 
 def class_of(value: Column, breaks: Sequence[float]) -> Column:
@@ -86,157 +85,106 @@ def breaks_maximum(df: DataFrame, value: str, k: int = 5) -> list[float]:
     return mids + [float(hi)]
 
 
-def _class_summary(counts: DataFrame, cls: Column) -> list[tuple[int, int, float, float]]:
-    """Per class (sorted): id, size, max and sum, from a ``(v, c)`` table."""
-    rows = (counts.withColumn("k", cls).groupBy("k")
-            .agg(F.sum("c").alias("n"), F.max("v").alias("mx"), F.sum(F.col("v") * F.col("c")).alias("s"))
-            .orderBy("k").collect())
-    return [(r["k"], r["n"], r["mx"], r["s"]) for r in rows]
+class SortedValues:
+    """Distinct values in order, known by buckets; a bucket's values are read when a boundary falls into it.
 
+    Ranks are positions in the sorted rows, repeats counted.  The caller's side
+    holds one summary per bucket and the few buckets read so far, whatever the
+    number of rows.
+    """
 
-def _nearest(value: Column, centres: Sequence[float]) -> Column:
-    """Index of the nearest of the ascending ``centres``; a tie goes to the lower one."""
-    c = F.array(*[F.lit(float(x)) for x in centres])
-    idx = F.sequence(F.lit(1), F.lit(len(centres) - 1)) if len(centres) > 1 else F.array().cast("array<int>")
-    return F.size(F.filter(idx, lambda j: F.abs(value - F.get(c, j)) < F.abs(value - F.get(c, j - 1))))
-
-
-def _nearest_np(v: np.ndarray, centres: Sequence[float]) -> np.ndarray:
-    """NumPy twin of :func:`_nearest`: nearest ascending centre, ties to the lower one."""
-    c = np.asarray(centres, float)
-    out = np.zeros(len(v), dtype=np.int64)
-    for j in range(1, len(c)):
-        out += (np.abs(v - c[j]) < np.abs(v - c[j - 1])).astype(np.int64)
-    return out
-
-
-def _class_of_np(v: np.ndarray, breaks: Sequence[float]) -> np.ndarray:
-    return np.searchsorted(np.asarray(breaks, float), v, side="left")
-
-
-def natural_breaks_rounds(v: np.ndarray, c: np.ndarray, start: Sequence[float]) -> list[float]:
-    """Lloyd's rounds over sorted distinct values ``v`` with counts ``c`` from the classes of ``start``."""
-    cls = _class_of_np(v, start)
-    previous = None
-    for _ in range(MAX_ROUNDS):
-        ids = np.unique(cls)
-        n = np.array([c[cls == k].sum() for k in ids])
-        if previous is not None and len(n) == len(previous) and np.array_equal(n, previous):
-            return [float(v[cls == k].max()) for k in ids]
-        previous = n
-        centres = [float((v[cls == k] * c[cls == k]).sum() / c[cls == k].sum()) for k in ids]
-        cls = _nearest_np(v, centres)
-    raise RuntimeError("natural breaks did not settle")
-
-
-def jenks_caspall_rounds(v: np.ndarray, c: np.ndarray, start: Sequence[float]) -> list[float]:
-    """Jenks–Caspall rounds over sorted distinct values ``v`` with counts ``c``."""
-    end = np.cumsum(c)
-    begin = end - c
-    cls = _class_of_np(v, start)
-    previous = None
-
-    def at(rank: int) -> float:
-        return float(v[np.searchsorted(end, rank, side="right")])
-
-    for _ in range(MAX_ROUNDS):
-        ids = np.unique(cls)
-        spans = [(int(begin[cls == k].min()), int(end[cls == k].max())) for k in ids]
-        sizes = [e - b for b, e in spans]
-        if sizes == previous:
-            return [float(v[cls == k].max()) for k in ids]
-        previous = sizes
-        medians = [(at(b + (e - b - 1) // 2) + at(b + (e - b) // 2)) / 2 for b, e in spans]
-        cls = _nearest_np(v, medians)
-    raise RuntimeError("Jenks-Caspall classes did not settle")
-
-
-def _rounds_in_one_task(counts: DataFrame, start: Sequence[float],
-                        rounds: Callable[[np.ndarray, np.ndarray, Sequence[float]], list[float]]) -> list[float]:
-    """Run an iterative scheme over the distinct ``(v, c)`` table inside one task."""
-    start = [float(b) for b in start]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("v")
-        out = rounds(pdf["v"].to_numpy(float), pdf["c"].to_numpy(float), start)
-        return pd.DataFrame({"i": np.arange(len(out)), "b": np.asarray(out, float)})
+    def __init__(self, highest: np.ndarray, ends: np.ndarray, totals: np.ndarray,
+                 read: Callable[[int], tuple[np.ndarray, np.ndarray]]):
+        self.highest, self.ends, self.sums = highest, ends, np.concatenate([[0.0], np.cumsum(totals)])
+        self.read, self.held = read, {}
+
+    @classmethod
+    def of_array(cls, v: np.ndarray, c: np.ndarray) -> SortedValues:
+        return cls(v[-1:], np.array([c.sum()], np.int64), np.array([(v * c).sum()]), lambda _: (v, c))
+
+    @classmethod
+    def of_column(cls, df: DataFrame, value: str) -> SortedValues | None:
+        """A column's values, or None if it has none."""
+        ranked = written_once(ranked_values(df, value).select("v", "c", "start", "end", "n"))
+        n = ranked.agg(F.max("n")).first()[0]
+        if n is None:
+            return None
+        width = max(LEAST_BUCKET, -(-n // MOST_BUCKETS))
+        bucket = F.floor(F.col("start") / width)
+        rows = (ranked.groupBy(bucket.alias("b")).agg(F.max("v").alias("v"), F.max("end").alias("end"),
+                                                      F.sum(F.col("v") * F.col("c")).alias("total")).orderBy("b").collect())
+
+        def read(i: int) -> tuple[np.ndarray, np.ndarray]:
+            part = ranked.where(bucket == rows[i]["b"]).select("v", "c").toPandas().sort_values("v")
+            return part["v"].to_numpy(float), part["c"].to_numpy(np.int64)
+
+        return cls(np.array([r["v"] for r in rows]), np.array([r["end"] for r in rows]), np.array([r["total"] for r in rows]), read)
+
+    def _bucket(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Values of a bucket with the rank and the sum of all values before each, and after the last."""
+        if i not in self.held:
+            v, c = self.read(i)
+            first = self.ends[i - 1] if i else 0
+            self.held[i] = (v, first + np.concatenate([[0], np.cumsum(c)]), self.sums[i] + np.concatenate([[0.0], np.cumsum(v * c)]))
+        return self.held[i]
+
+    def first(self, holds: Callable[[np.ndarray], np.ndarray]) -> tuple[int, float]:
+        """Rank of the first value for which ``holds`` is true, as it is for all later ones, and the sum before it."""
+        met = holds(self.highest)
+        if not met.any():
+            return int(self.ends[-1]), float(self.sums[-1])
+        v, ranks, sums = self._bucket(int(met.argmax()))
+        i = int(holds(v).argmax())
+        return int(ranks[i]), float(sums[i])
+
+    def at(self, rank: int) -> float:
+        v, ranks, _ = self._bucket(int(np.searchsorted(self.ends, rank, side="right")))
+        return float(v[np.searchsorted(ranks, rank, side="right") - 1])
+
+
+def _mean(values: SortedValues, start: tuple[int, float], end: tuple[int, float]) -> float:
+    return (end[1] - start[1]) / (end[0] - start[0])
+
+
+def _median(values: SortedValues, start: tuple[int, float], end: tuple[int, float]) -> float:
+    n = end[0] - start[0]
+    return (values.at(start[0] + (n - 1) // 2) + values.at(start[0] + n // 2)) / 2
+
+
+def settle(values: SortedValues, start: Sequence[float],
+           centre: Callable[[SortedValues, tuple[int, float], tuple[int, float]], float]) -> list[float]:
+    """Move every value to the class with the nearest centre until no class changes its size.
+
+    On sorted values only the boundaries between classes move.  Ties go to the
+    lower class, and empty classes disappear.
+    """
+    cuts = [values.first(lambda v, b=b: v > b) for b in start[:-1]]
+    seen: set[tuple[int, ...]] = set()
+    while True:
+        edges = [(0, 0.0), *cuts, (int(values.ends[-1]), float(values.sums[-1]))]
+        classes = [(a, b) for a, b in pairwise(edges) if b[0] > a[0]]
+        sizes = tuple(b[0] for _, b in classes)
+        if sizes in seen:
+            return [values.at(b[0] - 1) for _, b in classes]
+        seen.add(sizes)
+        centres = [centre(values, a, b) for a, b in classes]
+        cuts = [values.first(lambda v, lo=lo, hi=hi: np.abs(v - hi) < np.abs(v - lo)) for lo, hi in pairwise(centres)]
+
+
+def _settled_breaks(df: DataFrame, value: str, k: int, start: Sequence[float] | None, centre: Callable) -> list[float]:
+    start = breaks_quantiles(df, value, k) if start is None else list(start)
+    values = SortedValues.of_column(df, value) if start else None
+    return settle(values, start, centre) if values else []
 
-    rows = (counts.groupBy(F.lit(0).alias("g")).applyInPandas(lambda pdf: solve(pdf), "i long, b double")
-            .orderBy("i").collect())
-    return [r["b"] for r in rows]
 
+def breaks_natural(df: DataFrame, value: str, k: int = 5, start: Sequence[float] | None = None) -> list[float]:
+    """One-dimensional k-means from the quantile classes: each value ends up nearest its own class mean."""
+    return _settled_breaks(df, value, k, start, _mean)
 
-def breaks_natural(df: DataFrame, value: str, k: int = 5,
-                   in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT,
-                   start: Sequence[float] | None = None) -> list[float]:
-    """One-dimensional k-means (Lloyd's rounds) started from the quantile classes.
 
-    Each round is one aggregation over the distinct values: class means, then
-    every value moves to its nearest mean.  Starting from the quantile classes
-    the within-class squared error never rises, and values tied with a break
-    move together.  The result is a fixed point: each value is nearest its
-    own class mean.
-    """
-    counts = value_counts(df, value).persist()
-    try:
-        start = breaks_quantiles(df, value, k) if start is None else list(start)
-        if not start:
-            return []
-        if counts.count() <= in_task_max:
-            return _rounds_in_one_task(counts, start, natural_breaks_rounds)
-        cls = class_of(F.col("v"), start)
-        previous = None
-        for _ in range(MAX_ROUNDS):
-            summary = _class_summary(counts, cls)
-            sizes = [s[1] for s in summary]
-            if sizes == previous:
-                return [s[2] for s in summary]
-            previous = sizes
-            cls = _nearest(F.col("v"), [s[3] / s[1] for s in summary])
-        raise RuntimeError("natural breaks did not settle")
-    finally:
-        counts.unpersist()
-
-
-def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5,
-                         in_task_max: int = ITERATE_IN_TASK_MAX_DISTINCT,
-                         start: Sequence[float] | None = None) -> list[float]:
-    """Jenks–Caspall: from the quantile classes, move values to the nearest class median until stable.
-
-    The ranked distinct values are kept in memory across rounds; a class is a
-    contiguous rank interval, so its median is the value at one or two ranks,
-    found with a filter.  Ties go to the lower class; empty classes disappear.
-    """
-    start = breaks_quantiles(df, value, k) if start is None else list(start)
-    if not start:
-        return []
-    counts = value_counts(df, value)
-    if counts.count() <= in_task_max:
-        return _rounds_in_one_task(counts, start, jenks_caspall_rounds)
-    rv = ranked_values(df, value).select("v", "c", "start", "end").persist()
-    try:
-        cls = class_of(F.col("v"), start)
-        previous = None
-        for _ in range(MAX_ROUNDS):
-            spans = (rv.withColumn("k", cls).groupBy("k")
-                     .agg(F.min("start").alias("s"), F.max("end").alias("e"), F.max("v").alias("mx"))
-                     .orderBy("k").collect())
-            sizes = [r["e"] - r["s"] for r in spans]
-            if sizes == previous:
-                return [r["mx"] for r in spans]
-            previous = sizes
-            wanted = sorted({r["s"] + (r["e"] - r["s"] - 1) // 2 for r in spans}
-                            | {r["s"] + (r["e"] - r["s"]) // 2 for r in spans})
-            ranks = F.array(*[F.lit(int(x)) for x in wanted])
-            hits = (rv.select("v", F.explode(F.filter(ranks, lambda r: (r >= F.col("start")) & (r < F.col("end"))))
-                              .alias("r")).collect())
-            at = {h["r"]: h["v"] for h in hits}
-            medians = [(at[r["s"] + (r["e"] - r["s"] - 1) // 2] + at[r["s"] + (r["e"] - r["s"]) // 2]) / 2
-                       for r in spans]
-            cls = _nearest(F.col("v"), medians)
-        raise RuntimeError("Jenks-Caspall classes did not settle")
-    finally:
-        rv.unpersist()
+def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5, start: Sequence[float] | None = None) -> list[float]:
+    """Jenks–Caspall: from the quantile classes, move values to the nearest class median until stable."""
+    return _settled_breaks(df, value, k, start, _median)
 
 
 def fisher_jenks_split(values: np.ndarray, counts: np.ndarray, k: int) -> list[int]:
@@ -384,7 +332,7 @@ def _breaks_np(v: np.ndarray, c: np.ndarray, scheme: str, k: int) -> list[float]
     if scheme == "fisher_jenks":
         return [float(v[i]) for i in fisher_jenks_split(v, c, k)]
     start = _merge(np.quantile(np.repeat(v, c.astype(int)), [i / k for i in range(1, k + 1)]).tolist())
-    return {"natural_breaks": natural_breaks_rounds, "jenks_caspall": jenks_caspall_rounds}[scheme](v, c, start)
+    return settle(SortedValues.of_array(v, c), start, {"natural_breaks": _mean, "jenks_caspall": _median}[scheme])
 
 
 def grouped_breaks(df: DataFrame, value: str, by: Sequence[str], scheme: str = "quantiles", k: int = 5) -> DataFrame:
@@ -440,7 +388,7 @@ def class_fits(df: DataFrame, value: str, breaks: dict[str, Sequence[float]]) ->
                       .alias("scheme", "k")))
     med = exact_percentiles(listed, "v", [0.5], by=["scheme", "k"]).select("scheme", "k", F.col("value").alias("med"))
     stats = listed.groupBy("scheme", "k").agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
-    per_class = (listed.join(med, ["scheme", "k"]).join(stats, ["scheme", "k"])
+    per_class = (listed.join(F.broadcast(med), ["scheme", "k"]).join(F.broadcast(stats), ["scheme", "k"])  # a row per class
                  .groupBy("scheme", "k", "n", "mean")
                  .agg(F.sum(F.abs(F.col("v") - F.col("med"))).alias("adcm"),
                       F.sum((F.col("v") - F.col("mean")) ** 2).alias("sse")))

@@ -20,7 +20,6 @@ def frame(spark, values):
 def test_jenks_caspall_known_answer(spark):
     df = frame(spark, SAMPLE)
     assert C.breaks_jenks_caspall(df, "v", 3) == [4.0, 12.0, 100.0]
-    assert C.breaks_jenks_caspall(df, "v", 3, in_task_max=0) == [4.0, 12.0, 100.0]
 
 
 def test_maximum_breaks_known_answer(spark):
@@ -61,12 +60,18 @@ def test_fisher_jenks_is_optimal(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [3, 4])
-def test_iterative_schemes_same_in_one_task_and_distributed(spark, seed):
+@pytest.mark.parametrize("bucket", [3, 1024])
+def test_iterative_schemes_match_plain_rounds(spark, monkeypatch, seed, bucket):
+    monkeypatch.setattr(C, "LEAST_BUCKET", bucket)
     rng = np.random.default_rng(seed)
-    values = [float(x) for x in rng.lognormal(3, 1.5, size=300).round(1)]
+    values = rng.lognormal(3, 1.5, size=300).round(1)
     df = frame(spark, values)
-    assert C.breaks_natural(df, "v", 5) == C.breaks_natural(df, "v", 5, in_task_max=0)
-    assert C.breaks_jenks_caspall(df, "v", 5) == C.breaks_jenks_caspall(df, "v", 5, in_task_max=0)
+    for breaks, centre in ((C.breaks_natural, np.mean), (C.breaks_jenks_caspall, np.median)):
+        cls, before = np.searchsorted(C.breaks_quantiles(df, "v", 5), values), None
+        while before is None or (cls != before).any():
+            centres = np.array([centre(values[cls == k]) for k in np.unique(cls)])
+            before, cls = cls, np.abs(values[:, None] - centres).argmin(axis=1)
+        assert breaks(df, "v", 5) == [values[cls == k].max() for k in np.unique(cls)]
 
 
 def test_natural_breaks_is_a_fixed_point(spark):

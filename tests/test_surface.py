@@ -216,3 +216,19 @@ def test_tiled_spline_returns_every_node_with_stations_in_one_hemisphere(spark):
     nodes = S.tiled_spline_interpolate(stations, 20).collect()
     assert len({(n.ix, n.iy) for n in nodes}) == len(nodes) == 2 * 20 * 20
     assert all(n.value is not None for n in nodes)
+
+
+def test_tiles_are_halved_and_repeated_places_merged(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(x), float(y), float(3 + 0.1 * x - 0.2 * y)) for x, y in rng.uniform(0, 20, (300, 2)).round(1)]
+    stations = spark.createDataFrame(rows * 2, "lon double, lat double, mean_temp_c double")
+    nodes = S.tiled_spline_interpolate(stations, 60, max_per_tile=150).where("x between 2 and 18 and y between 2 and 18").collect()
+    assert nodes and all(n.value == pytest.approx(3 + 0.1 * n.x - 0.2 * n.y, abs=1e-6) for n in nodes)
+
+
+def test_merged_stations_give_the_same_fit():
+    rng = np.random.default_rng(6)
+    x, y, v = rng.uniform(-50, 50, (3, 30))
+    w, c = S.solve_thin_plate(np.r_[x, x], np.r_[y, y], np.r_[v, v + 2], 8.0)
+    merged_w, merged_c = S.solve_thin_plate(x, y, v + 1, np.full(30, 4.0))
+    assert merged_w == pytest.approx(w[:30] + w[30:]) and merged_c == pytest.approx(c)
