@@ -232,3 +232,22 @@ def test_merged_stations_give_the_same_fit():
     w, c = S.solve_thin_plate(np.r_[x, x], np.r_[y, y], np.r_[v, v + 2], 8.0)
     merged_w, merged_c = S.solve_thin_plate(x, y, v + 1, np.full(30, 4.0))
     assert merged_w == pytest.approx(w[:30] + w[30:]) and merged_c == pytest.approx(c)
+
+
+def test_distributed_spline_fit_equals_the_dense_one(spark):
+    field = stations(spark, n=150, field=lambda x, y: np.sin(x / 20) * 10 + y / 10)
+    dense = {(r["ix"], r["iy"]): r["value"] for r in S.spline_interpolate(field, res=8).collect()}
+    model = S.fit_thin_plate(field, max_stations=10)
+    nodes = S.evaluate_spline_grid(model, 8).collect()
+    assert len(nodes) == 128
+    assert max(abs(n["value"] - dense[n["ix"], n["iy"]]) for n in nodes) < 1e-6
+
+
+def test_distributed_spline_fit_needs_no_knot_at_every_station(spark):
+    pts = stations(spark, n=120, field=lambda x, y: np.cos(x / 30) * 10).selectExpr("lon px", "lat py", "mean_temp_c pv")
+    weights, affine = S.spline_solver.fit(pts, 10.0, block=50, knots=110)
+    pdf = pts.toPandas()
+    w, c = S.solve_thin_plate(*(pdf[name].to_numpy() for name in ("px", "py", "pv")), 10.0)
+    want = dict(zip(pdf["px"], w))
+    assert affine == pytest.approx(c, abs=1e-6)
+    assert all(r["w"] == pytest.approx(want[r["px"]], abs=1e-6) for r in weights.collect())
