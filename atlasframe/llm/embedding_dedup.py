@@ -3,7 +3,11 @@
 Every pass hashes each vector to the signs of its projections on random
 directions and sorts the vectors by these signs, so that similar vectors come
 to lie close together; each is compared with a window of its neighbours.  Pairs
-above the similarity are joined into groups across all passes.  As linked
+above the similarity are joined into groups across all passes.  The members of a
+large group fill the windows around them, so links between such a group and any
+other vector are searched for exactly: the group is cut into pieces, and only
+vectors near enough to a piece's centre are compared with its members.  The passes
+are repeated over the other vectors until they connect nothing new.  As linked
 vectors always share a group, the links of every vector are then counted
 exactly inside its group, block by block, without storing pairs.
 """
@@ -11,6 +15,7 @@ exactly inside its group, block by block, without storing pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,16 @@ from atlasframe.llm.storage import stored
 
 #: Rows compared with each other at a time.
 BLOCK = 1024
+#: Members of a large group that share a centre.
+PIECE = 256
 
 
-def _signatures(vectors: np.ndarray, passes: int, bits: int) -> np.ndarray:
-    """One number per pass and vector: the signs of ``bits`` random projections, the first one highest."""
-    directions = np.random.default_rng(20).standard_normal((passes * bits, vectors.shape[1]))
+def _signatures(vectors: np.ndarray, passes: int, bits: int, turn: int) -> np.ndarray:
+    """One number per pass and vector: the signs of ``bits`` random projections, the first one highest.
+
+    Every ``turn`` has directions of its own.
+    """
+    directions = np.random.default_rng(20 + turn).standard_normal((passes * bits, vectors.shape[1]))
     signs = (vectors @ directions.T > 0).reshape(len(vectors), passes, bits)
     return signs @ (1 << np.arange(bits - 1, -1, -1, dtype=np.int64))
 
@@ -35,7 +45,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def _unit_vectors(distinct: DataFrame, width: int, passes: int, bits: int) -> DataFrame:
+def _unit_vectors(distinct: DataFrame, width: int, passes: int, bits: int, turn: int = 0) -> DataFrame:
     """Rows ``node``, ``pass``, ``signature`` and ``unit``, the vector at length one as bytes of 64-bit numbers."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +58,7 @@ def _unit_vectors(distinct: DataFrame, width: int, passes: int, bits: int) -> Da
                 vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # else squares of tiny or huge numbers vanish or overflow
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
                 units = pa.array([vector.tobytes() for vector in vectors], pa.binary())
-                signatures = _signatures(vectors, passes, bits)
+                signatures = _signatures(vectors, passes, bits, turn)
                 for number in range(passes):
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0), pa.array(np.full(len(vectors), number), pa.int32()), pa.array(signatures[:, number]), units],
@@ -94,6 +104,114 @@ def _window_links(placed: DataFrame, window: int, similarity: float) -> DataFram
     return ordered.select("node", "pass", "unit").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _pieces(crowded: DataFrame) -> DataFrame:
+    """Large groups cut into pieces of neighbouring members.
+
+    Returns ``piece``; its ``component``; ``member``, one of its nodes; ``units``, all its vectors; ``centre``; and
+    ``reach``, the widest angle between the centre and a member.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, nodes = (batch.column(i).to_numpy() for i in range(2))
+            bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+            rows = []
+            for first, end in zip(bounds, bounds[1:], strict=False):
+                for start in range(first, end, PIECE):
+                    units = _matrix(batch.column(2).slice(start, min(PIECE, end - start)))
+                    centre = units.sum(axis=0)
+                    length = np.linalg.norm(centre)
+                    centre = centre / length if length > 1e-6 else units[0]
+                    reach = float(np.arccos(np.clip(units @ centre, -1, 1).min()))
+                    rows.append((groups[start], nodes[start], units.tobytes(), centre.tobytes(), reach))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
+                                                 ["component", "member", "units", "centre", "reach"])
+
+    partitions = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = crowded.repartitionByRange(partitions, "component", "signature").sortWithinPartitions("component", "signature")
+    cut_up = ordered.select("component", "node", "unit").mapInArrow(cut, "component long, member long, units binary, centre binary, reach double")
+    return stored(cut_up.withColumn("piece", F.monotonically_increasing_id()))
+
+
+def _links_with(crowded: DataFrame, every: DataFrame, similarity: float) -> DataFrame:
+    """Links between members of large groups and all vectors of other groups, one for each vector and piece.
+
+    Both have ``node``, ``component`` and ``unit``, ``crowded`` also ``signature``.  By the triangle inequality a vector
+    further from a piece's centre than its reach and the angle of the similarity together links with none of its members.
+    """
+    pieces = _pieces(crowded)
+    rows, columns = (max(1, -(-table.count() // (4 * BLOCK))) for table in (every, pieces))
+
+    def numbers(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def near_centres(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+        found = []
+        if vectors.num_rows and centres.num_rows:
+            middle = _matrix(centres["centre"].combine_chunks())
+            least = np.cos(np.minimum(np.pi, centres["reach"].to_numpy() + np.arccos(similarity))) - 1e-6
+            groups = centres["component"].to_numpy()
+            for start in range(0, vectors.num_rows, BLOCK):
+                part = vectors.slice(start, BLOCK).combine_chunks()
+                near = _matrix(part["unit"].combine_chunks()) @ middle.T >= least
+                near &= part["component"].to_numpy()[:, None] != groups[None, :]
+                vector, piece = np.nonzero(near)
+                found.append(pa.table({"node": part["node"].to_numpy()[vector], "piece": centres["piece"].to_numpy()[piece]}))
+        return pa.concat_tables(found) if found else pa.table({"node": pa.array([], pa.int64()), "piece": pa.array([], pa.int64())})
+
+    dealt = every.select(F.pmod(F.xxhash64("node"), F.lit(rows)).cast("int").alias("i"), numbers(columns).alias("j"), "node", "component", "unit")
+    centres = pieces.select(numbers(rows).alias("i"), F.pmod(F.xxhash64("piece"), F.lit(columns)).cast("int").alias("j"),
+                            "piece", "component", "centre", "reach")
+    close = stored(dealt.groupBy("i", "j").cogroup(centres.groupBy("i", "j")).applyInArrow(near_centres, "node long, piece long"))
+
+    def compare(vectors: pa.Table, piece: pa.Table) -> pa.Table:
+        width = len(vectors["unit"][0].as_py())
+        members = np.frombuffer(piece["units"][0].as_py(), np.float64).reshape(-1, width // 8)
+        near = (_matrix(vectors["unit"].combine_chunks()) @ members.T >= similarity).any(axis=1)
+        nodes = vectors["node"].to_numpy()[near]
+        return pa.table({"a": nodes, "b": np.full(len(nodes), piece["member"][0].as_py(), np.int64)})
+
+    shares = stored(close.groupBy("piece").agg(F.ceil(F.count("*") / (4 * BLOCK)).cast("int").alias("shares")))
+    asked = (close.join(shares, "piece").join(every.select("node", "unit"), "node")
+             .select("piece", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), "node", "unit"))
+    held = pieces.join(shares, "piece").select("piece", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "member", "units")
+    held = held.join(asked.select("piece", "share").distinct(), ["piece", "share"])
+    return asked.groupBy("piece", "share").cogroup(held.groupBy("piece", "share")).applyInArrow(compare, "a long, b long")
+
+
+def _groups(distinct: DataFrame, units: DataFrame, width: int, passes: int, bits: int, window: int, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of every vector that is linked with another.
+
+    Groups that could fill half a window are compared with all other vectors, and again whatever joins them.
+    """
+
+    def windows(vectors: DataFrame, turn: int) -> DataFrame:
+        return _window_links(_unit_vectors(vectors, width, passes, bits, turn), window, similarity)
+
+    def joined(links: DataFrame) -> DataFrame:
+        return stored(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)))
+
+    groups = stored(components(windows(distinct, 0)))
+    compared = groups.select("node").limit(0)
+    for turn in count(1):
+        while True:
+            large = groups.groupBy("component").count().where(F.col("count") > window // 2).select("component")
+            crowded = stored(groups.join(large, "component").join(compared, "node", "left_anti").join(units, "node"))
+            if crowded.isEmpty():
+                break
+            every = stored(units.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "unit"))
+            groups = joined(_links_with(crowded, every, similarity))
+            compared = compared.unionByName(crowded.select("node"))
+        labels = groups.select("node", "component")
+        found = stored(windows(distinct.join(compared, "node", "left_anti"), turn)
+                       .join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
+                       .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+        if found.isEmpty():
+            return groups
+        groups = joined(found)
+
+
 def _count_links(grouped: DataFrame, similarity: float) -> DataFrame:
     """For each node, how many rows its group's similar vectors stand for, its own copies included.
 
@@ -160,10 +278,9 @@ def near_vectors(embeddings: DataFrame, *, id_col: str = "vec_id", vector_col: s
     distinct = stored(vectors.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                       .withColumn("node", F.monotonically_increasing_id()))
     width = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    placed = _unit_vectors(distinct, width, passes, bits)
-    groups = components(_window_links(placed, window, similarity))
-    units = _unit_vectors(distinct, width, 1, 1).select("node", "unit")
-    grouped = stored(groups.join(distinct.select("node", "copies"), "node").join(units, "node"))
+    units = stored(_unit_vectors(distinct, width, 1, bits).select("node", "signature", "unit"))
+    groups = _groups(distinct, units, width, passes, bits, window, similarity)
+    grouped = stored(groups.join(distinct.select("node", "copies"), "node").join(units.drop("signature"), "node"))
     links = _count_links(grouped, similarity)
     labelled = stored(distinct.join(groups, "node", "left").join(links, "node", "left").select(
         "vector", "first", F.coalesce("component", "node").alias("component"), (F.coalesce("links", "copies") - 1).alias("n_links")))

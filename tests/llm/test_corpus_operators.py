@@ -218,6 +218,27 @@ def test_similar_vectors_match_comparing_all(spark):
     assert embedding_dedup.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_one_link_joins_two_large_groups(spark):
+    """Four pairs of groups, each joined by two vectors on the way from one centre to the other."""
+    draw = np.random.default_rng(5)
+    vectors = []
+    for _ in range(4):
+        one, other = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
+        way = [np.cos(x) * one + np.sin(x) * other for x in np.radians([0, 4, 21.5, 25.5])]
+        for centre in (way[0], way[3]):
+            noise = draw.standard_normal((500, 64))
+            noise -= np.outer(noise @ one, one) + np.outer(noise @ other, other)
+            noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+            vectors += list(np.cos(np.radians(4)) * centre + np.sin(np.radians(4)) * noise)
+        vectors += way[1:3]
+    units = np.array(vectors)
+    near = units @ units.T >= 0.95
+    frame = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {row.vec_id: row for row in embedding_dedup.near_vectors(frame).collect()}
+    assert [found[i].component_id for i in range(len(vectors))] == [i // 1002 * 1002 for i in range(len(vectors))]
+    assert [found[i].n_links for i in range(len(vectors))] == (near.sum(axis=1) - 1).tolist()
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     draw = random.Random(1)
     syllables = {"en": ["the", "ing", "tion", "wh"], "de": ["sch", "ung", "ä", "pf"], "fr": ["eau", "é", "ou", "ç"]}
