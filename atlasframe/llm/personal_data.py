@@ -1,12 +1,15 @@
 """Spans of personal data in whole texts.
 
 Formats with a checkable shape (e-mail and IP addresses, card and telephone
-numbers) are found by pattern and validated.  Credentials have no fixed shape:
-a generous generator proposes every long run of token characters, and boosted
-trees over its format and context decide.  The trees learn from the whole
-corpus: candidates that a key word or a published prefix gives away are the
-positive examples, and all candidates enter as counts per combination of
-features, a table whose size does not depend on the corpus.  Texts stay inside
+numbers) are found by pattern and validated.  Credentials have no fixed shape,
+and people also write addresses and numbers in ways that miss these formats:
+generous generators propose every long run of token characters and every near
+miss.  Those that a key word or a published prefix gives away are taken, and
+boosted trees decide on the others.  The trees learn from the whole corpus: the
+given-away candidates are the positive examples, but what gives them away is no
+feature, so the trees know only what a candidate looks like and whether it is part
+of an address.  All candidates enter as counts per combination of features, a
+table whose size does not depend on the corpus.  Texts stay inside
 Spark's own expressions; only those counts reach the driver.
 """
 
@@ -28,6 +31,13 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CREDENTIAL = rf"{_TOKEN}(?<!{_TOKEN}{_TOKEN}){_TOKEN}{{15,}}+"
 
+# Near misses: a bracketed "at", bracketed dots, other separators, and no country code.
+EMAIL_LIKE = (rf"{_LOCAL}(?<!{_LOCAL}{_LOCAL}){_LOCAL}*+\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]++"
+              r"(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[A-Za-z0-9-]++)++")
+IP_LIKE = r"[0-9](?<![0-9][0-9])[0-9]*+(?:[\[(]\.[\])][0-9]++){3}"
+CARD_LIKE = r"[0-9](?<![0-9][0-9])(?:[\x20./_-]{0,3}[0-9])++"
+PHONE_LIKE = r"[(0-9](?<![(0-9][(0-9])(?:[\x20()./-]{0,3}[0-9])++"
+
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Words before a credential, and the fixed start of a published kind of access key.
 KEY_WORDS = r"(?i)(?:password|passwd|token|secret|api.?key)\s*[=:]\s*[\"']?$"
@@ -48,7 +58,21 @@ KINDS = {
     "ip": (IP, ".", lambda match: match.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")),
     "card": (CARD, "", _is_card),
     "phone": (PHONE, "+", lambda match: F.length(_digits(match)).between(10, 15)),
-    "credential": (CREDENTIAL, "", lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]")),
+    "credential": (CREDENTIAL, "", lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]") | match.rlike(KEY_PREFIX)),
+}
+#: Generators of candidates: the kind they propose, and the words before a match that give it away.
+PROPOSED = {
+    "credential": ("credential", KEY_WORDS),
+    "email_like": ("email", r"(?i)(?:mail|contact|write to)\s*:?\s*$"),
+    "ip_like": ("ip", r"(?i)\b(?:ip|host|server|address)\s*[=:]?\s*$"),
+    "card_like": ("card", r"(?i)\b(?:card|visa|mastercard|amex)(?: number| no\.?)?\s*[=:]?\s*$"),
+    "phone_like": ("phone", r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\.?\s*:?\s*$"),
+}
+PATTERNS = KINDS | {
+    "email_like": (EMAIL_LIKE, "at", lambda match: F.lit(True)),
+    "ip_like": (IP_LIKE, ".", lambda match: F.translate(match, "[]()", "").rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")),
+    "card_like": (CARD_LIKE, "", _is_card),
+    "phone_like": (PHONE_LIKE, "", lambda match: F.length(_digits(match)).between(10, 15)),
 }
 
 
@@ -61,11 +85,20 @@ class Split(NamedTuple):
     above: Split | float
 
 
-def _format_and_context(value: Column, before: Column) -> Column:
-    """Features of a candidate, each one of a few whole numbers."""
-    share = F.length(_digits(value)) / F.length(value)
-    features = (F.least(F.length(value) / 8, F.lit(6)), share * 5, value.rlike("^[0-9a-f]+$"), value.rlike("^[0-9A-Z]+$"),
-                value.rlike("[+/_-]"), before.rlike("[=:]$"), before.rlike("[\"']$"), before.rlike(KEY_WORDS))
+def _format_and_context(generator: str, value: Column, before: Column) -> Column:
+    """Features of a candidate, each one of a few whole numbers; the first one is the generator's place.
+
+    Random strings of any alphabet change often between letters and digits and hold no long words, so a
+    credential of an unknown format looks like the known ones.
+    """
+    plain = F.regexp_replace(value, "[^A-Za-z0-9]", "")
+    marks = F.length(value) - F.length(plain)
+    if generator == "credential":
+        changes = F.length(F.regexp_replace(plain, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])", " ")) - F.length(plain)
+        shape = (F.least(changes * 16 / F.length(plain), F.lit(2)), value.rlike("[a-z]{8}"), marks * 12 > F.length(value))
+    else:
+        shape = (F.length(plain) if generator in ("card_like", "phone_like") else F.lit(0), F.least(marks, F.lit(6)), value.rlike(r"^\(|^0"))
+    features = (F.lit(list(PROPOSED).index(generator)), *shape, before.rlike("[/.?&#%@]$"))
     return F.array(*(feature.cast("int") for feature in features))
 
 
@@ -111,20 +144,37 @@ def evaluate(tree: Split | float, features: list[int]) -> float:
     return tree
 
 
-def calibrated_threshold(trees: list[Split | float], rows: list[tuple[list[int], int, int]], precision: float) -> float:
-    """The lowest score above which at least the share ``precision`` of the rows has label 1; infinite if none."""
-    scored = sorted(((sum(evaluate(tree, row[0]) for tree in trees), row[1], row[2]) for row in rows), reverse=True)
-    threshold, right, seen = math.inf, 0, 0
-    for place, (score, label, count) in enumerate(scored):
-        right, seen = right + label * count, seen + count
-        last = place + 1 == len(scored) or scored[place + 1][0] < score
-        if last and right >= precision * seen:
-            threshold = score
-    return threshold
+def calibrated_threshold(trees: list[Split | float], rows: list[tuple[list[int], int, int]], recall: float) -> float:
+    """The highest score that at least the share ``recall`` of the rows with label 1 reach; infinite if there are none.
+
+    Rows with label 0 may be of the same kind without a sign of it, so they do not count as errors.  The score
+    must still give label 1 half the probability that it has among all rows.
+    """
+    given = sorted(((sum(evaluate(tree, row[0]) for tree in trees), row[2]) for row in rows if row[1]), reverse=True)
+    total, reached = sum(count for _, count in given), 0
+    for score, count in given:
+        reached += count
+        if reached >= recall * total:
+            half = total / sum(row[2] for row in rows) / 2
+            return max(score, math.log(half / (1 - half)))
+    return math.inf
+
+
+def accepted_features(known: list[tuple[int, list[int], int, int]], recall: float) -> list[list[int]]:
+    """The combinations of one generator's features that its trees select, from rows of half, features, label and count.
+
+    The trees learn from one half, and the other one sets the threshold.
+    """
+    learnt, held_out = ([row[1:] for row in known if row[0] == half] for half in (0, 1))
+    if not any(row[1] for row in learnt) or not any(row[1] for row in held_out):
+        learnt = held_out = [row[1:] for row in known]
+    trees = boost(learnt)
+    threshold = calibrated_threshold(trees, held_out, recall)
+    return [row[1] for row in known if sum(evaluate(tree, row[1]) for tree in trees) >= threshold]
 
 
 def _matches(text: Column, kind: str) -> Column:
-    pattern, sign, _ = KINDS[kind]
+    pattern, sign, _ = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.when(F.contains(text, F.lit(sign)), found).otherwise(F.array().cast("array<string>")) if sign else found
 
@@ -135,7 +185,7 @@ def _located(kind: str) -> Column:
     The text between the matches and the matches themselves add up to each one's place, in code points.
     """
     matches, between = F.col(f"{kind}_matches"), F.col(f"{kind}_between")
-    passing = F.filter(F.sequence(F.lit(0), F.size(matches) - 1), lambda i: KINDS[kind][2](F.get(matches, i)))
+    passing = F.filter(F.sequence(F.lit(0), F.size(matches) - 1), lambda i: PATTERNS[kind][2](F.get(matches, i)))
 
     def length(parts: Column, n: Column) -> Column:
         return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, part: total + F.length(part))
@@ -159,36 +209,42 @@ def span_text(spans: str) -> Column:
         ":", F.get(names, span["kind"]), span["start"].cast("string"), span["end"].cast("string"))), ",")
 
 
-def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", recall: float = 0.95) -> DataFrame:
     """Spans of personal data in every whole text.
 
     Returns one row per input row: ``id_col``; ``checked`` and ``spans``, arrays of
     structs ``start``, ``kind`` (a place in ``KINDS``) and ``end``, in code points
     with the end exclusive; ``checked`` has the spans of validated formats and
-    ``spans`` also the credentials that the trees select.  ``precision`` is the
-    share of given-away examples that the selection must reach.  Null and empty
-    texts have no spans; other columns are ignored.
+    ``spans`` also the credentials and near misses that are given away or that the
+    trees select; of two that overlap, the one that starts first or else is longer.
+    ``recall`` is the share of given-away examples that the trees must find.  Null
+    and empty texts have no spans; other columns are ignored.
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    matched = texts.select("*", *(_matches(F.col("text"), kind).alias(f"{kind}_matches") for kind in KINDS))
-    cut = [F.when(F.exists(f"{kind}_matches", KINDS[kind][2]), F.split("text", KINDS[kind][0], -1))
-           .otherwise(F.array().cast("array<string>")).alias(f"{kind}_between") for kind in KINDS]
-    located = matched.select(id_col, *(f"{kind}_matches" for kind in KINDS), *cut)
-    *checked, credential = KINDS
-    spans = [_of_kind(_located(kind), F.lit(number)) for number, kind in enumerate(checked)]
-    candidates = F.transform(_located(credential), lambda span: F.struct(
-        span["start"].alias("start"), span["end"].alias("end"),
-        _format_and_context(span["value"], span["before"]).alias("features"),
-        (span["before"].rlike(KEY_WORDS) | span["value"].rlike(KEY_PREFIX)).cast("int").alias("label")))
-    found = stored(located.select(id_col, F.concat(*spans).alias("checked"), candidates.alias("candidates")))
+    matched = texts.select("*", *(_matches(F.col("text"), kind).alias(f"{kind}_matches") for kind in PATTERNS))
+    cut = [F.when(F.exists(f"{kind}_matches", PATTERNS[kind][2]), F.split("text", PATTERNS[kind][0], -1))
+           .otherwise(F.array().cast("array<string>")).alias(f"{kind}_between") for kind in PATTERNS]
+    located = matched.select(id_col, *(f"{kind}_matches" for kind in PATTERNS), *cut)
+    names = list(KINDS)
+    spans = [_of_kind(_located(kind), F.lit(number)) for number, kind in enumerate(names[:-1])]
+
+    def candidates(generator: str) -> Column:
+        kind, words = PROPOSED[generator]
+        given = lambda span: span["before"].rlike(words) | (span["value"].rlike(KEY_PREFIX) if kind == "credential" else F.lit(False))
+        return F.transform(_located(generator), lambda span: F.struct(
+            span["start"].alias("start"), (-span["end"]).alias("minus_end"), F.lit(names.index(kind)).alias("kind"), span["end"].alias("end"),
+            _format_and_context(generator, span["value"], span["before"]).alias("features"), given(span).cast("int").alias("label")))
+
+    found = located.select(id_col, F.concat(*spans).alias("checked"), F.concat(*map(candidates, PROPOSED)).alias("candidates"))
+    apart = F.filter("candidates", lambda c: ~F.exists("checked", lambda span: (span["start"] < c["end"]) & (c["start"] < span["end"])))
+    found = stored(found.withColumn("candidates", apart))
 
     known = (found.select(F.pmod(F.xxhash64(id_col), F.lit(2)).alias("half"), F.explode("candidates").alias("c"))
              .groupBy("half", "c.features", "c.label").count().collect())
-    learnt, held_out = ([(row["features"], row["label"], row["count"]) for row in known if row["half"] == half] for half in (0, 1))
-    trees = boost(learnt or held_out)
-    threshold = calibrated_threshold(trees, held_out or learnt, precision)
-    accepted = sorted({tuple(row["features"]) for row in known
-                       if sum(evaluate(tree, row["features"]) for tree in trees) >= threshold})
-    selected = F.filter("candidates", lambda c: F.array_join(c["features"], " ").isin([" ".join(map(str, f)) for f in accepted])
-                        & ~F.exists("checked", lambda span: (span["start"] < c["end"]) & (c["start"] < span["end"])))
-    return found.select(id_col, F.array_sort("checked").alias("checked"), F.array_sort(F.concat("checked", _of_kind(selected, F.lit(len(checked))))).alias("spans"))
+    accepted = {" ".join(map(str, features)) for place in range(len(PROPOSED))
+                for features in accepted_features([tuple(row) for row in known if row["features"][0] == place], recall)}
+    selected = F.array_sort(F.filter("candidates", lambda c: (c["label"] == 1) | F.array_join(c["features"], " ").isin(sorted(accepted))))
+    found = found.withColumn("selected", selected)
+    first = F.filter("selected", lambda c: ~F.exists("selected", lambda other: (other < c) & (c["start"] < other["end"])))
+    chosen = F.transform(first, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
+    return found.select(id_col, F.array_sort("checked").alias("checked"), F.array_sort(F.concat("checked", chosen)).alias("spans"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -199,6 +200,28 @@ def test_personal_data_spans(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_credentials_and_near_misses_without_key_words(spark):
+    """All keys, numbers and addresses are made up for the test."""
+    draw = random.Random(4)
+    made = lambda alphabet, n: "".join(draw.choices(alphabet, k=n))
+    letters = string.ascii_letters + string.digits
+    rows = {i: f"token = {made('0123456789abcdef', 40)} words" for i in range(100)}
+    rows |= {i: f"Authorization Bearer {made(letters, 48)} words" for i in range(100, 250)}
+    rows |= {i: f"words xkey_{made(letters, 40)} words" for i in range(250, 400)}
+    rows |= {i: f"see page_of_chapter_{i}/section" for i in range(400, 800)}
+    rows |= {i: f"{'phone ' if i % 2 else 'words '}(446) 555-{i} words" for i in range(1000, 1100)}
+    rows |= {i: f"on 2024-01-02 10.{i} words" for i in range(1100, 1500)}
+    rows |= {i: f"{'mail ' if i % 2 else 'words '}some.one{i} [at] example [dot] org" for i in range(1500, 1550)}
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(spark.createDataFrame(list(rows.items()), "doc_id long, text string"))
+             .select("doc_id", personal_data.span_text("spans").alias("spans")).collect()}
+    assert all(found[i] == "credential:8:48" for i in range(100))
+    assert sum(found[i] == "credential:21:69" for i in range(100, 250)) >= 135
+    assert sum(found[i] == "credential:6:51" for i in range(250, 400)) >= 135
+    assert all(found[i] == "" for i in [*range(400, 800), *range(1100, 1500)])
+    assert all(found[i] == "phone:6:20" for i in range(1000, 1100))
+    assert all(found[i].startswith("email:") for i in range(1500, 1550))
+
+
 def test_similar_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((40, 16))
