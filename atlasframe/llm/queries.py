@@ -52,14 +52,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
-#: Host and path starts with their verdicts, and names that spam hosts go by.
+#: Host and path starts with their verdicts, and example names of spam hosts for runs without a blocklist.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SPAM_NAMES = ("casino-win", "free-bets", "cheap-pills", "ads-track")
 
 
-def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's URL with the rule that fits it and whether it may be used."""
-    return url_filter.judge_urls(table(spark, tables_dir, "pages"), URL_RULES, spam_names=SPAM_NAMES)
+def url_verdicts(spark: SparkSession, tables_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Every page's URL with the rule that fits it and whether it may be used.
+
+    ``blocklist`` is a text file of spam hosts, one a line; lines that start with ``#`` are comments.
+    """
+    pages = table(spark, tables_dir, "pages")
+    if blocklist is None:
+        return url_filter.judge_urls(pages, URL_RULES, spam_names=SPAM_NAMES)
+    hosts = spark.read.text(blocklist).where(~F.startswith("value", F.lit("#")))
+    return url_filter.judge_urls(pages, URL_RULES, blocklist=hosts)
 
 
 def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,21 +105,34 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def rule_keys(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The rules that could fit a URL: its host and each parent domain, with the start of its path."""
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
-    labels = F.split(host, r"\.", -1)
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda first: F.array_join(F.slice(labels, first, F.size(labels)), "."))
+    domains = _parents(host)
     starts = F.array_compact(F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths)))
     return F.flatten(F.transform(domains, lambda domain: F.transform(starts, lambda start: F.concat(domain, start))))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], *, spam_names: tuple[str, ...] = (), id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+def _parents(host: Column) -> Column:
+    """A host and each of its parent domains."""
+    labels = F.split(host, r"\.", -1)
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda first: F.array_join(F.slice(labels, first, F.size(labels)), "."))
+
+
+def listed_hosts(keys: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The hosts among the column ``key`` that the first column of ``blocklist`` holds, themselves or as a parent domain."""
+    name = F.translate(F.trim(F.col(blocklist.columns[0])), UPPER, LOWER)
+    listed = blocklist.select(name.alias("domain")).where("domain <> ''").distinct()
+    hosts = keys.where(~F.contains("key", F.lit("/"))).select("key", F.explode(_parents(F.col("key"))).alias("domain"))
+    return hosts.join(listed, "domain").select("key").distinct()
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], *, spam_names: tuple[str, ...] = (), blocklist: DataFrame | None = None,
+               id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Allow or block every URL.
 
     ``rules`` maps a host and path start, such as ``example.org/fr/``, to
     ``allow`` or ``block``.  A rule fits its host and all subdomains; the longest
     fitting rule wins.  URLs without a rule are blocked if their host is listed as
-    spam, that is if a part of the host's name is one of ``spam_names``, and
+    spam, that is if a part of the host's name is one of ``spam_names`` or if the
+    first column of ``blocklist`` has the host or a parent domain of it, and
     allowed otherwise.  Both lists are cascades over all keys of the table.
     Returns one row per input row: ``id_col``, ``host``, ``path``, ``rule`` (null
     without one) and ``verdict``.  Null and malformed URLs have an empty host and
@@ -130,6 +143,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, spam_names: tuple[str
     keys = rule_keys(F.col("host"), F.col("path"), rules) if rules else F.array().cast("array<string>")
     universe = stored(urls.select(F.explode(F.array_append(keys, F.col("host"))).alias("key")).distinct())
     named = F.arrays_overlap(F.split("key", r"\."), F.array(*map(F.lit, spam_names)).cast("array<string>"))
+    if blocklist is not None:
+        universe = stored(universe.join(listed_hosts(universe, blocklist).withColumn("spam", F.lit(True)), "key", "left"))
+        named |= F.coalesce("spam", F.lit(False))
     blocking = F.col("key").isin([rule for rule, verdict in rules.items() if verdict == "block"])
     ruled = build_cascade(universe, F.col("key").isin(list(rules)))
     blocked = build_cascade(universe, blocking | named)

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from atlasframe.llm import (byte_bpe, components, embedding_dedup, exact_dedup, language_id, personal_data, simhash,
-                            source_mix, token_counts, toxicity, url_filter)
+from atlasframe.llm import (byte_bpe, components, embedding_dedup, exact_dedup, language_id, personal_data, queries,
+                            simhash, source_mix, token_counts, toxicity, url_filter)
 
 DOCS = ("doc_id long, text string, source string, lang string, n_chars long, size string, key string, node string, "
         "positions string, doc string, fingerprint string")
@@ -178,6 +178,15 @@ def test_rules_and_spam_names_decide_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_spam_hosts_come_from_a_blocklist(spark, tmp_path):
+    """The hosts are made up."""
+    urls = ["http://lucky.example/x", "http://a.Lucky.example/", "http://unlucky.example/", "http://example.net/en/1", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "hosts.txt").write_text("# spam\n\nLUCKY.example \nexample.net\n")
+    found = {row.page_id: row.verdict for row in queries.url_verdicts(spark, str(tmp_path), f"{tmp_path}/hosts.txt").collect()}
+    assert [found[i] for i in range(5)] == ["block", "block", "allow", "allow", "allow"]
+
+
 def test_a_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"), "id").repartition(3)
     cascade = url_filter.build_cascade(universe, F.col("id") % 7 == 0)
