@@ -67,11 +67,24 @@ def _unit_vectors(distinct: DataFrame, width: int, passes: int, bits: int, turn:
     return distinct.select("node", "vector").mapInArrow(place, "node long, pass int, signature long, unit binary")
 
 
+def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places the first place that the pairs ``a``, ``b`` connect it with, or itself."""
+    first = np.arange(n)
+    while (first[a] != first[b]).any():
+        lower = np.arange(n)
+        np.minimum.at(lower, first[a], first[b])
+        np.minimum.at(lower, first[b], first[a])
+        while (lower != lower[lower]).any():
+            lower = lower[lower]
+        first = lower[first]
+    return first
+
+
 def _window_links(placed: DataFrame, window: int, similarity: float) -> DataFrame:
-    """Pairs of neighbours in a pass that are similar enough; of each vector the first found ahead and behind it.
+    """Links that connect all neighbours in a pass that are similar enough.
 
     A task's rows follow each other in the order of the pass.  Every vector is compared with the ``window``
-    rows before it, and one link to each side is enough to connect what a window connects.
+    rows before it, and of each block's similar pairs a forest is kept that connects the same vectors.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,14 +102,10 @@ def _window_links(placed: DataFrame, window: int, similarity: float) -> DataFram
                 place = np.arange(len(nodes))
                 ahead = place[None, :] - place[old:, None]
                 near &= (ahead < 0) & (ahead >= -window) & (order[old:, None] == order[None, :])
-                rows = np.flatnonzero(near.any(axis=1))
-                first = near[rows].argmax(axis=1)
-                last = near.shape[1] - 1 - near[rows][:, ::-1].argmax(axis=1)
-                reached = np.flatnonzero(near.any(axis=0))  # and the other way round: who is linked from behind
-                behind = near[:, reached].argmax(axis=0)
-                a = np.concatenate([nodes[old + rows], nodes[old + rows], nodes[reached]])
-                b = np.concatenate([nodes[first], nodes[last], nodes[old + behind]])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                row, other = np.nonzero(near)
+                first = _forest(len(nodes), old + row, other)
+                linked = np.flatnonzero(first != place)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[first[linked]])], ["a", "b"])
                 nodes, order, units = nodes[-window:], order[-window:], units[-window:]
 
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))

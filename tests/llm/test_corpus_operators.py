@@ -250,6 +250,21 @@ def test_similar_vectors_match_comparing_all(spark):
     assert embedding_dedup.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_a_window_connects_all_its_similar_vectors(spark):
+    """In the order 0 to 4, the last vector is similar to 0, 1 and 3, and 1 also to 2."""
+    c, s, cc, ss = (f(np.radians(x)) for x in (17, 34) for f in (np.cos, np.sin))
+    units = np.array([[c, s, 0, 0], [c, 0, s, 0], [cc, 0, ss, 0], [c, 0, 0, s], [1, 0, 0, 0]])
+    placed = spark.createDataFrame([(i, 0, i, bytearray(unit.tobytes())) for i, unit in enumerate(units)],
+                                   "node long, pass int, signature long, unit binary")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = components.components(embedding_dedup._window_links(placed, 64, 0.95)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == 5 and len({row.component for row in found}) == 1
+
+
 def test_one_link_joins_two_large_groups(spark):
     """Four pairs of groups, each joined by two vectors on the way from one centre to the other."""
     draw = np.random.default_rng(5)
