@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasframe.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, personal_data, simhash, source_mix,
-                             token_counts, toxicity, url_filter)
+from atlasframe.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, lexical_search, line_dedup, personal_data,
+                             simhash, source_mix, token_counts, toxicity, url_filter, whitening)
 from atlasframe.llm.storage import table
 
 
@@ -106,3 +106,35 @@ def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
                               tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir), decoded=True)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by its words."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), limit=50)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document loses because another one holds them, with a digest of what is left."""
+    rest = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents"), least_docs=2, least_length=10)
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight directions of largest variance, one row for each.
+
+    Components are first read as whole 1024ths, so that ``deviation``, the squared distance
+    from the mean in units of the number of vectors, is exact; it is null where a long can't hold it.
+    """
+    vectors = whitening.usable(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    scaled = vectors.withColumn("embedding", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000))
+    model = whitening.fit(scaled, components=8)
+    if model is None:
+        return scaled.select("vec_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double"))))
+    sums = F.array(*(F.lit(int(total)) for total in model.sums))
+    from_mean = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.rows)), total.cast("long")))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(variance / model.total)) for variance in model.variances))
+    placed = whitening.whiten(scaled, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return placed.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
