@@ -84,8 +84,8 @@ def _added_up(blocks: DataFrame, width: int, share: Callable[[np.ndarray], np.nd
         if np.size(total) > 1:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["place", "part"])
 
-    parts = blocks.mapInArrow(add, "place int, part double")
-    return np.array([row["part"] for row in parts.groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").collect()])
+    sums = blocks.mapInArrow(add, "place int, part double").groupBy("place").agg(F.sum("part").alias("part")).collect()
+    return np.array([row["part"] for row in sorted(sums)])
 
 
 def fit(vectors: DataFrame, vector_col: str = "embedding", components: int = 8) -> Whitening | None:
