@@ -62,7 +62,7 @@ def test_changed_raw_tables_start_a_new_run(spark, tables):
 
     raw, out = (tempfile.mkdtemp(prefix="atlasframe-pre-") for _ in range(2))
     for name in preprocess.RUN_TABLES:
-        shutil.copy(os.path.join(tables, f"{name}.parquet"), raw)
+        shutil.copyfile(os.path.join(tables, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
     before = preprocess.full_preprocessing_run(spark, raw, out_dir=out).collect()
     countries = pq.read_table(os.path.join(tables, "countries.parquet"))
     pq.write_table(countries.slice(0, countries.num_rows // 2), os.path.join(raw, "countries.parquet"))

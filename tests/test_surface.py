@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from atlasframe.operators import spline_tiles
 from atlasframe.operators import surface as S
 
 
@@ -213,17 +214,47 @@ def test_mask_blanks_only_the_edge_columns(spark):
 def test_tiled_spline_returns_every_node_with_stations_in_one_hemisphere(spark):
     rows = [(float(-170 + 9 * i % 160), float(-80 + 13 * i % 160), float(i % 30)) for i in range(120)]
     stations = spark.createDataFrame(rows, "lon double, lat double, mean_temp_c double")
-    nodes = S.tiled_spline_interpolate(stations, 20).collect()
+    nodes = spline_tiles.tiled_spline_interpolate(stations, 20, max_per_tile=30).collect()
     assert len({(n.ix, n.iy) for n in nodes}) == len(nodes) == 2 * 20 * 20
     assert all(n.value is not None for n in nodes)
 
 
-def test_tiles_are_halved_and_repeated_places_merged(spark):
+def test_small_tiles_with_repeated_places_keep_a_plane(spark):
     rng = np.random.default_rng(5)
     rows = [(float(x), float(y), float(3 + 0.1 * x - 0.2 * y)) for x, y in rng.uniform(0, 20, (300, 2)).round(1)]
     stations = spark.createDataFrame(rows * 2, "lon double, lat double, mean_temp_c double")
-    nodes = S.tiled_spline_interpolate(stations, 60, max_per_tile=150).where("x between 2 and 18 and y between 2 and 18").collect()
-    assert nodes and all(n.value == pytest.approx(3 + 0.1 * n.x - 0.2 * n.y, abs=1e-6) for n in nodes)
+    nodes = spline_tiles.tiled_spline_interpolate(stations, 60, max_per_tile=50).collect()
+    assert all(n.value == pytest.approx(3 + 0.1 * n.x - 0.2 * n.y, abs=1e-6) for n in nodes)
+
+
+def test_a_dense_city_leaves_the_tiled_surface_near_the_global_one(spark):
+    rng = np.random.default_rng(1)
+    x = np.r_[rng.uniform(-180, 180, 400), rng.normal(10, 0.3, 400)]
+    y = np.r_[rng.uniform(-90, 90, 400), rng.normal(50, 0.3, 400)]
+    v = 30 * np.cos(np.radians(y)) - 10 + 5 * np.sin(np.radians(3 * x)) + rng.normal(0, 1, 800)
+    weights, affine = S.solve_thin_plate(x, y, v, 10.0)
+    stations = spark.createDataFrame(np.column_stack([x, y, v]).tolist(), "lon double, lat double, mean_temp_c double")
+    for limit, gap in ((1000, 1e-4), (200, 0.1)):
+        nodes = spline_tiles.tiled_spline_interpolate(stations, 40, max_per_tile=limit).toPandas()
+        whole = S.evaluate_thin_plate(x, y, weights, affine, nodes["x"].to_numpy(), nodes["y"].to_numpy())
+        assert len(nodes) == 3200 and np.abs(nodes["value"] - whole).mean() < gap
+
+
+@pytest.mark.parametrize("tile", [(0, 0, 0), (1, 1, 0), (3, 0, 3), (6, 40, 1)])
+def test_a_tile_and_the_cells_around_it_cover_the_world_once(tile):
+    level, tx, ty = tile
+    finest = level + spline_tiles.DETAIL
+    world = np.zeros((max(1 << finest >> 1, 1), 1 << finest), int)
+    for at, cx, cy in [*spline_tiles._surroundings(*tile).tolist(), tile]:
+        side = 1 << (finest - at)
+        world[cy * side:(cy + 1) * side, cx * side:(cx + 1) * side] += 1
+    assert (world == 1).all()
+
+
+def test_tiled_spline_without_a_plane_through_the_stations_is_their_mean(spark):
+    on_a_line = spark.createDataFrame([(0.0, 0.0, 1.0), (10.0, 10.0, 3.0)], "lon double, lat double, mean_temp_c double")
+    assert {n.value for n in spline_tiles.tiled_spline_interpolate(on_a_line, 4).collect()} == {2.0}
+    assert spline_tiles.tiled_spline_interpolate(on_a_line.where("false"), 4).count() == 0
 
 
 def test_merged_stations_give_the_same_fit():
@@ -243,6 +274,16 @@ def test_distributed_spline_fit_equals_the_dense_one(spark):
     assert max(abs(n["value"] - dense[n["ix"], n["iy"]]) for n in nodes) < 1e-6
 
 
+def test_distributed_spline_fit_goes_through_every_station_without_smoothing(spark):
+    field = stations(spark, n=30, field=lambda x, y: np.sin(x / 20) * 10 + y / 10)
+    pts = field.selectExpr("lon px", "lat py", "mean_temp_c pv")
+    weights, affine = S.spline_solver.fit(pts, 0.0, block=20, knots=30)
+    w, at = weights.toPandas(), pts.toPandas()
+    values = S.evaluate_thin_plate(w["px"].to_numpy(), w["py"].to_numpy(), w["w"].to_numpy(), affine, at["px"].to_numpy(), at["py"].to_numpy())
+    assert np.abs(values - at["pv"]).max() < 1e-6
+    assert np.abs([w["w"].sum(), w["w"] @ w["px"], w["w"] @ w["py"]]).max() < 1e-9
+
+
 def test_distributed_spline_fit_needs_no_knot_at_every_station(spark):
     pts = stations(spark, n=120, field=lambda x, y: np.cos(x / 30) * 10).selectExpr("lon px", "lat py", "mean_temp_c pv")
     weights, affine = S.spline_solver.fit(pts, 10.0, block=50, knots=110)
