@@ -45,7 +45,7 @@ def _edge_arrays(edges: DataFrame, length: str) -> tuple[list[str], np.ndarray,
     """Collect a size-checked edge list as node names and integer endpoint arrays."""
     n_edges = edges.count()
     if n_edges > MAX_SHIPPED_EDGES:
-        raise ValueError(f"graph of {n_edges} directed edges exceeds {MAX_SHIPPED_EDGES}; use sampled betweenness")
+        raise ValueError(f"graph of {n_edges} directed edges exceeds {MAX_SHIPPED_EDGES}; see shortest_paths.estimated_betweenness")
     pdf = edges.select("src", "dst", "weight").toPandas()
     nodes = sorted(set(pdf["src"]).union(pdf["dst"]))
     index = {v: i for i, v in enumerate(nodes)}
@@ -108,15 +108,12 @@ def _single_source_dependencies(s: int, adj: list[list[tuple[int, float]]], inve
     return delta
 
 
-def betweenness(edges: DataFrame, length: str = "weight", sources: DataFrame | None = None,
-                scale_to_all: bool = False, exact: bool = False) -> DataFrame:
+def betweenness(edges: DataFrame, length: str = "weight", exact: bool = False) -> DataFrame:
     """Normalised shortest-path betweenness ``(country, betweenness)`` of an undirected graph.
 
     ``length`` is ``weight`` (edge length = weight, so heavy links are long) or
     ``inverse`` (length = 1 / weight).  Each source's search runs in a task;
-    their dependencies are summed by node.  With ``sources`` given, only those
-    nodes start searches and, if ``scale_to_all``, the sum is scaled by
-    n / number of sources to estimate the full value.  ``exact`` compares inverse
+    their dependencies are summed by node.  ``exact`` compares inverse
     lengths as fractions, so that 1/3 + 1/6 ties with 1/2; weights must be whole numbers.
     """
     if length not in ("weight", "inverse"):
@@ -128,13 +125,8 @@ def betweenness(edges: DataFrame, length: str = "weight", sources: DataFrame | N
     for a, b, w in zip(src.tolist(), dst.tolist(), lengths.tolist()):
         adj[a].append((b, w))
     shipped = spark.sparkContext.broadcast((nodes, adj))
-    if sources is None:
-        starts = spark.createDataFrame([(v,) for v in nodes], "source string")
-        n_sources = n
-    else:
-        starts = sources.select(F.col(sources.columns[0]).cast("string").alias("source")).distinct()
-        n_sources = starts.count()
-    starts = starts.repartition(max(1, min(n_sources, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    starts = spark.createDataFrame([(v,) for v in nodes], "source string")
+    starts = starts.repartition(max(1, min(n, int(spark.conf.get("spark.sql.shuffle.partitions")))))
 
     def kernel(batches):
         names, graph = shipped.value
@@ -150,8 +142,6 @@ def betweenness(edges: DataFrame, length: str = "weight", sources: DataFrame | N
     sums = starts.mapInPandas(kernel, "country string, delta double").groupBy("country").agg(
         F.sum("delta").alias("delta"))
     scale = 1.0 / ((n - 1) * (n - 2)) if n >= 3 else 0.0
-    if scale_to_all and n_sources:
-        scale *= n / n_sources
     all_nodes = spark.createDataFrame([(v,) for v in nodes], "country string")
     return all_nodes.join(sums, "country", "left").select(
         "country", (F.coalesce(F.col("delta"), F.lit(0.0)) * scale).alias("betweenness"))

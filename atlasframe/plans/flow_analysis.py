@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasframe.functions.projections import projector
-from atlasframe.operators import flows, network, scale
+from atlasframe.operators import flows, network, scale, shortest_paths
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
 from atlasframe.session import written_once
@@ -212,18 +212,15 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, fraction: float =
                         length: str = "inverse") -> DataFrame:
     """Estimated betweenness of every airport of the whole route graph from sampled sources.
 
-    A seeded sample of source airports each runs one shortest-path search;
-    the dependency sums are scaled up by n / sources.  Busy links are short
-    here (``length = 'inverse'``), which suits routing questions.  Each code
-    is drawn by a uniform number hashed from (code, seed), so the sample does
+    Shortest paths start at a share of the airports, and the sums are scaled up to all.
+    Busy links are short here (``length = 'inverse'``), which suits routing questions.
+    Each code is drawn by a number hashed from the code and ``seed``, so the sample does
     not depend on how rows are partitioned.
     """
     edges = airport_graph(spark, tables_dir).transform(written_once)
-    nodes = edges.select(F.col("src").alias("source")).distinct()
-    draw = F.xxhash64(F.col("source"), F.lit(seed)).cast("double") / 2.0 ** 64 + 0.5
-    sources = nodes.filter(draw < fraction)
-    out = network.betweenness(edges, length, sources=sources, scale_to_all=True)
-    return out.withColumnRenamed("country", "code")
+    draw = F.xxhash64(F.col("src"), F.lit(seed)).cast("double") / 2.0 ** 64 + 0.5
+    sources = edges.where(draw < fraction).select("src").distinct()
+    return shortest_paths.estimated_betweenness(edges, sources, length).withColumnRenamed("node", "code")
 
 
 def eigenvector_centrality(spark: SparkSession, tables_dir: str, n: int = GRAPH_FLOWS) -> DataFrame:

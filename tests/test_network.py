@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
 
-from atlasframe.operators import network
+from atlasframe.operators import network, shortest_paths
+from atlasframe.plans import flow_analysis
 
 EDGES = [("A", "B", 3.0), ("B", "C", 1.0), ("A", "C", 5.0), ("C", "D", 2.0), ("D", "E", 1.0), ("B", "E", 4.0),
          ("E", "F", 2.0)]
@@ -64,6 +66,26 @@ def test_betweenness_matches_brute_force(spark):
         assert got[v] == pytest.approx(want[v], abs=1e-12)
 
 
+@pytest.mark.parametrize("length", ["weight", "inverse"])
+def test_joined_searches_from_every_node_give_the_exact_betweenness(spark, monkeypatch, length):
+    monkeypatch.setattr(shortest_paths, "HUB", 3)
+    draw = random.Random(8)
+    pairs = {tuple(sorted(draw.sample(range(25), 2))): float(draw.choice([1, 2, 3, 6])) for _ in range(60)}
+    pairs |= {(0, node): 2.0 for node in range(1, 25, 2)} | {(30, 31): 1.0}  # a hub, and two nodes apart from the rest
+    rows = spark.createDataFrame([(f"n{a}", f"n{b}", w) for (a, b), w in pairs.items()], "country_a string, country_b string, num_routes double")
+    edges = network.flow_graph(rows)
+    want = {row["country"]: row["betweenness"] for row in network.betweenness(edges, length, exact=True).collect()}
+    found = shortest_paths.estimated_betweenness(edges, edges.select("src"), length).collect()
+    assert {row["node"]: pytest.approx(row["betweenness"], abs=1e-12) for row in found} == want
+
+
+def test_sampled_betweenness_covers_every_airport_of_the_network(spark, tables):
+    found = flow_analysis.sampled_betweenness(spark, tables, fraction=0.3).collect()
+    codes = {row["src"] for row in flow_analysis.airport_graph(spark, tables).select("src").distinct().collect()}
+    assert {row["code"] for row in found} == codes and len(found) == len(codes)
+    assert max(row["betweenness"] for row in found) > 0
+
+
 def test_weighted_degree(spark):
     got = {r["country"]: r["weighted_degree"] for r in network.weighted_degree(graph(spark)).collect()}
     assert got["A"] == 8.0 and got["E"] == 7.0 and got["F"] == 2.0
