@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atlasframe.sources.records import read_csv_records, read_json_members
 from atlasframe.sources.tables import AIR_ROUTES, AIRPORTS, GEOMETRY
 
 #: Column order of the headerless airport file (14 fields) and route file (9 fields).
@@ -22,17 +23,8 @@ POSITIONAL_NULL = "\\N"
 
 
 def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headerless, comma-separated file whose columns are known by position."""
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("nullValue", POSITIONAL_NULL)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    """Read a headerless, comma-separated file whose columns are known by position; many tasks share a large file."""
+    return read_csv_records(spark, path, schema, header=False, null=POSITIONAL_NULL)
 
 
 def read_airports_file(spark: SparkSession, path: str) -> DataFrame:
@@ -66,8 +58,8 @@ def read_geojson(spark: SparkSession, path: str, properties: T.StructType,
                  line_delimited: bool = False, upper_case: bool = True) -> DataFrame:
     """One row per GeoJSON feature with its properties as columns and a ``geometry`` column.
 
-    A FeatureCollection file is read whole per file (``line_delimited=False``);
-    files with one Feature per line split across tasks like any text input.
+    Many tasks share a large file, be it one FeatureCollection or one Feature per
+    line (``line_delimited``).
     Property names are upper-cased unless ``upper_case`` is false.
     """
     geometry = T.StructType([T.StructField("type", T.StringType()),
@@ -78,10 +70,7 @@ def read_geojson(spark: SparkSession, path: str, properties: T.StructType,
     if line_delimited:
         features = spark.read.schema(feature).json(path)
     else:
-        collection = T.StructType([T.StructField("type", T.StringType()),
-                                   T.StructField("features", T.ArrayType(feature))])
-        features = (spark.read.schema(collection).option("multiLine", "true").json(path)
-                    .select(F.explode("features").alias("f")).select("f.*"))
+        features = read_json_members(spark, path, feature).where(F.col("type") == "Feature")
     props = [F.col(f"properties.`{f.name}`").alias(f.name.upper() if upper_case else f.name)
              for f in properties.fields]
     return features.select(*props, geojson_geometry(F.col("geometry.type"),

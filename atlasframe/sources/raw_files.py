@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atlasframe.sources.files import POSITIONAL_NULL, geojson_geometry, read_positional_csv
+from atlasframe.sources.records import read_csv_records, read_json_members
 from atlasframe.sources.tables import SCHEMAS
 
 _FEATURE = T.StructType([
+    T.StructField("type", T.StringType()),
     T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
                                             T.StructField("coordinates", T.StringType())]))])
@@ -20,10 +22,8 @@ def read_feature_collection(spark: SparkSession, path: str, schema: T.StructType
 
     Properties that a feature lacks, or that do not parse as the declared type, are null.
     """
-    collection = T.StructType([T.StructField("features", T.ArrayType(_FEATURE))])
-    features = (spark.read.schema(collection).option("multiLine", "true").json(path)
-                .select(F.explode("features").alias("f"))
-                .select(F.transform_keys("f.properties", lambda key, _: F.lower(key)).alias("p"), "f.geometry"))
+    features = (read_json_members(spark, path, _FEATURE).where(F.col("type") == "Feature")
+                .select(F.transform_keys("properties", lambda key, _: F.lower(key)).alias("p"), "geometry"))
     columns = [geojson_geometry(F.col("geometry.type"), F.col("geometry.coordinates")).alias("geometry")
                if field.name == "geometry" else
                F.try_element_at("p", F.lit(field.name.lower())).try_cast(field.dataType).alias(field.name)
@@ -36,8 +36,9 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     Empty fields are null and quoted empty fields are empty text.  Values may hold line breaks.
     """
-    raw = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-           .option("nullValue", POSITIONAL_NULL).csv(path))
+    named = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).columns
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in named])
+    raw = read_csv_records(spark, path, texts, header=True, null=POSITIONAL_NULL)
     return raw.select(*(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in schema.fields))
 
 

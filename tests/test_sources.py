@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atlasframe.sources import files
+from atlasframe.sources import files, records
 from atlasframe.sources.tables import AIR_ROUTES
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
@@ -61,6 +64,51 @@ def test_feature_collection_file(spark):
     assert rows["BBB"]["geometry"][1][0][2]["x"] == 4.0
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Files are cut into ranges of some 100 bytes, far shorter than some of the records."""
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    for name, value in kept.items():
+        spark.conf.set(name, value)
+
+
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, small_ranges):
+    draw = random.Random(4)
+    # Made-up values with everything that the format has to quote.
+    pieces = ["a", "b c", "\n", "\r\n", '"', ",", "é", "\n\n", "x" * 40, "{", "}"]
+    rows = [(str(i), "".join(draw.choices(pieces, k=draw.randint(1, 9))), draw.choice([None, "z"])) for i in range(150)]
+    rows[70] = ("70", 'long "one"\n' * 60, "")
+    path = os.path.join(scratch(), "values.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write('id,"two\nlines",last\r\n')
+        for i, value, last in rows:
+            quoted = value.replace('"', '""')
+            fh.write(f'{i},"{quoted}",{"" if last is None else last or chr(34) * 2}\n')
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("id", "value", "last")])
+    assert spark.read.text(path).rdd.getNumPartitions() > 20
+    found = records.read_csv_records(spark, path, schema, header=True, null="\\N")
+    assert sorted(map(tuple, found.collect()), key=lambda row: int(row[0])) == rows
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_feature_collection_is_read_by_many_tasks(spark, small_ranges, indent):
+    # Made-up features whose names hold braces and quotes.
+    names = ["plain", "br{ace", "}}", 'qu"ote', "back\\", '{"type": "Feature"}', "é" * 90] * 8
+    features = [{"type": "Feature", "properties": {"name": name, "n": i}, "geometry": {"type": "Polygon", "coordinates": [[[i, 0], [i, 1], [0, 1]]]}}
+                for i, name in enumerate(names)]
+    path = os.path.join(scratch(), "world.geojson")
+    with open(path, "w") as fh:
+        json.dump({"type": "FeatureCollection", "name": "a } world", "crs": {"type": "name", "properties": {"name": "x"}}, "features": features},
+                  fh, indent=indent, ensure_ascii=False)
+    props = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    found = {row["N"]: row for row in files.read_geojson(spark, path, props).collect()}
+    assert [found[i]["NAME"] for i in range(len(names))] == names
+    assert all(row["geometry"][0][0][0]["x"] == n for n, row in found.items())
+
+
 def test_write_layer_replaces_and_reads_back(spark):
     path = os.path.join(scratch(), "layer")
     files.write_layer(spark.range(5), path)
