@@ -17,13 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasframe.operators import fisher_jenks
 from atlasframe.operators.quantiles import exact_percentiles, ranked_values, value_counts
 from atlasframe.session import written_once
 
 SCHEMES = ("quantiles", "equal_interval", "natural_breaks", "maximum_breaks", "jenks_caspall", "fisher_jenks")
 
-#: Distinct values above which the exact Fisher–Jenks programme refuses to run in one task.
-FISHER_JENKS_MAX_DISTINCT = 2_000_000
 #: Rows that a bucket of sorted values spans at least, and buckets at most, when class boundaries are moved.
 LEAST_BUCKET = 1024
 MOST_BUCKETS = 8192
@@ -187,103 +186,26 @@ def breaks_jenks_caspall(df: DataFrame, value: str, k: int = 5, start: Sequence[
     return _settled_breaks(df, value, k, start, _median)
 
 
-def fisher_jenks_split(values: np.ndarray, counts: np.ndarray, k: int) -> list[int]:
-    """Optimal contiguous split of sorted distinct ``values`` (with multiplicities) into k classes.
-
-    Returns the index of the last distinct value of each class.  A suffix
-    dynamic programme gives the optimum; walking it from the start and taking
-    the earliest optimal class end at each step gives the lexicographically
-    smallest break list among equal optima.  The optimal first-class end is
-    monotone in the start index, so each layer is solved by divide and
-    conquer in O(m log m), one vectorised pass per recursion depth.
-    """
-    m = len(values)
-    k = min(k, m)
-    x = values - values.mean()
-    cw = np.concatenate([[0.0], np.cumsum(counts)])
-    cs = np.concatenate([[0.0], np.cumsum(counts * x)])
-    cq = np.concatenate([[0.0], np.cumsum(counts * x * x)])
-
-    def cost(s: int, e: np.ndarray) -> np.ndarray:
-        w = cw[e + 1] - cw[s]
-        t = cs[e + 1] - cs[s]
-        return np.maximum(cq[e + 1] - cq[s] - t * t / w, 0.0)
-
-    # Totals within this tolerance count as equal, so rounding in the prefix sums cannot break ties.
-    tol = 1e-12 * max(float(cq[m]), 1.0)
-    starts = np.arange(m)
-    w_all = cw[m] - cw[starts]
-    t_all = cs[m] - cs[starts]
-    # best[j][s]: least error splitting values s..m-1 into j classes; ends[j][s]: earliest optimal first end.
-    best: list[np.ndarray | None] = [None, np.maximum(cq[m] - cq[starts] - t_all * t_all / w_all, 0.0)]
-    ends: list[np.ndarray | None] = [None, np.full(m, m - 1)]
-    for j in range(2, k + 1):
-        cur = np.full(m, np.inf)
-        arg = np.full(m, -1)
-        prev = best[j - 1]
-        # Divide and conquer, one recursion depth at a time: every open interval of starts is split at
-        # its middle start, whose candidate ends (between the bounds its neighbours allow) are scored
-        # together in one vectorised pass.
-        lo, hi = np.array([0]), np.array([m - j])
-        elo, ehi = np.array([0]), np.array([m - j])
-        while len(lo):
-            mid = (lo + hi) // 2
-            a = np.maximum(mid, elo)
-            b = np.minimum(m - j, ehi)
-            n_cand = b - a + 1
-            seg_start = np.concatenate([[0], np.cumsum(n_cand)[:-1]])
-            owner = np.repeat(np.arange(len(mid)), n_cand)
-            es = a[owner] + (np.arange(int(n_cand.sum())) - seg_start[owner])
-            s_of = mid[owner]
-            w = cw[es + 1] - cw[s_of]
-            t = cs[es + 1] - cs[s_of]
-            tot = np.maximum(cq[es + 1] - cq[s_of] - t * t / w, 0.0) + prev[es + 1]
-            seg_min = np.minimum.reduceat(tot, seg_start)
-            first = np.where(tot <= seg_min[owner] + tol, np.arange(len(tot)), len(tot))
-            pick = np.minimum.reduceat(first, seg_start)
-            cur[mid], arg[mid] = tot[pick], es[pick]
-            best_e = es[pick]
-            left = mid - 1 >= lo
-            right = mid + 1 <= hi
-            lo, hi, elo, ehi = (np.concatenate([lo[left], (mid + 1)[right]]),
-                                np.concatenate([(mid - 1)[left], hi[right]]),
-                                np.concatenate([elo[left], best_e[right]]),
-                                np.concatenate([best_e[left], ehi[right]]))
-        best.append(cur)
-        ends.append(arg)
-    out, s = [], 0
-    for j in range(k, 0, -1):
-        e = int(ends[j][s])
-        out.append(e)
-        s = e + 1
-    return out
-
-
-def breaks_fisher_jenks(df: DataFrame, value: str, k: int = 5,
-                        max_distinct: int = FISHER_JENKS_MAX_DISTINCT) -> list[float]:
+def breaks_fisher_jenks(df: DataFrame, value: str, k: int = 5, task_values: int = fisher_jenks.TASK_VALUES) -> list[float]:
     """Exact least-squares (Fisher–Jenks) breaks; equal values are never split.
 
-    The distinct values with their counts go to one task, after a size check:
-    the optimum depends on every value, and the programme needs them sorted
-    in one place.  Above ``max_distinct`` distinct values it raises rather than
-    approximate.
+    Up to ``task_values`` distinct values are solved in one task, and more by
+    many, with the same result.
     """
-    counts = value_counts(df, value)
+    counts = written_once(value_counts(df, value))
     m = counts.count()
     if m == 0:
         return []
-    if m > max_distinct:
-        raise ValueError(f"{m} distinct values exceed the exact Fisher-Jenks limit of {max_distinct}")
+    if m > task_values:
+        return fisher_jenks.distributed_breaks(counts, k, task_values)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("v")
         v, c = pdf["v"].to_numpy(float), pdf["c"].to_numpy(float)
-        idx = fisher_jenks_split(v, c, k)
-        return pd.DataFrame({"i": np.arange(len(idx)), "b": v[idx]})
+        return pd.DataFrame({"b": v[fisher_jenks.split(v, c, k)]})
 
-    rows = (counts.groupBy(F.lit(0).alias("g")).applyInPandas(
-        lambda pdf: solve(pdf), "i long, b double").orderBy("i").collect())
-    return [r["b"] for r in rows]
+    rows = counts.groupBy(F.lit(0).alias("g")).applyInPandas(lambda pdf: solve(pdf), "b double").collect()
+    return sorted(r["b"] for r in rows)
 
 
 def breaks_for(df: DataFrame, value: str, scheme: str, k: int = 5) -> list[float]:
@@ -330,7 +252,7 @@ def _breaks_np(v: np.ndarray, c: np.ndarray, scheme: str, k: int) -> list[float]
         widest = np.argsort(-gaps, kind="stable")[:max(k - 1, 0)]
         return [*sorted(float(v[i] + v[i + 1]) / 2 for i in widest), float(v[-1])]
     if scheme == "fisher_jenks":
-        return [float(v[i]) for i in fisher_jenks_split(v, c, k)]
+        return [float(v[i]) for i in fisher_jenks.split(v, c, k)]
     start = _merge(np.quantile(np.repeat(v, c.astype(int)), [i / k for i in range(1, k + 1)]).tolist())
     return settle(SortedValues.of_array(v, c), start, {"natural_breaks": _mean, "jenks_caspall": _median}[scheme])
 

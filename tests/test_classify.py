@@ -59,6 +59,16 @@ def test_fisher_jenks_is_optimal(spark, seed):
     assert _sse(values, got) == pytest.approx(best_sse, abs=1e-6)
 
 
+@pytest.mark.parametrize(("k", "whole"), [(5, True), (4, False), (2, True), (1, True), (90, True)])
+def test_fisher_jenks_by_many_tasks_equals_one_task(spark, k, whole):
+    draw = np.random.default_rng(k)
+    values = draw.integers(0, 80, 400).astype(float) if whole else draw.lognormal(3, 2, 500)
+    df = frame(spark, values)
+    assert C.breaks_fisher_jenks(df, "v", min(k, 6), task_values=30) == C.breaks_fisher_jenks(df, "v", min(k, 6))
+    few = frame(spark, [3.0, 1.0, 2.0, 2.0])
+    assert C.breaks_fisher_jenks(few, "v", k, task_values=1) == C.breaks_fisher_jenks(few, "v", k)
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 @pytest.mark.parametrize("bucket", [3, 1024])
 def test_iterative_schemes_match_plain_rounds(spark, monkeypatch, seed, bucket):
