@@ -17,7 +17,9 @@ from atlasframe.operators import geometry as ops
 from atlasframe.operators.enrich import area_km2
 from atlasframe.plans import preprocess
 from atlasframe.plans.classification import zones
-from atlasframe.sources.tables import read_table
+from atlasframe.plans.workspace import new_version, newest_version
+from atlasframe.sources.map_layer import read_window, write_map_layer
+from atlasframe.sources.tables import read_table, table_state
 
 #: The four projections the country maps are drawn in.
 MAP_PROJECTIONS = ("robinson", "albers_equal_area", "lambert_conformal_conic", "winkel_tripel")
@@ -156,6 +158,21 @@ def tissot_grid(spark: SparkSession, radius: float = 4.0, segments: int = 64,
                           (G.polygon_area(F.col("projected")) / F.col("true_area")).alias("area_ratio"))
 
 
+def map_window(spark: SparkSession, tables_dir: str, west: float = 0.0, south: float = 20.0, east: float = 60.0, north: float = 60.0,
+               out_dir: str | None = None) -> DataFrame:
+    """Zones to draw on a map of one region, read from a stored layer.
+
+    The layer is stored on the first call and again when the zone table changes; later calls
+    open only the files that reach into the window.  A window with ``west`` above ``east`` crosses the date line.
+    """
+    name = f"zone_layer_{preprocess.run_key(tables_dir, 0, table_state(spark, tables_dir, 'zone_features'))}"
+    path = newest_version(spark, name, out_dir, finished="index/_SUCCESS")
+    if path is None:
+        path = new_version(spark, name, out_dir)
+        write_map_layer(zones(spark, tables_dir), path)
+    return read_window(spark, path, west, south, east, north)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated as SQL (DuckDB dialect, raw tables registered as views by name).
 # ---------------------------------------------------------------------------

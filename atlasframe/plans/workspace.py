@@ -42,10 +42,10 @@ def new_version(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     return f"{out_dir or output_dir(spark)}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def newest_version(spark: SparkSession, name: str, out_dir: str | None = None) -> str | None:
-    """Folder of the newest completely written version of a stored table, if there is one."""
+def newest_version(spark: SparkSession, name: str, out_dir: str | None = None, finished: str = "_SUCCESS") -> str | None:
+    """Folder of the newest completely written version of a stored table, if there is one; it then holds ``finished``."""
     folders = subfolders(spark, f"{out_dir or output_dir(spark)}/{name}")
-    return next((folder for folder in sorted(folders, reverse=True) if table_exists(spark, f"{folder}/_SUCCESS")), None)
+    return next((folder for folder in sorted(folders, reverse=True) if table_exists(spark, f"{folder}/{finished}")), None)
 
 
 def stored_table(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
