@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from atlasframe.operators import spline_tiles
 from atlasframe.operators import surface as S
+from atlasframe.plans import preprocess, surfaces
+from atlasframe.plans.workspace import stored_table
 
 
 def stations(spark, n=40, seed=0, field=lambda x, y: 3 + 0.1 * x - 0.2 * y):
@@ -292,3 +294,21 @@ def test_distributed_spline_fit_needs_no_knot_at_every_station(spark):
     want = dict(zip(pdf["px"], w))
     assert affine == pytest.approx(c, abs=1e-6)
     assert all(r["w"] == pytest.approx(want[r["px"]], abs=1e-6) for r in weights.collect())
+
+
+def test_stations_are_predicted_from_other_places_only(spark, tables):
+    found = surfaces.interpolation_accuracy(spark, tables).toPandas()
+    clean = preprocess.stations(spark, tables).toPandas()
+    assert sorted(found["station_id"]) == sorted(clean["station_id"])
+    places = {place: i % 5 for i, place in enumerate(sorted(set(zip(clean["lon"], clean["lat"]))))}
+    assert found["fold"].tolist() == [places[place] for place in zip(found["lon"], found["lat"])]
+    for fold in range(5):
+        own, others = found[found["fold"] == fold], found[found["fold"] != fold]
+        x, y, v = (others[name].to_numpy() for name in ("lon", "lat", "observed"))
+        at = own["lon"].to_numpy(), own["lat"].to_numpy()
+        weights, affine = S.solve_thin_plate(x, y, v, 10.0)
+        assert own["spline"].to_numpy() == pytest.approx(S.evaluate_thin_plate(x, y, weights, affine, *at), abs=1e-7)
+        near = 1 / np.maximum((at[0][:, None] - x) ** 2 + (at[1][:, None] - y) ** 2, 1e-20)
+        assert own["idw"].to_numpy() == pytest.approx(near @ v / near.sum(axis=1))
+    stored = stored_table(spark, "interpolation_errors").first()
+    assert stored["spline_rmse"] == pytest.approx(np.sqrt(((found["spline"] - found["observed"]) ** 2).mean()))
