@@ -10,7 +10,6 @@ scores into honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +22,6 @@ from pyspark.sql import types as T
 WIDTH = 1 << 14
 #: Sampled documents of each language, on average.
 SAMPLE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -146,7 +144,7 @@ def identify(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col:
     languages, idf, weights = model
 
     def judge(text: str | None) -> tuple[str, float]:
-        if not languages or text is None or not LETTER.search(text):
+        if not languages or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         likely = probabilities(vector(text, idf) @ weights[:-1] + weights[-1])
         best = int(np.argmax(likely))

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from atlasframe.llm import lexical_search, line_dedup, whitening
+from atlasframe.llm import language_id, lexical_search, line_dedup, whitening
 
 DOCS = "doc_id long, text string, doc string, body string, line string, query string, length string, docs string"
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -140,3 +140,10 @@ def test_leading_eigenvectors_are_exact(spread):
     directions, values = whitening.leading_eigenvectors(lambda block: matrix @ block, 60, 8)
     assert np.allclose(values, np.sort(spread)[:-9:-1], atol=1e-10)
     assert np.allclose(matrix @ directions, directions * values, atol=1e-9)
+
+
+def test_numbers_that_are_no_digits_have_no_language(spark):
+    texts = {0: "½ ²", 1: "①②③ ٣ 12", 2: None, 3: "_ - !", 4: "½ é", 5: "漢"}
+    model = language_id.train(spark.createDataFrame([(i, "the sea " * (i + 1), "en") for i in range(20)], "doc_id long, text string, lang string"))
+    found = language_id.identify(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model)
+    assert {row["doc_id"]: row["lang_pred"] for row in found.collect()} == {0: "und", 1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
