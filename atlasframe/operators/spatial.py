@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from atlasframe.session import written_once
 PERMUTATIONS = 999
 #: Seed of the permutation draws.
 SEED = 42
-#: Drawn positions (permutations × largest neighbour count) above which the permutation test refuses to run.
+#: Drawn positions (permutations × largest neighbour count) that the permutation test ships to the tasks at a time.
 MAX_DRAWN_POSITIONS = 10_000_000
 #: Cluster labels by scatter quadrant 1–4 (high-high, low-high, low-low, high-low).
 CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
@@ -186,8 +187,8 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
     ``seed``) serves every zone: zone i takes the first k positions of each
     row and skips its own position in key order.  Only the centred values at
     drawn positions are needed, at most 2·P·max k of them whatever the number
-    of zones; they are fetched by a join and shipped to the tasks.  Results
-    do not depend on partitioning.
+    of zones; they are fetched by a join and shipped to the tasks, for at most
+    ``max_drawn`` draws at a time.  Results do not depend on partitioning.
     """
     spark = lagged.sparkSession
     degree = weights.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
@@ -198,11 +199,21 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
                         F.max("k").alias("max_k")).first()
     m, zz = int(summary["m"]), float(summary["zz"] or 0.0)
     width = min(int(summary["max_k"] or 0), max(m - 1, 0))
-    if permutations * width > max_drawn:
-        raise ValueError(f"{permutations} permutations of up to {width} neighbours exceed {max_drawn} draws")
     rng = np.random.default_rng(seed)
-    table = (np.stack([rng.choice(m - 1, size=width, replace=False) for _ in range(permutations)])
-             if width > 0 else np.zeros((permutations, 0), dtype=np.int64))
+    counted = []
+    rows_at_once = max(1, max_drawn // max(width, 1))
+    for first in range(0, permutations, rows_at_once):
+        draws = [rng.choice(m - 1, size=width, replace=False) if width else np.zeros(0, np.int64)
+                 for _ in range(min(rows_at_once, permutations - first))]
+        counted.append(_larger_draws(zones, np.stack(draws), m, zz, key))
+    counts = counted[0] if len(counted) == 1 else reduce(DataFrame.unionByName, counted).groupBy(key).agg(F.sum("larger").alias("larger"))
+    larger = F.col("larger")
+    return counts.select(key, ((F.least(larger, permutations - larger) + 1) / (permutations + 1)).alias("p_sim"))
+
+
+def _larger_draws(zones: DataFrame, table: np.ndarray, m: int, zz: float, key: str) -> DataFrame:
+    """In how many rows of ``table`` each zone's simulated statistic is at least the observed one; null for islands."""
+    spark = zones.sparkSession
     needed = np.unique(np.concatenate([table.ravel(), table.ravel() + 1]))
     needed = needed[needed < m]
     wanted = spark.createDataFrame([(int(p),) for p in needed], "pos long")
@@ -232,13 +243,12 @@ def local_moran_pvalues(lagged: DataFrame, weights: DataFrame, key: str = "zone_
                     # A draw equal to the observed value up to rounding counts as at least as large, so
                     # ties do not flip with the summation order of the lag.
                     floor = observed - TIE_TOLERANCE * np.maximum(1.0, np.abs(observed))
-                    larger = (sim >= floor[:, None]).sum(axis=1)
-                    out[r] = (np.minimum(larger, permutations - larger) + 1) / (permutations + 1)
-            yield pd.DataFrame({key: pdf[key].to_numpy(np.int64), "p_sim": out})
+                    out[r] = (sim >= floor[:, None]).sum(axis=1)
+            yield pd.DataFrame({key: pdf[key].to_numpy(np.int64), "larger": out})
 
     spread = zones.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-    result = spread.mapInPandas(kernel, f"{key} bigint, p_sim double")
-    return result.select(key, F.when(~F.isnan("p_sim"), F.col("p_sim")).alias("p_sim"))
+    result = spread.mapInPandas(kernel, f"{key} bigint, larger double")
+    return result.select(key, F.when(~F.isnan("larger"), F.col("larger")).alias("larger"))
 
 
 def cluster_label(quadrant_col: Column, p_sim: Column, alpha: float = 0.05) -> Column:

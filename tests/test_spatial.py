@@ -67,6 +67,13 @@ def test_permutation_pvalues_independent_of_partitioning(spark, moran):
     assert all(0 < p <= 0.5 for p in a.values())
 
 
+def test_permutation_pvalues_do_not_depend_on_how_many_draws_are_shipped(moran):
+    _, weights, lagged = moran
+    at_once, in_passes = ({row["zone_id"]: row["p_sim"] for row in spatial.local_moran_pvalues(lagged, weights, permutations=99, max_drawn=limit).collect()}
+                          for limit in (10_000, 70))
+    assert at_once == in_passes
+
+
 def test_permutation_pvalues_match_direct_computation(moran):
     import numpy as np
 
