@@ -148,7 +148,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, spam_names: tuple[str
         named |= F.coalesce("spam", F.lit(False))
     blocking = F.col("key").isin([rule for rule, verdict in rules.items() if verdict == "block"])
     ruled = build_cascade(universe, F.col("key").isin(list(rules)))
-    blocked = build_cascade(universe, blocking | named)
+    blocked = build_cascade(universe, blocking | (named & ~F.contains("key", F.lit("/"))))  # a rule's key has a path
     fitting = F.array_sort(F.filter(keys, ruled.contains),
                            lambda a, b: F.when(F.length(a) != F.length(b), F.length(b) - F.length(a))
                            .when(a < b, -1).when(a > b, 1).otherwise(0))

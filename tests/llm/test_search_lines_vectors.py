@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from atlasframe.llm import language_id, lexical_search, line_dedup, whitening
+from atlasframe.llm import language_id, lexical_search, line_dedup, url_filter, whitening
 
 DOCS = "doc_id long, text string, doc string, body string, line string, query string, length string, docs string"
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -147,3 +147,10 @@ def test_numbers_that_are_no_digits_have_no_language(spark):
     model = language_id.train(spark.createDataFrame([(i, "the sea " * (i + 1), "en") for i in range(20)], "doc_id long, text string, lang string"))
     found = language_id.identify(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model)
     assert {row["doc_id"]: row["lang_pred"] for row in found.collect()} == {0: "und", 1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+
+
+def test_a_rule_that_allows_a_spam_host_wins_over_the_list(spark):
+    pages = spark.createDataFrame([(0, "https://ads-track.org/help/1"), (1, "https://ads-track.org/x"), (2, "https://a.ads-track.org/help/")],
+                                  "page_id long, url string")
+    found = url_filter.judge_urls(pages, {"ads-track.org/help/": "allow"}, spam_names=("ads-track",)).collect()
+    assert {row["page_id"]: row["verdict"] for row in found} == {0: "allow", 1: "block", 2: "allow"}
