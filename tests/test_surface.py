@@ -68,6 +68,20 @@ def test_blur_of_unit_impulse(spark):
     assert centre == pytest.approx(0.039790, abs=1e-6)
 
 
+def test_blur_by_blocks_equals_weighted_sums_over_the_mirrored_grid(spark, monkeypatch):
+    monkeypatch.setattr(S, "BLUR_BLOCK", 7)
+    res, weights = 12, np.array(S.gaussian_weights(1.2))
+    values = np.random.default_rng(2).uniform(0, 9, (2 * res, res))
+    rows = [(ix, iy, float(v)) for (ix, iy), v in np.ndenumerate(values)]
+    grid = spark.createDataFrame(rows, "ix int, iy int, value double").repartition(4)
+    radius = len(weights) // 2
+    wide = np.pad(values, radius, mode="symmetric")
+    want = sum(a * b * wide[i:i + 2 * res, j:j + res] for i, a in enumerate(weights) for j, b in enumerate(weights))
+    found = S.gaussian_smooth(grid, 1.2, res).collect()
+    assert len(found) == values.size
+    assert all(row["value"] == pytest.approx(want[row["ix"], row["iy"]]) for row in found)
+
+
 def _brute_segments(values, xs, ys, level):
     """Marching squares over a small dense grid, written directly from the definition."""
     out = {}
