@@ -16,6 +16,7 @@ Spark's own expressions; only those counts reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -144,33 +145,41 @@ def evaluate(tree: Split | float, features: list[int]) -> float:
     return tree
 
 
-def calibrated_threshold(trees: list[Split | float], rows: list[tuple[list[int], int, int]], recall: float) -> float:
-    """The highest score that at least the share ``recall`` of the rows with label 1 reach; infinite if there are none.
+def calibrated_thresholds(trees: list[Split | float], rows: list[tuple[list[int], int, int]], recall: float) -> tuple[float, float]:
+    """The least scores for candidates without and with a sign of what they are; infinite if no row has label 1.
 
-    Rows with label 0 may be of the same kind without a sign of it, so they do not count as errors.  The score
-    must still give label 1 half the probability that it has among all rows.
+    Candidates with a sign need the score that all but a tenth of the share missing from ``recall`` reach.  Those without
+    one need the score that the share ``recall`` of these examples reach, and must still have half the probability of
+    label 1 among all rows.  Rows with label 0 may be of the same kind, so they do not count as errors.
     """
     given = sorted(((sum(evaluate(tree, row[0]) for tree in trees), row[2]) for row in rows if row[1]), reverse=True)
-    total, reached = sum(count for _, count in given), 0
-    for score, count in given:
-        reached += count
-        if reached >= recall * total:
-            half = total / sum(row[2] for row in rows) / 2
-            return max(score, math.log(half / (1 - half)))
-    return math.inf
+    total = sum(count for _, count in given)
+    if not total:
+        return math.inf, math.inf
 
+    def reached_by(share: float) -> float:
+        reached = 0
+        for score, count in given:
+            reached += count
+            if reached >= share * total:
+                return score
+        return given[-1][0]
 
-def accepted_features(known: list[tuple[int, list[int], int, int]], recall: float) -> list[list[int]]:
-    """The combinations of one generator's features that its trees select, from rows of half, features, label and count.
+    half = total / sum(row[2] for row in rows) / 2
+    return max(reached_by(recall), math.log(half / (1 - half))), reached_by(1 - (1 - recall) / 10)
 
-    The trees learn from one half, and the other one sets the threshold.
+
+def accepted_features(known: list[tuple[int, list[int], int, int]], recall: float) -> list[tuple[list[int], int]]:
+    """The combinations of one generator's features and label that its trees select, from rows of half, features, label and count.
+
+    The trees learn from one half, and the other one sets the thresholds.
     """
     learnt, held_out = ([row[1:] for row in known if row[0] == half] for half in (0, 1))
     if not any(row[1] for row in learnt) or not any(row[1] for row in held_out):
         learnt = held_out = [row[1:] for row in known]
     trees = boost(learnt)
-    threshold = calibrated_threshold(trees, held_out, recall)
-    return [row[1] for row in known if sum(evaluate(tree, row[1]) for tree in trees) >= threshold]
+    thresholds = calibrated_thresholds(trees, held_out, recall)
+    return [(row[1], row[2]) for row in known if sum(evaluate(tree, row[1]) for tree in trees) >= thresholds[row[2]]]
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -179,23 +188,48 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(sign)), found).otherwise(F.array().cast("array<string>")) if sign else found
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of whole numbers, ``join`` over all values up to it.
+
+    Every step joins each value with the one twice as far ahead as in the step before, so an array of n values takes
+    log n steps.  ``join`` gets a null as its second value where there is nothing so far ahead.
+    """
+    reaches = F.array(*(F.lit(1 << bit) for bit in range(31)))
+    return F.aggregate(F.filter(reaches, lambda reach: reach < F.size(values)), values, lambda joined, reach: F.transform(
+        joined, lambda value, i: join(value, F.get(joined, i - reach))))
+
+
 def _located(kind: str) -> Column:
     """Start, end, text and preceding characters of the matches that pass the kind's check.
 
     The text between the matches and the matches themselves add up to each one's place, in code points.
     """
     matches, between = F.col(f"{kind}_matches"), F.col(f"{kind}_between")
-    passing = F.filter(F.sequence(F.lit(0), F.size(matches) - 1), lambda i: PATTERNS[kind][2](F.get(matches, i)))
+    steps = F.transform(matches, lambda _, i: F.length(F.get(between, i)) + F.coalesce(F.length(F.get(matches, i - 1)), F.lit(0)))
+    starts = _running(steps, lambda total, ahead: total + F.coalesce(ahead, F.lit(0)))
+    spans = F.transform(starts, lambda start, i: F.struct(
+        start.alias("start"), (start + F.length(F.get(matches, i))).alias("end"), F.get(matches, i).alias("value"),
+        F.right(F.get(between, i), F.lit(16)).alias("before")))
+    return F.when(F.size(between) > 0, F.filter(spans, lambda span: PATTERNS[kind][2](span["value"]))).otherwise(F.array())
+
 
-    def length(parts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, part: total + F.length(part))
+def _apart(spans: str) -> Column:
+    """Of sorted candidates and checked spans, which have no label, the candidates that overlap no checked span."""
+    checked = lambda value: F.transform(spans, lambda span: F.when(span["label"].isNull(), span[value]))
+    ended = _running(checked("end"), F.greatest)
+    following = F.reverse(_running(F.reverse(checked("start")), F.least))
+    judged = F.zip_with(spans, F.arrays_zip(ended.alias("ended"), following.alias("following")), lambda span, near: F.when(
+        span["label"].isNotNull() & (F.coalesce(near["ended"], F.lit(0)) <= span["start"])
+        & (F.coalesce(near["following"], span["end"]) >= span["end"]), span))
+    return F.filter(judged, lambda span: span.isNotNull())
 
-    def locate(i: Column) -> Column:
-        start = length(between, i + 1) + length(matches, i)
-        return F.struct(start.alias("start"), (start + F.length(F.get(matches, i))).alias("end"),
-                        F.get(matches, i).alias("value"), F.right(F.get(between, i), F.lit(16)).alias("before"))
 
-    return F.when(F.size(between) > 0, F.transform(passing, locate)).otherwise(F.array())
+def _first(spans: str) -> Column:
+    """Of sorted spans, those that begin where all before them have ended."""
+    ended = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+    before = F.concat(F.array(F.lit(0)), ended)
+    return F.filter(F.zip_with(spans, F.slice(before, F.lit(1), F.size(spans)), lambda span, end: F.when(end <= span["start"], span)),
+                    lambda span: span.isNotNull())
 
 
 def _of_kind(spans: Column, kind: Column) -> Column:
@@ -215,9 +249,8 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     Returns one row per input row: ``id_col``; ``checked`` and ``spans``, arrays of
     structs ``start``, ``kind`` (a place in ``KINDS``) and ``end``, in code points
     with the end exclusive; ``checked`` has the spans of validated formats and
-    ``spans`` also the credentials and near misses that are given away or that the
-    trees select; of two that overlap, the one that starts first or else is longer.
-    ``recall`` is the share of given-away examples that the trees must find.  Null
+    ``spans`` also the credentials and near misses that the trees select; of two that overlap, the one that starts first or else is longer.
+    ``recall`` is the share of given-away examples that the trees must find by their form alone.  Null
     and empty texts have no spans; other columns are ignored.
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -236,15 +269,17 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             _format_and_context(generator, span["value"], span["before"]).alias("features"), given(span).cast("int").alias("label")))
 
     found = located.select(id_col, F.concat(*spans).alias("checked"), F.concat(*map(candidates, PROPOSED)).alias("candidates"))
-    apart = F.filter("candidates", lambda c: ~F.exists("checked", lambda span: (span["start"] < c["end"]) & (c["start"] < span["end"])))
-    found = stored(found.withColumn("candidates", apart))
+    unlabelled = F.transform("checked", lambda span: F.struct(
+        span["start"].alias("start"), (-span["end"]).alias("minus_end"), span["kind"].alias("kind"), span["end"].alias("end"),
+        F.lit(None).cast("array<int>").alias("features"), F.lit(None).cast("int").alias("label")))
+    found = found.withColumn("all", F.array_sort(F.concat(unlabelled, "candidates")))
+    found = stored(found.select(id_col, "checked", _apart("all").alias("candidates")))
 
     known = (found.select(F.pmod(F.xxhash64(id_col), F.lit(2)).alias("half"), F.explode("candidates").alias("c"))
              .groupBy("half", "c.features", "c.label").count().collect())
-    accepted = {" ".join(map(str, features)) for place in range(len(PROPOSED))
-                for features in accepted_features([tuple(row) for row in known if row["features"][0] == place], recall)}
-    selected = F.array_sort(F.filter("candidates", lambda c: (c["label"] == 1) | F.array_join(c["features"], " ").isin(sorted(accepted))))
+    accepted = {" ".join(map(str, [*features, label])) for place in range(len(PROPOSED))
+                for features, label in accepted_features([tuple(row) for row in known if row["features"][0] == place], recall)}
+    selected = F.filter("candidates", lambda c: F.concat_ws(" ", F.array_join(c["features"], " "), c["label"].cast("string")).isin(sorted(accepted)))
     found = found.withColumn("selected", selected)
-    first = F.filter("selected", lambda c: ~F.exists("selected", lambda other: (other < c) & (c["start"] < other["end"])))
-    chosen = F.transform(first, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
+    chosen = F.transform(_first("selected"), lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
     return found.select(id_col, F.array_sort("checked").alias("checked"), F.array_sort(F.concat("checked", chosen)).alias("spans"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import string
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -231,6 +233,38 @@ def test_credentials_and_near_misses_without_key_words(spark):
     assert all(found[i].startswith("email:") for i in range(1500, 1550))
 
 
+def plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """Checked spans by one plain search for each kind."""
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    kinds = ((r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(part) <= 255 for part in found.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(digits(found))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15))
+    return sorted((m.start(), kind, m.end()) for kind, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_private_spans_of_texts_with_many_matches(spark, tmp_path):
+    """All addresses and numbers are made up for the test."""
+    draw = random.Random(8)
+    parts = ["a.b@c.de", "x@y", "é", "+1 (446) 555-8962", "4990108715159781", "4990 1087 1515 9781", "1.2.3.4", "1.2.3.999.5", "12", ",", "😀", "+49.30.1234567"]
+    made = {i: "".join(draw.choice(parts) + draw.choice(["", " ", " ", "\n"]) for _ in range(size)) for i, size in enumerate([0, 1, 5, 40, 300, 3000] * 4)}
+    spark.createDataFrame(list(made.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.private_spans(spark, str(tmp_path)).collect():
+        spans = plain_spans(made[row.doc_id])
+        text = ",".join(f"{('email', 'ip', 'card', 'phone')[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert row.base_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(kind == k for _, kind, _ in spans) for k in range(4)]
+        assert set(filter(None, text.split(","))) <= set(row.spans.split(","))
+        places = [tuple(map(int, span.split(":")[1:])) for span in row.spans.split(",") if span and span not in text.split(",")]
+        assert all(a[1] <= b[0] for a, b in pairwise(places))
+        assert not any(begin < stop and start < end for begin, end in places for start, _, stop in spans)
+
+
 def test_similar_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((40, 16))
