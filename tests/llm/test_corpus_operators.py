@@ -285,18 +285,40 @@ def test_similar_vectors_match_comparing_all(spark):
 
 
 def test_a_window_connects_all_its_similar_vectors(spark):
-    """In the order 0 to 4, the last vector is similar to 0, 1 and 3, and 1 also to 2."""
+    """In the order 0 to 4, the last vector is similar to 0, 1 and 3, and 1 also to 2; one task or several must find it."""
     c, s, cc, ss = (f(np.radians(x)) for x in (17, 34) for f in (np.cos, np.sin))
     units = np.array([[c, s, 0, 0], [c, 0, s, 0], [cc, 0, ss, 0], [c, 0, 0, s], [1, 0, 0, 0]])
     placed = spark.createDataFrame([(i, 0, i, bytearray(unit.tobytes())) for i, unit in enumerate(units)],
-                                   "node long, pass int, signature long, unit binary")
+                                   "component long, pass int, signature long, unit binary")
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
     try:
-        found = components.components(embedding_dedup._window_links(placed, 64, 0.95)).collect()
+        for partitions in ("1", "2"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = components.components(embedding_dedup._window_links(placed, 64, 0.95)).collect()
+            assert len(found) == 5 and len({row.component for row in found}) == 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert len(found) == 5 and len({row.component for row in found}) == 1
+
+
+def test_windows_look_past_the_members_of_a_group():
+    draw = np.random.default_rng(1)
+    for groups in (np.repeat([7, 3], [5, 90]), draw.integers(0, 3, 200), np.arange(50), np.repeat(4, 30)):
+        kept = embedding_dedup._last_of_groups(groups, 6)
+        assert len(kept) <= 12 and (np.diff(kept) > 0).all()
+        assert all(set(np.flatnonzero(groups != group)[-6:]) <= set(kept) for group in [*groups, -1])
+
+
+def test_links_between_pieces_are_counted_exactly(spark, monkeypatch):
+    """Groups of all widths, cut into pieces of eight."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
+    draw = np.random.default_rng(6)
+    units = np.concatenate([centre + draw.standard_normal((60, 12)) * width for centre, width in zip(np.eye(12) * 1.0, (0.001, 0.02, 0.05, 0.08, 0.2), strict=False)])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    copies = draw.integers(1, 4, len(units))
+    rows = [(i, i // 60, int(copies[i]), bytearray(unit.tobytes())) for i, unit in enumerate(units)]
+    found = embedding_dedup._count_links(spark.createDataFrame(rows, "node long, component long, copies long, unit binary"), 32, 0.95).collect()
+    near = (units @ units.T >= 0.95) & (np.arange(len(units))[:, None] // 60 == np.arange(len(units))[None, :] // 60)
+    assert {row.node: row.links for row in found} == dict(enumerate((near @ copies).tolist()))
 
 
 def test_one_link_joins_two_large_groups(spark):
