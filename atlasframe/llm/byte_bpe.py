@@ -31,6 +31,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 #: Encodings that a worker process remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Longer ones, in characters, are worked out each time, so that the number also limits the memory.
+LONGEST_REMEMBERED = 64
 #: Bytes of results handed back to Spark at a time.
 BATCH_BYTES = 8 << 20
 
@@ -117,14 +119,16 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Memo(dict):
-    """Results of a function of one string, worked out at first use; starts afresh when it has grown too large."""
+    """Results of a function of one short string, worked out at first use; starts afresh when it has grown too large."""
 
     def __init__(self, of: Callable[[str], bytes]):
         super().__init__()
         self.of = of
 
     def __missing__(self, key: str) -> bytes:
-        found = self[key] = self.of(key)
+        found = self.of(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = found
         return found
 
     def trim(self) -> None:

@@ -91,8 +91,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the training mix takes, and when it reads them."""
-    return source_mix.mix(table(spark, tables_dir, "documents"))
+    """How many words of every document the training mix takes, and when it reads them; in that order, unread ones first."""
+    return source_mix.mix(table(spark, tables_dir, "documents")).orderBy(F.get("positions", F.lit(0)), "doc_id")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,10 @@ def moment(share: Column, tilt: Column) -> Column:
     return F.least(F.lit(1.0), 2 * share / (1 - tilt + root))
 
 
+def _words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[float, ...] = (3.0, 1.0, 2.0), total: float = 1.5, most: int = 2,
         tilts: tuple[float, ...] = (-0.5, 0.0, 0.5), seed: int = 7) -> DataFrame:
@@ -80,7 +84,7 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
     """
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _words(F.col(text_col)).alias("size"),
         F.xxhash64(F.col(id_col), F.lit(seed)).alias("place"))
         .withColumn("stretch", F.pmod(F.shiftright("place", 20), F.lit(STRETCHES)).cast("int")))
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
@@ -90,7 +94,7 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
                              total=total, most=float(most))
     plan = stored(starts.alias("a").join(targets.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")))
                   .select("a.source", "stretch", "start", "source_size", "target", "source_turn"))
-    within = Window.partitionBy("source", "stretch").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "stretch").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
     joined = placed.alias("d").join(
         plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.stretch") == F.col("p.stretch")))
@@ -102,3 +106,20 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target",
                          reduce(lambda a, b: a + b, taken).alias("taken"),
                          F.filter(F.array(*moments), lambda at: at.isNotNull()).alias("positions"))
+
+
+def training_order(docs: DataFrame, *, id_col: str = "doc_id", **settings: object) -> DataFrame:
+    """The documents in the order in which training reads them, each as often as the mix does (see ``mix``).
+
+    Sorted by position in ranges, so that files follow each other as training goes on.  Null and empty texts have no
+    words and are not read.  Rows that share an identifier and a size are read at the same moments.  Columns stay
+    as they are, whatever their names; an empty table gives no rows.
+    """
+    text_col = str(settings.get("text_col", "text"))
+    read = (mix(docs, id_col=id_col, **settings).groupBy(F.col(id_col).alias("read_id"), F.col("size").alias("read_size"))
+            .agg(F.max("positions").alias("positions")))
+    whole = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("doc"), docs[id_col].alias("id"), _words(docs[text_col]).alias("size"))
+    placed = (whole.join(read, F.col("id").eqNullSafe(F.col("read_id")) & (F.col("size") == F.col("read_size")))
+              .withColumn("position", F.explode("positions")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartitionByRange(partitions, "position", "id").sortWithinPartitions("position", "id").select("doc.*")

@@ -25,6 +25,8 @@ SPACE = "▁"  # stands for a space in pieces and normalised text
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a worker process remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Longer ones, in characters, are worked out each time, so that the number also limits the memory.
+LONGEST_REMEMBERED = 64
 
 
 class Vocabulary(NamedTuple):
@@ -85,7 +87,9 @@ class Counter:
         for word in self.words(text):
             found = counts.get(word)
             if found is None:
-                found = counts[word] = self.count_word(word)
+                found = self.count_word(word)
+                if len(word) <= LONGEST_REMEMBERED:
+                    counts[word] = found
             total += found
         return total
 

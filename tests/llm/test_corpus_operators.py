@@ -386,3 +386,26 @@ def test_pipeline_stages_keep_the_columns_and_drop_what_they_should(spark, docs,
     assert max(Counter(row.doc_id for row in rows).values()) <= 2
     assert len({(row.text or "").encode().lower() for row in rows}) == len({row.doc_id for row in rows})
     assert corpus_pipeline.STAGES[-1][1](spark, kept, tables).count() == len(rows)
+
+
+def test_pipeline_stages_on_an_empty_table(spark, empty, tables):
+    tokenizer("byte_bpe_50k.tiktoken")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, tables).count() == 0
+
+
+def test_copies_go_whether_rows_or_only_texts_repeat(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (2, "A B"), (3, "C"), (None, "d"), (None, "d"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*row, "clash", "clash") for row in rows], "doc_id long, text string, id string, digest string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([(1, "a b"), (1, "c"), (None, "d"), (4, None)])
+
+
+def test_training_order_follows_the_positions(spark):
+    rows = [(i, "word " * (1 + i % 7), "ab"[i % 2]) for i in range(200)] + [(7, "word " * 9, "a"), (None, "one two", None), (300, None, "a")]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, source string, position string")
+    moments = {(row.doc_id, row["size"]): row.positions for row in source_mix.mix(docs).collect()}
+    ordered = [(row.doc_id, len((row.text or "").split())) for row in source_mix.training_order(docs).collect()]
+    assert Counter(ordered) == Counter({key: len(at) for key, at in moments.items() if at})
+    assert ordered == [key for _, key in sorted(((at, key) for key, all_at in moments.items() for at in all_at), key=lambda x: (x[0], x[1][0] is not None, x[1][0] or 0))]
