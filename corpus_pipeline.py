@@ -31,13 +31,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays; rows that share an identifier but not the text are judged apart.
     """
-    groups = exact_dedup.exact_groups(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), "text_sha256").count()
+    groups = stored(exact_dedup.exact_groups(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), "text_sha256").count())
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     digest = F.sha2(F.translate(F.coalesce(docs["text"], F.lit("")), capitals, capitals.lower()), 256)
     whole = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("doc"), docs["doc_id"].alias("id"), digest.alias("digest"))
     same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256"))
     single = whole.join(groups.where("count = 1"), same, "left_semi").select("doc")
-    repeated = whole.join(groups.where("count > 1"), same, "left_semi").groupBy("id", "digest").agg(F.first("doc").alias("doc"))
+    several = stored(groups.where("count > 1"))  # mostly few, and then the documents needn't move to meet them
+    repeated = whole.join(several, same, "left_semi").groupBy("id", "digest").agg(F.first("doc").alias("doc"))
     return single.unionByName(repeated.select("doc")).select("doc.*")
 
 
