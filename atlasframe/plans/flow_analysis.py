@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from atlasframe.functions.projections import projector
 from atlasframe.operators import flows, network, scale, shortest_paths
+from atlasframe.operators.connected import connected_parts
 from atlasframe.plans import preprocess
 from atlasframe.plans.workspace import output_dir
 from atlasframe.session import written_once
@@ -53,6 +54,25 @@ def node_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("code_a", "code_b", F.col("num_routes").cast("bigint"))
 
 
+def airline_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hub of every airline, the share of its routes that touch it, and how many separate networks it flies.
+
+    Routes count once for each row and those back to the same airport not at all.  Of airports with equally many
+    routes the first by code is the hub.
+    """
+    routes = preprocess.geocoded_routes(spark, tables_dir).where("airline is not null and src_iata <> dst_iata")
+    pairs = written_once(routes.groupBy("airline", "src_iata", "dst_iata").agg(F.count("*").alias("routes")))
+    ends = pairs.select("airline", "routes", F.explode(F.array("src_iata", "dst_iata")).alias("code"))
+    airports = ends.groupBy("airline", "code").agg(F.sum("routes").alias("routes"))
+    hubs = airports.groupBy("airline").agg((F.sum("routes") / 2).cast("bigint").alias("n_routes"), F.count("*").alias("n_airports"),
+                                           F.min(F.struct((-F.col("routes")).alias("fewer"), "code")).alias("hub"))
+    stops = pairs.select(*(F.struct("airline", F.col(end).alias("code")).alias(end) for end in ("src_iata", "dst_iata")))
+    networks = (connected_parts(stops, "src_iata", "dst_iata").where("node = part")
+                .groupBy("node.airline").agg(F.count("*").alias("n_networks")))
+    return hubs.join(networks, "airline").select("airline", "n_routes", "n_airports", F.col("hub.code").alias("hub"),
+                                                 (-F.col("hub.fewer") / F.col("n_routes")).alias("hub_share"), "n_networks")
+
+
 def top_inflow_outflow(spark: SparkSession, tables_dir: str, k: int = SIDE_COUNTRIES) -> DataFrame:
     """Top countries by the second and first country of alphabetically ordered pairs (not direction)."""
     return flows.top_inflow_outflow(country_flows(spark, tables_dir), k)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from atlasframe.functions import geometry as G
 from atlasframe.operators import classify as C
-from atlasframe.operators import surface
+from atlasframe.operators import spatial, surface
+from atlasframe.operators.connected import connected_parts
 from atlasframe.operators.enrich import area_km2
+from atlasframe.operators.quantiles import percentile_list
 from atlasframe.plans import preprocess
 from atlasframe.session import written_once
 from atlasframe.sources.tables import read_table
@@ -136,6 +138,23 @@ def service_access(spark: SparkSession, tables_dir: str) -> DataFrame:
         distance.alias("distance_km"))
 
 
+def underserved_regions(spark: SparkSession, tables_dir: str, share: float = 0.9) -> DataFrame:
+    """Connected areas of the zones that are farthest from any airport, with their people.
+
+    A zone is underserved if its distance is above the percentile ``share`` of all
+    distances; underserved zones that meet at a vertex are one region, named after
+    its smallest zone.
+    """
+    access = written_once(service_access(spark, tables_dir).where("distance_km is not null").select("zone_id", "distance_km"))
+    far = percentile_list(access, "distance_km", [share])[0]
+    people = F.when(F.col("pop_est") > 0, F.col("pop_est").cast("double")).otherwise(F.lit(0.0))
+    zones = read_table(spark, tables_dir, "zone_features").dropDuplicates(["zone_id"]).select("zone_id", people.alias("people"), "geometry")
+    remote = written_once(zones.join(access.where(F.col("distance_km") > F.lit(far).cast("double")), "zone_id"))
+    parts = connected_parts(spatial.queen_neighbors(remote), "zone_id", "neighbor_id").withColumnRenamed("node", "zone_id")
+    return (remote.join(parts, "zone_id", "left").groupBy(F.coalesce("part", "zone_id").alias("region_id"))
+            .agg(F.count("*").alias("n_zones"), F.sum("people").alias("population"), F.max("distance_km").alias("max_km")))
+
+
 # ---------------------------------------------------------------------------
 # Climate risk of zones
 # ---------------------------------------------------------------------------
