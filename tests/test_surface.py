@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from atlasframe.operators import spline_tiles
+from atlasframe.operators import smoothing_spline, spline_tiles
 from atlasframe.operators import surface as S
+from atlasframe.operators.kernel_sums import Cells, kernel_sums, thin_plate
 from atlasframe.plans import preprocess, surfaces
 from atlasframe.plans.workspace import stored_table
 
@@ -326,3 +327,27 @@ def test_stations_are_predicted_from_other_places_only(spark, tables):
         assert own["idw"].to_numpy() == pytest.approx(near @ v / near.sum(axis=1))
     stored = stored_table(spark, "interpolation_errors").first()
     assert stored["spline_rmse"] == pytest.approx(np.sqrt(((found["spline"] - found["observed"]) ** 2).mean()))
+
+
+def test_kernel_sums_equal_direct_sums_wherever_points_crowd(spark):
+    rng = np.random.default_rng(8)
+    x, y = np.r_[rng.uniform(-180, 180, 4000), rng.normal(10, 0.5, 1000)], np.r_[rng.uniform(-90, 90, 4000), rng.normal(50, 0.5, 1000)]
+    charge = rng.normal(0, 1, 5000)
+    charge[4500:] = 0
+    points = spark.createDataFrame(list(zip(range(5000), *(v.tolist() for v in (x, y, charge)), (charge == 0).tolist())),
+                                   "id int, x double, y double, charge double, wanted boolean")
+    found = kernel_sums(points, Cells.over((x.min(), x.max(), y.min(), y.max()), 5000)).toPandas().set_index("id")["total"].sort_index()
+    want = thin_plate(x[4500:], y[4500:], x, y) @ charge
+    assert found.index.tolist() == list(range(4500, 5000))
+    assert found.to_numpy() == pytest.approx(want, abs=1e-8 * np.abs(want).max())
+
+
+def test_a_fit_to_many_stations_takes_few_rounds_and_equals_the_dense_one(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x, y = rng.uniform(-180, 180, 2500).round(), rng.uniform(-90, 90, 2500).round()  # some share a place
+    v = 30 * np.cos(np.radians(y)) + rng.normal(0, 1, 2500)
+    field = spark.createDataFrame(np.column_stack([x, y, v]).tolist(), "lon double, lat double, mean_temp_c double")
+    monkeypatch.setattr(smoothing_spline, "MOST_ROUNDS", 40)
+    nodes = S.evaluate_spline_grid(S.fit_thin_plate(field, max_stations=100), 20, max_stations=100).toPandas()
+    want = S.evaluate_thin_plate(x, y, *S.solve_thin_plate(x, y, v, 10.0), nodes["x"].to_numpy(), nodes["y"].to_numpy())
+    assert len(nodes) == 800 and np.abs(nodes["value"] - want).max() < 1e-6
