@@ -66,9 +66,11 @@ def airline_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     airports = ends.groupBy("airline", "code").agg(F.sum("routes").alias("routes"))
     hubs = airports.groupBy("airline").agg((F.sum("routes") / 2).cast("bigint").alias("n_routes"), F.count("*").alias("n_airports"),
                                            F.min(F.struct((-F.col("routes")).alias("fewer"), "code")).alias("hub"))
-    stops = pairs.select(*(F.struct("airline", F.col(end).alias("code")).alias(end) for end in ("src_iata", "dst_iata")))
+    # an airport of an airline by one text: how long the airline's code is, that code and the airport's
+    stops = pairs.select(*(F.concat(F.length("airline"), F.lit(" "), "airline", end).alias(end) for end in ("src_iata", "dst_iata")))
+    airline = F.expr("substr(node, instr(node, ' ') + 1, int(substring_index(node, ' ', 1)))")
     networks = (connected_parts(stops, "src_iata", "dst_iata").where("node = part")
-                .groupBy("node.airline").agg(F.count("*").alias("n_networks")))
+                .groupBy(airline.alias("airline")).agg(F.count("*").alias("n_networks")))
     return hubs.join(networks, "airline").select("airline", "n_routes", "n_airports", F.col("hub.code").alias("hub"),
                                                  (-F.col("hub.fewer") / F.col("n_routes")).alias("hub_share"), "n_networks")
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from atlasframe.operators import connected
 from atlasframe.operators.connected import connected_parts
 from atlasframe.plans import flow_analysis, places, preprocess
+from atlasframe.session import written_once
 from atlasframe.sources.tables import read_table
 
 
@@ -33,6 +36,17 @@ def test_parts_of_a_chain_a_star_and_a_loop(spark):
     assert {row.node: row.part for row in found} == parts_of(edges)
 
 
+@pytest.mark.parametrize("at_once", [1_000, 50])
+def test_a_long_chain_and_many_small_parts_need_no_round_for_each_step(spark, monkeypatch, at_once):
+    order = np.random.default_rng(3).permutation(600)
+    edges = [(f"n{a}", f"n{b}") for a, b in zip(order[:-1].tolist(), order[1:].tolist())] + [(f"x{i}", f"y{i}") for i in range(200)]
+    written = []
+    monkeypatch.setattr(connected, "written_once", lambda df: written.append(1) or written_once(df))
+    found = connected_parts(spark.createDataFrame(edges, "a string, b string"), "a", "b", at_once).collect()
+    assert {row.node: row.part for row in found} == parts_of(edges)
+    assert at_once < 1_000 or len(written) <= 3
+
+
 def test_airline_hubs(spark, tables):
     flown = defaultdict(list)
     for row in preprocess.geocoded_routes(spark, tables).select("airline", "src_iata", "dst_iata").collect():
