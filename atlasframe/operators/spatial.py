@@ -3,8 +3,8 @@
 Contiguity is an equi-join on exact vertex coordinates, so it is a shuffle on
 ``(x, y)`` with no all-pairs comparison of polygons.  Weights, lags and the
 Moran sums are joins and aggregations over the weights table.  The
-permutation test runs per zone in vectorised batches; one seeded table of
-draws serves every zone, and only the centred values at drawn positions (a
+permutation test sorts the simulated lags once for all zones that share them;
+one seeded table of draws serves every zone, and only the centred values at drawn positions (a
 number bounded by the permutations and the largest neighbour count, not by
 the number of zones) are fetched and shipped to the tasks, so results do not
 depend on how rows are partitioned.
@@ -36,8 +36,6 @@ CLUSTER_LABELS = {1: "High-High", 2: "Low-High", 3: "Low-Low", 4: "High-Low"}
 NOT_SIGNIFICANT = "Not significant"
 #: Relative tolerance under which a simulated local I counts as equal to the observed one.
 TIE_TOLERANCE = 1e-9
-#: Zones whose permutations are evaluated together in one array operation.
-ZONES_PER_BLOCK = 64
 
 
 def vertices(df: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
@@ -218,35 +216,44 @@ def _larger_draws(zones: DataFrame, table: np.ndarray, m: int, zz: float, key: s
     needed = needed[needed < m]
     wanted = spark.createDataFrame([(int(p),) for p in needed], "pos long")
     fetched = zones.join(F.broadcast(wanted), "pos").select("pos", "z").orderBy("pos").toPandas()
-    shipped = spark.sparkContext.broadcast(
-        (table, fetched["pos"].to_numpy(np.int64), fetched["z"].to_numpy(float), zz, m))
+    at, z_at = fetched["pos"].to_numpy(np.int64), fetched["z"].to_numpy(float)
+    # a zone skips its own position: from there on, a draw stands for the position after it
+    shipped = spark.sparkContext.broadcast((table, z_at[np.searchsorted(at, table)], z_at[np.searchsorted(at, table + 1)], zz, m))
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        draws_all, at, z_at, total, count = shipped.value
+        draws, before, after, total, count = shipped.value
+        places, means = {}, (None, None)
         for pdf in batches:
             out = np.full(len(pdf), np.nan)
             own = pdf["pos"].to_numpy(np.int64)
             z_i = pdf["z"].to_numpy(float)
             lag_i = pdf["lag"].to_numpy(float)
-            ks = np.minimum(pdf["k"].to_numpy(np.int64), draws_all.shape[1])
+            ks = np.minimum(pdf["k"].to_numpy(np.int64), draws.shape[1])
             for k in np.unique(ks):
                 if k == 0 or total == 0:
                     continue
-                draws = draws_all[None, :, :k]
-                rows = np.nonzero(ks == k)[0]
-                # Zones with the same number of neighbours are done together, a block at a time.
-                for start in range(0, len(rows), ZONES_PER_BLOCK):
-                    r = rows[start:start + ZONES_PER_BLOCK]
-                    picked = z_at[np.searchsorted(at, np.where(draws >= own[r, None, None], draws + 1, draws))]
-                    sim = (count - 1) * z_i[r, None] * picked.mean(axis=2) / total
-                    observed = (count - 1) * z_i[r] * lag_i[r] / total
-                    # A draw equal to the observed value up to rounding counts as at least as large, so
-                    # ties do not flip with the summation order of the lag.
-                    floor = observed - TIE_TOLERANCE * np.maximum(1.0, np.abs(observed))
-                    out[r] = (sim >= floor[:, None]).sum(axis=1)
+                if k not in places:
+                    places[k] = np.unique(draws[:, :k])
+                rows = np.flatnonzero(ks == k)
+                scale = (count - 1) * z_i[rows] / total
+                observed = scale * lag_i[rows]
+                # A draw equal to the observed value up to rounding counts as at least as large, so
+                # ties do not flip with the summation order of the lag.
+                floor = observed - TIE_TOLERANCE * np.maximum(1.0, np.abs(observed))
+                least = np.divide(floor, scale, out=np.zeros(len(rows)), where=scale != 0)
+                # Zones with as many neighbours and no drawn position between them have the same simulated lags.
+                gap = np.searchsorted(places[k], own[rows])
+                order = np.argsort(gap, kind="stable")
+                for same in np.split(order, np.flatnonzero(np.diff(gap[order])) + 1):
+                    if means[0] != (k, gap[same[0]]):
+                        lags = np.where(draws[:, :k] >= own[rows[same[0]]], after[:, :k], before[:, :k]).mean(axis=1)
+                        means = (k, gap[same[0]]), np.sort(lags)
+                    above = len(draws) - np.searchsorted(means[1], least[same], side="left")
+                    below = np.searchsorted(means[1], least[same], side="right")
+                    out[rows[same]] = np.where(scale[same] > 0, above, np.where(scale[same] < 0, below, len(draws)))
             yield pd.DataFrame({key: pdf[key].to_numpy(np.int64), "larger": out})
 
-    spread = zones.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    spread = zones.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "pos").sortWithinPartitions("k", "pos")
     result = spread.mapInPandas(kernel, f"{key} bigint, larger double")
     return result.select(key, F.when(~F.isnan("larger"), F.col("larger")).alias("larger"))
 

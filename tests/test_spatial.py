@@ -95,3 +95,22 @@ def test_permutation_pvalues_match_direct_computation(moran):
         obs = (m - 1) * z_i * lag_i / zz
         larger = int((sim >= obs - 1e-9 * max(1.0, abs(obs))).sum())
         assert got[zone] == pytest.approx((min(larger, p - larger) + 1) / (p + 1))
+
+
+def test_permutation_pvalues_of_many_zones_that_share_their_simulated_lags(spark):
+    import numpy as np
+
+    rng, n, p = np.random.default_rng(5), 3000, 9
+    z = rng.normal(0, 1, n).round(1)
+    z[::50] = 0
+    lag = (np.roll(z, 1) + np.roll(z, -1)) / 2
+    lagged = spark.createDataFrame(list(zip(range(n), z.tolist(), lag.tolist())), "zone_id long, z double, lag double")
+    weights = spark.createDataFrame([(i, (i + step) % n, 0.5) for i in range(n) for step in (-1, 1)], "zone_id long, neighbor_id long, weight double")
+    found = {row["zone_id"]: row["p_sim"] for row in spatial.local_moran_pvalues(lagged, weights, permutations=p, seed=3).collect()}
+    draw = np.random.default_rng(3)
+    table = np.stack([draw.choice(n - 1, size=2, replace=False) for _ in range(p)])
+    for own in range(n):
+        sim = z[own] * z[np.where(table >= own, table + 1, table)].mean(axis=1) * (n - 1) / (z @ z)
+        seen = z[own] * lag[own] * (n - 1) / (z @ z)
+        larger = int((sim >= seen - 1e-9 * max(1.0, abs(seen))).sum())
+        assert found[own] == pytest.approx((min(larger, p - larger) + 1) / (p + 1))
