@@ -97,12 +97,12 @@ def emissions_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moran_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole analysis: drop missing values, repair rings, weights, global and local statistics.
 
-    Rings are repaired before contiguity (vertices never move, so shared
+    Rings are repaired once, before contiguity (vertices never move, so shared
     vertices stay shared).  The weights, the per-zone statistics and the
     global row are stored; the per-zone table is returned.
     """
     root = out_dir or output_dir(spark)
-    repaired = geo_ops.clean_polygons(analysed_zones(spark, tables_dir).dropDuplicates(["zone_id"]), key="zone_id")
+    repaired = written_once(geo_ops.clean_polygons(analysed_zones(spark, tables_dir).dropDuplicates(["zone_id"]), key="zone_id"))
     weights = store(spark, spatial.row_standardize(spatial.queen_neighbors(repaired)), "moran_weights", root)
     lagged = store(spark, spatial.spatial_lag(repaired.select("zone_id", "y"), weights), "moran_lag", root)
     store(spark, spatial.global_moran(lagged, weights), "moran_global", root)

@@ -7,6 +7,7 @@ import pytest
 from atlasframe.operators import spatial
 from atlasframe.plans import autocorrelation, flow_analysis, surfaces
 from atlasframe.plans.workspace import stored_table
+from atlasframe.session import written_once
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,11 @@ def test_surface_report_stores_what_the_contour_jobs_return(spark, tables):
     assert report["surface_spline"] == report["surface_masked"] == 2 * 16 * 16
     assert report["surface_lines"] == surfaces.contour_lines(spark, tables, res=16).count()
     assert report["surface_bands"] == surfaces.contour_bands(spark, tables, res=16).count()
+
+
+def test_the_moran_report_repairs_rings_once(spark, tables, monkeypatch):
+    written = []
+    monkeypatch.setattr(autocorrelation, "written_once", lambda df: written.append(df.columns) or written_once(df))
+    report = autocorrelation.moran_report(spark, tables)
+    assert sum("self_intersects" in columns and "geometry" in columns for columns in written) == 1
+    assert report.count() == report.select("zone_id").distinct().count() > 0
