@@ -79,6 +79,20 @@ def test_joined_searches_from_every_node_give_the_exact_betweenness(spark, monke
     assert {row["node"]: pytest.approx(row["betweenness"], abs=1e-12) for row in found} == want
 
 
+def test_searches_leave_out_what_hubs_make_longer(spark, monkeypatch):
+    draw = random.Random(4)
+    pairs = {(a, b): 1.0 for a in range(40) for b in range(a + 1, 40) if draw.random() < 0.8}
+    pairs |= {(hub, node): float(draw.choice([20, 30, 60])) for hub in (0, 1) for node in range(2, 40) if hub == 0 or draw.random() < 0.7} | {(0, 1): 90.0, (50, 51): 1.0}
+    rows = spark.createDataFrame([(f"n{a}", f"n{b}", w) for (a, b), w in pairs.items()], "country_a string, country_b string, num_routes double")
+    edges = network.flow_graph(rows)
+    searched, dealt = [], shortest_paths._dealt
+    monkeypatch.setattr(shortest_paths, "_dealt", lambda found: searched.append(found.count()) or dealt(found))
+    want = {row["country"]: row["betweenness"] for row in network.betweenness(edges, "inverse", exact=True).collect()}
+    found = shortest_paths.estimated_betweenness(edges, edges.select("src")).collect()
+    assert {row["node"]: pytest.approx(row["betweenness"], abs=1e-12) for row in found} == want
+    assert searched[0] < edges.count() / 4
+
+
 def test_sampled_betweenness_covers_every_airport_of_the_network(spark, tables):
     found = flow_analysis.sampled_betweenness(spark, tables, fraction=0.3).collect()
     codes = {row["src"] for row in flow_analysis.airport_graph(spark, tables).select("src").distinct().collect()}
