@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atlasframe.functions import geometry as G
 from atlasframe.operators import classify as C
@@ -22,6 +25,8 @@ LEAST_AREA_KM2 = 1e-6
 EARTH_RADIUS_KM = 6371.0
 #: Side in degrees of the cells in which points meet the countries near them.
 CELL_DEGREES = 5.0
+#: Zones, or airports near them, that meet in one step; those of busier cubes are dealt to several.
+CUBE_LIST = 1000
 
 
 def zone_places(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,12 +103,32 @@ def _in_cells(df: DataFrame, side: float, around: bool = False) -> DataFrame:
     return df
 
 
+def _listed(placed: DataFrame, name: str) -> DataFrame:
+    """``i, j, k`` and the points ``x, y, z, name`` of every cube, in lists of some ``CUBE_LIST`` at most."""
+    cube = ["i", "j", "k"]
+    lists = placed.groupBy(*cube).agg(F.ceil(F.count("*") / CUBE_LIST).alias("lists"))
+    dealt = placed.join(lists, cube).withColumn("list", F.pmod(F.xxhash64(name), "lists"))
+    return written_once(dealt.groupBy(*cube, "list").agg(F.sort_array(F.collect_list(F.struct(name, "x", "y", "z"))).alias(f"{name}s")).drop("list"))
+
+
+@F.pandas_udf(T.StructType([T.StructField("port", T.ArrayType(T.IntegerType())), T.StructField("apart", T.ArrayType(T.DoubleType()))]))
+def _nearest(x: pd.Series, y: pd.Series, z: pd.Series, px: pd.Series, py: pd.Series, pz: pd.Series) -> pd.DataFrame:
+    """Place in the second list of the point nearest to each one of the first, the first of equally near ones, and its distance."""
+    ports, aparts = [], []
+    for own, other in zip(zip(x, y, z), zip(px, py, pz)):
+        apart = np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(own, other)))
+        port = np.round(apart, 12).argmin(axis=1)
+        ports.append(port.astype(np.int32))
+        aparts.append(apart[np.arange(len(port)), port])
+    return pd.DataFrame({"port": ports, "apart": aparts})
+
+
 def service_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The airport nearest to every zone's centroid, and how far it is along the sphere.
 
-    Points on the unit sphere are dealt into cubes.  A zone looks for airports in
-    its own cube and the 26 around it, which hold everything within one edge
-    length; a zone that finds none so near looks again in cubes of twice the size.
+    Points on the unit sphere are dealt into cubes.  Airports are listed in their own
+    cube and the 26 around it, so a zone finds everything within one edge length in the
+    list of its cube; a zone that finds none so near looks again in cubes of twice the size.
     The first size suits the number of airports, so most zones are done at once and
     no zone is compared with all airports.  Zones without a place, and all zones if
     there is no airport, get nulls.
@@ -117,13 +142,14 @@ def service_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     left, answers = zones.where("x is not null"), []
     side = min(2.0, 2 * math.sqrt(4 * math.pi / max(n, 1)))
     while n and not left.isEmpty():
-        ports = _in_cells(airports, side).select("i", "j", "k", "airport", *(F.col(a).alias(f"p{a}") for a in "xyz"))
-        apart = sum(((F.col(a) - F.col(f"p{a}")) ** 2 for a in "xyz"), F.lit(0.0))
-        met = _in_cells(left, side, around=True).join(ports, ["i", "j", "k"]).withColumn("apart", F.sqrt(apart))
+        lists = _listed(_in_cells(left, side), "zone_id").join(_listed(_in_cells(airports, side, around=True), "airport"), ["i", "j", "k"])
+        found = lists.withColumn("found", _nearest(*(F.col(f"{points}.{a}") for points in ("zone_ids", "airports") for a in "xyz")))
+        best = F.zip_with("found.port", "found.apart", lambda port, apart: F.struct(
+            F.round(apart, 12).alias("near"), F.get("airports", port)["airport"].alias("airport"), apart.alias("apart")))
+        met = found.select(F.explode(F.arrays_zip(F.col("zone_ids.zone_id").alias("zone_id"), best.alias("best"))).alias("m")).select("m.*")
         if side < 2.0:  # farther airports may have nearer ones outside the cubes
-            met = met.where(F.col("apart") <= side)
-        nearest = written_once(met.groupBy("zone_id").agg(
-            F.min(F.struct(F.round("apart", 12).alias("near"), "airport", "apart")).alias("best")))
+            met = met.where(F.col("best.apart") <= side)
+        nearest = written_once(met.groupBy("zone_id").agg(F.min("best").alias("best")))
         answers.append(nearest)
         left = written_once(left.join(nearest.select("zone_id"), "zone_id", "left_anti"))
         side = min(2.0, side * 2)

@@ -56,6 +56,14 @@ def test_nearest_airport_matches_a_full_search(spark, tables):
         assert row["airport_id"] == ports["airport_id"][apart <= apart.min() + 1e-7].min()
 
 
+def test_crowded_cubes_are_dealt_to_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(places, "CUBE_LIST", 5)
+    airports = spark.range(200).select(F.col("id").alias("airport"), *(F.lit(0.1).alias(a) for a in "xyz"))
+    lists = places._listed(places._in_cells(airports, 0.5, around=True), "airport").collect()
+    assert len({(r["i"], r["j"], r["k"]) for r in lists}) == 27 and max(len(r["airports"]) for r in lists) < 20
+    assert sorted(p["airport"] for r in lists if (r["i"], r["j"], r["k"]) == (0, 0, 0) for p in r["airports"]) == list(range(200))
+
+
 def test_grid_sample_is_bilinear(spark):
     res = 10
     grid = surface.regular_grid(spark, res).withColumn("value", 3 + 0.1 * F.col("x") - 0.2 * F.col("y"))
