@@ -351,3 +351,14 @@ def test_a_fit_to_many_stations_takes_few_rounds_and_equals_the_dense_one(spark,
     nodes = S.evaluate_spline_grid(S.fit_thin_plate(field, max_stations=100), 20, max_stations=100).toPandas()
     want = S.evaluate_thin_plate(x, y, *S.solve_thin_plate(x, y, v, 10.0), nodes["x"].to_numpy(), nodes["y"].to_numpy())
     assert len(nodes) == 800 and np.abs(nodes["value"] - want).max() < 1e-6
+
+
+def test_the_search_for_a_fit_to_many_stations_settles_in_ten_rounds(spark, monkeypatch):
+    field = stations(spark, n=2500, seed=7, field=lambda x, y: 30 * np.cos(np.radians(y)) + np.sin(x * y))
+    monkeypatch.setattr(smoothing_spline, "MOST_ROUNDS", 10)
+    weights, affine = smoothing_spline.fit(field.selectExpr("lon px", "lat py", "mean_temp_c pv"), 10.0)
+    pdf = field.toPandas()
+    w, c = S.solve_thin_plate(*(pdf[name].to_numpy() for name in ("lon", "lat", "mean_temp_c")), 10.0)
+    want = dict(zip(pdf["lon"], w))
+    assert affine == pytest.approx(c, abs=1e-6)
+    assert all(r["w"] == pytest.approx(want[r["px"]], abs=1e-7) for r in weights.collect())
