@@ -362,3 +362,11 @@ def test_the_search_for_a_fit_to_many_stations_settles_in_ten_rounds(spark, monk
     want = dict(zip(pdf["lon"], w))
     assert affine == pytest.approx(c, abs=1e-6)
     assert all(r["w"] == pytest.approx(want[r["px"]], abs=1e-7) for r in weights.collect())
+
+
+@pytest.mark.parametrize("power", [2.0, 3.0])
+def test_inverse_distance_grid_by_cells_equals_all_pairs(spark, power):
+    field = stations(spark, n=3000, seed=3, field=lambda x, y: np.cos(x / 20) * 15)
+    every = {(r["ix"], r["iy"]): r["value"] for r in S.idw_interpolate(field, 20, power).collect()}
+    found = {(r["ix"], r["iy"]): r["value"] for r in S.idw_interpolate(field, 20, power, max_stations=100).collect()}
+    assert len(found) == 800 and found == pytest.approx(every, abs=1e-7)
