@@ -370,3 +370,23 @@ def test_inverse_distance_grid_by_cells_equals_all_pairs(spark, power):
     every = {(r["ix"], r["iy"]): r["value"] for r in S.idw_interpolate(field, 20, power).collect()}
     found = {(r["ix"], r["iy"]): r["value"] for r in S.idw_interpolate(field, 20, power, max_stations=100).collect()}
     assert len(found) == 800 and found == pytest.approx(every, abs=1e-7)
+
+
+def test_inverse_distance_at_points_by_cells_equals_all_pairs(spark, monkeypatch):
+    field = stations(spark, n=3000, seed=3, field=lambda x, y: np.cos(x / 20) * 15)
+    targets = field.limit(200).selectExpr("station_id k", "lon + 0.01 x", "lat y").unionByName(
+        spark.createDataFrame([("at a station", *field.first()[1:3]), ("nowhere", None, 1.0)], "k string, x double, y double"))
+    every = {r["k"]: r["value"] for r in S.idw_at_points(field, targets, "k").collect()}
+    monkeypatch.setattr(S, "_summed_at_points", None)  # pairs of all stations and targets
+    found = {r["k"]: r["value"] for r in S.idw_at_points(field, targets, "k", max_stations=100).collect()}
+    assert found == pytest.approx(every, abs=1e-7)
+
+
+def test_spline_at_points_by_cells_equals_all_pairs(spark, monkeypatch):
+    field = stations(spark, n=1500, seed=5, field=lambda x, y: np.cos(x / 20) * 15)
+    model = S.fit_thin_plate(field)
+    targets = spark.createDataFrame([(1, 3.5, 4.5), (2, -170.0, 80.0), (3, None, 1.0)], "k int, x double, y double")
+    want = {r["k"]: r["value"] for r in S.evaluate_spline_points(model, targets, "k").collect()}
+    monkeypatch.setattr(S, "_summed_at_points", None)  # pairs of all stations and targets
+    found = {r["k"]: r["value"] for r in S.evaluate_spline_points(model, targets, "k", max_stations=100).collect()}
+    assert found == pytest.approx(want, abs=1e-6) and found[3] is None
