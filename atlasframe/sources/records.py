@@ -122,13 +122,16 @@ def _put_together(batches: Iterator[pa.RecordBatch], layout: Layout, starts: dic
         yield pa.RecordBatch.from_pylist(rows, _PIECES)
 
 
-def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def _pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    lines = spark.read.option("lineSep", layout.separator).text(path)
+    return lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+
+
+def read_records(pieces: DataFrame, layout: Layout) -> DataFrame:
     """``record``, its text with the separator, and ``first``, whether its file begins with it.
 
     What follows the last whole record of a file comes as a record of its own.
     """
-    lines = spark.read.option("lineSep", layout.separator).text(path)
-    pieces = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     starts = _starts(_changes(pieces, layout).collect(), layout)  # a row for each range, of some 128 MB
     found = written_once(pieces.mapInArrow(lambda batches: _put_together(batches, layout, starts),
                                            "file string, since long, start long, first boolean, text string"))
@@ -143,14 +146,22 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, heade
 
     Empty fields and ``null`` are null, and quoted empty fields are empty text.  With ``header``, each file's first line is left out.
     """
-    lines = read_records(spark, path, CSV_LINES)
-    text = F.regexp_replace("record", r"\r?\n\z", "")
+    pieces = _pieces(spark, path, CSV_LINES)
+    if header:
+        lines = read_records(pieces, CSV_LINES).where(~F.col("first")).select("record")
+    else:  # where quotes come in pairs on every line of a file, no value holds a line break, and lines are records
+        unpaired = F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1
+        broken = [row["file"] for row in pieces.where(F.contains("value", F.lit('"')) & unpaired).select("file").distinct().collect()]
+        lines = pieces.where(~F.col("file").isin(broken)).select(F.col("value").alias("record"))
+        if broken:
+            lines = lines.unionByName(read_records(pieces.where(F.col("file").isin(broken)), CSV_LINES).select("record"))
+    text = F.regexp_replace("record", r"\r?\n?\z", "")
     columns = ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema.fields)
     options = {"escape": '"', "nullValue": null, "multiLine": "true", "mode": "PERMISSIVE"}
-    rows = (lines.where(~F.col("first")) if header else lines).select(text.alias("text")).where("text <> ''")
+    rows = lines.select(text.alias("text")).where("text <> ''")
     return rows.select(F.from_csv("text", columns, options).alias("row")).select("row.*")
 
 
 def read_json_members(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The objects one level inside a file's JSON object, such as a collection's features, as rows of ``schema``."""
-    return read_records(spark, path, JSON_MEMBERS).select(F.from_json("record", schema).alias("row")).select("row.*")
+    return read_records(_pieces(spark, path, JSON_MEMBERS), JSON_MEMBERS).select(F.from_json("record", schema).alias("row")).select("row.*")

@@ -93,6 +93,22 @@ def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, small_ranges
     assert sorted(map(tuple, found.collect()), key=lambda row: int(row[0])) == rows
 
 
+def test_lines_with_paired_quotes_are_records_as_they_are(spark, small_ranges, monkeypatch):
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("id", "value")])
+    folder = scratch()
+    # Made-up values: only the second file holds line breaks.
+    for file, values in (("plain.dat", ["a", 'b, "c"', "", "é\r"] * 20), ("broken.dat", ["a\nb", "c", '"\r\n"'] * 20)):
+        with open(os.path.join(folder, file), "w", newline="") as fh:
+            for i, value in enumerate(values):
+                fh.write(f'{file[0]}{i},"{value.replace(chr(34), chr(34) * 2)}"\r\n')
+        found = records.read_csv_records(spark, folder, schema, header=False, null="\\N").where(F.col("id").startswith(file[0]))
+        assert sorted(map(tuple, found.collect()), key=lambda row: int(row[0][1:])) == [(f"{file[0]}{i}", value) for i, value in enumerate(values)]
+        if file == "plain.dat":
+            with monkeypatch.context() as patched:
+                patched.setattr(records, "read_records", None)  # puts records together from several lines
+                assert records.read_csv_records(spark, folder, schema, header=False, null="\\N").count() == len(values)
+
+
 @pytest.mark.parametrize("indent", [None, 2])
 def test_one_feature_collection_is_read_by_many_tasks(spark, small_ranges, indent):
     # Made-up features whose names hold braces and quotes.
