@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -353,6 +355,33 @@ def test_a_fit_to_many_stations_takes_few_rounds_and_equals_the_dense_one(spark,
     assert len(nodes) == 800 and np.abs(nodes["value"] - want).max() < 1e-6
 
 
+def test_no_task_solves_the_dense_system_of_ten_thousand_stations(spark, monkeypatch):
+    fits = []
+    monkeypatch.setattr(smoothing_spline, "fit", lambda pts, smoothing: fits.append(smoothing) or (pts.selectExpr("px", "py", "pv w"), np.zeros(3)))
+    assert S.fit_thin_plate(stations(spark, n=10_000), 5.0).count() == 10_003
+    assert fits == [5.0]
+
+
+def test_the_sheet_keeps_one_full_square_for_every_three_columns():
+    rng = np.random.default_rng(3)
+    x, y = rng.uniform(0, 300, 5000), rng.uniform(0, 30, 5000)
+    sheet = smoothing_spline.Sheet((0.0, 300.0, 0.0, 30.0))
+    columns, rows = sheet.shape
+    products = np.zeros(28 * columns * rows)
+    sheet.gather_products(products, x, y, np.ones(5000))
+    assert len(pickle.dumps(smoothing_spline.SheetFit(sheet, products))) < 1.5 * columns / 3 * (3 * rows) ** 2 * 8
+
+
+def test_cells_of_a_tile_stand_together_and_find_their_place_again():
+    for cells in (Cells.over((0, 4, 0, 1), 10), Cells.over((0, 1, 0, 1), 10_000), Cells.over((-180, 180, -90, 90), 100_000)):
+        i, j = np.indices((1 << cells.level, cells.rows))
+        rank, (a, b) = cells.rank(i, j), cells.tile
+        assert sorted(rank.ravel()) == list(range(rank.size))
+        assert (rank[:a, :b] < a * b).all()
+        order = np.argsort(rank.ravel())
+        assert (cells.by_place(order) == i * cells.rows + j).all()
+
+
 def test_the_search_for_a_fit_to_many_stations_settles_in_ten_rounds(spark, monkeypatch):
     field = stations(spark, n=2500, seed=7, field=lambda x, y: 30 * np.cos(np.radians(y)) + np.sin(x * y))
     monkeypatch.setattr(smoothing_spline, "MOST_ROUNDS", 10)
